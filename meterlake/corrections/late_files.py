@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.money import cents
 from meterlake.operators.joins import broadcast_if_small
+from meterlake.trips import TRIP_COLUMNS
 
 
 def supplement_rows(late: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -23,6 +25,37 @@ def reissued_rows(late: DataFrame, deliveries: DataFrame) -> DataFrame:
     return late.join(broadcast_if_small(_latest(at_hand)), "source_file")
 
 
+def editions_of(originals: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The `source_file` of every edition, the first included, of the files that `originals` name."""
+    originals = originals.toDF("replaces_file").distinct()
+    return _reissues(deliveries).join(originals, "replaces_file").select("source_file").union(originals)
+
+
+def reissue_changes(trips: DataFrame, late: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per reissued file, what its latest edition would change, so that it can be checked before it is applied.
+
+    Trips have no id, so a mended row counts as one withdrawn and one added. Copies count one by one.
+    """
+    reissued = reissued_rows(late, deliveries)
+    latest = broadcast_if_small(reissued.select("replaces_file", "source_file").distinct())
+    originals = trips.withColumnRenamed("source_file", "replaces_file").join(latest, "replaces_file")
+    files = ("replaces_file", "source_file")
+    before, after = F.col("before"), F.col("after")
+    return (
+        originals.select(*files, *TRIP_COLUMNS, F.lit(False).alias("is_new"))
+        .union(reissued.select(*files, *TRIP_COLUMNS, F.lit(True)))
+        .groupBy(*files, *TRIP_COLUMNS)
+        .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+        .groupBy(*files)
+        .agg(
+            F.sum(F.least(before, after)).alias("unchanged_rows"),
+            F.sum(before - F.least(before, after)).alias("withdrawn_rows"),
+            F.sum(after - F.least(before, after)).alias("added_rows"),
+            (F.coalesce(F.sum((after - before) * cents("total_amount")), F.lit(0)) / 100).alias("amount_change"),
+        )
+    )
+
+
 def without_superseded(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Leave out the rows of every file of which the log knows a later edition."""
     reissues = _reissues(deliveries)

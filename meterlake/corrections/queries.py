@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from meterlake.corrections.bronze import apply_reissues, merge_summary, merge_supplements
 from meterlake.corrections.gold import IncrementalDailyRevenue, restatements
-from meterlake.corrections.late_files import supplement_rows, without_superseded
-from meterlake.corrections.silver import backfill_months, backfill_summary
+from meterlake.corrections.late_files import reissue_changes, supplement_rows, without_superseded
+from meterlake.corrections.silver import backfill_months, backfill_summary, swap_reissued_files
 from meterlake.dataset import Dataset
 from meterlake.plans.bronze import DELIVERY
 from meterlake.plans.gold import daily_revenue
@@ -61,17 +61,60 @@ def bronze_replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFra
     return bronze.read().select("source_file", "replaces_file", *TRIP_COLUMNS)
 
 
-BRONZE_REPLACE_REISSUED_FILES_SQL = f"""
-WITH winners AS (
+_WINNERS_SQL = """(
     SELECT source_file, replaces_file FROM deliveries
     WHERE replaces_file IS NOT NULL AND source_file IN (SELECT source_file FROM trips_late)
-    QUALIFY row_number() OVER (PARTITION BY replaces_file ORDER BY arrived_at DESC, source_file DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY replaces_file ORDER BY arrived_at DESC, source_file DESC) = 1)"""
+
+BRONZE_REPLACE_REISSUED_FILES_SQL = f"""
+WITH winners AS {_WINNERS_SQL}
 SELECT source_file, replaces_file, {TRIP_COLUMNS_SQL} FROM trips_late JOIN winners USING (source_file)
 UNION ALL
 SELECT source_file, NULL, {TRIP_COLUMNS_SQL} FROM trips
 WHERE source_file NOT IN (SELECT replaces_file FROM winners)"""
 
 
+def reissue_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each file's latest edition keeps, withdraws and adds, and how the billed amount moves."""
+    data = Dataset(spark, data_dir)
+    return reissue_changes(data.table("trips"), data.table("trips_late"), data.table("deliveries"))
+
+
+REISSUE_CHANGE_REPORT_SQL = f"""
+WITH winners AS {_WINNERS_SQL},
+original AS (
+    SELECT replaces_file, w.source_file, {TRIP_COLUMNS_SQL}
+    FROM trips t JOIN winners w ON t.source_file = replaces_file),
+reissue AS (SELECT replaces_file, source_file, {TRIP_COLUMNS_SQL} FROM trips_late JOIN winners USING (source_file))
+SELECT replaces_file, source_file, count(*) FILTER (sign = 0) AS unchanged_rows,
+       count(*) FILTER (sign < 0) AS withdrawn_rows, count(*) FILTER (sign > 0) AS added_rows,
+       {sum_sql("sign * coalesce(total_amount, 0)")} AS amount_change
+FROM (SELECT *, 0 AS sign FROM (FROM original INTERSECT ALL FROM reissue)
+      UNION ALL SELECT *, -1 FROM (FROM original EXCEPT ALL FROM reissue)
+      UNION ALL SELECT *, 1 FROM (FROM reissue EXCEPT ALL FROM original))
+GROUP BY ALL"""
+
+
+def silver_replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swap reissued files in stored silver, rewriting only their months, and compare each month with before."""
+    data, silver = Dataset(spark, data_dir), Lakehouse.scratch(spark).silver
+    zones = data.zones()
+    before = silver.overwrite(refine(data.table("trips"), zones), MONTH)
+    swap_reissued_files(silver, data.table("trips_late"), data.table("deliveries"), zones)
+    return backfill_summary(silver, before)
+
+
+_ALL_EDITIONS_SQL = f"""(
+    SELECT *, true AS was, source_file NOT IN (SELECT replaces_file FROM {_WINNERS_SQL}) AS stays FROM trips
+    UNION ALL BY NAME
+    SELECT *, false AS was, true AS stays FROM trips_late SEMI JOIN {_WINNERS_SQL} USING (source_file))"""
+
+SILVER_REPLACE_REISSUED_FILES_SQL = f"""
+SELECT pickup_year, pickup_month, count(*) FILTER (was) AS rows_before, count(*) FILTER (stays) AS rows_after,
+       {sum_sql("if(stays, total_amount, 0)")} AS revenue_after, bool_or(was != stays) AS rewritten
+FROM {silver_sql(_ALL_EDITIONS_SQL)} GROUP BY ALL"""
+
+
 def silver_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the supplements to stored silver, rewriting only their months, and compare each month with before."""
     data, silver = Dataset(spark, data_dir), Lakehouse.scratch(spark).silver

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.corrections.late_files import editions_of, reissued_rows
 from meterlake.functions.columns import any_of
 from meterlake.functions.money import exact_sum
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.rules import RuleSet
 from meterlake.plans.silver import refine
-from meterlake.storage.catalog import partition_values
 from meterlake.storage.scratch import materialize
 from meterlake.storage.table import Edition, Table
 from meterlake.trips import MONTH, VALIDITY_RULES
@@ -23,23 +25,34 @@ def backfill_months(silver: Table, late: DataFrame, zones: Zones, rules: RuleSet
     Rows that silver already has from those files make way, so that a repeated backfill changes nothing.
     """
     additions = refine(late, zones, rules)
-    touched = broadcast_if_small(additions.select("source_file", *MONTH).distinct())
-    months = _months_of(touched)
-    if months:
-        kept = silver.read().where(_in_months(months)).join(touched, ["source_file", *MONTH], "left_anti")
-        silver.replace_partitions(kept.unionByName(additions, allowMissingColumns=True))
+    _swap_rows(silver, additions.select("source_file", *MONTH), additions)
+
+
+def swap_reissued_files(
+    silver: Table, late: DataFrame, deliveries: DataFrame, zones: Zones, rules: RuleSet = VALIDITY_RULES
+) -> None:
+    """Replace the rows of each reissued file by the valid rows of its latest edition, all in one step.
+
+    A month is rewritten if any edition has rows in it, since a correction can move a trip to another month.
+    """
+    reissued = reissued_rows(late, deliveries)
+    outdated = broadcast_if_small(editions_of(reissued.select("replaces_file"), deliveries))
+    additions = refine(reissued.drop("replaces_file"), zones, rules)
+    withdrawn = silver.read().join(outdated, "source_file", "left_semi")
+    _swap_rows(silver, withdrawn.select("source_file", *MONTH).union(additions.select("source_file", *MONTH)), additions)
 
 
 def backfill_summary(silver: Table, before: Edition) -> DataFrame:
     """Per month: its rows in the edition `before`, its rows and revenue now, and whether it has new files."""
     old_folders = silver.partitions(before)
     moved = [name for name, folder in silver.partitions().items() if old_folders.get(name) != folder]
-    rewritten = _in_months([tuple(map(int, partition_values(name).values())) for name in moved])
     earlier = silver.read_files(before).groupBy(*MONTH).agg(F.count("*").alias("rows_before"))
-    now = silver.read().groupBy(*MONTH).agg(
-        F.count("*").alias("rows_after"), exact_sum("total_amount").alias("revenue_after")
+    now = (
+        silver.read()
+        .groupBy(*MONTH)
+        .agg(F.count("*").alias("rows_after"), exact_sum("total_amount").alias("revenue_after"))
     )
-    return earlier.join(now, list(MONTH), "right").fillna({"rows_before": 0}).withColumn("rewritten", rewritten)
+    return earlier.join(now, list(MONTH), "full").fillna(0).withColumn("rewritten", _in_months(moved))
 
 
 def rename_zones(silver: Table, zones: Zones) -> DataFrame:
@@ -70,10 +83,24 @@ def rename_zones(silver: Table, zones: Zones) -> DataFrame:
     )
 
 
-def _months_of(rows: DataFrame) -> list[tuple[int, int]]:
-    return [tuple(month) for month in rows.select(*MONTH).distinct().collect()]
+def _swap_rows(silver: Table, files_and_months: DataFrame, additions: DataFrame) -> None:
+    """Rewrite the given months without the rows that the given files have in them, and with `additions`."""
+    touched = broadcast_if_small(files_and_months.distinct())
+    months = _months_of(touched)
+    if months:
+        kept = silver.read().where(_in_months(months)).join(touched, ["source_file", *MONTH], "left_anti")
+        silver.replace_partitions(kept.unionByName(additions, allowMissingColumns=True), including=months)
+
+
+def _partition_name() -> Column:
+    return F.format_string("pickup_year=%d/pickup_month=%d", *MONTH)
+
+
+def _months_of(rows: DataFrame) -> list[str]:
+    """The names of the monthly partitions that `rows` fall into."""
+    return [name for (name,) in rows.select(*MONTH).distinct().select(_partition_name()).collect()]
 
 
-def _in_months(months: list[tuple[int, int]]) -> Column:
+def _in_months(partitions: Iterable[str]) -> Column:
     """A condition on the partition columns alone, so that other months are never opened."""
-    return (F.col("pickup_year") * 100 + F.col("pickup_month")).isin([100 * year + month for year, month in months])
+    return _partition_name().isin(list(partitions))

@@ -42,7 +42,7 @@ class Dataset:
         """All rows of the first load in the bronze types, repeats and invalid rows included."""
         tables = map(self.table, FIRST_LOAD)
         return union_all(
-            rows.select("source_file", *conformed_columns(rows.drop("source_file").schema, TRIP_SCHEMA))
+            rows.selectExpr("source_file", *conformed_columns(rows.drop("source_file").schema, TRIP_SCHEMA))
             for rows in tables
         ).drop(RESCUED)
 

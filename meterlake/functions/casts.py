@@ -1,4 +1,4 @@
-"""Casts that give null rather than a changed value.
+"""Casts that give null rather than a changed value, as SQL expressions.
 
 `try_cast` turns 2.7 into 2, 'NaN' into a number and '2023' into a timestamp. Bronze must not alter what was
 delivered, so such values count as unfit here and the caller rescues them.
@@ -6,8 +6,6 @@ delivered, so such values count as unfit here and the caller rescues them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     AtomicType,
     BinaryType,
@@ -21,38 +19,47 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-_DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
-_WHOLE = r"\A *[+-]?([0-9]+(\.0*)?|\.0+) *\z"
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# The text that may be read as a number, a whole number or a timestamp.
+DECIMAL_TEXT = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *"
+WHOLE_TEXT = r" *[+-]?([0-9]+(\.0*)?|\.0+) *"
+TIMESTAMP_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}"
 
 
-def finite(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
+def null_of(target: DataType) -> str:
+    return _cast("NULL", target)
 
 
-def fit_text(text: Column, target: DataType) -> Column:
+def fit_text(text: str, target: DataType) -> str:
     """Read text as `target`: numbers as plain decimals, timestamps as `yyyy-MM-dd HH:mm:ss`."""
     if isinstance(target, StringType):
         return text
     if isinstance(target, IntegralType):
-        return F.when(text.rlike(_WHOLE), text.try_cast("decimal(38,0)").try_cast(target))
+        return _if_matches(text, WHOLE_TEXT, _cast(f"try_cast({text} AS decimal(38, 0))", target))
     if isinstance(target, DoubleType):
-        return F.when(text.rlike(_DECIMAL), finite(text.try_cast(target)))
+        return _if_matches(text, DECIMAL_TEXT, f"IF(abs({_cast(text, target)}) < double('inf'), double({text}), NULL)")
     if isinstance(target, TimestampNTZType):
-        return F.when(text.rlike(_TIMESTAMP), text.try_cast(target))
-    return F.lit(None).cast(target)
+        return _if_matches(text, TIMESTAMP_TEXT, _cast(text, target))
+    return null_of(target)
 
 
-def fit(value: Column, source: DataType, target: DataType) -> Column:
+def fit(value: str, source: DataType, target: DataType) -> str:
     """Bring a value of type `source` to `target`, or to null if `target` cannot hold it."""
     if source == target:
         return value
     if isinstance(source, StringType):
         return fit_text(value, target)
     if isinstance(source, NumericType) and isinstance(target, NumericType):
-        return F.when(value.try_cast(target) == value, value.try_cast(target))
+        return f"IF({_cast(value, target)} = {value}, {_cast(value, target)}, NULL)"
     if isinstance(source, (DateType, TimestampType)) and isinstance(target, TimestampNTZType):
-        return value.cast(target)
+        return _cast(value, target)
     if isinstance(target, StringType) and isinstance(source, AtomicType) and source != BinaryType():
-        return value.cast(target)
-    return F.lit(None).cast(target)
+        return _cast(value, target)
+    return null_of(target)
+
+
+def _cast(value: str, target: DataType) -> str:
+    return f"try_cast({value} AS {target.simpleString()})"
+
+
+def _if_matches(text: str, pattern: str, value: str) -> str:
+    return f"IF({text} RLIKE r'\\A{pattern}\\z', {value}, NULL)"

@@ -6,46 +6,43 @@ from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructType
 
-from meterlake.functions.casts import fit
-from meterlake.functions.columns import any_of, quoted
+from meterlake.functions.casts import fit, null_of
+from meterlake.functions.columns import quoted
 
 RESCUED = "_rescued_data"
 
 
-def conformed_columns(layout: StructType, target: StructType) -> list[Column]:
-    """The projection from `layout` to the columns of `target`, followed by `_rescued_data`.
+def conformed_columns(layout: StructType, target: StructType) -> list[str]:
+    """The SQL projection from `layout` to the columns of `target`, followed by `_rescued_data`.
 
     Names match whatever their case, and a column that `layout` lacks is null. Where it spells a name in
     several ways, the first value that fits is taken. Every other value, be it unfit, outvoted or under an
     unknown name, goes to `_rescued_data`: a JSON object by original spelling, null if there is none.
     """
-    spellings = defaultdict(list)
+    spellings = defaultdict(dict)
     for field in layout:
-        spellings[field.name.lower()].append(field)
+        spellings[field.name.lower()][quoted(field.name)] = field.dataType
 
     columns, is_lost = [], {}
     for wanted in target:
-        found = {field.name: field.dataType for field in spellings.pop(wanted.name.lower(), [])}
-        fitted = [fit(F.col(quoted(name)), data_type, wanted.dataType) for name, data_type in found.items()]
-        if list(found.values()) == [wanted.dataType]:
-            columns.append(fitted[0].alias(wanted.name))
-            continue
-        value = F.coalesce(*fitted, F.lit(None).cast(wanted.dataType))
-        columns.append(value.alias(wanted.name))
-        for name, own in zip(found, fitted):
-            is_lost[name] = F.col(quoted(name)).isNotNull() & (own.isNull() | (own != value))
+        found = spellings.pop(wanted.name.lower(), {})
+        fitted = {name: fit(name, data_type, wanted.dataType) for name, data_type in found.items()}
+        value = f"coalesce({', '.join(fitted.values())})" if found else null_of(wanted.dataType)
+        columns.append(f"{value} AS {quoted(wanted.name)}")
+        if list(found.values()) != [wanted.dataType]:
+            for name, own in fitted.items():
+                is_lost[name] = f"{name} IS NOT NULL AND ({own} = {value}) IS NOT TRUE"
     for unknown in spellings.values():
-        is_lost.update({field.name: F.col(quoted(field.name)).isNotNull() for field in unknown})
+        is_lost.update({name: f"{name} IS NOT NULL" for name in unknown})
 
-    return [*columns, _rescued(is_lost).alias(RESCUED)]
+    return [*columns, f"{_rescued(is_lost)} AS {RESCUED}"]
 
 
 def conform(rows: DataFrame, target: StructType) -> DataFrame:
-    return rows.select(conformed_columns(rows.schema, target))
+    return rows.selectExpr(conformed_columns(rows.schema, target))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -53,8 +50,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _rescued(is_lost: dict[str, Column]) -> Column:
+def _rescued(is_lost: dict[str, str]) -> str:
     if not is_lost:
-        return F.lit(None).cast("string")
-    values = [F.when(lost, F.col(quoted(name))).alias(name) for name, lost in is_lost.items()]
-    return F.when(any_of(is_lost.values()), F.to_json(F.struct(*values), {"ignoreNullFields": "true"}))
+        return null_of(StringType())
+    values = ", ".join(f"IF({lost}, {name}, NULL) AS {name}" for name, lost in is_lost.items())
+    as_json = f"to_json(struct({values}), map('ignoreNullFields', 'true'))"
+    return f"IF({' OR '.join(is_lost.values())}, {as_json}, NULL)"

@@ -17,10 +17,16 @@ MAX_BROADCAST_HASHES = 4_000_000
 
 
 def collapse_copies(rows: DataFrame, identity: Sequence[str], origin: str = "source_file") -> DataFrame:
-    """One row per distinct `identity`, with its `copies`, its `file_count` and its `first_file` by name."""
-    per_file = rows.groupBy(*identity, origin).agg(F.count("*").alias("copies"))
-    return per_file.groupBy(*identity).agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("file_count"), F.min(origin).alias("first_file")
+    """One row per distinct `identity`, with its `copies`, its `file_count` and its `first_file` by name.
+
+    A row carries the set of its files' names, which does not grow with its copies. A distinct count would
+    shuffle the whole table a second time.
+    """
+    files = F.collect_set(origin)
+    return rows.groupBy(*identity).agg(
+        F.count("*").alias("copies"),
+        F.size(files).cast("bigint").alias("file_count"),
+        F.array_min(files).alias("first_file"),
     )
 
 

@@ -53,6 +53,17 @@ def payment_split(payment_analysis: DataFrame) -> DataFrame:
     )
 
 
+def headlines(lake: Lakehouse) -> dict[str, DataFrame]:
+    """The four reports by title, from the registered gold tables and in the order to print them in."""
+    gold = {name: lake.table(name).read() for name in GOLD_TABLES}
+    return {
+        "Boroughs by revenue": borough_revenue(gold["daily_revenue"]).orderBy("revenue_rank"),
+        "Peak hours": peak_hours(gold["hourly_demand"]).orderBy("trips_rank"),
+        "Top zones by revenue": top_zones(gold["zone_performance"]).orderBy("revenue_rank"),
+        "Payment methods": payment_split(gold["payment_analysis"]).orderBy(F.desc("total_trips"), "payment_label"),
+    }
+
+
 def gold_totals(lake: Lakehouse) -> DataFrame:
     """Rows and trips of each registered gold table. All four trip totals equal the size of silver."""
     return union_all(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.money import cents
-from meterlake.trips import CHARGES, DROPOFF, PICKUP, ROUTE
+from meterlake.operators.rules import RuleSet
+from meterlake.trips import CHARGES, RIDE, VALIDITY_RULES, pickup_month_columns
+from meterlake.zones import Zones
 
 
 def total_gaps(trips: DataFrame) -> DataFrame:
@@ -31,12 +33,40 @@ def match_reversals(trips: DataFrame) -> DataFrame:
 
     Both kinds are counted per ride rather than paired, so many copies of one ride cost nothing extra.
     """
-    total = F.col("total_amount")
     matched = F.least("reversals", "charges")
     return (
-        trips.where(total != 0)
-        .groupBy("vendorid", PICKUP, DROPOFF, *ROUTE, F.abs(cents(total)).alias("amount_cents"))
-        .agg(F.count_if(total < 0).alias("reversals"), F.count_if(total > 0).alias("charges"))
+        _charges_per_ride(trips)
         .where("reversals > 0")
         .withColumns({"matched": matched, "unmatched_reversals": F.col("reversals") - matched})
     )
+
+
+def net_revenue(trips: DataFrame, zones: Zones, rules: RuleSet = VALIDITY_RULES) -> DataFrame:
+    """Per month and pickup borough: the revenue that gold shows, and how much of it was reversed later.
+
+    Validation drops a reversal for being negative, but keeps the charge that it cancels.
+    """
+    rides = _charges_per_ride(trips, F.count_if(rules.passes()).alias("valid")).where("valid > 0")
+    reversed_trips = F.least("reversals", "valid")
+    gross, refunded = (F.sum(count * F.col("amount_cents")) for count in (F.col("valid"), reversed_trips))
+    return (
+        zones.name(rides, ends=["pickup"], parts=["borough"])
+        .groupBy(*[part.alias(name) for name, part in pickup_month_columns().items()], "pickup_borough")
+        .agg(
+            F.sum("valid").alias("total_trips"),
+            F.sum(reversed_trips).alias("reversed_trips"),
+            (gross / 100).alias("total_revenue"),
+            (refunded / 100).alias("reversed_revenue"),
+            ((gross - refunded) / 100).alias("net_revenue"),
+        )
+    )
+
+
+def _charges_per_ride(trips: DataFrame, *further: Column) -> DataFrame:
+    """Per ride and absolute amount: its `reversals`, its `charges` and any `further` aggregates."""
+    total = F.col("total_amount")
+    return (
+        trips.where(total != 0)
+        .groupBy(*RIDE, F.abs(cents(total)).alias("amount_cents"))
+        .agg(F.count_if(total < 0).alias("reversals"), F.count_if(total > 0).alias("charges"), *further)
+    )

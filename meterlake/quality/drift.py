@@ -1,15 +1,15 @@
-"""Shifts in the distribution of a measure from one month to the next."""
+"""Changes over time that no single row shows: shifting distributions, and days with too few or too many rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import month_number
 from meterlake.operators.ranks import running_totals
-from meterlake.trips import KEY_MEASURES, PICKUP
+from meterlake.trips import KEY_MEASURES, PICKUP, REPORTING_PERIOD, Period
 
 
 def monthly_drift(trips: DataFrame, measures: Sequence[str] = KEY_MEASURES) -> DataFrame:
@@ -40,3 +40,26 @@ def monthly_drift(trips: DataFrame, measures: Sequence[str] = KEY_MEASURES) -> D
         )
         .drop("month")
     )
+
+
+def daily_volumes(
+    trips: DataFrame, by: str, period: Period = REPORTING_PERIOD, weeks: int = 4, deviations: float = 4.0
+) -> DataFrame:
+    """Rows per value of `by` and day of `period`, against the median of that weekday in the `weeks` before.
+
+    `alert` is 'drop' or 'spike' if a day is off by more than a quarter, and by more than chance explains:
+    `deviations` times the square root of what is expected. Days without rows are judged too, since an outage
+    leaves nothing else to see. The first two weeks have no expectation.
+    """
+    counts = trips.where(period.holds()).groupBy(by, F.to_date(PICKUP).alias("pickup_date")).count()
+    calendar = F.explode(F.sequence(F.lit(period.start), F.lit(period.last_day)))
+    earlier = Window.partitionBy(by, F.weekday("pickup_date")).orderBy("pickup_date").rowsBetween(-weeks, -1)
+    expected, surplus = F.col("expected_rows"), F.col("total_rows") - F.col("expected_rows")
+    is_off = F.abs(surplus) > F.greatest(expected / 4, deviations * F.sqrt(F.greatest(expected, F.lit(1))))
+    return (
+        counts.union(counts.select(by).distinct().select(by, calendar, F.lit(0)))
+        .groupBy(by, "pickup_date")
+        .agg(F.sum("count").alias("total_rows"))
+        .withColumn("expected_rows", F.when(F.count("*").over(earlier) > 1, F.expr("percentile(total_rows, 0.5)").over(earlier)))
+        .withColumn("alert", F.when(is_off & (surplus < 0), "drop").when(is_off, "spike"))
+    )

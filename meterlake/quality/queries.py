@@ -9,10 +9,10 @@ from meterlake.operators import profiles
 from meterlake.operators.duplicates import collapse_copies
 from meterlake.plans.gold import publish_gold_table
 from meterlake.plans.silver import build_silver
-from meterlake.quality.billing import match_reversals, total_gaps
+from meterlake.quality.billing import match_reversals, net_revenue, total_gaps
 from meterlake.quality.bronze import lineage, nulls_by_month
 from meterlake.quality.deliveries import completeness, out_of_period
-from meterlake.quality.drift import monthly_drift
+from meterlake.quality.drift import daily_volumes, monthly_drift
 from meterlake.quality.layers import reconcile_layers
 from meterlake.quality.validation import closing_audit, gate_deliveries, quarantine
 from meterlake.quality.zone_usage import zone_usage
@@ -240,6 +240,49 @@ FROM (SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid
 WHERE reversals > 0"""
 
 
+def revenue_net_of_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much gold overstates each month's and borough's revenue, because it keeps reversed charges."""
+    data = Dataset(spark, data_dir)
+    return net_revenue(data.table("trips"), data.zones())
+
+
+_RIDE_SQL = "[vendorid, epoch_us(tpep_pickup_datetime), epoch_us(tpep_dropoff_datetime), pulocationid, dolocationid]"
+
+REVENUE_NET_OF_REVERSALS_SQL = f"""
+WITH charges AS (
+    SELECT *, {_RIDE_SQL}::VARCHAR AS ride, row_number() OVER (PARTITION BY ride, total_amount) AS copy
+    FROM {VALID_TRIPS_SQL}),
+reversals AS (
+    SELECT {_RIDE_SQL}::VARCHAR AS ride, -total_amount AS refund,
+           row_number() OVER (PARTITION BY ride, total_amount) AS copy
+    FROM trips WHERE total_amount < 0)
+SELECT pickup_year, pickup_month, pickup_borough, count(*) AS total_trips, count(refund) AS reversed_trips,
+       {sum_sql("total_amount")} AS total_revenue, {sum_sql("coalesce(refund, 0)")} AS reversed_revenue,
+       {sum_sql("total_amount - coalesce(refund, 0)")} AS net_revenue
+FROM charges c LEFT JOIN reversals r ON c.ride = r.ride AND c.copy = r.copy AND total_amount = refund
+GROUP BY ALL"""
+
+
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's rows per day against its recent weeks, to catch a meter outage or a file sent twice."""
+    return daily_volumes(Dataset(spark, data_dir).first_load(), by="vendorid")
+
+
+DAILY_VOLUME_ALERTS_SQL = f"""
+WITH counted AS (SELECT vendorid, tpep_pickup_datetime::DATE AS day FROM {BRONZE_SQL} WHERE {RULES_SQL["window"]}),
+days AS (
+    SELECT v.vendorid, pickup_date::DATE AS pickup_date, count(day) AS total_rows
+    FROM (SELECT vendorid, unnest(range(DATE '2023-01-01', DATE '2023-07-01', INTERVAL 1 DAY)) AS pickup_date
+          FROM (SELECT DISTINCT vendorid FROM counted)) v
+    LEFT JOIN counted c ON c.vendorid IS NOT DISTINCT FROM v.vendorid AND day = pickup_date GROUP BY ALL)
+SELECT *, if(abs(total_rows - expected_rows) > greatest(expected_rows / 4, 4 * sqrt(expected_rows), 4),
+             if(total_rows < expected_rows, 'drop', 'spike'), NULL) AS alert
+FROM (SELECT *, (SELECT if(count(*) > 1, median(e.total_rows), NULL) FROM days e
+                 WHERE e.vendorid IS NOT DISTINCT FROM d.vendorid
+                   AND d.pickup_date - e.pickup_date IN (7, 14, 21, 28)) AS expected_rows
+      FROM days d)"""
+
+
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the distributions of the key measures of valid trips shift from month to month."""
     return monthly_drift(Dataset(spark, data_dir).valid_trips())

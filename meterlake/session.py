@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from types import ModuleType
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,6 +54,12 @@ def run_concurrently(
         return [future.result() for future in futures]
 
 
+def ship_with_tasks(*modules: ModuleType) -> None:
+    """Send the code of `modules` along with the tasks that use it, so that executors need no copy of meterlake."""
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn a few rows of metadata into a DataFrame whose size the planner knows."""
     schema = StructType.fromDDL(ddl)

@@ -1,42 +1,29 @@
 """Feeds that send one flat JSON object per line, with no fixed schema.
 
-Reading them with a schema would hide what matters here: the order of keys, two spellings on one line, and
-whether 12 came as a number or as text. Lines are therefore taken apart into lists of fields, all in the JVM.
+Spark's JSON readers hide what matters here: the order of keys, two spellings on one line, and whether 12 came
+as a number or as text. Lines are therefore parsed in Python, in Arrow batches and without a shuffle.
 """
 
 from __future__ import annotations
 
+import sys
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
-
-from meterlake.functions.casts import finite, fit, fit_text
-from meterlake.functions.columns import quoted
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER_KINDS = ("integer", "fraction")
-
-
-def with_fields(lines: DataFrame, text: str = "json_text") -> DataFrame:
-    """Add `_fields`: each top-level `key` of the line in order, with the `kind` and `value` it has.
-
-    A kind is 'null', 'string', 'integer', 'fraction', 'boolean' or 'nested'; values are variants. `_fields`
-    is null if the line is anything but exactly one JSON object.
-    """
-
-    # Spark stops reading after the first JSON value and ignores the rest. The line is parsed once inside
-    # brackets and once inside braces: whatever trails its object cannot close both.
-    def parse(before: str, after: str, schema: str) -> Column:
-        return F.from_json(F.concat(F.lit(before), F.col(text), F.lit(after)), schema, _STRICT_JSON)
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-    as_written = F.get(parse("[", "]", "array<map<string, string>>"), 0)
-    as_typed = parse('{"line":', "}", "map<string, map<string, variant>>")["line"]
+from meterlake.session import ship_with_tasks
+from meterlake.sources import json_values
+from meterlake.sources.json_values import KINDS, READERS, Members, as_json, line_parser, utf8
 
-    def field(entry: Column, value: Column) -> Column:
-        kind = _kind(entry["value"], value)
-        return F.struct(entry["key"].alias("key"), kind.alias("kind"), value.alias("value"))
+ship_with_tasks(json_values, sys.modules[__name__])
 
-    return lines.withColumn("_fields", F.zip_with(F.map_entries(as_written), F.map_values(as_typed), field))
+_VERDICT_DDL = "is_malformed boolean, rescued_keys string, rescued_data string"
+_KIND_COUNTS_DDL = "source_file string, spelling string, kind string, lines bigint"
 
 
 def conform_lines(lines: DataFrame, target: StructType, text: str = "json_text") -> DataFrame:
@@ -46,33 +33,18 @@ def conform_lines(lines: DataFrame, target: StructType, text: str = "json_text")
     unfit winners and the unknown keys; `rescued_data` holds their values as JSON. A line that is not one
     JSON object `is_malformed`, and `rescued_data` holds it whole.
     """
-    carried = [quoted(name) for name in lines.columns if name != text]
-    filled = F.filter("_fields", lambda field: field["kind"] != "null")
-    slots = range(len(target))
-    winners = {f"_won{i}": F.get("_fields", F.array_position("_names", target[i].name) - 1) for i in slots}
-    values = {f"_fit{i}": _fit_field(F.col(f"_won{i}"), target[i].dataType) for i in slots}
-    unfit = F.array(*[F.when(F.col(f"_fit{i}").isNull(), F.col(f"_won{i}")) for i in slots])
-    unknown = F.filter("_fields", lambda field: ~F.lower(field["key"]).isin(target.names))
-    rescued_keys = F.array_sort(F.array_distinct(F.transform("_rescued.key", lambda key: F.lower(key))))
-    rescued_data = F.when(F.size("_rescued") > 0, _as_json_object(F.col("_rescued"))).when(
-        F.col("_fields").isNull() & F.col(text).isNotNull(),
-        F.to_json(F.struct(F.col(text).alias("_malformed_line"))),
-    )
-    return (
-        with_fields(lines, text)
-        .withColumn("_fields", filled)
-        .withColumn("_names", F.transform("_fields.key", lambda key: F.lower(key)))
-        .withColumns(winners)
-        .withColumns(values)
-        .withColumn("_rescued", F.concat(F.array_compact(unfit), unknown))
-        .select(
-            *carried,
-            *[F.col(f"_fit{i}").alias(target[i].name) for i in slots],
-            F.col("_fields").isNull().alias("is_malformed"),
-            F.when(F.size("_rescued") > 0, F.array_join(rescued_keys, ",")).alias("rescued_keys"),
-            rescued_data.alias("rescued_data"),
-        )
-    )
+    readers = {field.name: READERS[field.dataType.simpleString()] for field in target}
+    added = StructType([*target, *StructType.fromDDL(_VERDICT_DDL)])
+    schema = StructType([*lines.drop(text).schema, *added])
+    record_type = pa.struct(to_arrow_schema(added))
+
+    def conform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parse = line_parser()
+        for batch in batches:
+            records = pa.array([_record(line, parse(line), readers) for line in batch[text].to_pylist()], record_type)
+            yield pa.record_batch([*batch.drop_columns(text).columns, *records.flatten()], schema.names)
+
+    return lines.withColumn(text, F.make_valid_utf8(text)).mapInArrow(conform, schema)
 
 
 def field_census(lines: DataFrame, text: str = "json_text") -> DataFrame:
@@ -80,67 +52,65 @@ def field_census(lines: DataFrame, text: str = "json_text") -> DataFrame:
 
     Every well-formed line counts. Where a line repeats the very same key, its first value does.
     """
-    kinds = F.transform("_fields", lambda field: field.dropFields("value"))
-    firsts = F.filter("_fields", lambda field, index: F.array_position("_keys", field["key"]) == index + 1)
-    fields = (
-        with_fields(lines, text)
-        .withColumn("_fields", kinds)
-        .withColumn("_keys", F.col("_fields.key"))
-        .select("source_file", F.inline(firsts))
-    )
 
-    def lines_of(*wanted: str) -> Column:
-        return F.count_if(F.col("kind").isin(*wanted))
+    def lines_of(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("lines")).otherwise(0))
 
-    filled = F.count("*") - lines_of("null")
+    filled, numbers = F.sum("lines") - lines_of("null"), lines_of("integer", "fraction")
     inferred_type = (
         F.when(filled == 0, None)
         .when(lines_of("integer") == filled, "bigint")
-        .when(lines_of(*_NUMBER_KINDS) == filled, "double")
+        .when(numbers == filled, "double")
         .when(lines_of("boolean") == filled, "boolean")
         .otherwise("string")
     )
-    return fields.groupBy("source_file", F.col("key").alias("spelling")).agg(
-        F.lower("key").alias("column_name"),
-        F.count("*").alias("lines_with_key"),
-        lines_of("null").alias("null_values"),
-        lines_of(*_NUMBER_KINDS).alias("number_values"),
-        lines_of("string").alias("string_values"),
-        lines_of("boolean", "nested").alias("other_values"),
-        inferred_type.alias("inferred_type"),
-    )
-
-
-def _kind(written: Column, value: Column) -> Column:
-    """The variant tells text from other values, but only the written form tells 1.0 from 1."""
     return (
-        F.when(written.isNull(), "null")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(written.isin("true", "false"), "boolean")
-        .when(written.startswith("{") | written.startswith("["), "nested")
-        .when(written.rlike(r"\A-?[0-9]+\z"), "integer")
-        .otherwise("fraction")
+        lines.select("source_file", F.make_valid_utf8(text))
+        .mapInArrow(_count_kinds, _KIND_COUNTS_DDL)
+        .groupBy("source_file", "spelling")
+        .agg(
+            F.lower("spelling").alias("column_name"),
+            F.sum("lines").alias("lines_with_key"),
+            lines_of("null").alias("null_values"),
+            numbers.alias("number_values"),
+            lines_of("string").alias("string_values"),
+            lines_of("boolean", "nested").alias("other_values"),
+            inferred_type.alias("inferred_type"),
+        )
     )
 
 
-def _fit_field(field: Column, target: DataType) -> Column:
-    text = field["value"].cast("string")
-    fitted = F.when(field["kind"] == "string", fit_text(text, target))
-    is_number, number = field["kind"].isin(*_NUMBER_KINDS), finite(field["value"].try_cast("double"))
-    if isinstance(target, DoubleType):
-        return fitted.when(is_number, number)
-    if isinstance(target, IntegralType):
-        # Digits are judged as text, which is exact; only exponent notation has to go through a double.
-        whole = F.when(text.contains("E"), fit(number, DoubleType(), target)).otherwise(fit_text(text, target))
-        return fitted.when(is_number, whole)
-    return fitted
-
-
-def _as_json_object(fields: Column) -> Column:
-    """Write members one at a time, because a map would refuse a key that the line repeats."""
-
-    def member(field: Column) -> Column:
-        alone = F.to_json(F.create_map(field["key"], field["value"]))
-        return F.regexp_replace(alone, r"\A\{|\}\z", "")
-
-    return F.concat(F.lit("{"), F.array_join(F.transform(fields, member), ","), F.lit("}"))
+def _record(line: str | None, members: Members | None, readers: Mapping[str, Callable]) -> dict:
+    if members is None:
+        return {"is_malformed": True, "rescued_data": None if line is None else as_json((("_malformed_line", line),))}
+    record, rescued = {}, []
+    for key, value in members:
+        name = key.lower()
+        if value is not None and name not in record:
+            if name in readers:
+                record[name] = readers[name](value)
+            if record.get(name) is None:
+                rescued.append((key, value))
+    if rescued:
+        record["rescued_keys"] = utf8(",".join(sorted({key.lower() for key, _ in rescued})))
+        try:
+            record["rescued_data"] = utf8(as_json(tuple(rescued)))
+        except RecursionError:
+            record["rescued_data"] = line
+    return record | {"is_malformed": False}
+
+
+def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines per file, key and kind of value, counted within each batch."""
+    parse = line_parser()
+    for batch in batches:
+        counts = Counter(
+            (source_file, key, type(value))
+            for source_file, line in zip(*(column.to_pylist() for column in batch.columns))
+            for key, value in dict(reversed(parse(line) or ())).items()
+        )
+        if counts:
+            files, keys, types = zip(*counts)
+            spellings, kinds = pa.array(map(utf8, keys), pa.string()), [KINDS.get(held, "nested") for held in types]
+            columns = [pa.array(files, pa.string()), spellings, kinds, list(counts.values())]
+            yield pa.record_batch(columns, ["source_file", "spelling", "kind", "lines"])

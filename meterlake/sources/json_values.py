@@ -1,0 +1,96 @@
+"""Reading one JSON line as it was written. This runs inside tasks and needs the standard library only."""
+
+from __future__ import annotations
+
+import json
+import math
+import re
+from collections.abc import Callable
+from contextlib import suppress
+from datetime import datetime
+from decimal import Decimal
+from functools import partial
+from typing import Any
+
+from meterlake.functions.casts import DECIMAL_TEXT, TIMESTAMP_TEXT
+
+Members = tuple[tuple[str, Any], ...]
+"""An object's keys and values in their order, repeated keys included."""
+
+_DECIMAL, _TIMESTAMP = re.compile(DECIMAL_TEXT), re.compile(TIMESTAMP_TEXT)
+
+
+class Integer(str):
+    """The digits of a number without point or exponent."""
+
+
+class Fraction(str):
+    """The digits of any other number."""
+
+
+KINDS = {type(None): "null", str: "string", Integer: "integer", Fraction: "fraction", bool: "boolean"}
+
+
+def line_parser() -> Callable[[str | None], Members | None]:
+    """A function from a line to its members, or to None unless the line is exactly one JSON object."""
+    # NaN and Infinity are not JSON; `int` refuses them.
+    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=Integer, parse_float=Fraction, parse_constant=int)
+
+    def parse(line: str | None) -> Members | None:
+        try:
+            value = decoder.decode(line or "")
+        except (ValueError, RecursionError):
+            return None
+        return value if isinstance(value, tuple) else None
+
+    return parse
+
+
+def as_json(value: Any) -> str:
+    """Write a parsed value out again, with the digits and the repeated keys that it came with."""
+    if isinstance(value, tuple):
+        return "{" + ",".join(f"{as_json(key)}:{as_json(member)}" for key, member in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(as_json, value)) + "]"
+    return value if isinstance(value, (Integer, Fraction)) else json.dumps(value, ensure_ascii=False)
+
+
+def utf8(text: str) -> bytes:
+    """JSON can spell half of a surrogate pair, which UTF-8 cannot hold. It stays in its escaped form."""
+    return text.encode(errors="backslashreplace")
+
+
+def _string(value: Any) -> bytes | None:
+    return utf8(value) if type(value) is str else None
+
+
+def _is_number(value: Any) -> bool:
+    return isinstance(value, str) and (type(value) is not str or _DECIMAL.fullmatch(value) is not None)
+
+
+def _double(value: Any) -> float | None:
+    return number if _is_number(value) and math.isfinite(number := float(value)) else None
+
+
+def _whole(limit: int, value: Any) -> int | None:
+    with suppress(ArithmeticError):
+        if _is_number(value) and -limit <= (number := Decimal(value)) < limit and number == int(number):
+            return int(number)
+    return None
+
+
+def _timestamp(value: Any) -> datetime | None:
+    with suppress(ValueError):
+        if type(value) is str and _TIMESTAMP.fullmatch(value):
+            return datetime.fromisoformat(value)
+    return None
+
+
+# Per Spark type: the value as that type, or None if it does not fit.
+READERS: dict[str, Callable[[Any], Any]] = {
+    "string": _string,
+    "double": _double,
+    "int": partial(_whole, 1 << 31),
+    "bigint": partial(_whole, 1 << 63),
+    "timestamp_ntz": _timestamp,
+}

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
+import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_metadata
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.operators.conform import conformed_columns, union_all
-from meterlake.session import run_concurrently, session_with
+from meterlake.session import run_concurrently, session_with, ship_with_tasks
 from meterlake.storage.files import LISTING_DDL, literal_path
 
+ship_with_tasks(sys.modules[__name__])
+
 TRIP_FILE_SUFFIX = ".parquet"
 
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
@@ -75,8 +83,9 @@ def find_layouts(files: DataFrame) -> list[Layout]:
     Executors read the footers. Spark then opens one file per layout, so planning grows with the number of
     layouts rather than with the number of files.
     """
+    footers = files.select("path").mapInArrow(_digest_footers, "path string, footer string")
     paths_by_footer = defaultdict(list)
-    for path, footer in sorted(_footer_digests(files).collect()):
+    for path, footer in sorted(footers.collect()):
         paths_by_footer[footer].append(path)
     spark = session_with(files.sparkSession, _CASE_SENSITIVE)
 
@@ -96,7 +105,7 @@ def read_layouts(spark: SparkSession, layouts: Sequence[Layout], target: StructT
         file = rows.metadataColumn("_metadata")
         return rows.select(
             _unescaped(file["file_name"]).alias("source_file"),
-            *conformed_columns(layout.schema, target),
+            *map(F.expr, conformed_columns(layout.schema, target)),
             _unescaped(file["file_path"]).alias("_source_file"),
             file["file_size"].alias("_file_size"),
             file["file_modification_time"].alias("_file_modified"),
@@ -111,31 +120,19 @@ def _unescaped(uri: Column) -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
-def _footer_digests(files: DataFrame) -> DataFrame:
-    """A digest of each file's schema. The task code is self-contained, so executors need only PyArrow."""
-
-    def digest_footers(batches):
-        import hashlib
-        from urllib.parse import quote
-
-        import pyarrow as pa
-        import pyarrow.fs
-        import pyarrow.parquet
-
-        def digest(path: str) -> str:
-            uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
-            try:
-                file_system, name = pyarrow.fs.FileSystem.from_uri(uri)
-                footer = pyarrow.parquet.read_metadata(name, filesystem=file_system)
-            except (OSError, pa.ArrowException):
-                # The file forms a group of its own: Spark can read it, or will say what is wrong with it.
-                return path
-            leaves = [(leaf.path, leaf.physical_type, str(leaf.logical_type)) for leaf in footer.schema]
-            spark_types = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
-            return hashlib.sha256(repr((leaves, spark_types)).encode()).hexdigest()
+def _digest_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        digests = pa.array(map(_schema_digest, batch["path"].to_pylist()), pa.string())
+        yield pa.record_batch({"path": batch["path"], "footer": digests})
 
-        for batch in batches:
-            digests = pa.array(map(digest, batch["path"].to_pylist()), pa.string())
-            yield pa.record_batch({"path": batch["path"], "footer": digests})
 
-    return files.select("path").mapInArrow(digest_footers, "path string, footer string")
+def _schema_digest(path: str) -> str:
+    try:
+        file_system, name = FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+        footer = read_metadata(name, filesystem=file_system)
+    except (OSError, pa.ArrowException):
+        # The file forms a group of its own: Spark can read it, or will say what is wrong with it.
+        return path
+    leaves = [(leaf.path, leaf.physical_type, str(leaf.logical_type)) for leaf in footer.schema]
+    spark_types = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
+    return hashlib.sha256(repr((leaves, spark_types)).encode()).hexdigest()

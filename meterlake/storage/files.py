@@ -1,4 +1,4 @@
-"""Folders and small notes on any storage Spark can reach. Nothing here deletes a file."""
+"""Folders and small notes on any storage Spark can reach."""
 
 from __future__ import annotations
 
@@ -37,6 +37,13 @@ class Files:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"cannot create the folder {path}")
 
+    def make_temporary_folder(self, prefix: str) -> str:
+        """Make a folder of a new name below the root. Hadoop removes it when this process ends."""
+        path = f"{self.root}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(path)
+        self._fs.deleteOnExit(self._path(path))
+        return path
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         if not self.exists(folder):

@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.columns import text_literal
 from meterlake.storage.files import Files
 from meterlake.storage.scratch import scratch_folder
 from meterlake.storage.table import Table
 
+_PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
+
 
 class Lakehouse:
     """Table `name` lives in `<root>/<name>` and is registered as `<database>.<name>`."""
@@ -33,7 +35,19 @@ class Lakehouse:
 
     def tables(self) -> list[Table]:
         """All tables that have been published."""
-        return [table for table in map(self.table, self.files.names(self.root)) if table.exists()]
+        names = filter(_PLAIN_NAME.fullmatch, self.files.names(self.root))
+        return [table for table in map(self.table, names) if table.exists()]
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL on the published tables, which it may name without their database."""
+        for table in self.tables():
+            table.ensure_registered()
+        previous = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(previous)
 
     @property
     def bronze(self) -> Table:
@@ -45,6 +59,6 @@ class Lakehouse:
 
 
 def _plain_name(name: str) -> str:
-    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+    if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a name of lower-case letters, digits and underscores")
     return name

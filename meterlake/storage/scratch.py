@@ -1,21 +1,29 @@
-"""Intermediate results on shared storage, where the loss of an executor cannot take them away."""
+"""Intermediate results on shared storage, where the loss of an executor cannot take them away.
+
+They all lie in one folder that this process makes, and that goes when the process ends.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.storage.files import literal_path
+from meterlake.storage.files import Files, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, str] = {}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below the shared folder of the cluster."""
-    return f"{_shared_folder(spark)}/meterlake/{purpose}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Files(spark, shared).make_temporary_folder("meterlake")
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -31,13 +39,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return f"file:{_local_folder().name}"
-
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """Stands in for shared storage when Spark runs on one machine, until the process ends."""
-    return tempfile.TemporaryDirectory(prefix="meterlake-", ignore_cleanup_errors=True)
+    return Path(tempfile.gettempdir()).as_uri()

@@ -73,7 +73,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, through the catalog."""
-        edition = self._registered()
+        edition = self.ensure_registered()
         return self.spark.table(self.name).select(*map(quoted, edition.schema.names))
 
     def read_files(self, edition: Edition | None = None) -> DataFrame:
@@ -137,11 +137,18 @@ class Table:
         catalog.announce_files(self.spark, self.name, added)
         return list(added)
 
-    def replace_partitions(self, rows: DataFrame, last_batch: int | None = None) -> Edition:
-        """Replace the partitions that `rows` fall into, all in one step. The others keep their files."""
+    def replace_partitions(
+        self, rows: DataFrame, including: Iterable[str] = (), last_batch: int | None = None
+    ) -> Edition:
+        """Replace the partitions that `rows` fall into, all in one step. The others keep their files.
+
+        Partitions named in `including` are replaced even if that leaves them empty.
+        """
         edition = self.edition()
-        schema = extended(edition.schema, rows.schema)
-        return self.switch_partitions(self.stage(aligned(rows, schema), edition.partition_by), last_batch)
+        staged = self.stage(aligned(rows, extended(edition.schema, rows.schema)), edition.partition_by)
+        for partition in including:
+            self.files.make_folder(f"{staged.location}/{partition}")
+        return self.switch_partitions(staged, last_batch)
 
     def draft(self, schema: StructType, partition_by: Sequence[str] = ()) -> Edition:
         """Make an empty folder that no reader knows of."""
@@ -184,6 +191,13 @@ class Table:
             self.partitions(edition),
         )
 
+    def ensure_registered(self) -> Edition:
+        """Return the current edition, after registering it if the catalog shows another or none."""
+        edition = self.edition()
+        if catalog.registered_edition(self.spark, self.name) != edition.number:
+            self.register(edition)
+        return edition
+
     def unused_folders(self) -> list[str]:
         """Folders that the current edition does not read, for a retention job to remove when it sees fit."""
         edition = self.edition()
@@ -198,13 +212,7 @@ class Table:
             unused += [folder for folder in written.values() if folder not in current]
         return unused
 
-    def _registered(self) -> Edition:
-        edition = self.edition()
-        if catalog.registered_edition(self.spark, self.name) != edition.number:
-            self.register(edition)
-        return edition
-
     def _extend_schema(self, offered: StructType) -> Edition:
-        edition = self._registered()
+        edition = self.ensure_registered()
         schema = extended(edition.schema, offered)
         return edition if schema == edition.schema else self.publish(replace(edition, schema=schema))

@@ -15,6 +15,8 @@ from meterlake.operators.rules import RuleSet
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 ROUTE = ("pulocationid", "dolocationid")
+# Trips have no id. These columns tell one ride from another, whatever it was billed.
+RIDE = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 MONTH = ("pickup_year", "pickup_month")
 
 # The trip columns, in the types that hold every feed's values.

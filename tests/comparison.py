@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pandas as pd
@@ -12,6 +14,16 @@ from pyspark.sql import DataFrame
 TABLES = ("trips", "trips_legacy", "trips_nofee", "trips_late", "trip_lines", "deliveries", "zones", "zone_csv_lines")
 
 
+def queries_with_sql(*modules: ModuleType) -> list[tuple[Callable, str]]:
+    """Each function of the modules that has a constant `<NAME>_SQL` beside it, with that SQL."""
+    return [
+        (query, vars(module)[f"{name.upper()}_SQL"])
+        for module in modules
+        for name, query in vars(module).items()
+        if getattr(query, "__module__", None) == module.__name__ and f"{name.upper()}_SQL" in vars(module)
+    ]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -30,6 +30,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Plan joins as for large tables, where only a hint leads to a broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lake"), f"test_{uuid.uuid4().hex}")

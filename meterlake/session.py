@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from types import ModuleType
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task meets few months or deliveries; one open file for each spares it a sort of all its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Noting the Python line of every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -38,9 +42,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """Return a sibling of `spark` that differs in `settings`, leaving the caller's session untouched."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            sibling.conf.set(key, value)
+            # Spark refuses the settings that belong to the application, which both sessions share anyway.
+            with suppress(AnalysisException):
+                sibling.conf.set(key, value)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 

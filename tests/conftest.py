@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pyarrow.csv
 import pytest
 
 from meterlake.session import build_session
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # Jobs this small are over before the optimizing compiler or a parallel collector would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -55,6 +58,13 @@ def zones(spark):
     return Zones(spark.createDataFrame(builders.ZONES))
 
 
+@pytest.fixture(scope="session")
+def zones_csv(tmp_path_factory):
+    path = tmp_path_factory.mktemp("lookup") / "zones.csv"
+    pyarrow.csv.write_csv(builders.ZONES, path)
+    return str(path)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The generated tables at a scale that models can learn from."""

@@ -49,7 +49,8 @@ def duration_percentiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99
 def fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3) -> DataFrame:
     """Trips whose fare lies more than `spreads` interquartile ranges outside their route's quartiles."""
     fare, q1, q3 = cents("fare_amount"), F.col("q1"), F.col("q3")
-    quartiles = values_at_ranks(trips, ROUTE, fare, {"q1": percentile_rank(25), "q3": percentile_rank(75)}, "route_trips")
+    ranks = {"q1": percentile_rank(25), "q3": percentile_rank(75)}
+    quartiles = values_at_ranks(trips, ROUTE, fare, ranks, "route_trips")
     judged_routes = broadcast_if_small(quartiles.where(F.col("route_trips") >= min_trips))
     return (
         trips.join(judged_routes, list(ROUTE))

@@ -9,9 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.corrections.refresh import refresh
+from meterlake.corrections.silver import rename_zones
 from meterlake.layout.compaction import compact
 from meterlake.layout.optimize import optimize_silver
-from meterlake.layout.stats import file_stats
+from meterlake.layout.stats import file_stats, table_size
 from meterlake.operators import profiles
 from meterlake.plans import reports
 from meterlake.plans.bronze import reingest
@@ -35,6 +37,7 @@ _ARGUMENTS = {
     "zones_csv": "the zone lookup, a CSV file with a header",
     "table": "name of a table, such as silver",
     "statement": "SQL that names the tables without their database",
+    "--deliveries": "the receiving log as a Parquet table, by which reissued files replace their originals",
     "--run-id": "give the id of a stopped run to resume it",
 }
 
@@ -94,6 +97,17 @@ class Commands:
         record = run_raw_to_gold(self._lake, landing, zones_csv, run_id, self._rules)
         self._show(f"Run {record.run_id}", run_summary(self._lake, record))
 
+    def refresh(self, landing: str, zones_csv: str, deliveries: str | None) -> None:
+        """Load new files and update silver and gold, reading only what has changed."""
+        spark = self._lake.spark
+        log = spark.read.parquet(deliveries) if deliveries else None
+        print(refresh(self._lake, landing, Zones(read_zone_csv(spark, zones_csv)), log, self._rules))
+
+    def rezone(self, zones_csv: str) -> None:
+        """Give stored silver the names of a revised lookup, and show how trips move between boroughs."""
+        moves = rename_zones(self._lake.silver, Zones(read_zone_csv(self._lake.spark, zones_csv)))
+        self._show("Moves", moves.where("changed_trips > 0").orderBy("old_borough", "new_borough"))
+
     def report(self) -> None:
         """Print the headline reports from the gold tables."""
         for title, rows in reports.headlines(self._lake).items():
@@ -114,6 +128,13 @@ class Commands:
         """Merge the small files of a table."""
         print("Rewritten partitions:", compact(self._lake.table(table)))
 
+    def describe(self, table: str) -> None:
+        """Show a table's rows, files, bytes and schema."""
+        stored = self._lake.table(table)
+        rows, size = stored.read(), table_size(stored)
+        print(f"{stored.name}: {rows.count()} rows, {len(rows.columns)} columns, {size}")
+        rows.printSchema()
+
     def files(self, table: str) -> None:
         """Show a table's files per partition, and the folders that it no longer reads."""
         stored = self._lake.table(table)
@@ -139,10 +160,13 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     Commands.silver: ["zones_csv"],
     Commands.gold: [],
     Commands.run: ["landing", "zones_csv", "--run-id"],
+    Commands.refresh: ["landing", "zones_csv", "--deliveries"],
+    Commands.rezone: ["zones_csv"],
     Commands.report: [],
     Commands.reconcile: [],
     Commands.optimize: [],
     Commands.compact: ["table"],
+    Commands.describe: ["table"],
     Commands.files: ["table"],
     Commands.sql: ["statement"],
 }

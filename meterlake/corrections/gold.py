@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.joins import join_null_safe
-from meterlake.plans.gold import DAILY_KEY, DAILY_SUMS, daily_figures, daily_sums
+from meterlake.plans.gold import DAILY_REVENUE
 from meterlake.storage.lakehouse import Lakehouse
 from meterlake.storage.scratch import materialize
 
+DAILY_KEY = DAILY_REVENUE.keys
+
 
 class IncrementalDailyRevenue:
     """The table `daily_revenue`, with a ledger of what each file contributed to each day and borough.
@@ -23,22 +25,23 @@ class IncrementalDailyRevenue:
         self._ledger = lake.table("daily_revenue_by_file")
 
     def rebuild(self, silver: DataFrame) -> None:
-        self._ledger.overwrite(daily_sums(silver, "source_file"))
-        self.table.overwrite(_figures(self._ledger.read()))
+        self._ledger.overwrite(DAILY_REVENUE.sums(silver, per=["source_file"]))
+        self.table.overwrite(DAILY_REVENUE.arranged(DAILY_REVENUE.merged(self._ledger.read())))
 
     def upsert(self, late_silver: DataFrame) -> DataFrame:
         """Recompute the days and boroughs that the silver rows of some whole files affect.
 
         Returns the stored table with a `change_kind` of 'inserted', 'updated' or 'kept' on each row.
         """
-        entries = materialize(daily_sums(late_silver, "source_file"))
+        entries = materialize(DAILY_REVENUE.sums(late_silver, per=["source_file"]))
         old_ledger, old_table = self._ledger.read_files(), self.table.read_files()
         withdrawn = old_ledger.join(entries, "source_file", "left_semi")
         ledger = old_ledger.join(entries, "source_file", "left_anti").unionByName(entries)
         affected = entries.unionByName(withdrawn).select(*DAILY_KEY).distinct()
 
-        recomputed = _figures(join_null_safe(ledger, affected, DAILY_KEY, "left_semi"))
-        self.table.overwrite(join_null_safe(old_table, affected, DAILY_KEY, "left_anti").unionByName(recomputed))
+        recomputed = DAILY_REVENUE.merged(join_null_safe(ledger, affected, DAILY_KEY, "left_semi"))
+        kept = join_null_safe(old_table, affected, DAILY_KEY, "left_anti")
+        self.table.overwrite(DAILY_REVENUE.arranged(kept.unionByName(recomputed)))
         # The ledger comes last: if the job dies before this, a rerun finds the same keys affected.
         self._ledger.overwrite(ledger)
 
@@ -63,7 +66,3 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
         .agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in figures])
         .where("trips_before != trips_after OR revenue_before != revenue_after")
     )
-
-
-def _figures(ledger: DataFrame) -> DataFrame:
-    return daily_figures(ledger.groupBy(*DAILY_KEY).agg(*[F.sum(name).alias(name) for name in DAILY_SUMS]))

@@ -56,12 +56,16 @@ def reissue_changes(trips: DataFrame, late: DataFrame, deliveries: DataFrame) ->
     )
 
 
-def without_superseded(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Leave out the rows of every file of which the log knows a later edition."""
+def superseded_files(deliveries: DataFrame) -> DataFrame:
+    """The `source_file` of every file of which the log knows a later edition."""
     reissues = _reissues(deliveries)
     overtaken = reissues.select("source_file").subtract(_latest(reissues).select("source_file"))
-    superseded = overtaken.union(reissues.select("replaces_file"))
-    return rows.join(broadcast_if_small(superseded), "source_file", "left_anti")
+    return overtaken.union(reissues.select("replaces_file"))
+
+
+def without_superseded(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Leave out the rows of the `superseded_files`."""
+    return rows.join(broadcast_if_small(superseded_files(deliveries)), "source_file", "left_anti")
 
 
 def _reissues(deliveries: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from meterlake.corrections.bronze import apply_reissues, merge_summary, merge_supplements
 from meterlake.corrections.gold import IncrementalDailyRevenue, restatements
 from meterlake.corrections.late_files import reissue_changes, supplement_rows, without_superseded
+from meterlake.corrections.refresh import refresh_gold
 from meterlake.corrections.silver import backfill_months, backfill_summary, swap_reissued_files
 from meterlake.dataset import Dataset
 from meterlake.plans.bronze import DELIVERY
-from meterlake.plans.gold import daily_revenue
+from meterlake.plans.gold import publish_gold_table
 from meterlake.plans.silver import refine
 from meterlake.sql_views import (
     SUPPLEMENTS_SQL,
@@ -20,6 +21,7 @@ from meterlake.sql_views import (
     daily_revenue_sql,
     silver_sql,
     sum_sql,
+    zone_performance_sql,
 )
 from meterlake.storage.lakehouse import Lakehouse
 from meterlake.storage.table import Table
@@ -152,15 +154,29 @@ SELECT gold.*, change_kind FROM ({daily_revenue_sql("silver")}) gold
 JOIN kinds ON day = trip_date AND borough IS NOT DISTINCT FROM pickup_borough"""
 
 
+def gold_refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone performance after a refresh of all gold tables, which reads only the months that supplements grew."""
+    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+    zones = data.zones()
+    lake.silver.overwrite(refine(data.table("trips"), zones), MONTH)
+    refresh_gold(lake)
+    lake.silver.append(refine(_supplements(data), zones))
+    refresh_gold(lake)
+    return lake.table("zone_performance").read()
+
+
+GOLD_REFRESH_CHANGED_MONTHS_SQL = zone_performance_sql(_SUPPLEMENTED_SILVER_SQL)
+
+
 def gold_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily revenue before and after all late files, and compare the two stored editions."""
-    data, table = Dataset(spark, data_dir), Lakehouse.scratch(spark).table("daily_revenue")
+    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
     zones, trips = data.zones(), data.table("trips")
     with_late = trips.unionByName(data.table("trips_late"), allowMissingColumns=True)
     restated = without_superseded(with_late, data.table("deliveries"))
-    first = table.overwrite(daily_revenue(refine(trips, zones, ends=["pickup"])))
-    second = table.overwrite(daily_revenue(refine(restated, zones, ends=["pickup"])))
-    return restatements(table.read_files(first), table.read_files(second))
+    first = publish_gold_table(lake, "daily_revenue", refine(trips, zones, ends=["pickup"])).edition()
+    table = publish_gold_table(lake, "daily_revenue", refine(restated, zones, ends=["pickup"]))
+    return restatements(table.read_files(first), table.read_files())
 
 
 GOLD_RESTATEMENT_DIFF_SQL = f"""

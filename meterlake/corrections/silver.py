@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.corrections.late_files import editions_of, reissued_rows
@@ -12,7 +10,7 @@ from meterlake.functions.columns import any_of
 from meterlake.functions.money import exact_sum
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.rules import RuleSet
-from meterlake.plans.silver import refine
+from meterlake.plans.silver import in_months, months_of, refine
 from meterlake.storage.scratch import materialize
 from meterlake.storage.table import Edition, Table
 from meterlake.trips import MONTH, VALIDITY_RULES
@@ -38,8 +36,8 @@ def swap_reissued_files(
     reissued = reissued_rows(late, deliveries)
     outdated = broadcast_if_small(editions_of(reissued.select("replaces_file"), deliveries))
     additions = refine(reissued.drop("replaces_file"), zones, rules)
-    withdrawn = silver.read().join(outdated, "source_file", "left_semi")
-    _swap_rows(silver, withdrawn.select("source_file", *MONTH).union(additions.select("source_file", *MONTH)), additions)
+    withdrawn = silver.read().join(outdated, "source_file", "left_semi").select("source_file", *MONTH)
+    _swap_rows(silver, withdrawn.union(additions.select(withdrawn.columns)), additions)
 
 
 def backfill_summary(silver: Table, before: Edition) -> DataFrame:
@@ -52,7 +50,7 @@ def backfill_summary(silver: Table, before: Edition) -> DataFrame:
         .groupBy(*MONTH)
         .agg(F.count("*").alias("rows_after"), exact_sum("total_amount").alias("revenue_after"))
     )
-    return earlier.join(now, list(MONTH), "full").fillna(0).withColumn("rewritten", _in_months(moved))
+    return earlier.join(now, list(MONTH), "full").fillna(0).withColumn("rewritten", in_months(moved))
 
 
 def rename_zones(silver: Table, zones: Zones) -> DataFrame:
@@ -73,9 +71,9 @@ def rename_zones(silver: Table, zones: Zones) -> DataFrame:
             F.count_if(changed).alias("changed"),
         )
     )
-    months = _months_of(moves.where("changed > 0"))
+    months = months_of(moves.where("changed > 0"))
     if months:
-        silver.replace_partitions(renamed.where(_in_months(months)).drop(*old_names.values()))
+        silver.replace_partitions(renamed.where(in_months(months)).drop(*old_names.values()))
     return moves.groupBy("old_borough", "new_borough").agg(
         F.sum("trips").alias("total_trips"),
         exact_sum("revenue").alias("total_revenue"),
@@ -86,21 +84,7 @@ def rename_zones(silver: Table, zones: Zones) -> DataFrame:
 def _swap_rows(silver: Table, files_and_months: DataFrame, additions: DataFrame) -> None:
     """Rewrite the given months without the rows that the given files have in them, and with `additions`."""
     touched = broadcast_if_small(files_and_months.distinct())
-    months = _months_of(touched)
+    months = months_of(touched)
     if months:
-        kept = silver.read().where(_in_months(months)).join(touched, ["source_file", *MONTH], "left_anti")
+        kept = silver.read().where(in_months(months)).join(touched, ["source_file", *MONTH], "left_anti")
         silver.replace_partitions(kept.unionByName(additions, allowMissingColumns=True), including=months)
-
-
-def _partition_name() -> Column:
-    return F.format_string("pickup_year=%d/pickup_month=%d", *MONTH)
-
-
-def _months_of(rows: DataFrame) -> list[str]:
-    """The names of the monthly partitions that `rows` fall into."""
-    return [name for (name,) in rows.select(*MONTH).distinct().select(_partition_name()).collect()]
-
-
-def _in_months(partitions: Iterable[str]) -> Column:
-    """A condition on the partition columns alone, so that other months are never opened."""
-    return _partition_name().isin(list(partitions))

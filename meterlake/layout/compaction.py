@@ -75,7 +75,8 @@ def _rewrite(table: Table, file_counts: Mapping[str, int]) -> None:
 
     def merge(partition: str) -> None:
         rows = table.read_folders(edition, [folders[partition]]).drop(*edition.partition_by)
-        rows.coalesce(file_counts[partition]).write.mode("append").parquet(f"{staged.location}/{partition}")
+        writer = rows.coalesce(file_counts[partition]).write.option("maxRecordsPerFile", 0)
+        writer.mode("append").parquet(f"{staged.location}/{partition}")
 
     run_concurrently(table.spark, merge, file_counts)
     old_rows = table.read_folders(edition, [folders[partition] for partition in file_counts])

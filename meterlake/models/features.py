@@ -43,7 +43,9 @@ class LinearTerms:
     effects: Mapping[str, Mapping[str, float]]
 
     @classmethod
-    def fit(cls, cells: DataFrame, categories: Sequence[str], numbers: Sequence[str], learner: Estimator) -> LinearTerms:
+    def fit(
+        cls, cells: DataFrame, categories: Sequence[str], numbers: Sequence[str], learner: Estimator
+    ) -> LinearTerms:
         """Fit a linear MLlib `learner` to the columns `numbers` and the one-hot `categories`."""
         indexes, indicators = [[f"{name}_{suffix}" for name in categories] for suffix in ("index", "indicator")]
         stages = [

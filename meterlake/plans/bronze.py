@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from meterlake.operators.conform import RESCUED
 from meterlake.sources.landing import Layout, find_layouts, read_layouts, trip_files
 from meterlake.sources.schema_drift import SchemaTracker, widest_schema
+from meterlake.storage.catalog import partition_values
 from meterlake.storage.schemas import with_new_columns
 from meterlake.storage.table import Edition, Table
 from meterlake.trips import PICKUP, TRIP_SCHEMA
@@ -44,6 +45,11 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
+def delivery_name(partition: str) -> str:
+    """The file name that a partition of bronze stands for."""
+    return partition_values(partition)[DELIVERY]
+
+
 def schema_tracker(spark: SparkSession, edition: Edition) -> SchemaTracker:
     """The history of the delivered schemas, which lies beside the progress of the file stream."""
     return SchemaTracker(spark, f"{edition.progress_folder}/schema")

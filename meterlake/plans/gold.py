@@ -7,96 +7,69 @@ with most of the trips costs no more than any other. Sums and means are exact, t
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlake.functions.columns import label_codes
-from meterlake.functions.money import cents, exact_mean, exact_sum, rounded_ratio
+from meterlake.operators.rollup import Mean, Rollup, RowCount, Total
 from meterlake.session import run_concurrently
 from meterlake.storage.lakehouse import Lakehouse
 from meterlake.storage.table import Table
-from meterlake.trips import PAYMENT_LABELS, PICKUP, duration_seconds
+from meterlake.trips import PAYMENT_LABELS, PICKUP
 
 log = logging.getLogger(__name__)
 
-DAILY_KEY = ("trip_date", "pickup_borough")
-DAILY_SUMS = ("total_trips", "fare_cents", "revenue_cents", "distance_cents", "seconds")
-
-
-def daily_sums(silver: DataFrame, *further_keys: str) -> DataFrame:
-    """The whole numbers behind `daily_revenue`. Unlike its rounded means, they can be added up later."""
-    sums = silver.groupBy(F.to_date(PICKUP).alias("trip_date"), "pickup_borough", *further_keys).agg(
-        F.count("*").alias("total_trips"),
-        F.sum(cents("fare_amount")).alias("fare_cents"),
-        F.sum(cents("total_amount")).alias("revenue_cents"),
-        F.sum(cents("trip_distance")).alias("distance_cents"),
-        F.sum(duration_seconds()).alias("seconds"),
-    )
-    return sums.withColumn("trip_date", F.col("trip_date").cast("timestamp_ntz"))
-
-
-def daily_figures(sums: DataFrame) -> DataFrame:
-    """Rows of `daily_revenue` from `daily_sums` of one row per day and borough."""
-    trips = F.col("total_trips")
-    return sums.select(
-        *DAILY_KEY,
-        trips,
-        (F.col("fare_cents") / 100).alias("total_fare"),
-        (F.col("revenue_cents") / 100).alias("total_revenue"),
-        rounded_ratio("distance_cents", trips * 100).alias("avg_distance_miles"),
-        rounded_ratio("seconds", trips * 60).alias("avg_duration_min"),
-    )
-
-
-def daily_revenue(silver: DataFrame) -> DataFrame:
-    """Trips, fares, revenue, mean distance and mean duration per day and pickup borough."""
-    return daily_figures(daily_sums(silver))
-
-
-def hourly_demand(silver: DataFrame) -> DataFrame:
-    """Trips, mean fare and mean riders per hour of day, weekday (1 is Sunday) and pickup borough."""
-    hour, weekday = F.hour(PICKUP).alias("pickup_hour"), F.dayofweek(PICKUP).alias("day_of_week")
-    return silver.groupBy(hour, weekday, "pickup_borough").agg(
-        F.count("*").alias("total_trips"),
-        exact_mean("fare_amount").alias("avg_fare"),
-        rounded_ratio(F.sum("passenger_count"), F.count("passenger_count")).alias("avg_passengers"),
-    )
-
-
-def zone_performance(silver: DataFrame) -> DataFrame:
-    """Trips, revenue, mean fare and mean distance per pickup zone. Ids that share a name share a row."""
-    return silver.groupBy("pickup_zone", "pickup_borough").agg(
-        F.count("*").alias("total_trips"),
-        exact_sum("total_amount").alias("total_revenue"),
-        exact_mean("fare_amount").alias("avg_fare"),
-        exact_mean("trip_distance").alias("avg_distance_miles"),
-    )
-
-
-def payment_analysis(silver: DataFrame) -> DataFrame:
-    """Trips, revenue and mean tip per pickup borough, month and payment method."""
-    label = label_codes("payment_type", PAYMENT_LABELS).alias("payment_label")
-    return silver.groupBy("pickup_borough", "pickup_month", label).agg(
-        F.count("*").alias("total_trips"),
-        exact_sum("total_amount").alias("total_revenue"),
-        exact_mean("tip_amount").alias("avg_tip"),
-    )
-
-
-GOLD_TABLES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    "daily_revenue": daily_revenue,
-    "hourly_demand": hourly_demand,
-    "zone_performance": zone_performance,
-    "payment_analysis": payment_analysis,
+DAILY_REVENUE = Rollup(
+    keys=("trip_date", "pickup_borough"),
+    derived={"trip_date": f"date({PICKUP})"},
+    shown_as={"trip_date": "timestamp_ntz"},
+    measures={
+        "total_trips": RowCount(),
+        "total_fare": Total("fare_amount"),
+        "total_revenue": Total("total_amount"),
+        "avg_distance_miles": Mean("trip_distance"),
+        "avg_duration_min": Mean("trip_duration_min", steps=60),
+    },
+)
+
+# Day 1 of the week is Sunday.
+HOURLY_DEMAND = Rollup(
+    keys=("pickup_hour", "day_of_week", "pickup_borough"),
+    derived={"pickup_hour": f"hour({PICKUP})", "day_of_week": f"dayofweek({PICKUP})"},
+    measures={"total_trips": RowCount(), "avg_fare": Mean("fare_amount"), "avg_passengers": Mean("passenger_count")},
+    order=("day_of_week", "pickup_hour", "pickup_borough"),
+)
+
+# Location ids that share a name share a row.
+ZONE_PERFORMANCE = Rollup(
+    keys=("pickup_zone", "pickup_borough"),
+    measures={
+        "total_trips": RowCount(),
+        "total_revenue": Total("total_amount"),
+        "avg_fare": Mean("fare_amount"),
+        "avg_distance_miles": Mean("trip_distance"),
+    },
+    order=("-total_revenue", "pickup_zone", "pickup_borough"),
+)
+
+PAYMENT_ANALYSIS = Rollup(
+    keys=("pickup_borough", "pickup_month", "payment_label"),
+    derived={"payment_label": label_codes("payment_type", PAYMENT_LABELS)},
+    measures={"total_trips": RowCount(), "total_revenue": Total("total_amount"), "avg_tip": Mean("tip_amount")},
+)
+
+GOLD_TABLES = {
+    "daily_revenue": DAILY_REVENUE,
+    "hourly_demand": HOURLY_DEMAND,
+    "zone_performance": ZONE_PERFORMANCE,
+    "payment_analysis": PAYMENT_ANALYSIS,
 }
 
 
 def publish_gold_table(lake: Lakehouse, name: str, silver: DataFrame) -> Table:
     """Replace one gold table. Dashboards depend on its columns, so a changed schema is refused."""
-    table = lake.table(name)
-    table.overwrite(GOLD_TABLES[name](silver))
+    table, rollup = lake.table(name), GOLD_TABLES[name]
+    table.overwrite(rollup.arranged(rollup.of(silver)))
     return table
 
 

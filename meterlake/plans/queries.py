@@ -19,6 +19,7 @@ from meterlake.sql_views import (
     half_up_sql,
     mean_sql,
     sum_sql,
+    zone_performance_sql,
 )
 from meterlake.storage.lakehouse import Lakehouse
 from meterlake.trips import MONTH
@@ -63,10 +64,7 @@ def gold_zone_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, "zone_performance")
 
 
-GOLD_ZONE_PERFORMANCE_SQL = f"""
-SELECT pickup_zone, pickup_borough, count(*) AS total_trips, {sum_sql("total_amount")} AS total_revenue,
-       {mean_sql("fare_amount")} AS avg_fare, {mean_sql("trip_distance")} AS avg_distance_miles
-FROM {SILVER_SQL} GROUP BY ALL"""
+GOLD_ZONE_PERFORMANCE_SQL = zone_performance_sql(SILVER_SQL)
 
 
 def gold_payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import wall_clock
@@ -52,9 +52,10 @@ def build_silver(bronze: Table, silver: Table, zones: Zones, rules: RuleSet = VA
     survivors = [
         F.count_if(rules.passes(*rules.names[: step + 1])).alias(name) for step, name in enumerate(rules.names)
     ]
-    counts = Observation()
+    bronze.recover_partitions()
+    counts, stamps = Observation(), bronze.stamps()
     observed = bronze.read().observe(counts, F.count("*").alias("_all"), *survivors)
-    edition = silver.overwrite(refine(observed, zones, rules), MONTH, replace_schema=True)
+    edition = silver.overwrite(refine(observed, zones, rules), MONTH, replace_schema=True, absorbed=stamps)
 
     rows_after = counts.get
     report = SilverReport(
@@ -77,3 +78,17 @@ def trips_in_window(silver: DataFrame, start: datetime, end: datetime, borough:
     in_months = month.between(start.year * 12 + start.month, last.year * 12 + last.month)
     rows = silver.where(in_months & (F.col(PICKUP) >= wall_clock(start)) & (F.col(PICKUP) < wall_clock(end)))
     return rows if borough is None else rows.where(F.col("pickup_borough") == borough)
+
+
+def months_of(rows: DataFrame) -> list[str]:
+    """The names of the monthly partitions that `rows` fall into."""
+    return [name for (name,) in rows.select(*MONTH).distinct().select(_partition_name()).collect()]
+
+
+def in_months(partitions: Iterable[str]) -> Column:
+    """A condition on the partition columns alone, so that other months are never opened."""
+    return _partition_name().isin(list(partitions))
+
+
+def _partition_name() -> Column:
+    return F.format_string("pickup_year=%d/pickup_month=%d", *MONTH)

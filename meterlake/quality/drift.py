@@ -54,12 +54,13 @@ def daily_volumes(
     counts = trips.where(period.holds()).groupBy(by, F.to_date(PICKUP).alias("pickup_date")).count()
     calendar = F.explode(F.sequence(F.lit(period.start), F.lit(period.last_day)))
     earlier = Window.partitionBy(by, F.weekday("pickup_date")).orderBy("pickup_date").rowsBetween(-weeks, -1)
+    usual = F.when(F.count("*").over(earlier) > 1, F.percentile("total_rows", 0.5).over(earlier))
     expected, surplus = F.col("expected_rows"), F.col("total_rows") - F.col("expected_rows")
     is_off = F.abs(surplus) > F.greatest(expected / 4, deviations * F.sqrt(F.greatest(expected, F.lit(1))))
     return (
         counts.union(counts.select(by).distinct().select(by, calendar, F.lit(0)))
         .groupBy(by, "pickup_date")
         .agg(F.sum("count").alias("total_rows"))
-        .withColumn("expected_rows", F.when(F.count("*").over(earlier) > 1, F.expr("percentile(total_rows, 0.5)").over(earlier)))
+        .withColumn("expected_rows", usual)
         .withColumn("alert", F.when(is_off & (surplus < 0), "drop").when(is_off, "spike"))
     )

@@ -80,3 +80,10 @@ SELECT tpep_pickup_datetime::DATE::TIMESTAMP AS trip_date, pickup_borough, count
        {mean_sql("trip_distance")} AS avg_distance_miles,
        {half_up_sql(f"sum(100 * {SECONDS_SQL})", "(60 * count(*))")} AS avg_duration_min
 FROM {silver} GROUP BY ALL"""
+
+
+def zone_performance_sql(silver: str) -> str:
+    return f"""
+SELECT pickup_zone, pickup_borough, count(*) AS total_trips, {sum_sql("total_amount")} AS total_revenue,
+       {mean_sql("fare_amount")} AS avg_fare, {mean_sql("trip_distance")} AS avg_distance_miles
+FROM {silver} GROUP BY ALL"""

@@ -51,6 +51,9 @@ class Files:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def bytes_in(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
         if self.exists(target):

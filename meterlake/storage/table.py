@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,8 +33,8 @@ class Edition:
     partition_by: Sequence[str] = ()
     relocated: Mapping[str, str] = field(default_factory=dict)
     """Partitions that were rewritten after `location` was, and the folder each now lives in."""
-    last_batch: int = -1
-    """The last micro-batch that a stream has folded into these rows."""
+    absorbed: Mapping[str, Any] = field(default_factory=dict)
+    """Which input these rows account for, in the words of the job that keeps the table up to date."""
     number: int = 0
 
     @property
@@ -71,6 +72,10 @@ class Table:
             paths = [f"{path}/{name}" for path in paths for name in self.files.names(edition.location + path)]
         return {path[1:]: edition.location + path for path in paths} | dict(edition.relocated)
 
+    def stamps(self) -> dict[str, str]:
+        """Per partition, a text that changes whenever its files do. A folder only ever gains files."""
+        return {name: f"{self.files.bytes_in(folder)} bytes in {folder}" for name, folder in self.partitions().items()}
+
     def read(self) -> DataFrame:
         """The current rows, through the catalog."""
         edition = self.ensure_registered()
@@ -88,14 +93,19 @@ class Table:
         return reader.parquet(*map(literal_path, folders)).select(*map(quoted, edition.schema.names))
 
     def overwrite(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), *, replace_schema: bool = False
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        *,
+        replace_schema: bool = False,
+        absorbed: Mapping[str, Any] | None = None,
     ) -> Edition:
         """Replace all rows. A different schema raises SchemaMismatch unless `replace_schema` is set."""
         if not replace_schema and self.exists():
             differing = differing_columns(self.edition().schema, rows.schema)
             if differing:
                 raise SchemaMismatch(differing)
-        return self.publish(self.stage(rows, partition_by))
+        return self.publish(replace(self.stage(rows, partition_by), absorbed=absorbed or {}))
 
     def create_if_missing(self, schema: StructType, partition_by: Sequence[str] = ()) -> Edition:
         """Return the current edition, publishing an empty one first if there is none."""
@@ -138,7 +148,7 @@ class Table:
         return list(added)
 
     def replace_partitions(
-        self, rows: DataFrame, including: Iterable[str] = (), last_batch: int | None = None
+        self, rows: DataFrame, including: Iterable[str] = (), absorbed: Mapping[str, Any] | None = None
     ) -> Edition:
         """Replace the partitions that `rows` fall into, all in one step. The others keep their files.
 
@@ -148,7 +158,11 @@ class Table:
         staged = self.stage(aligned(rows, extended(edition.schema, rows.schema)), edition.partition_by)
         for partition in including:
             self.files.make_folder(f"{staged.location}/{partition}")
-        return self.switch_partitions(staged, last_batch)
+        return self.switch_partitions(staged, absorbed)
+
+    def record_absorbed(self, absorbed: Mapping[str, Any]) -> Edition:
+        """Publish the same files with another account of their input."""
+        return self.publish(replace(self.edition(), absorbed=absorbed))
 
     def draft(self, schema: StructType, partition_by: Sequence[str] = ()) -> Edition:
         """Make an empty folder that no reader knows of."""
@@ -162,14 +176,14 @@ class Table:
         rows.write.mode("append").partitionBy(*partition_by).parquet(staged.location)
         return staged
 
-    def switch_partitions(self, staged: Edition, last_batch: int | None = None) -> Edition:
+    def switch_partitions(self, staged: Edition, absorbed: Mapping[str, Any] | None = None) -> Edition:
         """Publish the partitions of `staged` in place of their namesakes."""
         edition = self.edition()
-        edition = replace(edition, last_batch=edition.last_batch if last_batch is None else last_batch)
+        absorbed = edition.absorbed if absorbed is None else absorbed
         if not edition.partition_by:
-            return self.publish(replace(staged, last_batch=edition.last_batch))
+            return self.publish(replace(staged, absorbed=absorbed))
         relocated = {**edition.relocated, **self.partitions(staged)}
-        return self.publish(replace(edition, schema=staged.schema, relocated=relocated))
+        return self.publish(replace(edition, schema=staged.schema, relocated=relocated, absorbed=absorbed))
 
     def publish(self, edition: Edition) -> Edition:
         """Make `edition` the current one, on storage and then in the catalog."""
@@ -198,6 +212,10 @@ class Table:
             self.register(edition)
         return edition
 
+    def recover_partitions(self) -> None:
+        """Register any partitions that a job moved into place but did not live to announce."""
+        catalog.announce_files(self.spark, self.name, self.partitions(self.ensure_registered()))
+
     def unused_folders(self) -> list[str]:
         """Folders that the current edition does not read, for a retention job to remove when it sees fit."""
         edition = self.edition()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,21 +31,26 @@ def maintain_rolling_demand(trips: DataFrame, table: Table, rules: RuleSet = VAL
     edition = table.create_if_missing(_window_shares(valid).schema, ["window_month"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.edition().last_batch:
+        if batch_id <= table.edition().absorbed.get("batch", -1):
             return
-        shares = _window_shares(batch)
-        months = [row.window_month for row in shares.select("window_month").distinct().collect()]
-        stored = table.read_files().where(F.col("window_month").isin(months))
+        stored = table.read_files().where(F.col("window_month").isin(_months_touched(batch)))
         merged = (
-            stored.unionByName(shares)
+            stored.unionByName(_window_shares(batch))
             .groupBy(*_KEY)
             .agg(F.sum("total_trips").alias("total_trips"), exact_sum("total_revenue").alias("total_revenue"))
         )
-        table.replace_partitions(merged, last_batch=batch_id)
+        table.replace_partitions(merged, absorbed={"batch": batch_id})
 
     drain(valid.writeStream.foreachBatch(add), edition.progress_folder)
 
 
+def _months_touched(trips: DataFrame) -> list[date]:
+    """The months in which the first and the last window of any trip start."""
+    moments = plus_minutes(PICKUP, SLIDE_MINUTES - WINDOW_MINUTES), F.col(PICKUP)
+    spans = trips.select([F.trunc(moment.cast("date"), "month") for moment in moments]).distinct().collect()
+    return sorted({month for span in spans for month in span})
+
+
 def _window_shares(trips: DataFrame) -> DataFrame:
     """What each quarter hour adds to its four windows. Trips are summed before they are multiplied."""
     quarter = plus_minutes(midnight(PICKUP), minute_of_day(PICKUP) - F.minute(PICKUP) % SLIDE_MINUTES)

@@ -7,9 +7,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from meterlake.plans.bronze import BRONZE_SCHEMA, DELIVERY, bronze_rows, new_load_id, schema_tracker
+from meterlake.plans.bronze import BRONZE_SCHEMA, DELIVERY, bronze_rows, delivery_name, new_load_id, schema_tracker
 from meterlake.sources.landing import Layout, arriving_trip_files, find_layouts
-from meterlake.storage.catalog import partition_values
 from meterlake.storage.files import base_name
 from meterlake.storage.schemas import with_new_columns
 from meterlake.storage.table import Table
@@ -28,10 +27,8 @@ def ingest_new_files(
     skipped. So a batch that was written but not yet recorded when the job stopped is not loaded twice.
     """
     spark, load_id, loaded = bronze.spark, load_id or new_load_id(), []
-    if bronze.exists():
-        # An earlier run may have stopped between moving a partition into place and registering it.
-        bronze.register()
     edition = bronze.create_if_missing(BRONZE_SCHEMA, [DELIVERY])
+    bronze.recover_partitions()
     tracker = schema_tracker(spark, edition)
 
     def load(files: DataFrame, _: int) -> None:
@@ -39,7 +36,7 @@ def ingest_new_files(
         if layouts:
             columns = with_new_columns(bronze.edition().schema, tracker.observe(layouts))
             added = bronze.add_partitions(bronze_rows(spark, layouts, columns, load_id))
-            loaded.extend(partition_values(partition)[DELIVERY] for partition in added)
+            loaded.extend(map(delivery_name, added))
 
     drain(arriving_trip_files(spark, landing, files_per_batch).writeStream.foreachBatch(load), edition.progress_folder)
     log.info("%s: load %s added %d files", bronze.name, load_id, len(loaded))
@@ -47,6 +44,6 @@ def ingest_new_files(
 
 
 def _without_loaded(layouts: list[Layout], bronze: Table) -> list[Layout]:
-    held = {partition_values(partition)[DELIVERY] for partition in bronze.partitions()}
+    held = set(map(delivery_name, bronze.partitions()))
     remaining = (replace(layout, paths=[p for p in layout.paths if base_name(p) not in held]) for layout in layouts)
     return [layout for layout in remaining if layout.paths]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from meterlake.operators.rules import RuleSet
-from meterlake.plans.gold import daily_revenue
+from meterlake.plans.gold import DAILY_REVENUE
 from meterlake.plans.silver import refine
 from meterlake.storage.files import literal_path
 from meterlake.storage.table import Table
@@ -42,4 +42,4 @@ def append_to_silver(trips: DataFrame, zones: Zones, silver: Table, rules: RuleS
 
 def maintain_daily_revenue(trips: DataFrame, zones: Zones, table: Table, rules: RuleSet = VALIDITY_RULES) -> None:
     """Publish daily revenue after every batch. The state is one row per borough and day of the period."""
-    mirror_aggregate(daily_revenue(refine(trips, zones, rules, ends=["pickup"])), table)
+    mirror_aggregate(DAILY_REVENUE.of(refine(trips, zones, rules, ends=["pickup"])), table)

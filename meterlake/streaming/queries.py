@@ -21,7 +21,7 @@ from meterlake.streaming.demand import maintain_rolling_demand
 from meterlake.streaming.layers import append_to_silver, maintain_daily_revenue
 from meterlake.streaming.monitors import lateness_by_file, monitor_quality, record_lateness
 from meterlake.streaming.replay import replay_in_waves, replay_table
-from meterlake.trips import PICKUP, TRIP_COLUMNS
+from meterlake.trips import JUDGED_COLUMNS, PICKUP, TRIP_COLUMNS
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ STREAM_SILVER_APPEND_SQL = f"FROM {VALID_TRIPS_SQL}"
 def stream_gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue as a stream of trips keeps it, with past days corrected when late rows come."""
     data, table = Dataset(spark, data_dir), Lakehouse.scratch(spark).table("daily_revenue")
-    maintain_daily_revenue(replay_table(spark, data.path("trips")), data.zones(), table)
+    maintain_daily_revenue(replay_table(spark, data.path("trips"), JUDGED_COLUMNS), data.zones(), table)
     return table.read()
 
 
@@ -47,7 +47,7 @@ STREAM_GOLD_DAILY_REVENUE_SQL = daily_revenue_sql(VALID_TRIPS_SQL)
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's trips and revenue over a rolling hour, in steps of a quarter hour."""
     table = Lakehouse.scratch(spark).table("rolling_demand")
-    maintain_rolling_demand(replay_table(spark, Dataset(spark, data_dir).path("trips")), table)
+    maintain_rolling_demand(replay_table(spark, Dataset(spark, data_dir).path("trips"), JUDGED_COLUMNS), table)
     return table.read().drop("window_month")
 
 
@@ -73,8 +73,8 @@ STREAM_DEDUP_TRIPS_SQL = f"SELECT {TRIP_COLUMNS_SQL} FROM trips UNION SELECT {TR
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule failures per delivered file, counted while trips stream in, with alerts on broken files."""
-    metrics = Lakehouse.scratch(spark).table("rule_failures")
-    monitor_quality(replay_table(spark, Dataset(spark, data_dir).path("trips")), metrics)
+    data, metrics = Dataset(spark, data_dir), Lakehouse.scratch(spark).table("rule_failures")
+    monitor_quality(replay_table(spark, data.path("trips"), ["source_file", *JUDGED_COLUMNS]), metrics)
     return metrics.read()
 
 

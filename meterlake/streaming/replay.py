@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -13,13 +13,13 @@ from meterlake.storage.scratch import scratch_folder
 _MIN_ROWS_PER_TASK = 25_000
 
 
-def replay_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
-    """Stream the Parquet table at `path` in about `batches` micro-batches.
+def replay_table(spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+    """Stream `columns` of the Parquet table at `path` in about `batches` micro-batches.
 
     A file stream cannot split a file between batches. A table of enough files is read where it lies; any
     other is first cut into pieces in scratch space.
     """
-    rows = spark.read.parquet(literal_path(path))
+    rows = spark.read.parquet(literal_path(path)).select(*columns)
     files = len(rows.inputFiles())
     if files < max(batches, 2):
         path, per_batch = scratch_folder(spark, "replay"), math.ceil(rows.count() / batches)

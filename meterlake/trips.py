@@ -118,6 +118,7 @@ def validity_rules(period: Period = REPORTING_PERIOD) -> RuleSet:
 
 
 VALIDITY_RULES = validity_rules()
+JUDGED_COLUMNS = (PICKUP, DROPOFF, *ROUTE, *KEY_MEASURES)
 
 
 def duration_seconds() -> Column:

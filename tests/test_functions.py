@@ -80,7 +80,8 @@ def test_a_number_that_would_change_does_not_fit(spark):
 
 def test_unmapped_codes_become_their_digits(spark):
     codes = spark.createDataFrame([(0,), (1,), (5,), (9,), (None,)], "code int")
-    assert column_of(codes.select(label_codes("code", PAYMENT_LABELS))) == ["Unknown", "Credit Card", "Unknown", "9", None]
+    labels = codes.selectExpr(label_codes("code", PAYMENT_LABELS))
+    assert column_of(labels) == ["Unknown", "Credit Card", "Unknown", "9", None]
 
 
 def test_awkward_names_and_texts_survive_in_sql(spark):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
@@ -12,3 +14,8 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def operators(rows: DataFrame) -> Counter:
+    """How often each physical operator occurs, by the first word of its name."""
+    return Counter(re.findall(r"^\(\d+\) (\w+)", physical_plan(rows), re.MULTILINE))

@@ -44,7 +44,8 @@ def conformed(spark, texts):
 
 
 def test_values_are_typed_or_rescued(spark):
-    for row, (line, filled, rescued) in zip(conformed(spark, [case[0] for case in WELL_FORMED]), WELL_FORMED, strict=True):
+    rows = conformed(spark, [case[0] for case in WELL_FORMED])
+    for row, (line, filled, rescued) in zip(rows, WELL_FORMED, strict=True):
         assert row.is_malformed is False
         assert {name: row[name] for name in TARGET.names if row[name] is not None} == filled, line
         assert (row.rescued_data and json.loads(row.rescued_data)) == rescued

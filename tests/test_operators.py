@@ -42,7 +42,8 @@ class TestRules:
 
     def test_every_row_is_kept_or_rejected_with_all_its_reasons(self, rows):
         assert bag(self.RULES.keep(rows)) == {(1, 1): 1, (1, None): 1}
-        assert bag(self.RULES.reject(rows)) == {(None, 1, "positive"): 1, (0, 9, "positive,small"): 1, (1, 9, "small"): 2}
+        rejected = self.RULES.reject(rows)
+        assert bag(rejected) == {(None, 1, "positive"): 1, (0, 9, "positive,small"): 1, (1, 9, "small"): 2}
 
     def test_the_funnel_counts_in_sequence_and_alone(self, rows):
         steps = sorted(map(tuple, self.RULES.funnel(rows).collect()))
@@ -146,16 +147,19 @@ class TestProfiles:
         }
 
     def test_distinct_estimates_are_close_and_ignore_repeats(self, spark):
-        rows = spark.range(200_000).selectExpr("id", "id % 5000 AS some", "if(id % 2 = 0, '', ' ') AS few", "int(NULL) AS no")
+        columns = "id", "id % 5000 AS some", "if(id % 2 = 0, '', ' ') AS few", "int(NULL) AS no"
+        rows = spark.range(200_000).selectExpr(*columns)
         estimates = dict(profiles.distinct_profile(rows).select("column_name", "distinct_estimate").collect())
         assert estimates == pytest.approx({"id": 200_000, "some": 5000, "few": 2, "no": 0}, rel=0.05)
         repeated = profiles.distinct_profile(rows.union(rows).repartition(3))
         assert dict(repeated.select("column_name", "distinct_estimate").collect()) == estimates
 
     def test_quantiles_keep_their_rank_error(self, spark):
-        rows = spark.range(300_000, numPartitions=9).selectExpr("'a' AS file", "id * 7919 % 300000 AS x", "int(NULL) AS no")
+        columns = "'a' AS file", "id * 7919 % 300000 AS x", "int(NULL) AS no"
+        rows = spark.range(300_000, numPartitions=9).selectExpr(*columns)
         quantiles = profiles.quantile_profile(rows, "file", ["x", "no"], [1, 50, 99]).collect()
-        assert [(row.column_name, row.pct, row.value_count) for row in quantiles] == [("x", p, 300_000) for p in (1, 50, 99)]
+        labels = [(row.column_name, row.pct, row.value_count) for row in quantiles]
+        assert labels == [("x", p, 300_000) for p in (1, 50, 99)]
         assert [row.quantile_value for row in quantiles] == pytest.approx([3000, 150_000, 297_000], abs=300)
 
 

@@ -43,12 +43,13 @@ class TestLanding:
         path = landing / "é {1} [x]+%41.parquet"
         write(path, id=[1])
         row = read_layouts(spark, layouts_of(spark, landing), StructType.fromDDL("id int")).first()
-        assert (row.source_file, row["_source_file"], row["_file_size"]) == (path.name, f"file:{path}", path.stat().st_size)
+        assert (row.source_file, row["_source_file"]) == (path.name, f"file:{path}")
+        assert row["_file_size"] == path.stat().st_size
 
     def test_two_spellings_in_one_file_are_merged_and_the_loser_is_rescued(self, spark, landing):
         write(landing / "a.parquet", fee=[1.0, None, 3.0, 4.0], Fee=[None, 2.0, 3.0, 9.0])
         rows = read_layouts(spark, layouts_of(spark, landing), StructType.fromDDL("fee double"))
-        assert bag(rows, "fee", "_rescued_data") == dict.fromkeys([(1, None), (2, None), (3, None), (4, '{"Fee":9.0}')], 1)
+        assert bag(rows, "fee", "_rescued_data") == {(1, None): 1, (2, None): 1, (3, None): 1, (4, '{"Fee":9.0}'): 1}
         assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
     def test_a_damaged_file_stops_the_load_and_is_named(self, spark, landing):
@@ -97,7 +98,8 @@ class TestSchemaDrift:
             (2, "note", "3.parquet", None, "string"),
             (3, "id", "5.parquet", "bigint", "double"),
         ]
-        assert json.loads((tmp_path / "schema" / "000000001.json").read_text())["schema"]["fields"][0]["type"] == "integer"
+        first_version = json.loads((tmp_path / "schema" / "000000001.json").read_text())
+        assert first_version["schema"]["fields"][0]["type"] == "integer"
 
 
 class TestZoneCsv:
@@ -131,7 +133,8 @@ class TestZoneCsv:
 
     def test_the_strict_reader_keeps_text_exactly(self, spark, tmp_path):
         (tmp_path / "z.csv").write_text('Id,B,Z,S\r\n1,"N/A"," a,""b""",""\r\n2,,x,y\r\n', newline="")
-        assert bag(read_zone_csv(spark, str(tmp_path / "z.csv"))) == {(1, "N/A", ' a,"b"', ""): 1, (2, None, "x", "y"): 1}
+        rows = read_zone_csv(spark, str(tmp_path / "z.csv"))
+        assert bag(rows) == {(1, "N/A", ' a,"b"', ""): 1, (2, None, "x", "y"): 1}
 
     def test_the_strict_reader_refuses_a_bad_line(self, spark, edited):
         with pytest.raises(Exception, match="MALFORMED_RECORD"):

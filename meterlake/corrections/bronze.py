@@ -13,7 +13,7 @@ from meterlake.functions.money import exact_sum
 from meterlake.operators.duplicates import unseen_rows
 from meterlake.plans.bronze import DELIVERY, LOAD_ID, new_load_id
 from meterlake.storage.table import Table
-from meterlake.trips import TRIP_COLUMNS
+from meterlake.trips import TRIP_IDENTITY
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def merge_supplements(bronze: Table, supplements: DataFrame) -> MergeReport:
     """
     load_id, offered, written = new_load_id(), supplements.count(), Observation()
     first_file_first = supplements.select("source_file", *supplements.drop("source_file").columns)
-    unseen = unseen_rows(first_file_first, bronze.read_files(), TRIP_COLUMNS, offered)
+    unseen = unseen_rows(first_file_first, bronze.read_files(), TRIP_IDENTITY, offered)
     stamped = unseen.withColumns({LOAD_ID: F.lit(load_id), DELIVERY: F.col("source_file")})
     bronze.append(stamped.observe(written, F.count("*").alias("rows")))
     report = MergeReport(load_id, inserted=written.get["rows"], skipped=offered - written.get["rows"])

@@ -31,12 +31,14 @@ class IncrementalDailyRevenue:
     def upsert(self, late_silver: DataFrame) -> DataFrame:
         """Recompute the days and boroughs that the silver rows of some whole files affect.
 
-        Returns the stored table with a `change_kind` of 'inserted', 'updated' or 'kept' on each row.
+        Returns the stored table with a `change_kind` on each row: 'inserted' if these files alone feed it,
+        'updated' if others do too, else 'kept'. A repeated call returns the same.
         """
         entries = materialize(DAILY_REVENUE.sums(late_silver, per=["source_file"]))
         old_ledger, old_table = self._ledger.read_files(), self.table.read_files()
         withdrawn = old_ledger.join(entries, "source_file", "left_semi")
-        ledger = old_ledger.join(entries, "source_file", "left_anti").unionByName(entries)
+        of_other_files = old_ledger.join(entries, "source_file", "left_anti")
+        ledger = of_other_files.unionByName(entries)
         affected = entries.unionByName(withdrawn).select(*DAILY_KEY).distinct()
 
         recomputed = DAILY_REVENUE.merged(join_null_safe(ledger, affected, DAILY_KEY, "left_semi"))
@@ -45,7 +47,7 @@ class IncrementalDailyRevenue:
         # The ledger comes last: if the job dies before this, a rerun finds the same keys affected.
         self._ledger.overwrite(ledger)
 
-        known = old_table.select(*DAILY_KEY, F.lit("updated").alias("change_kind"))
+        known = of_other_files.select(*DAILY_KEY, F.lit("updated").alias("change_kind")).distinct()
         changes = join_null_safe(affected, known, DAILY_KEY, "left").fillna({"change_kind": "inserted"})
         return join_null_safe(self.table.read(), changes, DAILY_KEY, "left").fillna({"change_kind": "kept"})
 

@@ -5,6 +5,7 @@
     trip_lines                         JSON lines of the feeds without a schema
     deliveries                         the receiving log, one row per file
     zones                              the zone lookup
+    zone_csv_lines                     the lines of a revised lookup's CSV file
 
 Rows of the trip tables name the file that delivered them in `source_file`.
 """
@@ -18,11 +19,31 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.operators.conform import RESCUED, conformed_columns, union_all
 from meterlake.plans.silver import refine, typed
 from meterlake.storage.files import literal_path
-from meterlake.trips import TRIP_SCHEMA, VALIDITY_RULES
-from meterlake.zones import BOTH_ENDS, Zones
+from meterlake.trips import ROUTE, TRIP_SCHEMA, VALIDITY_RULES
+from meterlake.zones import BOTH_ENDS, ZONE_ATTRIBUTES, Zones
 
 FIRST_LOAD = ("trips", "trips_legacy", "trips_nofee")
 
+_BRONZE_TYPES = {"source_file": "string"} | {field.name: field.dataType.simpleString() for field in TRIP_SCHEMA}
+_CURRENT_TYPES = _BRONZE_TYPES | dict.fromkeys(("passenger_count", "ratecodeid"), "bigint")
+
+# Declared schemas spare every read the job that would infer them.
+TABLE_TYPES = {
+    "trips": _CURRENT_TYPES,
+    "trips_legacy": _BRONZE_TYPES | dict.fromkeys(("vendorid", *ROUTE), "bigint"),
+    "trips_nofee": {name: kind for name, kind in _CURRENT_TYPES.items() if name != "airport_fee"},
+    "trips_late": _CURRENT_TYPES | {"booking_channel": "string"},
+    "trip_lines": {"line_id": "bigint", "source_file": "string", "json_text": "string"},
+    "deliveries": {
+        "source_file": "string",
+        "report_month": "date",
+        "arrived_at": "timestamp_ntz",
+        "replaces_file": "string",
+    },
+    "zones": {"locationid": "bigint"} | dict.fromkeys(ZONE_ATTRIBUTES, "string"),
+    "zone_csv_lines": {"line_no": "bigint", "csv_text": "string"},
+}
+
 
 class Dataset:
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -33,7 +54,8 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(literal_path(self.path(name)))
+        schema = ", ".join(f"{column} {kind}" for column, kind in TABLE_TYPES[name].items())
+        return self.spark.read.schema(schema).parquet(literal_path(self.path(name)))
 
     def zones(self) -> Zones:
         return Zones(self.table("zones"))

@@ -34,7 +34,7 @@ class SilverReport:
 def typed(valid: DataFrame) -> DataFrame:
     """Truncate ids and codes to int, and derive month and duration. Rules come first: 6.5 riders must fail."""
     return (
-        valid.withColumns({name: F.col(name).try_cast("int") for name in _WHOLE_NUMBERS})
+        valid.withColumns({name: F.col(name).try_cast("int") for name in valid.columns if name in _WHOLE_NUMBERS})
         .withColumns({**pickup_month_columns(), "trip_duration_min": duration_seconds() / 60})
         .drop("store_and_fwd_flag", RESCUED)
     )

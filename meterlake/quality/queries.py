@@ -29,7 +29,7 @@ from meterlake.sql_views import (
     sum_sql,
 )
 from meterlake.storage.lakehouse import Lakehouse
-from meterlake.trips import CHARGES, CODED_COLUMNS, KEY_MEASURES, TRIP_COLUMNS, VALIDITY_RULES
+from meterlake.trips import CHARGES, CODED_COLUMNS, KEY_MEASURES, TRIP_COLUMNS, TRIP_IDENTITY, VALIDITY_RULES
 
 
 def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def dedup_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct trip of the current and the late files once, with how often and where it was sent."""
     data = Dataset(spark, data_dir)
     rows = data.table("trips").unionByName(data.table("trips_late"), allowMissingColumns=True)
-    return collapse_copies(rows, TRIP_COLUMNS)
+    return collapse_copies(rows, TRIP_IDENTITY).select(*TRIP_COLUMNS, "copies", "file_count", "first_file")
 
 
 DEDUP_ACROSS_FILES_SQL = f"""

@@ -12,6 +12,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyarrow.parquet import read_metadata
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +24,8 @@ from meterlake.storage.files import LISTING_DDL, literal_path
 ship_with_tasks(sys.modules[__name__])
 
 TRIP_FILE_SUFFIX = ".parquet"
+# Reading this many footers in turn takes less time than starting Python on the executors.
+MAX_FOOTERS_WITHOUT_A_JOB = 64
 
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
@@ -80,19 +83,18 @@ def arriving_trip_files(spark: SparkSession, folder: str, files_per_batch: int)
 def find_layouts(files: DataFrame) -> list[Layout]:
     """Group files, given by `path`, by their own schemas.
 
-    Executors read the footers. Spark then opens one file per layout, so planning grows with the number of
-    layouts rather than with the number of files.
+    The footers tell which files are alike; unless they are few, executors read them. Spark then opens one
+    file per layout, so planning grows with the number of layouts rather than with the number of files.
     """
-    footers = files.select("path").mapInArrow(_digest_footers, "path string, footer string")
+    spark, paths = files.sparkSession, files.select("path").collect()
+    if len(paths) <= MAX_FOOTERS_WITHOUT_A_JOB:
+        footers = [(path, _schema_digest(path)) for (path,) in paths]
+    else:
+        footers = files.select("path").mapInArrow(_digest_footers, "path string, footer string").collect()
     paths_by_footer = defaultdict(list)
-    for path, footer in sorted(footers.collect()):
+    for path, footer in sorted(footers):
         paths_by_footer[footer].append(path)
-    spark = session_with(files.sparkSession, _CASE_SENSITIVE)
-
-    def describe(paths: list[str]) -> Layout:
-        return Layout(spark.read.parquet(literal_path(paths[0])).schema, paths)
-
-    return run_concurrently(spark, describe, paths_by_footer.values())
+    return run_concurrently(spark, lambda alike: Layout(_schema_of(spark, alike[0]), alike), paths_by_footer.values())
 
 
 def read_layouts(spark: SparkSession, layouts: Sequence[Layout], target: StructType) -> DataFrame:
@@ -114,6 +116,15 @@ def read_layouts(spark: SparkSession, layouts: Sequence[Layout], target: StructT
     return union_all(map(read, layouts))
 
 
+def _schema_of(spark: SparkSession, path: str) -> StructType:
+    try:
+        return spark.read.parquet(literal_path(path)).schema
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+    return session_with(spark, _CASE_SENSITIVE).read.parquet(literal_path(path)).schema
+
+
 def _unescaped(uri: Column) -> Column:
     """Spark reports a row's file as a URI, in which a space is '%20' but a '+' is itself."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

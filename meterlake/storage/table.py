@@ -79,7 +79,7 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows, through the catalog."""
         edition = self.ensure_registered()
-        return self.spark.table(self.name).select(*map(quoted, edition.schema.names))
+        return self.spark.table(self.name).selectExpr(*map(quoted, edition.schema.names))
 
     def read_files(self, edition: Edition | None = None) -> DataFrame:
         """The rows of any edition, by path."""
@@ -90,7 +90,7 @@ class Table:
     def read_folders(self, edition: Edition, folders: Iterable[str]) -> DataFrame:
         """The rows in some of an edition's partition folders, without listing the others."""
         reader = self.spark.read.schema(edition.schema).option("basePath", self.root)
-        return reader.parquet(*map(literal_path, folders)).select(*map(quoted, edition.schema.names))
+        return reader.parquet(*map(literal_path, folders)).selectExpr(*map(quoted, edition.schema.names))
 
     def overwrite(
         self,

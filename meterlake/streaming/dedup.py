@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.duplicates import unseen_rows
 from meterlake.storage.table import Table
 from meterlake.streaming.running import drain
-from meterlake.trips import PICKUP, REPORTING_PERIOD, TRIP_COLUMNS, Period
+from meterlake.trips import PICKUP, REPORTING_PERIOD, TRIP_COLUMNS, TRIP_IDENTITY, Period
 
 SHELF = "pickup_shelf"
 
@@ -27,7 +27,7 @@ def append_first_seen(trips: DataFrame, table: Table, feed: str, period: Period
     def add(batch: DataFrame, _: int) -> None:
         sizes = dict(batch.groupBy(_shelf(period)).count().collect())
         known = table.read_files().where(F.col(SHELF).isin(list(sizes)))
-        unseen = unseen_rows(batch, known, TRIP_COLUMNS, sum(sizes.values()))
+        unseen = unseen_rows(batch, known, TRIP_IDENTITY, sum(sizes.values()))
         table.append(unseen.withColumn(SHELF, _shelf(period)))
 
     drain(rows.writeStream.foreachBatch(add), f"{edition.progress_folder}/{feed}")

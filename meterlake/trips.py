@@ -43,6 +43,8 @@ TRIP_SCHEMA = (
     .add("airport_fee", DoubleType())
 )
 TRIP_COLUMNS = tuple(TRIP_SCHEMA.names)
+# What copies of a row agree in. The pickup leads, since a sort is fast when its first key settles the order.
+TRIP_IDENTITY = tuple(dict.fromkeys((PICKUP, *TRIP_COLUMNS)))
 
 # The charges that total_amount is meant to be the sum of.
 CHARGES = (

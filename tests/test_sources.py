@@ -23,6 +23,10 @@ def write(path, **columns):
 
 
 class TestLanding:
+    @pytest.fixture(autouse=True, params=[64, 0], ids=["few files", "many files"])
+    def footers(self, request, monkeypatch):
+        monkeypatch.setattr("meterlake.sources.landing.MAX_FOOTERS_WITHOUT_A_JOB", request.param)
+
     def test_the_inventory_lists_every_file_under_its_own_name(self, spark, landing):
         sizes = {"a b+%20.parquet": 3 << 19, "x.parquet.tmp": 5, "X.PARQUET": 7, "é [1].csv": 1}
         for name, size in (sizes | {"_SUCCESS": 1, ".x.crc": 1}).items():

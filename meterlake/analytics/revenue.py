@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.money import cents, exact_sum
 from meterlake.functions.times import SECONDS_PER_HOUR
-from meterlake.operators.joins import join_null_safe
-from meterlake.operators.ranks import lower_middle, upper_middle, values_at_ranks
+from meterlake.operators.ranks import lower_middle, running_totals, upper_middle
+from meterlake.storage.scratch import materialize
 from meterlake.trips import PICKUP, REPORTING_PERIOD, Period, duration_seconds, has_recorded_tip
 from meterlake.zones import Zones
 
@@ -81,12 +81,27 @@ def service_economics(trips: DataFrame, zones: Zones) -> DataFrame:
 def tip_rates(silver: DataFrame) -> DataFrame:
     """Tips as a share of the fare per borough and hour, overall and as the exact median of the trips."""
     keys = ["pickup_borough", "pickup_hour"]
-    card = silver.where(has_recorded_tip()).withColumn("pickup_hour", F.hour(PICKUP))
-    totals = card.groupBy(*keys).agg(
-        F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
-        F.try_divide(F.sum(cents("tip_amount")), F.sum(cents("fare_amount"))).alias("tip_rate"),
+    rates = materialize(
+        silver.where(has_recorded_tip())
+        .withColumns({"pickup_hour": F.hour(PICKUP), "rate": F.col("tip_amount") / F.col("fare_amount")})
+        .groupBy(*keys, "rate")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum(cents("tip_amount")).alias("tip_cents"),
+            F.sum(cents("fare_amount")).alias("fare_cents"),
+        )
+    )
+    lower, upper = (
+        F.min(F.when(F.col("trips_through") >= middle(F.col("trips_total")), F.col("rate")))
+        for middle in (lower_middle, upper_middle)
+    )
+    return (
+        running_totals(rates, keys, "rate", ["trips"])
+        .groupBy(*keys)
+        .agg(
+            F.sum("trips").alias("card_trips"),
+            F.sum(F.when(F.col("rate") > 0, F.col("trips")).otherwise(0)).alias("tipped_trips"),
+            F.try_divide(F.sum("tip_cents"), F.sum("fare_cents")).alias("tip_rate"),
+            ((lower + upper) / 2).alias("median_tip_rate"),
+        )
     )
-    rate = F.col("tip_amount") / F.col("fare_amount")
-    middles = values_at_ranks(card, keys, rate, {"lower": lower_middle, "upper": upper_middle}, "card_trips")
-    median = ((F.col("lower") + F.col("upper")) / 2).alias("median_tip_rate")
-    return join_null_safe(middles, totals, keys).select(*keys, "card_trips", "tipped_trips", "tip_rate", median)

@@ -52,15 +52,14 @@ def _z_key(rows: DataFrame, columns: Sequence[str]) -> Column:
     sample = rows.select(*columns).sample(fraction, seed=0).toArrow()
 
     def cut_points(name: str) -> list[Column]:
-        return [F.lit(str(point)).cast(rows.schema[name].dataType) for point in _quantiles(sample[name])]
+        return [F.lit(str(point)).cast(rows.schema[name].dataType) for point in _bucket_starts(sample[name])]
 
     return z_value([(F.col(name), cut_points(name)) for name in columns])
 
 
-def _quantiles(values: pa.ChunkedArray) -> list:
-    """The distinct quantiles above the minimum, ascending."""
+def _bucket_starts(values: pa.ChunkedArray) -> list:
+    """Where each bucket but the first begins. Few values get one each, so a rare one is not lost in a common one."""
     ordered = values.drop_null().sort()
-    if not len(ordered):
-        return []
-    picks = ordered.take([len(ordered) * bucket // BUCKETS for bucket in range(BUCKETS)]).to_pylist()
-    return list(dict.fromkeys(picks))[1:]
+    if len(ordered.unique()) > BUCKETS:
+        ordered = ordered.take([len(ordered) * bucket // BUCKETS for bucket in range(BUCKETS)])
+    return ordered.unique().to_pylist()[1:]

@@ -18,6 +18,8 @@ HOURS_PER_WEEK = 168
 _RECENT = timedelta(weeks=8)
 # A zone's own weekly shape counts for half once it has this many trips; until then its borough's prevails.
 _PRIOR_TRIPS = 20 * HOURS_PER_WEEK
+# An hour far above its zone's median, be it a festival or a flood of re-sent rows, will not recur every week.
+_MAX_TIMES_USUAL = 10
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,21 @@ def _hours_into(period: Period) -> Column:
 def _weekly_forecast(past: DataFrame, zones: Zones, history: Period, horizon: Period) -> DataFrame:
     """One row per zone and `slot`, the hour of a week that starts with the horizon."""
     recent = Period(max(history.start, history.end - _RECENT), history.end)
-    slot = F.pmod(_hours_into(horizon), F.lit(HOURS_PER_WEEK)).alias("slot")
+    ceiling = _MAX_TIMES_USUAL * F.median("count").over(Window.partitionBy("pulocationid"))
     per_zone = (
-        past.groupBy("pulocationid", slot)
-        .agg(F.count("*").alias("trips"), F.count_if(F.expr(recent.holds())).alias("recent"))
+        past.groupBy("pulocationid", _hours_into(horizon).alias("hour"), F.expr(recent.holds()).alias("is_recent"))
+        .count()
+        .withColumn("trips", F.least("count", ceiling))
+        .groupBy("pulocationid", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot"))
+        .agg(
+            F.sum("count").alias("rows"),
+            F.sum("trips").alias("trips"),
+            F.sum(F.col("trips") * F.col("is_recent").cast("int")).alias("recent"),
+        )
         .groupBy("pulocationid")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("slot", "trips"))).alias("by_slot"),
+            F.sum("rows").alias("zone_rows"),
             F.sum("trips").alias("zone_trips"),
             F.sum("recent").alias("zone_recent"),
         )
@@ -104,5 +114,5 @@ def _weekly_forecast(past: DataFrame, zones: Zones, history: Period, horizon: Pe
         "pulocationid",
         "slot",
         (zone_week * blend(F.col("trips"), F.col("zone_trips"), borough_share)).alias("forecast_trips"),
-        (F.col("zone_trips") / (24 * history.day_count)).alias("baseline_trips"),
+        (F.col("zone_rows") / (24 * history.day_count)).alias("baseline_trips"),
     )

@@ -156,8 +156,9 @@ def _stored_for_iteration(edges: DataFrame) -> DataFrame:
     if tasks < int(session.conf.get("spark.sql.shuffle.partitions")):
         session.conf.set("spark.sql.shuffle.partitions", tasks)
     if tasks == 1:
-        # There is no skew to split, and re-planning or broadcasting would take longer than the work.
+        # There is no skew to split, and re-planning, compiling or broadcasting would take longer than the work.
         session.conf.set("spark.sql.adaptive.enabled", False)
+        session.conf.set("spark.sql.codegen.wholeStage", False)
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return stored
 

@@ -37,7 +37,7 @@ def running_totals(counts: DataFrame, keys: Sequence[str], value: str, weights:
     """Accumulate `weights` by rising `value` within each group of `keys`.
 
     `counts` has one row per group and non-null number. Each weight `w` gains `w_through`, its sum up to and
-    including the row, and `w_total`, its sum over the group.
+    including the row, and `w_total`, its sum over the group. `counts` is read twice, so store it if it is costly.
     """
     counts = counts.withColumn("_block", _block_of(F.col(value)))
     return _accumulate(counts, _block_offsets(counts, keys, weights), keys, value, weights)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import month_number
 from meterlake.operators.ranks import running_totals
+from meterlake.storage.scratch import materialize
 from meterlake.trips import KEY_MEASURES, PICKUP, REPORTING_PERIOD, Period
 
 
@@ -22,7 +23,7 @@ def monthly_drift(trips: DataFrame, measures: Sequence[str] = KEY_MEASURES) -> D
         .agg(F.count("*").alias("n"))
     )
     # A month's counts serve twice: as its own, and as the previous counts of the month after it.
-    paired = (
+    paired = materialize(
         histogram.withColumn("lag", F.explode(F.lit([0, 1])))
         .groupBy("column_name", (F.col("month") + F.col("lag")).alias("month"), "value")
         .agg(F.sum(F.col("n") * (1 - F.col("lag"))).alias("own"), F.sum(F.col("n") * F.col("lag")).alias("previous"))

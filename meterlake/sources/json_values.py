@@ -6,7 +6,6 @@ import json
 import math
 import re
 from collections.abc import Callable
-from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -65,7 +64,8 @@ def _string(value: Any) -> bytes | None:
 
 
 def _is_number(value: Any) -> bool:
-    return isinstance(value, str) and (type(value) is not str or _DECIMAL.fullmatch(value) is not None)
+    kind = type(value)
+    return kind is Fraction or kind is Integer or (kind is str and _DECIMAL.fullmatch(value) is not None)
 
 
 def _double(value: Any) -> float | None:
@@ -73,17 +73,18 @@ def _double(value: Any) -> float | None:
 
 
 def _whole(limit: int, value: Any) -> int | None:
-    with suppress(ArithmeticError):
-        if _is_number(value) and -limit <= (number := Decimal(value)) < limit and number == int(number):
-            return int(number)
-    return None
+    try:
+        fits = _is_number(value) and -limit <= (number := Decimal(value)) < limit and number == int(number)
+    except ArithmeticError:
+        return None
+    return int(number) if fits else None
 
 
 def _timestamp(value: Any) -> datetime | None:
-    with suppress(ValueError):
-        if type(value) is str and _TIMESTAMP.fullmatch(value):
-            return datetime.fromisoformat(value)
-    return None
+    try:
+        return datetime.fromisoformat(value) if type(value) is str and _TIMESTAMP.fullmatch(value) else None
+    except ValueError:
+        return None
 
 
 # Per Spark type: the value as that type, or None if it does not fit.

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Struc
 
 from meterlake.session import small_frame
 from meterlake.sources.landing import Layout
-from meterlake.storage.files import Files, Journal, base_name
+from meterlake.storage.files import Files, Journal, base_name, literal_path
 
 _NARROW_TO_WIDE = (IntegerType(), LongType(), DoubleType())
 
@@ -96,7 +96,7 @@ class SchemaTracker:
         notes = self._spark.read.schema(
             "schema_version int, source_file string, "
             "changes array<struct<column_name: string, old_type: string, new_type: string>>"
-        ).json(self._versions.folder)
+        ).json(literal_path(self._versions.folder))
         changes = notes.select("schema_version", "source_file", F.inline("changes"))
         return changes.select("schema_version", "column_name", "source_file", "old_type", "new_type")
 

@@ -95,9 +95,6 @@ class Journal:
     def read(self, number: int) -> Any:
         return self._files.read_note(self._note(number))
 
-    def read_all(self) -> list[Any]:
-        return [self.read(number) for number in range(1, self.last_number() + 1)]
-
     def write(self, number: int, content: Any) -> None:
         """Raises FileExistsError if another writer has taken the number."""
         self._files.write_note(self._note(number), content)

@@ -55,6 +55,11 @@ class TestClustering:
         for condition in ("x = 20", "y = '20'"):
             assert files.where(condition).select("file_path").distinct().count() <= 8
 
+    def test_a_rare_value_is_kept_apart_from_a_common_one(self, spark, table):
+        table.overwrite(spark.range(8000).selectExpr("id AS x", "if(id % 100 = 0, 'rare', 'common') AS y"))
+        cluster(table, ["x", "y"], min_files_per_partition=16)
+        assert table.read_files().where("y = 'rare'").select("_metadata.file_path").distinct().count() <= 4
+
     def test_a_mass_of_equal_rows_is_spread_over_files(self, spark, table):
         table.overwrite(spark.range(9000).selectExpr("if(id % 3 = 0, id, NULL) AS x", "'same' AS y"))
         cluster(table, ["x", "y"], min_files_per_partition=9)

@@ -1,5 +1,7 @@
 """The models, against exact solutions or on a month that they have not seen."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,11 +10,12 @@ from meterlake.dataset import Dataset
 from meterlake.models import queries
 from meterlake.models.anomalies import score_anomalies
 from meterlake.models.demand_shapes import cluster_zones
+from meterlake.models.forecast import forecast_demand
 from meterlake.models.tariff import monthly_tariffs
 from meterlake.models.tips import area_under_roc
 from meterlake.plans.silver import typed
 from meterlake.sql_views import VALID_TRIPS_SQL
-from meterlake.trips import DROPOFF, PICKUP
+from meterlake.trips import DROPOFF, PICKUP, REPORTING_PERIOD
 from tests.builders import ZONES, bag, frame, silver_frame, trip, write_dataset
 from tests.comparison import run_sql, sql_frame
 
@@ -89,6 +92,14 @@ class TestHeldOutMonth:
         np.testing.assert_allclose(first.repeat(len(second) // len(first)), second, rtol=1e-6)
 
 
+def test_a_flood_of_copies_in_one_hour_does_not_become_a_weekly_peak(spark, zones):
+    daily = [trip(datetime(2023, 1, 1, 10) + timedelta(day)) for day in range(151)]
+    forecast = forecast_demand(frame(spark, daily + [trip()] * 5000), zones, *REPORTING_PERIOD.split_last_month())
+    june = forecast.toPandas()
+    assert june.forecast_trips.sum() == pytest.approx(30, rel=0.05) and june.forecast_trips.max() < 1.5
+    assert june.baseline_trips.sum() == pytest.approx(5151 * 30 / 151)
+
+
 class TestDemandShapes:
     def test_every_zone_lies_nearest_to_the_centre_of_its_own_cluster(self, spark, sample_dir, valid):
         found = queries.zone_demand_clusters(spark, sample_dir).toPandas().set_index("pulocationid").sort_index()

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import hour_start, is_weekend
+from meterlake.functions.times import SECONDS_PER_HOUR, day_of, hour_of_day, is_weekend, span_number, span_start
 from meterlake.operators.ranks import top_per_group
 from meterlake.operators.sampling import stratified_sample
 from meterlake.trips import DROPOFF, PICKUP, ROUTE
@@ -15,7 +15,8 @@ def busiest_hours(silver: DataFrame, k: int = 5) -> DataFrame:
     """Each borough's `k` busiest hours on weekdays and at weekends, with their share of those days' trips."""
     keys = ["pickup_borough", "is_weekend"]
     hours = (
-        silver.groupBy("pickup_borough", is_weekend(PICKUP).alias("is_weekend"), F.hour(PICKUP).alias("pickup_hour"))
+        silver.withColumns({"is_weekend": is_weekend(PICKUP), "pickup_hour": hour_of_day(PICKUP)})
+        .groupBy(*keys, "pickup_hour")
         .agg(F.count("*").alias("total_trips"))
         .withColumn("trip_share", F.col("total_trips") / F.sum("total_trips").over(Window.partitionBy(*keys)))
     )
@@ -26,18 +27,20 @@ def busiest_hours(silver: DataFrame, k: int = 5) -> DataFrame:
 def hourly_net_flow(trips: DataFrame) -> DataFrame:
     """Arrivals minus departures per location and clock hour, and that balance summed since midnight."""
     ends = [
-        F.struct(F.col(place).alias("locationid"), hour_start(time).alias("hour_start"), F.lit(flow).alias("flow"))
+        F.struct(F.col(place).alias("locationid"), _hour(time).alias("hour"), F.lit(flow).alias("flow"))
         for place, time, flow in (("pulocationid", PICKUP, -1), ("dolocationid", DROPOFF, 1))
     ]
-    same_day = Window.partitionBy("locationid", F.to_date("hour_start")).orderBy("hour_start")
+    same_day = Window.partitionBy("locationid", day_of("hour_start")).orderBy("hour_start")
     return (
         trips.select(F.inline(F.array(*ends)))
-        .groupBy("locationid", "hour_start")
+        .groupBy("locationid", "hour")
         .agg(
+            span_start("hour", SECONDS_PER_HOUR).alias("hour_start"),
             F.count_if(F.col("flow") < 0).alias("departures"),
             F.count_if(F.col("flow") > 0).alias("arrivals"),
             F.sum("flow").alias("net_flow"),
         )
+        .drop("hour")
         .withColumn("day_balance", F.sum("net_flow").over(same_day))
     )
 
@@ -57,7 +60,7 @@ def peak_concurrency(silver: DataFrame) -> DataFrame:
         silver.select("pickup_borough", F.inline(F.array(*events)))
         .groupBy("pickup_borough", "instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
-        .withColumn("pickup_date", F.to_date("instant"))
+        .withColumn("pickup_date", day_of("instant"))
         .withColumn("drop", -F.sum("change").over(within_day))
     )
     days = instants.groupBy("pickup_borough", "pickup_date").agg(
@@ -78,5 +81,9 @@ def peak_concurrency(silver: DataFrame) -> DataFrame:
 def zone_sample(trips: DataFrame, per_zone: int = 100, seed: int = 0) -> DataFrame:
     """`per_zone` trips of every pickup zone, spread evenly over time and weighted to stand for them all."""
     rows = trips.select(*ROUTE, PICKUP, DROPOFF, "trip_distance", "total_amount")
-    sample = stratified_sample(rows, "pulocationid", hour_start(PICKUP), per_zone, seed)
+    sample = stratified_sample(rows, "pulocationid", _hour(PICKUP), per_zone, seed)
     return sample.withColumnRenamed("stratum_rows", "zone_trips")
+
+
+def _hour(moment: str) -> Column:
+    return span_number(moment, SECONDS_PER_HOUR)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.money import cents, exact_sum
-from meterlake.functions.times import SECONDS_PER_HOUR
+from meterlake.functions.times import SECONDS_PER_HOUR, day_of, hour_of_day
 from meterlake.operators.ranks import lower_middle, running_totals, upper_middle
 from meterlake.storage.scratch import materialize
 from meterlake.trips import PICKUP, REPORTING_PERIOD, Period, duration_seconds, has_recorded_tip
@@ -39,7 +39,7 @@ def zone_rollup(silver: DataFrame) -> DataFrame:
 
 def daily_trend(silver: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Revenue per borough for every day of `period`, with its 7-day mean, weekly ratio and month to date."""
-    days = silver.groupBy("pickup_borough", F.to_date(PICKUP).alias("day")).agg(
+    days = silver.groupBy("pickup_borough", day_of(PICKUP).alias("day")).agg(
         F.sum(cents("total_amount")).alias("cents")
     )
     # A borough has at most one entry per calendar day, so its map is small whatever its number of trips.
@@ -83,7 +83,7 @@ def tip_rates(silver: DataFrame) -> DataFrame:
     keys = ["pickup_borough", "pickup_hour"]
     rates = materialize(
         silver.where(has_recorded_tip())
-        .withColumns({"pickup_hour": F.hour(PICKUP), "rate": F.col("tip_amount") / F.col("fare_amount")})
+        .withColumns({"pickup_hour": hour_of_day(PICKUP), "rate": F.col("tip_amount") / F.col("fare_amount")})
         .groupBy(*keys, "rate")
         .agg(
             F.count("*").alias("trips"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.money import cents, exact_sum
+from meterlake.functions.times import day_of
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.profiles import distinct_estimate, distinct_sketch
 from meterlake.operators.ranks import percentile_rank, top_per_group, values_at_ranks
@@ -75,7 +76,7 @@ def heavy_routes(trips: DataFrame, one_in: int = 1000) -> DataFrame:
 def daily_route_sketches(silver: DataFrame) -> DataFrame:
     """Per day and pickup borough: its trips, and a summary of bounded size of its distinct routes."""
     route = F.shiftleft(F.col("pulocationid").cast("bigint"), 32).bitwiseXOR(F.col("dolocationid") + (1 << 31))
-    return silver.groupBy(F.to_date(PICKUP).alias("pickup_date"), "pickup_borough").agg(
+    return silver.groupBy(day_of(PICKUP).alias("pickup_date"), "pickup_borough").agg(
         F.count("*").alias("total_trips"), distinct_sketch(route).alias("routes")
     )
 

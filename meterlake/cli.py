@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from meterlake.corrections.refresh import refresh
 from meterlake.corrections.silver import rename_zones
 from meterlake.layout.compaction import compact
 from meterlake.layout.optimize import optimize_silver
+from meterlake.layout.skipping import scan_window
 from meterlake.layout.stats import file_stats, table_size
 from meterlake.operators import profiles
 from meterlake.plans import reports
@@ -37,6 +38,9 @@ _ARGUMENTS = {
     "zones_csv": "the zone lookup, a CSV file with a header",
     "table": "name of a table, such as silver",
     "statement": "SQL that names the tables without their database",
+    "start": "first pickup time to fetch, such as 2023-03-31T08:00",
+    "end": "pickup time to stop before",
+    "--borough": "fetch only this pickup borough",
     "--deliveries": "the receiving log as a Parquet table, by which reissued files replace their originals",
     "--run-id": "give the id of a stopped run to resume it",
 }
@@ -141,6 +145,10 @@ class Commands:
         self._show("In use", file_stats(stored).orderBy("partition"))
         print("No longer in use:", *stored.unused_folders(), sep="\n")
 
+    def window(self, start: str, end: str, borough: str | None) -> None:
+        """Show silver's trips of a window of time, opening only the files that may hold any."""
+        self._show("Trips", scan_window(self._lake.silver, *map(datetime.fromisoformat, (start, end)), borough))
+
     def sql(self, statement: str) -> None:
         """Run a SQL statement on the published tables."""
         self._show("Result", self._lake.sql(statement))
@@ -168,6 +176,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     Commands.compact: ["table"],
     Commands.describe: ["table"],
     Commands.files: ["table"],
+    Commands.window: ["start", "end", "--borough"],
     Commands.sql: ["statement"],
 }
 

@@ -21,6 +21,7 @@ from meterlake.plans.gold import GOLD_TABLES
 from meterlake.plans.silver import in_months, months_of, refine
 from meterlake.session import run_concurrently
 from meterlake.storage.lakehouse import Lakehouse
+from meterlake.storage.table import changed_partitions
 from meterlake.streaming.ingest import ingest_new_files
 from meterlake.trips import MONTH, VALIDITY_RULES
 from meterlake.zones import Zones
@@ -63,7 +64,7 @@ def refresh_silver(
     if not absorbed and silver.partitions():
         raise ValueError(f"{silver.name} does not say which files it holds; build it from bronze first")
 
-    arrived, withdrawn = _changed(stamps, since=absorbed), _changed(absorbed, since=stamps)
+    arrived, withdrawn = changed_partitions(stamps, since=absorbed), changed_partitions(absorbed, since=stamps)
     additions = refined.where(_delivered_as(arrived))
     if withdrawn:
         stored, must_go = silver.read_files(), _delivered_as(withdrawn)
@@ -87,9 +88,9 @@ def refresh_gold(lake: Lakehouse) -> list[str]:
 
     def update(name: str) -> list[str]:
         rollup, table, by_month = GOLD_TABLES[name], lake.table(name), lake.table(f"{name}_by_month")
-        if table.exists() and table.edition().absorbed == stamps:
+        if table.exists() and table.absorbed() == stamps:
             return []
-        stale = _changed(stamps, since=by_month.edition().absorbed if by_month.exists() else {})
+        stale = changed_partitions(stamps, since=by_month.absorbed())
         sums = rollup.sums(silver.where(in_months(stale)), per=MONTH)
         if fresh := stamps.keys() - stale:
             sums = sums.unionByName(by_month.read_files().where(in_months(fresh)))
@@ -100,10 +101,6 @@ def refresh_gold(lake: Lakehouse) -> list[str]:
     return sorted({month for stale in run_concurrently(lake.spark, update, GOLD_TABLES) for month in stale})
 
 
-def _changed(stamps: Mapping[str, str], since: Mapping[str, str]) -> list[str]:
-    return [partition for partition, stamp in stamps.items() if since.get(partition) != stamp]
-
-
 def _delivered_as(partitions: Iterable[str]) -> Column:
     return F.col(DELIVERY).isin([delivery_name(name) for name in partitions])
 

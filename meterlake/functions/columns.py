@@ -40,7 +40,7 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.nullif(names, F.lit(""))
 
 
-def label_codes(code: str, labels: Mapping[int, str]) -> str:
-    """SQL that replaces codes by their labels. A code without a label becomes its digits, and null stays null."""
+def label_codes(code: str, labels: Mapping[int, str]) -> Column:
+    """Replace codes by their labels. A code without a label becomes its digits, and null stays null."""
     cases = " ".join(f"WHEN {known} THEN {text_literal(label)}" for known, label in labels.items())
-    return f"CASE {code} {cases} ELSE string({code}) END"
+    return F.expr(f"CASE {quoted(code)} {cases} ELSE string({quoted(code)}) END")

@@ -1,7 +1,8 @@
-"""Arithmetic on wall-clock timestamps (`timestamp_ntz`).
+"""Arithmetic on wall-clock timestamps (`timestamp_ntz`) of whole seconds.
 
 `date_trunc` and `timestampdiff` pass such values through the session's time zone, which shifts them around
-daylight saving changes. These functions give the same result in every zone.
+daylight saving changes. `hour` and `to_date` build calendar objects, which takes about as long as reading the
+column. These functions count seconds instead, and give the same result in every zone.
 """
 
 from __future__ import annotations
@@ -23,29 +24,35 @@ def wall_clock(moment: date | datetime) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    return (as_column(end) - as_column(start)).cast("bigint")
+    return F.unix_timestamp(end) - F.unix_timestamp(start)
 
 
-def midnight(moment: Column | str) -> Column:
-    return as_column(moment).cast("date").cast("timestamp_ntz")
+def plus_minutes(moment: Column | str, minutes: Column | int) -> Column:
+    return as_column(moment) + F.expr("INTERVAL 1 MINUTE") * minutes
 
 
-def plus_minutes(moment: Column | str, minutes: Column | int) -> Column:
-    return as_column(moment) + F.make_dt_interval(mins=F.lit(minutes))
+def span_number(moment: Column | str, seconds: int) -> Column:
+    """Which span of `seconds`, counted from 1970, a moment falls in. A cheap key for grouping by hour or day."""
+    return F.floor(F.unix_timestamp(moment) / seconds)
 
 
-def minute_of_day(moment: Column | str) -> Column:
-    return F.hour(moment) * 60 + F.minute(moment)
+def span_start(number: Column | str, seconds: int) -> Column:
+    """The first moment of a `span_number`."""
+    return wall_clock(date(1970, 1, 1)) + F.expr(f"INTERVAL {seconds} SECOND") * as_column(number)
 
 
-def hour_start(moment: Column | str) -> Column:
-    return plus_minutes(midnight(moment), F.hour(moment) * 60)
+def day_of(moment: Column | str) -> Column:
+    return F.date_from_unix_date(span_number(moment, SECONDS_PER_DAY).cast("int"))
 
 
-def month_number(moment: Column | str) -> Column:
-    """Months since the start of year 0, so that neighbouring months differ by one across a new year."""
-    return F.year(moment) * 12 + F.month(moment) - 1
+def hour_of_day(moment: Column | str) -> Column:
+    return F.pmod(span_number(moment, SECONDS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def is_weekend(moment: Column | str) -> Column:
-    return F.weekday(moment) >= 5
+    return F.weekday(day_of(moment)) >= 5
+
+
+def month_number(day: Column | str) -> Column:
+    """Months since the start of year 0, so that neighbouring months differ by one across a new year."""
+    return F.year(day) * 12 + F.month(day) - 1

@@ -1,4 +1,4 @@
-"""Rewriting a table in Z-order, so that Parquet's min/max statistics rule out most files of a query."""
+"""Rewriting a table in Z-order, so that each file covers a narrow range and a selective query can pass most over."""
 
 from __future__ import annotations
 

@@ -8,17 +8,17 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import wall_clock
 from meterlake.layout.clustering import cluster
 from meterlake.layout.compaction import TARGET_FILE_BYTES, compact
+from meterlake.layout.skipping import file_ranges, files_in_window, record_file_ranges, scan_window
 from meterlake.layout.stats import Size, table_size
-from meterlake.plans.silver import trips_in_window
 from meterlake.session import small_frame
-from meterlake.storage.table import Table
+from meterlake.storage.table import Table, changed_partitions
 from meterlake.trips import PICKUP
 
 log = logging.getLogger(__name__)
@@ -54,23 +54,28 @@ def check_query(silver: DataFrame) -> DataFrame:
     )
 
 
-def median_millis(query: Callable[[DataFrame], DataFrame], table: Table, repeats: int) -> float:
+def median_millis(query: Callable[[], DataFrame], repeats: int) -> float:
     """Plan and run a query `repeats` times, discarding its rows. From three on, a cold run does not count."""
-    rows = table.read()
 
     def run() -> float:
         start = time.perf_counter()
-        query(rows).write.format("noop").mode("append").save()
+        query().write.format("noop").mode("append").save()
         return 1000 * (time.perf_counter() - start)
 
     return round(statistics.median(run() for _ in range(repeats)), 1)
 
 
 def optimize_silver(silver: Table, target_bytes: int = TARGET_FILE_BYTES, repeats: int = 1) -> OptimizeReport:
-    """Merge silver's small files and cluster them by pickup time and borough, both in one rewrite."""
-    millis_before, size_before = median_millis(check_query, silver, repeats), table_size(silver)
-    cluster(silver, CLUSTER_COLUMNS, target_bytes, MIN_FILES_PER_MONTH)
-    report = OptimizeReport(millis_before, median_millis(check_query, silver, repeats), size_before, table_size(silver))
+    """Merge silver's small files and cluster them by pickup time and borough, both in one rewrite.
+
+    Months whose files have not changed since the last call are left as they are.
+    """
+    millis_before, size_before = _measure_check_query(silver, repeats)
+    if changed := changed_partitions(silver.stamps(), since=file_ranges(silver).absorbed()):
+        cluster(silver, CLUSTER_COLUMNS, target_bytes, MIN_FILES_PER_MONTH, only=changed)
+        record_file_ranges(silver, clustered=silver.stamps())
+    millis_after, size_after = _measure_check_query(silver, repeats)
+    report = OptimizeReport(millis_before, millis_after, size_before, size_after)
     log.info("%s: %s, %s%% gained", silver.name, report, report.percent_gained)
     return report
 
@@ -85,14 +90,16 @@ def benchmark_layouts(
 ) -> DataFrame:
     """Compact and then cluster silver, measuring two queries on each of the three layouts.
 
-    One query aggregates everything, the other fetches one borough's trips from `start` to `end`. The files
-    and bytes read are those of the files that min/max statistics cannot rule out. Gains are against the
-    layout as it was found.
+    One query aggregates everything, the other fetches one borough's trips from `start` to `end`. The bytes
+    read are the full sizes of the files that a query opens. Gains are against the layout as it was found.
     """
-    queries = {
-        "full_aggregate": check_query,
-        "selective_window": lambda rows: trips_in_window(rows, start, end, borough),
-    }
+
+    def measure_window() -> tuple[float, Size]:
+        record_file_ranges(silver)
+        sizes = files_in_window(silver, start, end, borough).values()
+        return median_millis(partial(scan_window, silver, start, end, borough), repeats), Size(len(sizes), sum(sizes))
+
+    measures = {"full_aggregate": partial(_measure_check_query, silver, repeats), "selective_window": measure_window}
     rewrites = {
         "as_found": lambda: None,
         "compacted": lambda: compact(silver, target_bytes),
@@ -101,9 +108,8 @@ def benchmark_layouts(
     results, as_found = [], {}
     for layout, rewrite in rewrites.items():
         rewrite()
-        sizes = _files_to_read(silver.read_files(), start, end, borough)
-        for (name, query), size in zip(queries.items(), sizes):
-            millis = median_millis(query, silver, repeats)
+        for name, measure in measures.items():
+            millis, size = measure()
             first_millis, first_size = as_found.setdefault(name, (millis, size))
             gains = percent_gained(first_millis, millis), percent_gained(first_size.bytes, size.bytes)
             results.append((layout, name, millis, size.files, size.bytes, *gains))
@@ -115,15 +121,5 @@ def benchmark_layouts(
     )
 
 
-def _files_to_read(silver: DataFrame, start: datetime, end: datetime, borough: str) -> tuple[Size, Size]:
-    """All files, and those whose ranges of pickup time and borough overlap the window's."""
-    overlaps = (
-        (F.min(PICKUP) < wall_clock(end))
-        & (F.max(PICKUP) >= wall_clock(start))
-        & F.bool_or(F.col("pickup_borough") <= borough)
-        & F.bool_or(F.col("pickup_borough") >= borough)
-    )
-    files = silver.groupBy("_metadata.file_path", "_metadata.file_size").agg(overlaps.alias("overlaps"))
-    needed = F.when(F.col("overlaps"), F.col("file_size"))
-    totals = files.agg(F.count("file_size"), F.sum("file_size"), F.count(needed), F.sum(needed)).first()
-    return Size(totals[0], totals[1] or 0), Size(totals[2], totals[3] or 0)
+def _measure_check_query(silver: Table, repeats: int) -> tuple[float, Size]:
+    return median_millis(partial(check_query, silver.read()), repeats), table_size(silver)

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.dataset import Dataset
+from meterlake.layout.skipping import scan_window
 from meterlake.layout.stats import describe_partitions
-from meterlake.plans.silver import trips_in_window
 from meterlake.sql_views import VALID_TRIPS_SQL
 from meterlake.storage.lakehouse import Lakehouse
 from meterlake.trips import DROPOFF, MONTH, PICKUP, ROUTE
@@ -31,7 +31,7 @@ def silver_window_scan(
     """Store silver, and fetch one borough's trips of a short window from the months that it touches."""
     silver = Lakehouse.scratch(spark).silver
     silver.overwrite(Dataset(spark, data_dir).named_trips(), MONTH)
-    return trips_in_window(silver.read(), start, end, borough).select(
+    return scan_window(silver, start, end, borough).select(
         PICKUP, DROPOFF, *ROUTE, "pickup_zone", "dropoff_zone", "trip_distance", "total_amount"
     )
 

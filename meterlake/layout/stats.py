@@ -19,16 +19,22 @@ class Size(NamedTuple):
     bytes: int
 
 
-def file_stats(table: Table, edition: Edition | None = None) -> DataFrame:
-    """`num_files` and `size_bytes` per `partition` and its column values, from a listing alone."""
+def list_files(table: Table, edition: Edition | None = None) -> DataFrame:
+    """The `path`, `length` and partition columns of each data file, none of which is opened."""
     edition = edition or table.edition()
     listing = StructType.fromDDL(LISTING_DDL).fields
-    files = (
+    return (
         table.spark.read.format("binaryFile")
         .schema(StructType(listing + [edition.schema[name] for name in edition.partition_by]))
         .option("basePath", table.root)
         .load([literal_path(folder) for folder in table.partitions(edition).values()])
-    )
+    ).drop("content")
+
+
+def file_stats(table: Table, edition: Edition | None = None) -> DataFrame:
+    """`num_files` and `size_bytes` per `partition` and its column values."""
+    edition = edition or table.edition()
+    files = list_files(table, edition)
     folder = F.regexp_replace("path", "/[^/]*$", "")
     partition = F.substring_index(folder, "/", -len(edition.partition_by)).alias("partition")
     return files.groupBy(partition, *edition.partition_by).agg(

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.times import hour_of_day
 from meterlake.session import run_concurrently
 from meterlake.storage.scratch import materialize
 from meterlake.trips import PICKUP
@@ -18,7 +19,7 @@ def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """Per pickup zone with enough trips: `total_trips`, and as `profile` their 24 shares by hour of day."""
     shares = [F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) / F.sum("count") for hour in _HOURS]
     return (
-        trips.groupBy("pulocationid", F.hour(PICKUP).alias("hour"))
+        trips.groupBy("pulocationid", hour_of_day(PICKUP).alias("hour"))
         .count()
         .groupBy("pulocationid")
         .agg(F.sum("count").alias("total_trips"), F.array(*shares).alias("profile"))

@@ -8,11 +8,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import is_weekend
-from meterlake.models.features import MAX_MILES, LinearTerms, category, is_plausible
+from meterlake.functions.times import hour_of_day, is_weekend
+from meterlake.models.features import MAX_MILES, LinearTerms, is_plausible
 from meterlake.trips import PICKUP
 
-_CATEGORIES = ("time_slot", "corridor")
+_TIME_SLOT = ("is_weekend", "hour")
+_CORRIDOR = ("pickup_borough", "dropoff_borough")
 _NUMBERS = ("log_miles", "log_miles_squared", "log_miles_cubed")
 _SHORTEST_MILES = 0.05
 
@@ -41,7 +42,7 @@ class DurationModel:
             raise ValueError("there are no trips to learn from")
         cells = (
             _with_features(silver.where(is_plausible()), median_miles)
-            .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") * 4).alias("distance_band"))
+            .groupBy(*_TIME_SLOT, *_CORRIDOR, F.floor(F.col("log_miles") * 4).alias("distance_band"))
             .agg(
                 F.count("*").alias("trips"),
                 F.avg(F.log("trip_duration_min")).alias("log_minutes"),
@@ -49,7 +50,7 @@ class DurationModel:
             )
         )
         learner = LinearRegression(labelCol="log_minutes", weightCol="trips", regParam=1e-3, solver="normal")
-        return cls(LinearTerms.fit(cells, _CATEGORIES, _NUMBERS, learner), median_minutes, median_miles)
+        return cls(LinearTerms.fit(cells, [_TIME_SLOT, _CORRIDOR], _NUMBERS, learner), median_minutes, median_miles)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_minutes`. Only the pickup time, the two boroughs and the distance are read."""
@@ -68,8 +69,8 @@ def _with_features(trips: DataFrame, typical_miles: float) -> DataFrame:
     log_miles = F.log(F.greatest(miles, F.lit(_SHORTEST_MILES)))
     return trips.withColumns(
         {
-            "time_slot": category(is_weekend(PICKUP), F.hour(PICKUP)),
-            "corridor": category("pickup_borough", "dropoff_borough"),
+            "is_weekend": is_weekend(PICKUP),
+            "hour": hour_of_day(PICKUP),
             "log_miles": log_miles,
             "log_miles_squared": log_miles * log_miles,
             "log_miles_cubed": log_miles * log_miles * log_miles,

@@ -22,6 +22,9 @@ MAX_MILES = 100
 MAX_MINUTES = 180
 MAX_FARE = 500
 
+Category = tuple[str, ...]
+"""Columns of which each combination of values, null included, has an effect of its own."""
+
 
 def is_plausible() -> Column:
     return F.expr(
@@ -29,29 +32,25 @@ def is_plausible() -> Column:
     )
 
 
-def category(*parts: Column | str) -> Column:
-    """One text label for a combination of values, in which null is a value too."""
-    return F.struct(*parts).cast("string")
-
-
 @dataclass(frozen=True)
 class LinearTerms:
     """A fitted linear model as plain numbers, which can be inspected and are applied as one expression."""
 
     intercept: float
     slopes: Mapping[str, float]
-    effects: Mapping[str, Mapping[str, float]]
+    effects: Mapping[Category, Mapping[str, float]]
 
     @classmethod
     def fit(
-        cls, cells: DataFrame, categories: Sequence[str], numbers: Sequence[str], learner: Estimator
+        cls, cells: DataFrame, categories: Sequence[Category], numbers: Sequence[str], learner: Estimator
     ) -> LinearTerms:
         """Fit a linear MLlib `learner` to the columns `numbers` and the one-hot `categories`."""
-        indexes, indicators = [[f"{name}_{suffix}" for name in categories] for suffix in ("index", "indicator")]
+        texts, indexes, indicators = (
+            ["_".join((*category, step)) for category in categories] for step in ("text", "index", "indicator")
+        )
+        cells = cells.withColumns({name: F.expr(_as_text(category)) for name, category in zip(texts, categories)})
         stages = [
-            StringIndexer(
-                inputCols=list(categories), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"
-            ),
+            StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=indexes, outputCols=indicators),
             VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
             learner,
@@ -65,7 +64,11 @@ class LinearTerms:
     def total(self) -> Column:
         """The sum of the terms for a row. A category that the model has not seen has no effect."""
         terms = [F.col(name) * slope for name, slope in self.slopes.items()]
-        for name, effects in self.effects.items():
+        for category, effects in self.effects.items():
             entries = ", ".join(f"{text_literal(label)}, {effect!r}D" for label, effect in effects.items())
-            terms.append(F.expr(f"coalesce(try_element_at(map({entries}), {name}), 0)"))
+            terms.append(F.expr(f"coalesce(try_element_at(map({entries}), {_as_text(category)}), 0)"))
         return sum(terms, F.lit(self.intercept))
+
+
+def _as_text(category: Category) -> str:
+    return f"string(struct({', '.join(category)}))"

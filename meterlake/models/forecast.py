@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import plus_minutes, wall_clock
+from meterlake.functions.times import SECONDS_PER_HOUR, plus_minutes, span_number, span_start, wall_clock
 from meterlake.trips import PICKUP, Period
 from meterlake.zones import Zones
 
@@ -50,8 +50,12 @@ def forecast_demand(trips: DataFrame, zones: Zones, history: Period, horizon: Pe
 
 def with_actuals(forecast: DataFrame, trips: DataFrame, horizon: Period) -> DataFrame:
     """Add `actual_trips`, the pickups that each forecast hour really had."""
-    hour_start = plus_minutes(wall_clock(horizon.start), _hours_into(horizon) * 60).alias("hour_start")
-    actuals = trips.where(horizon.holds()).groupBy("pulocationid", hour_start).agg(F.count("*").alias("actual_trips"))
+    actuals = (
+        trips.where(horizon.holds())
+        .groupBy("pulocationid", span_number(PICKUP, SECONDS_PER_HOUR).alias("hour"))
+        .agg(F.count("*").alias("actual_trips"))
+        .select("pulocationid", span_start("hour", SECONDS_PER_HOUR).alias("hour_start"), "actual_trips")
+    )
     return forecast.join(actuals, ["pulocationid", "hour_start"], "left").fillna({"actual_trips": 0})
 
 
@@ -66,7 +70,7 @@ def forecast_errors(judged: DataFrame) -> ForecastErrors:
 
 
 def _hours_into(period: Period) -> Column:
-    return F.datediff(F.to_date(PICKUP), F.lit(period.start)) * 24 + F.hour(PICKUP)
+    return span_number(PICKUP, SECONDS_PER_HOUR) - span_number(wall_clock(period.start), SECONDS_PER_HOUR)
 
 
 def _weekly_forecast(past: DataFrame, zones: Zones, history: Period, horizon: Period) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.money import cents
-from meterlake.models.features import MAX_FARE, LinearTerms, category
+from meterlake.functions.times import hour_of_day
+from meterlake.models.features import MAX_FARE, LinearTerms
 from meterlake.operators.ranks import running_totals
 from meterlake.trips import PICKUP, has_recorded_tip
 
-_CATEGORIES = ("vendor", "hour", "origin", "riders", "rate")
+_CATEGORIES = ("vendorid", "hour", "pickup_borough", "passenger_count", "ratecodeid")
 _NUMBERS = ("log_fare", "log_fare_squared")
 _FARE_STEPS_PER_DOUBLING = 4
 
@@ -32,14 +33,14 @@ class TipModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> TipModel:
         label = F.col("generous").cast("double").alias("label")
-        cells = _with_features(labelled).groupBy(*_CATEGORIES, *_NUMBERS, label).agg(F.count("*").alias("trips"))
+        cells = _with_steps(labelled).groupBy(*_CATEGORIES, "fare_step", label).agg(F.count("*").alias("trips"))
         learner = LogisticRegression(weightCol="trips", family="binomial", regParam=0.01)
-        return cls(LinearTerms.fit(cells, _CATEGORIES, _NUMBERS, learner))
+        return cls(LinearTerms.fit(_with_numbers(cells), [(name,) for name in _CATEGORIES], _NUMBERS, learner))
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add `score`, the chance of a generous tip. Neither the tip nor the total is read."""
         score = (1 / (1 + F.exp(-self.log_odds.total()))).alias("score")
-        return _with_features(trips).select(*trips.columns, score)
+        return _with_numbers(_with_steps(trips)).select(*trips.columns, score)
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -52,17 +53,13 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return running_totals(per_score, [], "score", ["hits", "misses"]).select(area).first()[0]
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
+def _with_steps(trips: DataFrame) -> DataFrame:
+    """Add the whole numbers that tell like trips from others: the `hour` and the `fare_step`."""
     fare = F.least(F.greatest("fare_amount", F.lit(1)), F.lit(MAX_FARE))
-    log_fare = F.rint(F.log2(fare) * _FARE_STEPS_PER_DOUBLING) / _FARE_STEPS_PER_DOUBLING
-    return trips.withColumns(
-        {
-            "vendor": category("vendorid"),
-            "hour": category(F.hour(PICKUP)),
-            "origin": category("pickup_borough"),
-            "riders": category("passenger_count"),
-            "rate": category("ratecodeid"),
-            "log_fare": log_fare,
-            "log_fare_squared": log_fare * log_fare,
-        }
-    )
+    fare_step = F.rint(F.log2(fare) * _FARE_STEPS_PER_DOUBLING).cast("int")
+    return trips.withColumns({"hour": hour_of_day(PICKUP), "fare_step": fare_step})
+
+
+def _with_numbers(steps: DataFrame) -> DataFrame:
+    log_fare = F.col("fare_step") / _FARE_STEPS_PER_DOUBLING
+    return steps.withColumns({"log_fare": log_fare, "log_fare_squared": log_fare * log_fare})

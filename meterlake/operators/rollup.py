@@ -6,7 +6,7 @@ rounded means they can be stored per month or per file and merged later without
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -57,8 +57,8 @@ class Rollup:
 
     keys: Sequence[str]
     measures: Mapping[str, RowCount | Total]
-    derived: Mapping[str, str] = field(default_factory=dict)
-    """SQL for the keys that the input does not hold."""
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    """How to compute the keys that the input does not hold. A column cannot be made before Spark has started."""
     shown_as: Mapping[str, str] = field(default_factory=dict)
     """Types that keys are cast to once per group, where that would be costly to do once per row."""
     order: Sequence[str] = ()
@@ -71,7 +71,7 @@ class Rollup:
     def sums(self, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """The whole numbers behind the table, kept apart `per` some further columns."""
         keys = dict.fromkeys([*self.keys, *per])
-        groups = rows.groupBy([F.expr(f"{self.derived.get(key, key)} AS {key}") for key in keys])
+        groups = rows.groupBy([self.derived[key]().alias(key) if key in self.derived else key for key in keys])
         sums = groups.agg(*[F.expr(f"{sql} AS {name}") for name, sql in self._sums().items()])
         return sums.withColumns({key: F.col(key).cast(shown) for key, shown in self.shown_as.items()})
 

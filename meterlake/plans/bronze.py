@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from meterlake.functions.times import day_of
 from meterlake.operators.conform import RESCUED
 from meterlake.sources.landing import Layout, find_layouts, read_layouts, trip_files
 from meterlake.sources.schema_drift import SchemaTracker, widest_schema
@@ -87,7 +88,7 @@ def rebuild_bronze(bronze: Table, landing: str, load_id: str | None = None) -> E
 
 def rows_by_month(bronze: DataFrame) -> DataFrame:
     """Rows per month of the year. A month that is missing or thin shows that a file was misread."""
-    return bronze.groupBy(F.month(PICKUP).alias("pickup_month")).agg(F.count("*").alias("total_rows"))
+    return bronze.groupBy(F.month(day_of(PICKUP)).alias("pickup_month")).agg(F.count("*").alias("total_rows"))
 
 
 def reingest(bronze: Table, landing: str) -> dict[int | None, int]:

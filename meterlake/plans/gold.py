@@ -9,8 +9,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions.columns import label_codes
+from meterlake.functions.times import day_of, hour_of_day
 from meterlake.operators.rollup import Mean, Rollup, RowCount, Total
 from meterlake.session import run_concurrently
 from meterlake.storage.lakehouse import Lakehouse
@@ -21,7 +23,7 @@ log = logging.getLogger(__name__)
 
 DAILY_REVENUE = Rollup(
     keys=("trip_date", "pickup_borough"),
-    derived={"trip_date": f"date({PICKUP})"},
+    derived={"trip_date": lambda: day_of(PICKUP)},
     shown_as={"trip_date": "timestamp_ntz"},
     measures={
         "total_trips": RowCount(),
@@ -35,7 +37,7 @@ DAILY_REVENUE = Rollup(
 # Day 1 of the week is Sunday.
 HOURLY_DEMAND = Rollup(
     keys=("pickup_hour", "day_of_week", "pickup_borough"),
-    derived={"pickup_hour": f"hour({PICKUP})", "day_of_week": f"dayofweek({PICKUP})"},
+    derived={"pickup_hour": lambda: hour_of_day(PICKUP), "day_of_week": lambda: F.dayofweek(day_of(PICKUP))},
     measures={"total_trips": RowCount(), "avg_fare": Mean("fare_amount"), "avg_passengers": Mean("passenger_count")},
     order=("day_of_week", "pickup_hour", "pickup_borough"),
 )
@@ -54,7 +56,7 @@ ZONE_PERFORMANCE = Rollup(
 
 PAYMENT_ANALYSIS = Rollup(
     keys=("pickup_borough", "pickup_month", "payment_label"),
-    derived={"payment_label": label_codes("payment_type", PAYMENT_LABELS)},
+    derived={"payment_label": lambda: label_codes("payment_type", PAYMENT_LABELS)},
     measures={"total_trips": RowCount(), "total_revenue": Total("total_amount"), "avg_tip": Mean("tip_amount")},
 )
 

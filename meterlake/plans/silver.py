@@ -73,11 +73,16 @@ def trips_in_window(silver: DataFrame, start: datetime, end: datetime, borough:
 
     Spark cannot tell from a condition on the timestamp which months to skip, so those are named as well.
     """
+    in_window = (F.col(PICKUP) >= wall_clock(start)) & (F.col(PICKUP) < wall_clock(end))
+    rows = silver.where(in_months_between(start, end) & in_window)
+    return rows if borough is None else rows.where(F.col("pickup_borough") == borough)
+
+
+def in_months_between(start: datetime, end: datetime) -> Column:
+    """A condition on the partition columns that holds for the months from `start` until before `end`."""
     last = end - timedelta(microseconds=1)
     month = F.col("pickup_year") * 12 + F.col("pickup_month")
-    in_months = month.between(start.year * 12 + start.month, last.year * 12 + last.month)
-    rows = silver.where(in_months & (F.col(PICKUP) >= wall_clock(start)) & (F.col(PICKUP) < wall_clock(end)))
-    return rows if borough is None else rows.where(F.col("pickup_borough") == borough)
+    return month.between(start.year * 12 + start.month, last.year * 12 + last.month)
 
 
 def months_of(rows: DataFrame) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import any_of
 from meterlake.functions.money import exact_sum
+from meterlake.functions.times import day_of
 from meterlake.plans.bronze import AUDIT_COLUMNS
 from meterlake.trips import PICKUP
 
@@ -34,7 +35,7 @@ def load_audit(bronze: DataFrame) -> DataFrame:
 
 def lineage(bronze: DataFrame) -> DataFrame:
     """Which file fed which month of the year, with how many rows and how many nulls in its key columns."""
-    return bronze.groupBy("source_file", F.month(PICKUP).alias("pickup_month")).agg(
+    return bronze.groupBy("source_file", F.month(day_of(PICKUP)).alias("pickup_month")).agg(
         F.count("*").alias("total_rows"), *[_nulls(column).alias(name) for name, column in _DRIFT_PRONE.items()]
     )
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import month_number
+from meterlake.functions.times import day_of, month_number
 from meterlake.sources.landing import TRIP_FILE_SUFFIX
 from meterlake.trips import PICKUP, REPORTING_PERIOD, Period
 
 
 def completeness(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per file in the log or in bronze: whether it was loaded, and how many days of its month it covers."""
-    days = bronze.groupBy("source_file", F.to_date(PICKUP).alias("day")).agg(F.count("*").alias("rows"))
+    days = bronze.groupBy("source_file", day_of(PICKUP).alias("day")).agg(F.count("*").alias("rows"))
     listed = deliveries.select("source_file", "report_month", F.lit(True).alias("listed"))
     files = (
         days.join(listed, "source_file", "full")
@@ -43,7 +43,7 @@ def out_of_period(bronze: DataFrame, deliveries: DataFrame, period: Period = REP
 
     A month `in_window` points to late rows, which reach silver; any other points to a wrong clock.
     """
-    months = bronze.groupBy("source_file", F.trunc(F.to_date(PICKUP), "month").alias("month")).agg(
+    months = bronze.groupBy("source_file", F.trunc(day_of(PICKUP), "month").alias("month")).agg(
         F.count("*").alias("total_rows"), F.min(PICKUP).alias("min_pickup"), F.max(PICKUP).alias("max_pickup")
     )
     return (

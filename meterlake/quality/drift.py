@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import month_number
+from meterlake.functions.times import day_of, month_number
 from meterlake.operators.ranks import running_totals
 from meterlake.storage.scratch import materialize
 from meterlake.trips import KEY_MEASURES, PICKUP, REPORTING_PERIOD, Period
@@ -16,7 +16,7 @@ from meterlake.trips import KEY_MEASURES, PICKUP, REPORTING_PERIOD, Period
 def monthly_drift(trips: DataFrame, measures: Sequence[str] = KEY_MEASURES) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each month's values and those of the month before."""
     histogram = (
-        trips.select(month_number(PICKUP).alias("month"), *[F.col(name).cast("double") for name in measures])
+        trips.select(month_number(day_of(PICKUP)).alias("month"), *[F.col(name).cast("double") for name in measures])
         .unpivot("month", list(measures), "column_name", "value")
         .where("value IS NOT NULL")
         .groupBy("column_name", "month", "value")
@@ -52,7 +52,7 @@ def daily_volumes(
     `deviations` times the square root of what is expected. Days without rows are judged too, since an outage
     leaves nothing else to see. The first two weeks have no expectation.
     """
-    counts = trips.where(period.holds()).groupBy(by, F.to_date(PICKUP).alias("pickup_date")).count()
+    counts = trips.where(period.holds()).groupBy(by, day_of(PICKUP).alias("pickup_date")).count()
     calendar = F.explode(F.sequence(F.lit(period.start), F.lit(period.last_day)))
     earlier = Window.partitionBy(by, F.weekday("pickup_date")).orderBy("pickup_date").rowsBetween(-weeks, -1)
     usual = F.when(F.count("*").over(earlier) > 1, F.percentile("total_rows", 0.5).over(earlier))

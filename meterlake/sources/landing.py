@@ -105,10 +105,13 @@ def read_layouts(spark: SparkSession, layouts: Sequence[Layout], target: StructT
     def read(layout: Layout) -> DataFrame:
         rows = spark.read.schema(layout.schema).parquet(*map(literal_path, layout.paths))
         file = rows.metadataColumn("_metadata")
+        name, path = file["file_name"], file["file_path"]
+        if any(quote(given, safe=":/") != given for given in layout.paths):
+            name, path = _unescaped(name), _unescaped(path)
         return rows.select(
-            _unescaped(file["file_name"]).alias("source_file"),
+            name.alias("source_file"),
             *map(F.expr, conformed_columns(layout.schema, target)),
-            _unescaped(file["file_path"]).alias("_source_file"),
+            path.alias("_source_file"),
             file["file_size"].alias("_file_size"),
             file["file_modification_time"].alias("_file_modified"),
         )

@@ -39,7 +39,7 @@ class Files:
 
     def make_temporary_folder(self, prefix: str) -> str:
         """Make a folder of a new name below the root. Hadoop removes it when this process ends."""
-        path = f"{self.root}/{prefix}-{uuid.uuid4().hex}"
+        path = f"{self.root}/{prefix}-{uuid.uuid4().hex[:16]}"
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
         return path

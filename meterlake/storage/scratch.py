@@ -23,7 +23,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     shared = _shared_folder(spark)
     if shared not in _own_folders:
         _own_folders[shared] = Files(spark, shared).make_temporary_folder("meterlake")
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -43,6 +43,11 @@ class Edition:
         return f"{self.location}/_progress"
 
 
+def changed_partitions(stamps: Mapping[str, str], since: Mapping[str, str]) -> list[str]:
+    """The partitions in `stamps` that have another stamp, or none, in `since`."""
+    return [partition for partition, stamp in stamps.items() if since.get(partition) != stamp]
+
+
 class Table:
     """The files below `root`, registered in the catalog as `name`."""
 
@@ -76,6 +81,10 @@ class Table:
         """Per partition, a text that changes whenever its files do. A folder only ever gains files."""
         return {name: f"{self.files.bytes_in(folder)} bytes in {folder}" for name, folder in self.partitions().items()}
 
+    def absorbed(self) -> Mapping[str, Any]:
+        """Which input the current rows account for; none if the table has not been written yet."""
+        return self.edition().absorbed if self.exists() else {}
+
     def read(self) -> DataFrame:
         """The current rows, through the catalog."""
         edition = self.ensure_registered()
@@ -88,7 +97,7 @@ class Table:
         return self.read_folders(edition, folders)
 
     def read_folders(self, edition: Edition, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of an edition's partition folders, without listing the others."""
+        """The rows in some of an edition's partition folders or files, without listing the others."""
         reader = self.spark.read.schema(edition.schema).option("basePath", self.root)
         return reader.parquet(*map(literal_path, folders)).selectExpr(*map(quoted, edition.schema.names))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.times import day_of
 from meterlake.operators.duplicates import unseen_rows
 from meterlake.storage.table import Table
 from meterlake.streaming.running import drain
@@ -35,4 +36,4 @@ def append_first_seen(trips: DataFrame, table: Table, feed: str, period: Period
 
 def _shelf(period: Period) -> Column:
     """The pickup month as yyyymm. Null and stray pickups share shelf 0 rather than making tiny partitions."""
-    return F.when(F.expr(period.holds()), F.year(PICKUP) * 100 + F.month(PICKUP)).otherwise(0)
+    return F.when(F.expr(period.holds()), F.year(day_of(PICKUP)) * 100 + F.month(day_of(PICKUP))).otherwise(0)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.money import exact_sum
-from meterlake.functions.times import midnight, minute_of_day, plus_minutes
+from meterlake.functions.times import day_of, plus_minutes, span_number, span_start
 from meterlake.operators.rules import RuleSet
 from meterlake.storage.table import Table
 from meterlake.streaming.running import drain
@@ -31,7 +31,7 @@ def maintain_rolling_demand(trips: DataFrame, table: Table, rules: RuleSet = VAL
     edition = table.create_if_missing(_window_shares(valid).schema, ["window_month"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.edition().absorbed.get("batch", -1):
+        if batch_id <= table.absorbed().get("batch", -1):
             return
         stored = table.read_files().where(F.col("window_month").isin(_months_touched(batch)))
         merged = (
@@ -45,26 +45,29 @@ def maintain_rolling_demand(trips: DataFrame, table: Table, rules: RuleSet = VAL
 
 
 def _months_touched(trips: DataFrame) -> list[date]:
-    """The months in which the first and the last window of any trip start."""
-    moments = plus_minutes(PICKUP, SLIDE_MINUTES - WINDOW_MINUTES), F.col(PICKUP)
-    spans = trips.select([F.trunc(moment.cast("date"), "month") for moment in moments]).distinct().collect()
-    return sorted({month for span in spans for month in span})
+    """The months in which the windows of any trip start."""
+    windows = _with_windows(trips.select(_quarter()).distinct())
+    return [month for (month,) in windows.select("window_month").distinct().collect()]
 
 
 def _window_shares(trips: DataFrame) -> DataFrame:
     """What each quarter hour adds to its four windows. Trips are summed before they are multiplied."""
-    quarter = plus_minutes(midnight(PICKUP), minute_of_day(PICKUP) - F.minute(PICKUP) % SLIDE_MINUTES)
-    start = plus_minutes("quarter", -F.col("minutes_back"))
+    quarters = trips.groupBy("pulocationid", _quarter()).agg(
+        F.count("*").alias("total_trips"), exact_sum("total_amount").alias("total_revenue")
+    )
+    return _with_windows(quarters).select(*_KEY, "total_trips", "total_revenue")
+
+
+def _quarter() -> Column:
+    return span_number(PICKUP, 60 * SLIDE_MINUTES).alias("quarter")
+
+
+def _with_windows(quarters: DataFrame) -> DataFrame:
+    """Repeat each row for every window that its `quarter` lies in."""
+    start = span_start(F.col("quarter") - F.col("back"), 60 * SLIDE_MINUTES)
     return (
-        trips.groupBy("pulocationid", quarter.alias("quarter"))
-        .agg(F.count("*").alias("total_trips"), exact_sum("total_amount").alias("total_revenue"))
-        .withColumn("minutes_back", F.explode(F.lit(list(range(0, WINDOW_MINUTES, SLIDE_MINUTES)))))
-        .select(
-            "pulocationid",
-            start.alias("window_start"),
-            plus_minutes(start, WINDOW_MINUTES).alias("window_end"),
-            "total_trips",
-            "total_revenue",
-            F.trunc(start.cast("date"), "month").alias("window_month"),
-        )
+        quarters.withColumn("back", F.explode(F.lit(list(range(WINDOW_MINUTES // SLIDE_MINUTES)))))
+        .withColumn("window_start", start)
+        .withColumn("window_end", plus_minutes("window_start", WINDOW_MINUTES))
+        .withColumn("window_month", F.trunc(day_of("window_start"), "month"))
     )

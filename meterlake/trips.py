@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
-from meterlake.functions.times import seconds_between
+from meterlake.functions.times import day_of, seconds_between
 from meterlake.operators.rules import RuleSet
 
 PICKUP = "tpep_pickup_datetime"
@@ -129,7 +129,7 @@ def duration_seconds() -> Column:
 
 def pickup_month_columns(pickup: str = PICKUP) -> dict[str, Column]:
     """The columns that monthly tables are partitioned by."""
-    return {"pickup_year": F.year(pickup), "pickup_month": F.month(pickup)}
+    return {"pickup_year": F.year(day_of(pickup)), "pickup_month": F.month(day_of(pickup))}
 
 
 def has_recorded_tip() -> Column:

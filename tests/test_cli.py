@@ -45,6 +45,7 @@ def test_a_built_lakehouse_is_kept_up(command, landing, zones_csv, tmp_path):
     assert "pickup_month=3" in command("compact", "silver")
     assert "|pickup_year=2023/pickup_month=3|2023|3|1|" in command("files", "silver")
     assert "%gained" in command("optimize")
+    assert command("window", "2023-03-15", "2023-03-16", "--borough", "Corvane").count("|Quay|") == 3
     (tmp_path / "revised.csv").write_text("LocationID,Borough,Zone,service_zone\n1,Harbour,Quay,Core\n")
     assert "|Corvane|Harbour|4|48.0|4|" in command("rezone", tmp_path / "revised.csv")
     command("refresh", landing, tmp_path / "revised.csv")

@@ -42,13 +42,21 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
     before, skipped = times.wall_clock(datetime(2023, 3, 12, 1, 30)), times.wall_clock(datetime(2023, 3, 12, 2, 45))
     row = spark.range(1).select(
         times.seconds_between(before, times.wall_clock(datetime(2023, 3, 12, 3, 30))),
-        times.hour_start(skipped),
+        times.span_start(times.span_number(skipped, times.SECONDS_PER_HOUR), times.SECONDS_PER_HOUR),
         times.plus_minutes(before, 60),
-        times.midnight(skipped),
+        times.span_start(times.span_number(skipped, times.SECONDS_PER_DAY), times.SECONDS_PER_DAY),
     )
     assert tuple(row.first()) == (7200, datetime(2023, 3, 12, 2), datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 12))
 
 
+def test_days_and_hours_equal_those_of_the_calendar(spark):
+    texts = "0001-01-01 00:00:01", "1969-12-31 23:59:59", "2023-03-12 02:30:00", "2023-11-04", "9999-12-31 23:59:59"
+    moments = list(map(datetime.fromisoformat, texts))
+    rows = spark.range(1).select(F.explode(F.array(*map(times.wall_clock, moments))).alias("moment"))
+    parts = rows.select(times.day_of("moment"), times.hour_of_day("moment"), times.is_weekend("moment"))
+    assert parts.collect() == [(moment.date(), moment.hour, moment.weekday() >= 5) for moment in moments]
+
+
 TEXT_CASES = {
     IntegerType(): {"7": 7, " +7.00 ": 7, "-2147483648": -(2**31), "2147483648": None, "2.7": None, "1e2": None},
     LongType(): {"9007199254740993": 2**53 + 1, "9" * 19: None, "9" * 50: None, "": None, "٣": None, "7\n": None},
@@ -80,7 +88,7 @@ def test_a_number_that_would_change_does_not_fit(spark):
 
 def test_unmapped_codes_become_their_digits(spark):
     codes = spark.createDataFrame([(0,), (1,), (5,), (9,), (None,)], "code int")
-    labels = codes.selectExpr(label_codes("code", PAYMENT_LABELS))
+    labels = codes.select(label_codes("code", PAYMENT_LABELS))
     assert column_of(labels) == ["Unknown", "Credit Card", "Unknown", "9", None]
 
 

@@ -9,9 +9,10 @@ from meterlake.dataset import Dataset
 from meterlake.layout.clustering import cluster
 from meterlake.layout.compaction import RowsChanged, compact
 from meterlake.layout.optimize import benchmark_layouts, optimize_silver
+from meterlake.layout.skipping import record_file_ranges, scan_window
 from meterlake.layout.stats import describe_partitions, partition_sizes, table_size
-from meterlake.storage.table import Table
-from meterlake.trips import MONTH
+from meterlake.storage.table import Table, changed_partitions
+from meterlake.trips import MONTH, PICKUP
 from tests.builders import bag, data_files, odd_trips, silver_frame, trip
 
 
@@ -74,6 +75,20 @@ class TestClustering:
         assert table.edition().number == before.number
 
 
+def test_a_window_opens_only_the_files_that_may_hold_its_trips(spark, lake, zones):
+    wanted = [trip("2023-03-10"), trip("2023-03-11 23:59:59")]
+    others = [trip("2023-03-09 23:59:59"), trip("2023-03-12"), trip("2023-03-10", pulocationid=77), trip("2023-04-10")]
+    one_per_file = silver_frame(spark, zones, wanted + others).repartitionByRange(6, PICKUP, "pulocationid")
+    lake.silver.overwrite(one_per_file, MONTH)
+    record_file_ranges(lake.silver)
+    lake.silver.append(silver_frame(spark, zones, [trip("2023-03-11")]))
+
+    for borough, expected in [("Corvane", 3), (None, 4)]:
+        rows = scan_window(lake.silver, datetime(2023, 3, 10), datetime(2023, 3, 12), borough)
+        assert rows.count() == len(rows.inputFiles()) == expected
+    assert scan_window(lake.silver, datetime(2023, 4, 1), datetime(2023, 4, 2)).collect() == []
+
+
 def test_optimized_silver_has_the_same_rows_and_columns_in_fewer_files(spark, lake, zones):
     silver = silver_frame(spark, zones, odd_trips(600, ["a"], seed=7))
     lake.silver.overwrite(silver.repartition(8), MONTH)
@@ -82,6 +97,15 @@ def test_optimized_silver_has_the_same_rows_and_columns_in_fewer_files(spark, la
     assert bag(lake.silver.read()) == bag(silver)
 
 
+def test_only_months_that_have_changed_are_optimized_again(spark, lake, zones):
+    lake.silver.overwrite(silver_frame(spark, zones, [trip("2023-02-05"), trip()]), MONTH)
+    optimize_silver(lake.silver)
+    lake.silver.append(silver_frame(spark, zones, [trip()]))
+    stamps = lake.silver.stamps()
+    optimize_silver(lake.silver)
+    assert changed_partitions(lake.silver.stamps(), since=stamps) == ["pickup_year=2023/pickup_month=3"]
+
+
 def test_the_benchmark_shows_that_clustering_narrows_a_selective_query(spark, lake, sample_dir):
     lake.silver.overwrite(Dataset(spark, sample_dir).named_trips().repartition(4), MONTH)
     results = benchmark_layouts(lake.silver, datetime(2023, 3, 31), datetime(2023, 4, 2), "Corvane", repeats=1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
@@ -21,19 +22,21 @@ def partition_values(partition: str) -> dict[str, str | None]:
     return {unquote(name): None if value == _NULL_PARTITION else unquote(value) for name, value in pairs}
 
 
-def registered_edition(spark: SparkSession, name: str) -> int | None:
-    """The edition that the catalog shows under `name`, if any."""
+def registered_edition(spark: SparkSession, name: str, root: str) -> int | None:
+    """The edition that the catalog shows under `name`, if any. A table that is not the one in `root` is refused."""
     if not spark.catalog.tableExists(name):
         return None
     value = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_EDITION_PROPERTY}')").first()["value"]
-    if not value.isdigit():
+    owner, _, edition = value.partition(":")
+    if owner != _owner_mark(root):
         raise ValueError(f"the catalog already holds a table {name} that was made by something else")
-    return int(value)
+    return int(edition)
 
 
 def replace_table(
     spark: SparkSession,
     name: str,
+    root: str,
     edition: int,
     location: str,
     schema: StructType,
@@ -41,12 +44,12 @@ def replace_table(
     partitions: Mapping[str, str],
 ) -> None:
     """Point `name` at other files. The entry is completed under another name, so it is never seen in part."""
-    replaces = registered_edition(spark, name) is not None
+    replaces = registered_edition(spark, name, root) is not None
     draft = f"{name}_{uuid.uuid4().hex[:12]}" if replaces or partition_by else name
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {text_literal(location)} TBLPROPERTIES ('{_EDITION_PROPERTY}' = '{edition}')"
+        f"LOCATION {text_literal(location)} TBLPROPERTIES ('{_EDITION_PROPERTY}' = '{_owner_mark(root)}:{edition}')"
     )
     if partition_by:
         _add_partitions(spark, draft, partitions)
@@ -62,6 +65,11 @@ def announce_files(spark: SparkSession, name: str, partitions: Mapping[str, str]
     spark.catalog.refreshTable(name)
 
 
+def _owner_mark(root: str) -> str:
+    """A digest rather than the path itself, which Spark would redact if it held a word such as 'token'."""
+    return hashlib.sha256(root.encode()).hexdigest()[:16]
+
+
 def _add_partitions(spark: SparkSession, name: str, partitions: Mapping[str, str]) -> None:
     """Register partitions, given as their path within the table and the folder that holds their files."""
     clauses = []

@@ -175,6 +175,9 @@ class Table:
 
     def draft(self, schema: StructType, partition_by: Sequence[str] = ()) -> Edition:
         """Make an empty folder that no reader knows of."""
+        if not self.exists():
+            # Somebody else's table of this name may live in the same folder, and must not gain files.
+            catalog.registered_edition(self.spark, self.name, self.root)
         location = f"{self.root}/write=w{uuid.uuid4().hex[:16]}"
         self.files.make_folder(location)
         return Edition(location, nullable(schema), tuple(partition_by))
@@ -207,6 +210,7 @@ class Table:
         catalog.replace_table(
             self.spark,
             self.name,
+            self.root,
             edition.number,
             edition.location,
             edition.schema,
@@ -217,7 +221,7 @@ class Table:
     def ensure_registered(self) -> Edition:
         """Return the current edition, after registering it if the catalog shows another or none."""
         edition = self.edition()
-        if catalog.registered_edition(self.spark, self.name) != edition.number:
+        if catalog.registered_edition(self.spark, self.name, self.root) != edition.number:
             self.register(edition)
         return edition
 

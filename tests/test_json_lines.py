@@ -12,7 +12,7 @@ from meterlake.trips import TRIP_COLUMNS
 from tests.builders import bag
 from tests.comparison import run_sql
 
-TARGET = StructType.fromDDL("id int, code bigint, fare double, at timestamp_ntz, flag string")
+TARGET_DDL = "id int, code bigint, fare double, at timestamp_ntz, flag string"
 LONG_NOTE = 'é \\ "🚕"\n' * 20_000
 
 # A line, the columns that it fills, and what is rescued from it.
@@ -40,14 +40,14 @@ def lines_frame(spark, texts):
 
 
 def conformed(spark, texts):
-    return conform_lines(lines_frame(spark, texts), TARGET).orderBy("line_id").collect()
+    return conform_lines(lines_frame(spark, texts), StructType.fromDDL(TARGET_DDL)).orderBy("line_id").collect()
 
 
 def test_values_are_typed_or_rescued(spark):
-    rows = conformed(spark, [case[0] for case in WELL_FORMED])
+    rows, names = conformed(spark, [case[0] for case in WELL_FORMED]), StructType.fromDDL(TARGET_DDL).names
     for row, (line, filled, rescued) in zip(rows, WELL_FORMED, strict=True):
         assert row.is_malformed is False
-        assert {name: row[name] for name in TARGET.names if row[name] is not None} == filled, line
+        assert {name: row[name] for name in names if row[name] is not None} == filled, line
         assert (row.rescued_data and json.loads(row.rescued_data)) == rescued
         assert row.rescued_keys == (rescued and ",".join(sorted({key.lower() for key in rescued})))
 
@@ -63,7 +63,7 @@ def test_a_malformed_line_is_kept_whole(spark):
     assert missing.rescued_data is None
     for row in (*rows, missing):
         assert row.is_malformed
-        assert all(row[name] is None for name in (*TARGET.names, "rescued_keys"))
+        assert all(row[name] is None for name in (*StructType.fromDDL(TARGET_DDL).names, "rescued_keys"))
 
 
 @pytest.mark.parametrize("depth", [800, 200_000])

@@ -18,16 +18,17 @@ from tests.plans import physical_plan
 
 
 class TestConform:
-    TARGET = StructType.fromDDL("id int, fee double, note string")
+    TARGET_DDL = "id int, fee double, note string"
 
     def test_names_match_in_any_case_and_missing_columns_are_null(self, spark):
-        rows = conform(spark.createDataFrame([(1.5, 7)], "FEE double, Id bigint"), self.TARGET)
+        rows = conform(spark.createDataFrame([(1.5, 7)], "FEE double, Id bigint"), StructType.fromDDL(self.TARGET_DDL))
         assert rows.dtypes == [("id", "int"), ("fee", "double"), ("note", "string"), ("_rescued_data", "string")]
         assert bag(rows) == {(7, 1.5, None, None): 1}
 
     def test_unfit_values_and_unknown_columns_are_rescued(self, spark):
         delivered = [(1 << 40, "2.5", None), (1, "free", "x"), (None, None, None)]
-        rows = conform(spark.createDataFrame(delivered, "ID bigint, fee string, `a.b c` string"), self.TARGET).collect()
+        target = StructType.fromDDL(self.TARGET_DDL)
+        rows = conform(spark.createDataFrame(delivered, "ID bigint, fee string, `a.b c` string"), target).collect()
         assert [(row.id, row.fee) for row in rows] == [(None, 2.5), (1, None), (None, None)]
         rescued = [row["_rescued_data"] and json.loads(row["_rescued_data"]) for row in rows]
         assert rescued == [{"ID": 1 << 40}, {"fee": "free", "a.b c": "x"}, None]
@@ -104,7 +105,7 @@ class TestDuplicates:
 
 
 class TestRanks:
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def groups(self):
         chance = random.Random(1)
         return {

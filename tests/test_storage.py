@@ -1,6 +1,7 @@
 """Tables: what readers see before, during and after a write, and after one that fails."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from meterlake.storage.files import Files
 from meterlake.storage.lakehouse import Lakehouse
 from meterlake.storage.schemas import SchemaMismatch
-from meterlake.storage.scratch import SHARED_FOLDER_SETTING, materialize
+from meterlake.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tests.builders import bag, data_files
 
 
@@ -133,14 +134,26 @@ class TestLakehouse:
         with pytest.raises(ValueError, match="lower-case letters"):
             lake.table(name)
 
+    def test_two_folders_cannot_share_the_tables_of_one_database(self, spark, lake, table, rows, tmp_path):
+        table.overwrite(rows(("a", 1)))
+        Lakehouse(spark, str(tmp_path / "other"), f"{lake.database}_other").table("readings").overwrite(rows(("b", 2)))
+        with pytest.raises(ValueError, match="something else"):
+            Lakehouse(spark, str(tmp_path / "other"), lake.database).table("readings").read()
+
     def test_reading_a_table_that_was_never_written_says_so(self, table):
         with pytest.raises(FileNotFoundError, match="readings"):
             table.read()
 
 
-def test_scratch_space_lies_in_the_shared_folder_of_the_session(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
-    stored = materialize(session.range(5))
+def test_scratch_space_lies_in_the_shared_folder_of_the_session(spark):
+    stored, shared = materialize(spark.range(5)), spark.conf.get(SHARED_FOLDER_SETTING)
     assert stored.count() == 5
-    assert all(Path(name.removeprefix("file:")).is_relative_to(tmp_path) for name in stored.inputFiles())
+    assert all(Path(name.removeprefix("file:")).is_relative_to(shared) for name in stored.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(cluster, "step")

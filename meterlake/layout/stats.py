@@ -22,13 +22,12 @@ class Size(NamedTuple):
 def list_files(table: Table, edition: Edition | None = None) -> DataFrame:
     """The `path`, `length` and partition columns of each data file, none of which is opened."""
     edition = edition or table.edition()
-    listing = StructType.fromDDL(LISTING_DDL).fields
-    return (
-        table.spark.read.format("binaryFile")
-        .schema(StructType(listing + [edition.schema[name] for name in edition.partition_by]))
-        .option("basePath", table.root)
-        .load([literal_path(folder) for folder in table.partitions(edition).values()])
-    ).drop("content")
+    listing, folders = StructType.fromDDL(LISTING_DDL).fields, table.partitions(edition).values()
+    schema = StructType(listing + [edition.schema[name] for name in edition.partition_by])
+    reader = table.spark.read.format("binaryFile").schema(schema).option("basePath", table.root)
+    files = reader.load([literal_path(folder) for folder in folders]).drop("content")
+    # Without any file Spark finds no partition columns, and would fail to scan for them.
+    return files if any(map(table.files.bytes_in, folders)) else files.limit(0)
 
 
 def file_stats(table: Table, edition: Edition | None = None) -> DataFrame:

@@ -92,7 +92,8 @@ def find_layouts(files: DataFrame) -> list[Layout]:
     else:
         footers = files.select("path").mapInArrow(_digest_footers, "path string, footer string").collect()
     paths_by_footer = defaultdict(list)
-    for path, footer in sorted(footers):
+    # A file stream lists a file twice when another name in its batch looks like a glob pattern.
+    for path, footer in sorted(set(footers)):
         paths_by_footer[footer].append(path)
     return run_concurrently(spark, lambda alike: Layout(_schema_of(spark, alike[0]), alike), paths_by_footer.values())
 

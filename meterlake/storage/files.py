@@ -22,6 +22,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def can_be_streamed(path: str) -> bool:
+    """Spark's file stream reads the other files of a batch twice if one path looks like a glob pattern."""
+    return literal_path(path) == path
+
+
 class Files:
     """The Hadoop file system that holds `root`, with the session's settings and credentials."""
 

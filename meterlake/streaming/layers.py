@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from meterlake.operators.rules import RuleSet
 from meterlake.plans.gold import DAILY_REVENUE
 from meterlake.plans.silver import refine
-from meterlake.storage.files import literal_path
+from meterlake.storage.files import can_be_streamed, literal_path
 from meterlake.storage.table import Table
 from meterlake.streaming.running import drain, mirror_aggregate
 from meterlake.trips import MONTH, VALIDITY_RULES
@@ -19,6 +19,8 @@ def appended_rows(table: Table, files_per_batch: int = 1000) -> DataFrame:
     edition = table.edition()
     if edition.relocated:
         raise ValueError(f"{table.name} has had partitions replaced, which a stream of appends cannot express")
+    if not all(map(can_be_streamed, table.partitions(edition).values())):
+        raise ValueError(f"{table.name} has a folder named like a glob pattern, so a stream would repeat its rows")
     reader = table.spark.readStream.schema(edition.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(literal_path(edition.location))
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from meterlake.storage.files import Files, literal_path
+from meterlake.storage.files import Files, can_be_streamed, literal_path
 from meterlake.storage.scratch import scratch_folder
 
 _MIN_ROWS_PER_TASK = 25_000
@@ -16,17 +17,17 @@ _MIN_ROWS_PER_TASK = 25_000
 def replay_table(spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
     """Stream `columns` of the Parquet table at `path` in about `batches` micro-batches.
 
-    A file stream cannot split a file between batches. A table of enough files is read where it lies; any
-    other is first cut into pieces in scratch space.
+    A file stream cannot split a file between batches. A table of enough files with plain names is read where
+    it lies; any other is first cut into pieces in scratch space.
     """
     rows = spark.read.parquet(literal_path(path)).select(*columns)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
+    files = rows.inputFiles()
+    if len(files) < max(batches, 2) or not all(can_be_streamed(unquote(file)) for file in files):
         path, per_batch = scratch_folder(spark, "replay"), math.ceil(rows.count() / batches)
         tasks = max(1, min(spark.sparkContext.defaultParallelism, per_batch // _MIN_ROWS_PER_TASK))
         rows.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(path)
-        files = len(Files(spark, path).names(path))
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+        files = Files(spark, path).names(path)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(len(files) / batches))
     return reader.parquet(literal_path(path))
 
 

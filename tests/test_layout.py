@@ -34,6 +34,10 @@ def test_partition_figures_match_storage(spark, lake, zones):
 
 
 class TestCompaction:
+    def test_a_table_without_files_has_nothing_to_merge(self, spark, table):
+        table.overwrite(spark.range(0).selectExpr("id", "'a' AS part"), ["part"])
+        assert (compact(table), table_size(table)) == ([], (0, 0))
+
     def test_only_fragmented_partitions_are_merged_and_only_once(self, spark, table):
         rows = spark.range(100, numPartitions=5).selectExpr("id % 7 AS x", "if(id = 0, 'whole', 'split') AS part")
         before = table.overwrite(rows, ["part"])

@@ -14,6 +14,7 @@ from meterlake.streaming.demand import maintain_rolling_demand
 from meterlake.streaming.ingest import ingest_new_files
 from meterlake.streaming.layers import append_to_silver, appended_rows, maintain_daily_revenue
 from meterlake.streaming.monitors import lateness_by_file, monitor_quality, record_lateness
+from meterlake.streaming.replay import replay_table
 from meterlake.trips import MONTH, PICKUP
 from tests.builders import CURRENT, DELIVERIES, LATE, LEGACY, bag, delivery, frame, silver_frame, trip, write_file
 from tests.faults import killed_after
@@ -41,6 +42,15 @@ class TestIngest:
         ingest_new_files(lake.bronze, str(landing), files_per_batch=1)
         assert bag(spark.table(lake.bronze.name), "source_file") == {("a.parquet",): 2, ("b.parquet",): 1}
 
+    def test_a_name_that_looks_like_a_pattern_doubles_nothing(self, lake, landing):
+        names = ["a.parquet", "b [1].parquet", "c {2}.parquet"]
+        for name in names:
+            write_file(landing / name, [trip()])
+        ingest_new_files(lake.bronze, str(landing))
+        assert bag(lake.bronze.read(), "source_file") == {(name,): 1 for name in names}
+        with pytest.raises(ValueError, match="glob pattern"):
+            appended_rows(lake.bronze)
+
     def test_a_late_file_with_an_old_date_and_a_new_column_is_loaded(self, spark, lake, landing):
         write_file(landing / "b.parquet", [trip()])
         assert ingest_new_files(lake.bronze, str(landing)) == ["b.parquet"]
@@ -73,6 +83,14 @@ class TestSilver:
             append_to_silver(send(trip()), zones, lake.silver)
 
 
+@pytest.mark.parametrize("name", ["plain", "like [a] pattern"])
+def test_a_table_of_several_files_is_replayed_once(spark, lake, landing, name):
+    for stem in ("a", "b", "c", name):
+        pq.write_table(pa.Table.from_pylist([trip()], CURRENT), landing / f"{stem}.parquet")
+    monitor_quality(replay_table(spark, str(landing), batches=2), lake.table("rule_failures"))
+    assert set(bag(lake.table("rule_failures").read(), "total_rows")) == {(4,)}
+
+
 def test_daily_revenue_counts_a_repeated_batch_once_and_corrects_past_days(lake, zones, send):
     table = lake.table("daily_revenue")
     with killed_after(Table, "overwrite"):

@@ -13,6 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.llm.bpe import Tokenizer
+from meterlake.llm.language import LanguageModel, fit_language_model
+from meterlake.llm.toxicity import ToxicityModel, fit_toxicity_model
 from meterlake.storage.files import literal_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -31,6 +34,15 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer's file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def language_model(documents: DataFrame) -> LanguageModel:
+    return fit_language_model(documents.where(~is_held_out()))
+
+
+def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
+    """Votes are counted on all `documents`; labels are those of the folder that are not held out."""
+    return fit_toxicity_model(documents, read_table(documents.sparkSession, folder, "labels").where(~is_held_out()))
+
+
+def tokenizer(folder: str | None = None) -> Tokenizer:
+    """The tokenizer in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
+    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

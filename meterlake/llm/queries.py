@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import corpus
 from meterlake.llm.backoff import score_documents
-from meterlake.llm.corpus import read_table
+from meterlake.llm.bpe import round_trip
+from meterlake.llm.corpus import is_held_out, read_table
+from meterlake.llm.language import identify_languages
 from meterlake.llm.line_rules import judge_documents
+from meterlake.llm.main_text import extract_main_text, fit_block_labeller
 from meterlake.llm.mixing import measure, mix_sources
 from meterlake.llm.sharding import assign_shards, even_tree, shard_of
 from meterlake.llm.simhash import near_duplicate_groups
 from meterlake.llm.top_k import quantize, top_inner_products
+from meterlake.llm.toxicity import score_toxicity
 from meterlake.storage.scratch import materialize
 
 SHARDS = 16
@@ -37,6 +41,12 @@ FROM scores QUALIFY rank <= 5
 """
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and the like."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_block_labeller(pages)).drop("html")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document when sources weigh 5, 2 and 1 in turn and repeat three times at most."""
     measured = measure(read_table(spark, folder, "documents")).select("doc_id", "source", "size", "quality")
@@ -70,6 +80,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assigned.withColumn("grown_shard", shard_of(F.col("doc_id"), even_tree(SHARDS + 1)))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language, that language's share of its words, and how many spans of one language it has."""
+    documents = read_table(spark, folder, "documents")
+    labelled = identify_languages(documents.select("doc_id", "text"), corpus.language_model(documents))
+    spans = F.size("spans").alias("n_spans")
+    return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", spans)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is enough to remove it."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(documents, corpus.toxicity_model(documents, folder))
+    predicted = (F.col("score") >= corpus.TOXIC_FROM).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that these decode to."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return round_trip(documents, corpus.tokenizer()).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the trigrams of all other documents predict each document."""
     return score_documents(read_table(spark, folder, "documents"))

@@ -74,15 +74,17 @@ def clean_documents(
     documents: DataFrame, limits: Limits = Limits(), text_column: str = "text", host_column: str = "source"
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, with the removed lines taken out of their text."""
-    removed = private_name("removed")
+    removed, lines = private_name("removed"), private_name("lines")
     verdicts = _verdicts(documents, limits, F.lit(0), text_column, host_column)
     edits = verdicts.where("kept").select("document", F.col("removed_lines").alias(removed)).distinct()
     marked = attach(documents, materialize(edits), {"document": _document_key(text_column, host_column)})
-    numbered = F.transform(F.split(text_column, "\n"), lambda line, number: F.struct(number, line))
-    dropped = F.map_from_arrays(F.col(removed), F.col(removed))
-    lines = F.map_zip_with(F.map_from_entries(numbered), dropped, lambda _, line, mark: F.when(mark.isNull(), line))
-    kept = marked.where(F.col(removed).isNotNull())
-    return kept.withColumn(text_column, F.array_join(F.map_values(lines), "\n")).drop(removed)
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    return (
+        marked.where(F.col(removed).isNotNull())
+        .withColumn(lines, F.split(text_column, "\n"))
+        .withColumn(text_column, F.array_join(F.transform(staying, lambda number: F.col(lines)[number]), "\n"))
+        .drop(removed, lines)
+    )
 
 
 def _verdicts(documents: DataFrame, limits: Limits, row_id: Column, text_column: str, host_column: str) -> DataFrame:

@@ -86,23 +86,19 @@ def fit_toxicity_model(
     voters = voters or Voters()
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     if labels is None:
-        texts = texts.withColumn("label", F.lit(None).cast("double"))
-    else:
-        known = labels.groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("double").alias("label"))
-        texts = texts.join(broadcast_if_small(known), "id", "left")
-        labelled = materialize(bounded_sample(texts.where("label IS NOT NULL"), "id", sample_rows))
-        candidates = telling_terms(labelled, min_precision=0.8, min_evidence=10, max_terms=max_terms)
-        learned = learn_lexicons(TermSample.collect(labelled, candidates))
-        voters = replace(voters, lexicons={**voters.lexicons, **learned})
-
-    label_model = _fit_label_model(texts, voters)
-    sample = annotate(
-        bounded_sample(texts, "id", sample_rows),
-        "text",
-        "posterior double",
-        lambda batch: [label_model.posterior(voters.fire(batch))],
-    )
-    sample = materialize(sample.select("text", F.coalesce("label", "posterior").alias("label")))
+        labels = documents.limit(0).withColumn(label_column, F.lit(0))
+    known = labels.groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("double").alias("label"))
+    known = broadcast_if_small(known.dropna())
+
+    teaching = bounded_sample(texts.select("id").join(known, "id"), "id", sample_rows).distinct()
+    labelled = materialize(texts.join(broadcast_if_small(teaching), "id"))
+    candidates = telling_terms(labelled, min_precision=0.8, min_evidence=10, max_terms=max_terms)
+    voters = replace(voters, lexicons={**voters.lexicons, **learn_lexicons(TermSample.collect(labelled, candidates))})
+
+    label_model = _fit_label_model(texts, known, voters)
+    sample = bounded_sample(texts, "id", sample_rows)
+    sample = annotate(sample, "text", "posterior double", lambda batch: [label_model.posterior(voters.fire(batch))])
+    sample = materialize(sample.join(known, "id", "left").selectExpr("text", "coalesce(label, posterior) AS label"))
     terms = {*telling_terms(sample, min_precision=0.6, min_evidence=8, max_terms=max_terms), *voters.terms}
     return ToxicityModel(voters, label_model, TermClassifier.fit(TermSample.collect(sample, sorted(terms))))
 
@@ -121,14 +117,14 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, toxic_from: float, te
     return score_toxicity(documents, model, text_column, score).where(F.col(score) < toxic_from).drop(score)
 
 
-def _fit_label_model(texts: DataFrame, voters: Voters) -> LabelModel:
+def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters) -> LabelModel:
     """Count the vote patterns of all texts by known label; there are at most 3 * 2^`MAX_VOTERS` such counts."""
     polarities = np.array(list(voters.polarities.values()))
     if len(polarities) > MAX_VOTERS:
         raise ValueError(f"there may be {MAX_VOTERS} voters at most")
     bits = 1 << np.arange(len(polarities))
     voted = annotate(texts, "text", "pattern bigint", lambda batch: [voters.fire(batch) @ bits])
-    counts = voted.groupBy("pattern", "label").count().toArrow()
+    counts = voted.drop("text").join(known, "id", "left").groupBy("pattern", "label").count().toArrow()
     counts = counts.sort_by([("pattern", "ascending"), ("label", "ascending")])
     fired = (counts["pattern"].to_numpy()[:, None] & bits) > 0
     return LabelModel.fit(fired, counts["count"].to_numpy(), counts["label"].to_numpy(), polarities)

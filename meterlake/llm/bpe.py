@@ -87,7 +87,11 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, text_column: str = "text"
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
     """Add `decoded`, special tokens included. A tokenizer without a decoder gives its tokens, joined by spaces."""
-    decode_ids = F.arrow_udf(lambda token_ids: tokenizer.decode(token_ids), "string", F.ArrowUDFType.SCALAR)
+
+    @F.arrow_udf("string")
+    def decode_ids(token_ids: pa.Array) -> pa.Array:
+        return tokenizer.decode(token_ids)
+
     return encoded.withColumn("decoded", decode_ids(ids_column))
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterlake.functions.columns import quoted
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 4 << 20
@@ -33,19 +35,21 @@ def annotate(
     of a partition. A null text reaches it as an empty one, and bytes that are not UTF-8 as U+FFFD.
     """
     added = StructType.fromDDL(ddl)
-    types = to_arrow_schema(added).types
-    texts = rows.withColumn(text_column, F.make_valid_utf8(F.col(text_column).cast("string")))
-    kept = texts.drop(*added.names).schema
-    kept_names, names = kept.names, kept.names + added.names
+    types, kept = to_arrow_schema(added).types, rows.drop(*added.names).columns
+    # The caller's columns travel under plain names, because `mapInArrow` trips over those that need quoting.
+    passing = [f"_passing_{number}" for number in range(len(kept))]
+    names = passing + added.names
+    valid = rows.withColumn(text_column, F.make_valid_utf8(F.col(text_column).cast("string")))
+    inputs = valid.select(*map(quoted, kept)).toDF(*passing)
+    text = passing[[name.lower() for name in kept].index(text_column.lower())]
 
     def annotate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_column, slice_bytes):
-                results = kernel(part[text_column].cast(pa.string()).fill_null(""))
-                columns = [part[name] for name in kept_names] + list(map(_as_array, results, types))
-                yield pa.RecordBatch.from_arrays(columns, names)
+            for part in slices(batch, text, slice_bytes):
+                results = kernel(part[text].cast(pa.string()).fill_null(""))
+                yield pa.RecordBatch.from_arrays([*part.columns, *map(_as_array, results, types)], names)
 
-    return texts.mapInArrow(annotate_batches, StructType(kept.fields + added.fields))
+    return inputs.mapInArrow(annotate_batches, StructType([*inputs.schema, *added])).toDF(*kept, *added.names)
 
 
 def slices(batch: pa.RecordBatch, text_column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

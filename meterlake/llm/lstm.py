@@ -52,7 +52,8 @@ class BidirectionalLstm:
         """Of the mean cross entropy, by backpropagation through time."""
         weights, seen = self.weights, self._forward(items, lengths)
         errors = ((seen.probabilities - labels) / len(labels))[:, None]
-        to_embedded, to_forward, to_backward = np.split(errors @ weights["output"].T, [-2 * self.hidden, -self.hidden], 1)
+        to_context = errors @ weights["output"].T
+        to_embedded, to_forward, to_backward = np.split(to_context, [-2 * self.hidden, -self.hidden], axis=1)
         to_gates = self._back_through_time(seen, seen.order.arrange(to_forward, to_backward))
         through_gates = seen.order.restore(to_gates @ weights["input"].swapaxes(1, 2))
         to_embedded = (to_embedded + sum(through_gates)) * (seen.embedded > 0)

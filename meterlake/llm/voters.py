@@ -24,7 +24,7 @@ ABUSE_PATTERNS = {
     "personal_attack": r"(?i)\byou('re| are)( such| so| nothing but)( an?)? \pL",
     "dismissal": r"(?i)\b(drop dead|get lost|go to hell|kill yourself|nobody likes you|shut up)\b",
     "masked_word": r"\pL[*#$]{2,}\pL",
-    "shouting": r"\b[A-Z]{3,}!* [A-Z]{3,}!* [A-Z]{3,}!",
+    "shouting": r"\b([A-Z]{2,}!* ){2}[A-Z]{2,}!",
 }
 CIVILITY_PATTERNS = {"courtesy": r"(?i)\b(best regards|i appreciate|thank you|you are welcome)\b"}
 
@@ -60,7 +60,8 @@ class Voters:
         listed = [count(pc.is_in(terms, pa.array(words, pa.string()))) > 0 for words in self.lexicons.values()]
         is_stem = pc.ends_with(terms, "*")
         found = np.maximum(count(is_stem), count(pc.invert(is_stem)))
-        return np.stack([*listed, *match(self.abuse_patterns), found > 1, *match(self.civility_patterns), found == 0], 1)
+        toxic, clean = [*listed, *match(self.abuse_patterns), found > 1], [*match(self.civility_patterns), found == 0]
+        return np.stack(toxic + clean, axis=1)
 
 
 def learn_lexicons(sample: TermSample) -> dict[str, list[str]]:

@@ -30,6 +30,8 @@ _OWN_TAGS = {
     ".sidebar": ("aside",),
     ".notice": ("form", "dialog"),
 }
+# Elements around a whole page that are named like a part of it.
+_MISLEADING_WRAPPERS = ("form", 'div class="content-sidebar-wrap"')
 
 
 def self_labelled(blocks: list[Block]) -> Example | None:
@@ -69,6 +71,8 @@ class Layouts:
         self._random.shuffle(above)
         below = [(self._furniture(".footer"), False)] if self._chance(0.85) or not column else []
         page = above + self._maybe_wrapped(middle) + below + self._some(".notice", share=0.15)
+        if self._tag_share == 1:
+            page = self._maybe_wrapped(page, _MISLEADING_WRAPPERS, share=0.3)
         if self._chance(0.06):
             page = self._article()
         return [("<body>" if self._chance(0.9) else "", False), *self._maybe_wrapped(page, ["div"])]
@@ -116,7 +120,8 @@ class Layouts:
         elif role == ".comments":
             inside = heading + "".join(self._comment(is_named) for _ in range(self._random.randint(1, 6)))
         elif role == ".header":
-            inside = self._element(self._pick("h1", "div", "p"), self._link(1, 4)) + self._links(2) * self._chance(0.5)
+            site_name = self._pick(self._link(1, 4), self._text(1, 6))
+            inside = self._element(self._pick("h1", "h1", "div", "p"), site_name) + self._links(2) * self._chance(0.5)
         elif role in (".menu", ".sidebar") or self._chance(0.2):
             inside = self._links(3) if role == ".menu" else heading + self._links(9)
         else:

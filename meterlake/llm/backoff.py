@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.ngram_rows import COUNTS_DDL, KEY_BITS, pack_counts, pack_keys, unpack_counts, unpack_keys
+from meterlake.llm.ngram_rows import COUNTS_DDL, KEY_BITS, KEYS_DDL, pack_counts, pack_keys, unpack_counts, unpack_keys
 from meterlake.llm.sequences import Words, owners_of, positions_of
 
 BLOCK_BYTES = 8 << 20
@@ -112,11 +112,11 @@ def _explode(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
             filled, starts = np.unique((keys >> np.uint64(KEY_BITS)).astype(np.int64), return_index=True)
             offsets = np.append(starts, len(keys))
             address = {"block": np.full_like(filled, block["block"][0].as_py()), "n": np.full_like(filled, n)}
-            packed = {"partition": filled, "keys": pack_keys(keys, offsets), **pack_counts(counts, offsets)}
+            packed = {"partition": filled, **pack_keys(keys, offsets), **pack_counts(counts, offsets)}
             tables.append(pa.table(address | packed))
         return pa.concat_tables(tables)
 
-    return blocks.groupBy("block").applyInArrow(explode_block, f"{_ADDRESS_DDL}, keys binary, {COUNTS_DDL}")
+    return blocks.groupBy("block").applyInArrow(explode_block, f"{_ADDRESS_DDL}, {KEYS_DDL}, {COUNTS_DDL}")
 
 
 def _count_and_join(ngrams: pa.Table) -> pa.Table:

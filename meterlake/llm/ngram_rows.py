@@ -12,26 +12,29 @@ import pyarrow as pa
 
 from meterlake.llm.sequences import lists_of, offsets_of
 
-KEY_BYTES = 5
-KEY_BITS = 8 * KEY_BYTES
+KEY_BITS = 40
 
+KEYS_DDL = "key_heads binary, key_tails binary"
 COUNTS_DDL = "counts binary, large_counts array<bigint>"
 
 _LARGE = 255
 
 
-def pack_keys(keys: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """The low `KEY_BITS` of each key, in rows that start at `offsets`."""
-    low_bytes = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-    return _binary(low_bytes.ravel(), offsets * KEY_BYTES)
+def pack_keys(keys: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """The low `KEY_BITS` of each key, in rows that start at `offsets`.
+
+    The first bytes of sorted keys come in long runs. Kept apart, they compress to almost nothing in a shuffle.
+    """
+    return {
+        "key_heads": _binary((keys >> np.uint64(32)).astype(np.uint8), offsets),
+        "key_tails": _binary(keys.astype("<u4"), 4 * offsets),
+    }
 
 
 def unpack_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all rows, and the offsets at which the rows start."""
-    data, offsets = _bytes(rows["keys"])
-    keys = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
-    keys[:, :KEY_BYTES] = data.reshape(-1, KEY_BYTES)
-    return keys.view("<u8").ravel(), offsets // KEY_BYTES
+    heads, offsets = _bytes(rows["key_heads"])
+    return heads.astype(np.int64) << 32 | _bytes(rows["key_tails"])[0].view("<u4"), offsets
 
 
 def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:

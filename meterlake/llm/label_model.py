@@ -1,8 +1,9 @@
 """A generative model of how voters fire, which turns their votes into the probability of a hidden label.
 
-Given the label, the voters form a tree: each depends on the label and on one other voter. The tree links those that
-are most correlated beyond what the label explains (Chow and Liu, 1968), so voters that repeat each other are not
-counted twice. Expectation maximisation fits the tree and its rates to the counts of vote patterns.
+Within each class, a voter depends on at most one other. These links form the spanning forest of the strongest
+correlations in that class, so voters that repeat each other are not counted twice. Weak correlations get no link, or
+links could explain the very agreement from which accuracies are learned. Expectation maximisation fits links and
+rates to the counts of vote patterns.
 """
 
 from __future__ import annotations
@@ -15,6 +16,13 @@ from meterlake.llm.adam import sigmoid
 
 _SMOOTHING = 0.01
 _FIRST_GUESS_PER_VOTE = 3.0
+_LINKING_CORRELATION = 0.3
+_NO_PARENT = -1
+
+# However many rows have a hidden label, together they weigh as much as this share of those with a known one, or as
+# this many of them if that is more. Else the classes drift to whatever explains the votes best, such as language.
+_HIDDEN_SHARE = 0.1
+_HIDDEN_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -23,36 +31,35 @@ class LabelModel:
 
     polarities: np.ndarray
     joint: np.ndarray
-    parents: np.ndarray
 
     @classmethod
     def fit(
-        cls, fired: np.ndarray, counts: np.ndarray, known: np.ndarray, polarities: np.ndarray, passes: int = 25
+        cls, fired: np.ndarray, counts: np.ndarray, known: np.ndarray, polarities: np.ndarray, passes: int = 50
     ) -> LabelModel:
         """Fit to patterns of votes, one per row of `fired`, with their `counts` and `known` labels (NaN: hidden).
 
         `polarities` is 1 for a voter that fires for the label 1, and -1 for one that fires for 0. It gives the
         first guess at the hidden labels, and so decides which class is which where no label is known.
         """
-        states = np.stack([~fired, fired], axis=2).astype(float)
-        labels = sigmoid(_FIRST_GUESS_PER_VOTE * (fired @ polarities))
+        hidden, states = np.isnan(known), np.stack([~fired, fired], axis=2).astype(float)
+        known_weight = max(1, counts[hidden].sum() / max(_HIDDEN_ROWS, _HIDDEN_SHARE * counts[~hidden].sum()))
+        counts = np.where(hidden, counts, known_weight * counts)
+        labels = sigmoid(_FIRST_GUESS_PER_VOTE * (fired @ polarities - 0.5))
         for _ in range(passes):
-            labels = np.where(np.isnan(known), labels, known)
+            labels = np.where(hidden, labels, known)
             weights = np.stack([1 - labels, labels]) * counts
             joint = np.einsum("yp,pia,pjb->yijab", weights, states, states, optimize=True) + _SMOOTHING
-            joint /= joint[:, 0, 0].sum()
-            model = cls(polarities, joint, _strongest_tree(_shared_information(joint)))
+            model = cls(polarities, joint / joint[:, 0, 0].sum())
             labels = model.posterior(fired)
         return model
 
     def posterior(self, fired: np.ndarray) -> np.ndarray:
         """The probability of the label 1 for each row of votes."""
-        votes = fired.astype(int)
-        likelihoods = np.log(self.joint[:, 0, 0].sum(axis=2))[:, votes[:, 0]]
-        for voter, parent in enumerate(self.parents[1:], start=1):
-            pair = self.joint[:, voter, parent]
-            likelihoods += np.log(pair / pair.sum(axis=1, keepdims=True))[:, votes[:, voter], votes[:, parent]]
-        return sigmoid(likelihoods[1] - likelihoods[0])
+        with_0, with_1 = (
+            _log_likelihood(fired.astype(int), pairs, _parents(correlations))
+            for pairs, correlations in zip(self.joint, self.correlations())
+        )
+        return sigmoid(with_1 - with_0)
 
     def accuracies(self) -> np.ndarray:
         """For each voter, the probability that it is right when it fires."""
@@ -60,25 +67,30 @@ class LabelModel:
         return np.where(self.polarities > 0, firing[1], firing[0]) / firing.sum(axis=0)
 
     def correlations(self) -> np.ndarray:
-        """Between the firing of any two voters, within the classes."""
-        classes = self.joint.sum(axis=(3, 4))
-        covariances = (np.linalg.det(self.joint) / classes).sum(axis=0)
-        spreads = np.sqrt(np.maximum(covariances.diagonal(), np.finfo(float).tiny))
-        return covariances / spreads / spreads[:, None]
-
-
-def _shared_information(joint: np.ndarray) -> np.ndarray:
-    """The mutual information of any two voters, given the label."""
-    apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True) / joint.sum(axis=(3, 4), keepdims=True)
-    return (joint * np.log(joint / apart)).sum(axis=(0, 3, 4))
-
-
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the maximum spanning tree that grows from voter 0."""
-    parents = np.zeros(len(strengths), int)
-    reached = np.arange(len(strengths)) == 0
+        """For each class, the correlation between the firing of any two voters."""
+        variances = self.joint.sum(axis=3).prod(axis=3) * self.joint.sum(axis=4).prod(axis=3)
+        return np.linalg.det(self.joint) / np.sqrt(variances)
+
+
+def _log_likelihood(votes: np.ndarray, pairs: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """Of each row of votes together with the class whose joint probabilities are `pairs`."""
+    prior = pairs[0, 0].sum()
+    total = np.full(len(votes), np.log(prior))
+    for voter, parent in enumerate(parents):
+        if parent == _NO_PARENT:
+            total += np.log(pairs[voter, voter].sum(axis=1) / prior)[votes[:, voter]]
+        else:
+            total += np.log(pairs[voter, parent] / pairs[voter, parent].sum(axis=0))[votes[:, voter], votes[:, parent]]
+    return total
+
+
+def _parents(correlations: np.ndarray) -> np.ndarray:
+    """For each voter, the one that it is linked to, by Prim's algorithm."""
+    parents, reached = np.full(len(correlations), _NO_PARENT), np.arange(len(correlations)) == 0
     while not reached.all():
-        outwards = np.where(reached[:, None] & ~reached, strengths, -np.inf)
+        outwards = np.where(reached[:, None] & ~reached, np.abs(correlations), -1)
         parent, child = np.unravel_index(outwards.argmax(), outwards.shape)
-        parents[child], reached[child] = parent, True
+        reached[child] = True
+        if outwards[parent, child] >= _LINKING_CORRELATION:
+            parents[child] = parent
     return parents

@@ -24,7 +24,7 @@ def list_files(table: Table, edition: Edition | None = None) -> DataFrame:
     edition = edition or table.edition()
     listing, folders = StructType.fromDDL(LISTING_DDL).fields, table.partitions(edition).values()
     schema = StructType(listing + [edition.schema[name] for name in edition.partition_by])
-    reader = table.spark.read.format("binaryFile").schema(schema).option("basePath", table.root)
+    reader = table.spark.read.format("binaryFile").schema(schema).option("basePath", table.data_folder)
     files = reader.load([literal_path(folder) for folder in folders]).drop("content")
     # Without any file Spark finds no partition columns, and would fail to scan for them.
     return files if any(map(table.files.bytes_in, folders)) else files.limit(0)

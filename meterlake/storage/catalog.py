@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.functions.columns import quoted, text_literal
@@ -22,6 +23,13 @@ def partition_values(partition: str) -> dict[str, str | None]:
     return {unquote(name): None if value == _NULL_PARTITION else unquote(value) for name, value in pairs}
 
 
+def in_partitions(partition_by: Sequence[str], partitions: Iterable[str]) -> Column:
+    """A condition on the partition columns alone, which holds for the rows of the named partitions."""
+    own = [F.coalesce(F.col(quoted(name)).cast("string"), F.lit(_NULL_PARTITION)) for name in partition_by]
+    named = ([value or _NULL_PARTITION for value in partition_values(name).values()] for name in partitions)
+    return F.concat_ws("\0", *own).isin(["\0".join(values) for values in named])
+
+
 def registered_edition(spark: SparkSession, name: str, root: str) -> int | None:
     """The edition that the catalog shows under `name`, if any. A table that is not the one in `root` is refused."""
     if not spark.catalog.tableExists(name):

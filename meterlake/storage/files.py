@@ -5,13 +5,20 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The fixed columns of Spark's `binaryFile` source. Files stay unopened as long as `content` is not selected.
 LISTING_DDL = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
+_NOTES_PER_HINT = 8
+
+# The only paths that may ever be removed.
+_made_by_this_process: set[str] = set()
+
 
 def base_name(path: str) -> str:
     return path.rsplit("/", 1)[-1]
@@ -22,6 +29,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def pattern_of(parent: str, paths: Iterable[str]) -> str:
+    """A glob pattern for exactly these paths below `parent`. Expanding its braces uses up one level of escapes."""
+    below = (literal_path(path.removeprefix(f"{parent}/")) for path in paths)
+    return literal_path(parent) + "/{" + ",".join(re.sub(r"([{},\\])", r"\\\1", path) for path in below) + "}"
+
+
 def can_be_streamed(path: str) -> bool:
     """Spark's file stream reads the other files of a batch twice if one path looks like a glob pattern."""
     return literal_path(path) == path
@@ -42,13 +55,35 @@ class Files:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"cannot create the folder {path}")
 
+    def make_new_folder(self, prefix: str) -> str:
+        """Make a folder whose path is `prefix` and a random ending, so that nothing else can lie in it."""
+        path = f"{prefix}{uuid.uuid4().hex[:16]}"
+        self.make_folder(path)
+        _made_by_this_process.add(path)
+        return path
+
     def make_temporary_folder(self, prefix: str) -> str:
         """Make a folder of a new name below the root. Hadoop removes it when this process ends."""
-        path = f"{self.root}/{prefix}-{uuid.uuid4().hex[:16]}"
-        self.make_folder(path)
+        path = self.make_new_folder(f"{self.root}/{prefix}-")
         self._fs.deleteOnExit(self._path(path))
         return path
 
+    def is_own(self, path: str) -> bool:
+        """Whether `path` is a note or a new folder that this process has made, or lies in such a folder."""
+        parts = path.split("/")
+        within = ("/".join(parts[:depth]) for depth in range(1, len(parts) + 1))
+        return ".." not in parts and not _made_by_this_process.isdisjoint(within)
+
+    def remove_own(self, path: str) -> tuple[int, int]:
+        """Remove what `is_own`, and return the number of its files and bytes. Any other path is refused."""
+        if not self.is_own(path):
+            raise PermissionError(f"{path} was not made by this process")
+        contents = self._fs.getContentSummary(self._path(path))
+        if not self._fs.delete(self._path(path), True):
+            raise OSError(f"cannot remove {path}")
+        _made_by_this_process.discard(path)
+        return contents.getFileCount(), contents.getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         if not self.exists(folder):
@@ -70,12 +105,19 @@ class Files:
     def write_note(self, path: str, content: Any) -> None:
         """Store a new JSON note. It appears whole or not at all, and never replaces another."""
         draft = f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        self._write_json(draft, content, overwrite=False)
         self.move(draft, path)
+        _made_by_this_process.add(path)
+
+    def write_hint(self, path: str, content: Any) -> None:
+        """Store JSON in place. Unlike a note, a hint may be out of date or unreadable."""
+        self._write_json(path, content, overwrite=True)
+
+    def read_hint(self, path: str) -> Any:
+        try:
+            return self.read_note(path) if self.exists(path) else None
+        except (Py4JJavaError, ValueError):
+            return None
 
     def read_note(self, path: str) -> Any:
         stream = self._fs.open(self._path(path))
@@ -84,6 +126,13 @@ class Files:
         finally:
             stream.close()
 
+    def _write_json(self, path: str, content: Any, overwrite: bool) -> None:
+        stream = self._fs.create(self._path(path), overwrite)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+
 
 class Journal:
     """Numbered JSON notes in one folder, counted from 1."""
@@ -91,18 +140,31 @@ class Journal:
     def __init__(self, files: Files, folder: str) -> None:
         self._files = files
         self.folder = folder
+        self._hint = f"{folder}/_newest"
 
     def last_number(self) -> int:
-        """The number of the newest note, 0 if there is none."""
-        names = self._files.names(self.folder)
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of the newest note, 0 if there is none. The folder is listed only if its hint is of no use."""
+        number = self._files.read_hint(self._hint)
+        if not number or not self.holds(number):
+            return max(self.numbers(), default=0)
+        while self.holds(number + 1):
+            number += 1
+        return number
+
+    def numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._files.names(self.folder)]
+
+    def holds(self, number: int) -> bool:
+        return self._files.exists(self.path(number))
 
     def read(self, number: int) -> Any:
-        return self._files.read_note(self._note(number))
+        return self._files.read_note(self.path(number))
 
     def write(self, number: int, content: Any) -> None:
         """Raises FileExistsError if another writer has taken the number."""
-        self._files.write_note(self._note(number), content)
+        self._files.write_note(self.path(number), content)
+        if number % _NOTES_PER_HINT == 0:
+            self._files.write_hint(self._hint, number)
 
-    def _note(self, number: int) -> str:
+    def path(self, number: int) -> str:
         return f"{self.folder}/{number:09d}.json"

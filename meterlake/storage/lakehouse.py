@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.columns import text_literal
-from meterlake.storage.files import Files
+from meterlake.storage.files import Files, base_name
 from meterlake.storage.scratch import scratch_folder
 from meterlake.storage.table import Table
 
@@ -38,10 +38,16 @@ class Lakehouse:
         names = filter(_PLAIN_NAME.fullmatch, self.files.names(self.root))
         return [table for table in map(self.table, names) if table.exists()]
 
+    def register_all(self) -> dict[str, str]:
+        """Register every table on storage that the catalog lacks or has out of date; return their paths by name."""
+        tables = self.tables()
+        for table in tables:
+            table.ensure_registered()
+        return {base_name(table.root): table.path() for table in tables}
+
     def sql(self, statement: str) -> DataFrame:
         """Run SQL on the published tables, which it may name without their database."""
-        for table in self.tables():
-            table.ensure_registered()
+        self.register_all()
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
         try:

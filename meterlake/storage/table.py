@@ -1,15 +1,17 @@
 """A Parquet table that is replaced by writing aside and then switching, never in place.
 
-    <root>/write=<id>/...          plain Parquet, as Spark wrote it
+    <root>/_data/write=<id>/...    plain Parquet, as Spark wrote it
     <root>/_editions/<n>.json      which folder is the table, and its schema
 
 Readers keep the old files until the new ones are complete, a job may read the table it is replacing, and a
 job that dies halfway leaves nothing but a folder that no edition names. The notes let a session without a
-lasting catalog find its tables again. A table takes one writing job at a time.
+lasting catalog find its tables again. Spark passes over names that start with '_', so a read of the root fails
+rather than mixing editions; `Table.path` gives the path to read. A table takes one writing job at a time.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -20,9 +22,11 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.columns import quoted
 from meterlake.storage import catalog
-from meterlake.storage.files import Files, Journal, literal_path
+from meterlake.storage.files import Files, Journal, literal_path, pattern_of
 from meterlake.storage.schemas import SchemaMismatch, aligned, differing_columns, extended, nullable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -43,6 +47,14 @@ class Edition:
         return f"{self.location}/_progress"
 
 
+@dataclass(frozen=True)
+class Expiry:
+    freed_files: int
+    freed_bytes: int
+    left: list[str]
+    """Expired notes and folders that an earlier process made, notes first. They are the operator's to remove."""
+
+
 def changed_partitions(stamps: Mapping[str, str], since: Mapping[str, str]) -> list[str]:
     """The partitions in `stamps` that have another stamp, or none, in `since`."""
     return [partition for partition, stamp in stamps.items() if since.get(partition) != stamp]
@@ -56,8 +68,13 @@ class Table:
         self.name = name
         self.files = Files(spark, root)
         self.root = self.files.root
+        self.data_folder = f"{self.root}/_data"
         self._editions = Journal(self.files, f"{self.root}/_editions")
 
+    def beside(self, purpose: str) -> Table:
+        """A table that belongs to this one, named `<name>_<purpose>`."""
+        return Table(self.spark, f"{self.name}_{purpose}", f"{self.root}_{purpose}")
+
     def exists(self) -> bool:
         return self._editions.last_number() > 0
 
@@ -66,9 +83,26 @@ class Table:
         number = number or self._editions.last_number()
         if not number:
             raise FileNotFoundError(f"the table {self.name} has not been written yet")
+        if not self._editions.holds(number):
+            raise FileNotFoundError(f"the table {self.name} has no edition {number}; it may have expired")
         note = self._editions.read(number)
         return Edition(**{**note, "schema": StructType.fromJson(note["schema"])})
 
+    def edition_numbers(self) -> list[int]:
+        """The editions that can still be read."""
+        return self._editions.numbers()
+
+    def path(self) -> str:
+        """One path by which plain SQL reads exactly the current rows: ``SELECT * FROM parquet.`<path>` ``.
+
+        It is a folder unless single partitions have been replaced. Then it is a pattern of their folders, which
+        shows the partition columns only to a reader that is given `data_folder` as its option `basePath`.
+        """
+        edition = self.edition()
+        if not edition.relocated:
+            return literal_path(edition.location)
+        return pattern_of(self.data_folder, self.partitions(edition).values())
+
     def partitions(self, edition: Edition | None = None) -> dict[str, str]:
         """The folder of each partition. A table without partition columns has one partition, ''."""
         edition = edition or self.edition()
@@ -98,7 +132,7 @@ class Table:
 
     def read_folders(self, edition: Edition, folders: Iterable[str]) -> DataFrame:
         """The rows in some of an edition's partition folders or files, without listing the others."""
-        reader = self.spark.read.schema(edition.schema).option("basePath", self.root)
+        reader = self.spark.read.schema(edition.schema).option("basePath", self.data_folder)
         return reader.parquet(*map(literal_path, folders)).selectExpr(*map(quoted, edition.schema.names))
 
     def overwrite(
@@ -137,8 +171,11 @@ class Table:
         held, added = self.partitions(edition), {}
         for partition, folder in self.partitions(pending).items():
             added[partition] = held.get(partition, f"{edition.location}/{partition}")
-            for name in self.files.names(folder):
-                self.files.move(f"{folder}/{name}", f"{added[partition]}/{name}")
+            if partition in held:
+                for name in self.files.names(folder):
+                    self.files.move(f"{folder}/{name}", f"{added[partition]}/{name}")
+            else:
+                self.files.move(folder, added[partition])
         catalog.announce_files(self.spark, self.name, added)
 
     def add_partitions(self, rows: DataFrame) -> list[str]:
@@ -178,8 +215,7 @@ class Table:
         if not self.exists():
             # Somebody else's table of this name may live in the same folder, and must not gain files.
             catalog.registered_edition(self.spark, self.name, self.root)
-        location = f"{self.root}/write=w{uuid.uuid4().hex[:16]}"
-        self.files.make_folder(location)
+        location = self.files.make_new_folder(f"{self.data_folder}/write=w")
         return Edition(location, nullable(schema), tuple(partition_by))
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Edition:
@@ -229,20 +265,36 @@ class Table:
         """Register any partitions that a job moved into place but did not live to announce."""
         catalog.announce_files(self.spark, self.name, self.partitions(self.ensure_registered()))
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current edition does not read, for a retention job to remove when it sees fit."""
-        edition = self.edition()
-        in_use = {edition.location} | {
-            folder.removesuffix(f"/{partition}") for partition, folder in edition.relocated.items()
-        }
-        writes = [f"{self.root}/{name}" for name in self.files.names(self.root)]
-        unused = [folder for folder in writes if folder not in in_use]
-        current = set(self.partitions(edition).values())
-        for location in sorted(in_use):
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The folders, half-written ones included, that none of the newest `keep` editions reads."""
+        kept = [self.edition(number) for number in self.edition_numbers()[-keep:]]
+        writes_in_use, folders_in_use = {}, set()
+        for edition in kept:
+            relocations = (folder.removesuffix(f"/{partition}") for partition, folder in edition.relocated.items())
+            writes_in_use |= dict.fromkeys([edition.location, *relocations], edition)
+            folders_in_use.update(self.partitions(edition).values())
+        writes = [f"{self.data_folder}/{name}" for name in self.files.names(self.data_folder) if "write=" in name]
+        unused = [folder for folder in writes if folder not in writes_in_use]
+        for location, edition in sorted(writes_in_use.items()):
             written = self.partitions(replace(edition, location=location, relocated={}))
-            unused += [folder for folder in written.values() if folder not in current]
+            unused += [folder for folder in written.values() if folder not in folders_in_use]
         return unused
 
+    def expire(self, keep: int = 1) -> Expiry:
+        """Remove all but the newest `keep` editions, with their stream progress, and what stopped writes left.
+
+        Only notes and folders that this very process has made are removed; the others are reported. A reader that
+        is still at work on an expired edition fails, so keep as many as may be published during the longest read.
+        """
+        if keep < 1:
+            raise ValueError("the current edition cannot expire")
+        expired = [*map(self._editions.path, self.edition_numbers()[:-keep]), *self.unused_folders(keep)]
+        left = [path for path in expired if not self.files.is_own(path)]
+        freed = [self.files.remove_own(path) for path in expired if self.files.is_own(path)]
+        expiry = Expiry(sum(files for files, _ in freed), sum(size for _, size in freed), left)
+        log.info("%s: freed %d files and %d bytes", self.name, expiry.freed_files, expiry.freed_bytes)
+        return expiry
+
     def _extend_schema(self, offered: StructType) -> Edition:
         edition = self.ensure_registered()
         schema = extended(edition.schema, offered)

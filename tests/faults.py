@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job at a chosen point, and keeping files from it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from unittest import mock
 
 import pytest
 
+from tests.builders import data_files
+
 
 @contextmanager
 def killed_after(owner: type, method: str) -> Iterator[None]:
@@ -20,3 +22,15 @@ def killed_after(owner: type, method: str) -> Iterator[None]:
 
     with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="killed by the test"):
         yield
+
+
+@contextmanager
+def unreadable(*folders: str) -> Iterator[None]:
+    """Put made-up garbage in place of the folders' data files, so that opening one fails the test."""
+    contents = {file: file.read_bytes() for folder in folders for file in data_files(folder)}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

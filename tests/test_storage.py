@@ -4,12 +4,15 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from meterlake.storage.files import Files
+from meterlake.functions.columns import quoted
+from meterlake.storage.files import Files, Journal
 from meterlake.storage.lakehouse import Lakehouse
 from meterlake.storage.schemas import SchemaMismatch
 from meterlake.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from meterlake.storage.table import Expiry
 from tests.builders import bag, data_files
 
 
@@ -122,6 +125,75 @@ class TestReplacePartitions:
         assert bag(table.read(), "x") == {(2,): 1, (3,): 1}
 
 
+class TestReadByPath:
+    def test_the_path_gives_the_current_rows_and_the_root_gives_none(self, spark, table, rows):
+        table.overwrite(rows(("a", 1)), ["part"])
+        table.overwrite(rows(("b", 2)), ["part"])
+        table.stage(rows(("half written", 3)), ["part"])
+        assert bag(spark.sql(f"SELECT part, x FROM parquet.{quoted(table.path())}")) == {("b", 2): 1}
+        with pytest.raises(AnalysisException):
+            spark.sql(f"SELECT * FROM parquet.{quoted(table.root)}")
+
+    def test_the_path_leaves_out_replaced_partitions(self, spark, table, rows):
+        table.overwrite(rows(("a", 1), ("b, c}", 2)), ["part"])
+        table.replace_partitions(rows(("a", 10)))
+        assert bag(spark.sql(f"SELECT x FROM parquet.{quoted(table.path())}")) == {(10,): 1, (2,): 1}
+        with_partitions = spark.read.option("basePath", table.data_folder).parquet(table.path())
+        assert bag(with_partitions, "part", "x") == bag(table.read())
+
+
+class TestExpiry:
+    @pytest.fixture(autouse=True)
+    def three_editions_and_a_stopped_write(self, table, rows):
+        table.overwrite(rows(("a", 1)), ["part"])
+        table.overwrite(rows(("a", 2), ("b", 2)), ["part"])
+        table.replace_partitions(rows(("b", 3)))
+        table.stage(rows(("c", 4)), ["part"])
+
+    def test_only_what_no_kept_edition_reads_is_removed(self, spark, table):
+        foreign = Path(table.root.removeprefix("file:"), "notes.txt")
+        foreign.write_text("not the table's")
+        assert table.expire(keep=2).freed_bytes > 0
+        assert (table.edition_numbers(), len(data_files(table.root))) == ([2, 3], 3)
+        assert bag(table.read_files(table.edition(2))) == {("a", 2): 1, ("b", 2): 1}
+        with pytest.raises(FileNotFoundError, match="expired"):
+            table.edition(1)
+
+        table.expire()
+        assert len(data_files(table.root)) == 2 and foreign.exists()
+        assert bag(spark.table(table.name), "part", "x") == bag(table.read_files()) == {("a", 2): 1, ("b", 3): 1}
+        assert table.expire() == Expiry(0, 0, [])
+
+    def test_what_another_process_made_is_reported_and_left(self, table, monkeypatch):
+        files = data_files(table.root)
+        monkeypatch.setattr("meterlake.storage.files._made_by_this_process", set())
+        expiry = table.expire()
+        assert (expiry.freed_files, expiry.left[2:]) == (0, table.unused_folders())
+        assert data_files(table.root) == files
+
+
+def test_a_path_of_the_callers_is_never_removed(table, rows):
+    location = table.overwrite(rows(("a", 1))).location
+    for path in (table.root, table.data_folder, f"{location}/.."):
+        with pytest.raises(PermissionError):
+            table.files.remove_own(path)
+
+
+@pytest.mark.parametrize("hint", [None, "torn", "7000"])
+def test_the_newest_of_many_notes_is_found_without_listing_them(spark, tmp_path, hint):
+    for number in range(1, 5000):
+        (tmp_path / f"{number:09d}.json").write_text("{}")
+    files = Files(spark, str(tmp_path))
+    journal = Journal(files, files.root)
+    for number in range(5000, 5003):
+        journal.write(number, {})
+    if hint:
+        (tmp_path / "_newest").write_text(hint)
+    with mock.patch.object(Journal, "numbers", return_value=[5002]) as listing:
+        assert journal.last_number() == 5002
+    assert listing.called == bool(hint)
+
+
 class TestLakehouse:
     def test_a_new_catalog_finds_the_tables_on_storage(self, spark, lake, table, rows):
         table.overwrite(rows(("a", 1), ("b", 2)), ["part"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.money import cents, exact_sum
+from meterlake.functions.money import exact_sum, sum_of_cents
 from meterlake.functions.times import SECONDS_PER_HOUR, day_of, hour_of_day
 from meterlake.operators.ranks import lower_middle, running_totals, upper_middle
 from meterlake.storage.scratch import materialize
@@ -19,7 +19,7 @@ def zone_rollup(silver: DataFrame) -> DataFrame:
     `grain` is what tells a subtotal from the trips whose zone has no name.
     """
     zones = silver.groupBy("pickup_borough", "pickup_zone").agg(
-        F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("cents")
+        F.count("*").alias("trips"), sum_of_cents("total_amount").alias("cents")
     )
     grain = F.when(F.grouping("pickup_borough") == 1, "all").when(F.grouping("pickup_zone") == 1, "borough")
     levels = zones.rollup("pickup_borough", "pickup_zone").agg(
@@ -40,7 +40,7 @@ def zone_rollup(silver: DataFrame) -> DataFrame:
 def daily_trend(silver: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Revenue per borough for every day of `period`, with its 7-day mean, weekly ratio and month to date."""
     days = silver.groupBy("pickup_borough", day_of(PICKUP).alias("day")).agg(
-        F.sum(cents("total_amount")).alias("cents")
+        sum_of_cents("total_amount").alias("cents")
     )
     # A borough has at most one entry per calendar day, so its map is small whatever its number of trips.
     series = (
@@ -87,8 +87,8 @@ def tip_rates(silver: DataFrame) -> DataFrame:
         .groupBy(*keys, "rate")
         .agg(
             F.count("*").alias("trips"),
-            F.sum(cents("tip_amount")).alias("tip_cents"),
-            F.sum(cents("fare_amount")).alias("fare_cents"),
+            sum_of_cents("tip_amount").alias("tip_cents"),
+            sum_of_cents("fare_amount").alias("fare_cents"),
         )
     )
     lower, upper = (

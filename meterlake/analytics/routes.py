@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.money import cents, exact_sum
+from meterlake.functions.money import exact_sum, steps_of
 from meterlake.functions.times import day_of
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.profiles import distinct_estimate, distinct_sketch
 from meterlake.operators.ranks import percentile_rank, top_per_group, values_at_ranks
+from meterlake.storage.scratch import materialize
 from meterlake.trips import PICKUP, REPORTING_PERIOD, ROUTE, Period, duration_seconds
 from meterlake.zones import Zones
 
@@ -49,7 +50,7 @@ def duration_percentiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99
 
 def fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3) -> DataFrame:
     """Trips whose fare lies more than `spreads` interquartile ranges outside their route's quartiles."""
-    fare, q1, q3 = cents("fare_amount"), F.col("q1"), F.col("q3")
+    fare, q1, q3 = steps_of("fare_amount"), F.col("q1"), F.col("q3")
     ranks = {"q1": percentile_rank(25), "q3": percentile_rank(75)}
     quartiles = values_at_ranks(trips, ROUTE, fare, ranks, "route_trips")
     judged_routes = broadcast_if_small(quartiles.where(F.col("route_trips") >= min_trips))
@@ -68,7 +69,7 @@ def heavy_routes(trips: DataFrame, one_in: int = 1000) -> DataFrame:
     A task holds one counter per route, which is no more than a frequency sketch would take, so the
     `trips_estimate` is in fact exact.
     """
-    counts = trips.groupBy(*ROUTE).agg(F.count("*").alias("trips_estimate"))
+    counts = materialize(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips_estimate")))
     with_total = counts.withColumn("all_trips", counts.select(F.sum("trips_estimate")).scalar())
     return with_total.where(F.col("trips_estimate") * one_in >= F.col("all_trips"))
 

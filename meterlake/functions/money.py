@@ -2,7 +2,9 @@
 
 Meters report amounts and distances with two decimals, stored as doubles. A sum of doubles depends on the
 order of the rows, so its last cent would change from run to run. Adding whole hundredths as integers is
-exact, and several times faster than adding decimals.
+exact, and several times faster than adding decimals. A faulty meter can report more than any integer or
+decimal holds, so very large readings are added apart, as doubles, where they neither overflow nor swallow
+the cents of the others.
 """
 
 from __future__ import annotations
@@ -12,24 +14,47 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import as_column
 
+_LARGE_STEPS = 1e9
+
+
+def steps_of(value: Column | str, steps: int = 100) -> Column:
+    """A reading of any size as a whole number of 1 / `steps`, in a double."""
+    return F.rint(as_column(value).cast("double") * steps)
+
 
 def cents(value: Column | str) -> Column:
-    """A reading in whole hundredths."""
-    return F.rint(as_column(value) * 100).cast("bigint")
+    """A reading in whole hundredths, as a bigint; null if it is too large for one."""
+    return steps_of(value).try_cast("bigint")
+
+
+def split_sums(steps: Column) -> tuple[Column, Column]:
+    """Aggregates: the sum of the ordinary `steps` and that of the very large ones, each null if there are none."""
+    is_large = F.abs(steps) >= _LARGE_STEPS
+    return F.sum(F.when(~is_large, steps.cast("bigint"))), F.sum(F.when(is_large, steps))
+
+
+def joined_sum(ordinary: Column, large: Column) -> Column:
+    """The total of `split_sums`, in a double, which is exact as far as a double can be."""
+    return F.coalesce(ordinary + large, ordinary, large)
+
+
+def sum_of_cents(value: Column | str) -> Column:
+    """Aggregate: the sum in whole hundredths, null if there is no value."""
+    return joined_sum(*split_sums(steps_of(value)))
 
 
 def exact_sum(value: Column | str) -> Column:
     """Aggregate: the sum to the cent, null if there is no value."""
-    return F.sum(cents(value)) / 100
+    return sum_of_cents(value) / 100
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """Divide two whole numbers exactly and round half up to two places; null if the denominator is 0."""
-    whole = "decimal(20,0)"
-    ratio = F.try_divide(as_column(numerator).cast(whole), as_column(denominator).cast(whole))
-    return F.round(ratio, 2).cast("double")
+    """Divide two whole numbers and round half up to two places, exactly up to 20 digits; null if by 0."""
+    numerator, denominator, whole = as_column(numerator), as_column(denominator), "decimal(20,0)"
+    exact = F.round(F.try_divide(numerator.try_cast(whole), denominator.try_cast(whole)), 2)
+    return F.coalesce(exact.cast("double"), F.try_divide(numerator, denominator))
 
 
 def exact_mean(value: Column | str) -> Column:
     """Aggregate: the exact mean of the non-null values, rounded half up to two places."""
-    return rounded_ratio(F.sum(cents(value)), F.count(value) * 100)
+    return rounded_ratio(sum_of_cents(value), F.count(value) * 100)

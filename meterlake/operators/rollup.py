@@ -12,15 +12,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.money import rounded_ratio
+from meterlake.functions.money import joined_sum, rounded_ratio, split_sums, steps_of
 
 
 @dataclass(frozen=True)
 class RowCount:
     """The number of rows."""
 
-    def sums(self) -> dict[str, str]:
-        return {"row_count": "count(*)"}
+    def sums(self) -> dict[str, Column]:
+        return {"row_count": F.count("*")}
 
     def figure(self) -> Column:
         return F.col("row_count")
@@ -33,22 +33,26 @@ class Total:
     column: str
     steps: int = 100
 
-    def sums(self) -> dict[str, str]:
-        return {f"{self.column}_steps": f"sum(bigint(rint({self.column} * {self.steps}D)))"}
+    def sums(self) -> dict[str, Column]:
+        ordinary, large = split_sums(steps_of(self.column, self.steps))
+        return {f"{self.column}_steps": ordinary, f"{self.column}_large_steps": large}
 
     def figure(self) -> Column:
-        return F.col(f"{self.column}_steps") / self.steps
+        return self._all_steps() / self.steps
+
+    def _all_steps(self) -> Column:
+        return joined_sum(F.col(f"{self.column}_steps"), F.col(f"{self.column}_large_steps"))
 
 
 @dataclass(frozen=True)
 class Mean(Total):
     """The exact mean of the non-null values of such a column, rounded half up to two places."""
 
-    def sums(self) -> dict[str, str]:
-        return super().sums() | {f"{self.column}_count": f"count({self.column})"}
+    def sums(self) -> dict[str, Column]:
+        return super().sums() | {f"{self.column}_count": F.count(self.column)}
 
     def figure(self) -> Column:
-        return rounded_ratio(f"{self.column}_steps", F.col(f"{self.column}_count") * self.steps)
+        return rounded_ratio(self._all_steps(), F.col(f"{self.column}_count") * self.steps)
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,7 @@ class Rollup:
         """The whole numbers behind the table, kept apart `per` some further columns."""
         keys = dict.fromkeys([*self.keys, *per])
         groups = rows.groupBy([self.derived[key]().alias(key) if key in self.derived else key for key in keys])
-        sums = groups.agg(*[F.expr(f"{sql} AS {name}") for name, sql in self._sums().items()])
+        sums = groups.agg(*[total.alias(name) for name, total in self._sums().items()])
         return sums.withColumns({key: F.col(key).cast(shown) for key, shown in self.shown_as.items()})
 
     def merged(self, sums: DataFrame) -> DataFrame:
@@ -83,8 +87,8 @@ class Rollup:
         """The table in as few files as its size needs, each in order, however wide the shuffle before was."""
         return table.hint("rebalance").sortWithinPartitions(*map(F.expr, self.order or self.keys))
 
-    def _sums(self) -> dict[str, str]:
-        return {name: sql for measure in self.measures.values() for name, sql in measure.sums().items()}
+    def _sums(self) -> dict[str, Column]:
+        return {name: total for measure in self.measures.values() for name, total in measure.sums().items()}
 
     def _figures(self, sums: DataFrame) -> DataFrame:
         return sums.select(*self.keys, *[measure.figure().alias(name) for name, measure in self.measures.items()])

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.money import cents, exact_mean, exact_sum, rounded_ratio
+from meterlake.functions.money import exact_mean, exact_sum, rounded_ratio, steps_of
 from meterlake.operators.conform import union_all
 from meterlake.plans.gold import GOLD_TABLES
 from meterlake.storage.lakehouse import Lakehouse
@@ -49,7 +49,7 @@ def payment_split(payment_analysis: DataFrame) -> DataFrame:
         F.sum("total_trips").alias("total_trips"),
         exact_sum("total_revenue").alias("total_revenue"),
         exact_mean("avg_tip").alias("avg_tip"),
-        rounded_ratio(F.sum(cents("avg_tip") * weight), F.sum(weight) * 100).alias("avg_tip_weighted"),
+        rounded_ratio(F.sum(steps_of("avg_tip") * weight), F.sum(weight) * 100).alias("avg_tip_weighted"),
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 DECIMAL_TEXT = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *"
 WHOLE_TEXT = r" *[+-]?([0-9]+(\.0*)?|\.0+) *"
 TIMESTAMP_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}"
+_SCIENTIFIC_TEXT = r"([0-9]+)\.?([0-9]*)[eE](.+)"
 
 
 def null_of(target: DataType) -> str:
@@ -36,12 +37,24 @@ def fit_text(text: str, target: DataType) -> str:
     if isinstance(target, IntegralType):
         return _if_matches(text, WHOLE_TEXT, _cast(f"try_cast({text} AS decimal(38, 0))", target))
     if isinstance(target, DoubleType):
-        return _if_matches(text, DECIMAL_TEXT, f"IF(abs({_cast(text, target)}) < double('inf'), double({text}), NULL)")
+        return _if_matches(text, DECIMAL_TEXT, _finite(text))
     if isinstance(target, TimestampNTZType):
         return _if_matches(text, TIMESTAMP_TEXT, _cast(text, target))
     return null_of(target)
 
 
+def fit_number(digits: str, target: DataType) -> str:
+    """Read the digits of a JSON number, which may have an exponent, as `target`."""
+    if isinstance(target, DoubleType):
+        return _finite(digits)
+    if not isinstance(target, IntegralType):
+        return null_of(target)
+    whole, fraction, exponent = (f"regexp_extract({digits}, r'{_SCIENTIFIC_TEXT}', {group})" for group in (1, 2, 3))
+    is_whole = f"length(rtrim('0', {whole} || {fraction})) <= greatest(length({whole}) + double({exponent}), 0)"
+    scientific = f"IF({is_whole}, {_cast(f'try_cast({digits} AS decimal(38, 0))', target)}, NULL)"
+    return f"IF({digits} LIKE '%e%' OR {digits} LIKE '%E%', {scientific}, {fit_text(digits, target)})"
+
+
 def fit(value: str, source: DataType, target: DataType) -> str:
     """Bring a value of type `source` to `target`, or to null if `target` cannot hold it."""
     if source == target:
@@ -61,5 +74,9 @@ def _cast(value: str, target: DataType) -> str:
     return f"try_cast({value} AS {target.simpleString()})"
 
 
+def _finite(text: str) -> str:
+    return f"IF(abs(try_cast({text} AS double)) < double('inf'), try_cast({text} AS double), NULL)"
+
+
 def _if_matches(text: str, pattern: str, value: str) -> str:
     return f"IF({text} RLIKE r'\\A{pattern}\\z', {value}, NULL)"

@@ -1,29 +1,15 @@
-"""Feeds that send one flat JSON object per line, with no fixed schema.
-
-Spark's JSON readers hide what matters here: the order of keys, two spellings on one line, and whether 12 came
-as a number or as text. Lines are therefore parsed in Python, in Arrow batches and without a shuffle.
-"""
+"""Feeds that send one JSON object per line, with no fixed schema. No line leaves the JVM."""
 
 from __future__ import annotations
 
-import sys
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from meterlake.session import ship_with_tasks
-from meterlake.sources import json_values
-from meterlake.sources.json_values import KINDS, READERS, Members, as_json, line_parser, utf8
+from pyspark.sql.types import BooleanType, DataType, StructType
 
-ship_with_tasks(json_values, sys.modules[__name__])
-
-_VERDICT_DDL = "is_malformed boolean, rescued_keys string, rescued_data string"
-_KIND_COUNTS_DDL = "source_file string, spelling string, kind string, lines bigint"
+from meterlake.functions.casts import fit_number, fit_text
+from meterlake.functions.columns import quoted, text_literal
+from meterlake.sources.json_members import json_string, with_members
+from meterlake.storage.table import Table
 
 
 def conform_lines(lines: DataFrame, target: StructType, text: str = "json_text") -> DataFrame:
@@ -33,18 +19,39 @@ def conform_lines(lines: DataFrame, target: StructType, text: str = "json_text")
     unfit winners and the unknown keys; `rescued_data` holds their values as JSON. A line that is not one
     JSON object `is_malformed`, and `rescued_data` holds it whole.
     """
-    readers = {field.name: READERS[field.dataType.simpleString()] for field in target}
-    added = StructType([*target, *StructType.fromDDL(_VERDICT_DDL)])
-    schema = StructType([*lines.drop(text).schema, *added])
-    record_type = pa.struct(to_arrow_schema(added))
+    line = F.make_valid_utf8(text)
+    judged = _with_lost_places(_with_values(with_members(lines, line), target), target)
+    names, keys, literals = F.col("_names"), F.col("_keys"), F.col("_literals")
+    lost_names = F.array_sort(F.array_distinct(F.transform("_lost", lambda place: names[place])))
+    lost_members = F.transform("_lost", lambda place: F.concat(json_string(keys[place]), F.lit(":"), literals[place]))
+    any_lost = F.size("_lost") > 0
+    return judged.select(
+        *map(quoted, [*lines.drop(text, *target.names).columns, *target.names]),
+        keys.isNull().alias("is_malformed"),
+        F.when(any_lost, F.array_join(lost_names, ",")).alias("rescued_keys"),
+        F.when(any_lost, F.concat(F.lit("{"), F.array_join(lost_members, ","), F.lit("}")))
+        .when(keys.isNull() & line.isNotNull(), F.to_json(F.struct(line.alias("_malformed_line"))))
+        .alias("rescued_data"),
+    )
 
-    def conform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parse = line_parser()
-        for batch in batches:
-            records = pa.array([_record(line, parse(line), readers) for line in batch[text].to_pylist()], record_type)
-            yield pa.record_batch([*batch.drop_columns(text).columns, *records.flatten()], schema.names)
 
-    return lines.withColumn(text, F.make_valid_utf8(text)).mapInArrow(conform, schema)
+def promote_rescued(table: Table, columns: StructType) -> None:
+    """Turn keys that `conform_lines` has rescued into `columns` of its stored table, without the raw lines.
+
+    A value that fits fills its column and is no longer rescued; any other stays. Promoting again changes nothing.
+    """
+    edition = table.edition()
+    stored = table.read_files(edition)
+    rescued = F.when(~F.col("is_malformed"), F.col("rescued_data"))
+    again = conform_lines(stored.select(F.struct("*").alias("_stored"), rescued.alias("json_text")), columns)
+
+    values = {name: F.col("_stored")[name] for name in stored.columns}
+    for name in columns.names:
+        values[name] = F.coalesce(values.get(name, F.lit(None)), F.col(quoted(name)))
+    for name in ("rescued_keys", "rescued_data"):
+        values[name] = F.when(F.col("is_malformed"), values[name]).otherwise(F.col(name))
+    widened = again.select([value.alias(name) for name, value in values.items()])
+    table.overwrite(widened, edition.partition_by, replace_schema=True, absorbed=edition.absorbed)
 
 
 def field_census(lines: DataFrame, text: str = "json_text") -> DataFrame:
@@ -54,9 +61,9 @@ def field_census(lines: DataFrame, text: str = "json_text") -> DataFrame:
     """
 
     def lines_of(*kinds: str) -> Column:
-        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("lines")).otherwise(0))
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
 
-    filled, numbers = F.sum("lines") - lines_of("null"), lines_of("integer", "fraction")
+    filled, numbers = F.sum("count") - lines_of("null"), lines_of("integer", "fraction")
     inferred_type = (
         F.when(filled == 0, None)
         .when(lines_of("integer") == filled, "bigint")
@@ -64,13 +71,17 @@ def field_census(lines: DataFrame, text: str = "json_text") -> DataFrame:
         .when(lines_of("boolean") == filled, "boolean")
         .otherwise("string")
     )
+    # From an inner explode or a plain '=', Spark would infer a filter on the keys and parse each line again for it.
     return (
-        lines.select("source_file", F.make_valid_utf8(text))
-        .mapInArrow(_count_kinds, _KIND_COUNTS_DDL)
+        with_members(lines.select("source_file", text), F.make_valid_utf8(text))
+        .selectExpr("source_file", "_keys", "_literals", "posexplode_outer(_keys) AS (place, spelling)")
+        .where("place IS NOT NULL AND array_position(_keys, spelling) <=> place + 1")
+        .groupBy("source_file", "spelling", F.expr(_kind("_literals[place]")).alias("kind"))
+        .count()
         .groupBy("source_file", "spelling")
         .agg(
             F.lower("spelling").alias("column_name"),
-            F.sum("lines").alias("lines_with_key"),
+            F.sum("count").alias("lines_with_key"),
             lines_of("null").alias("null_values"),
             numbers.alias("number_values"),
             lines_of("string").alias("string_values"),
@@ -80,37 +91,42 @@ def field_census(lines: DataFrame, text: str = "json_text") -> DataFrame:
     )
 
 
-def _record(line: str | None, members: Members | None, readers: Mapping[str, Callable]) -> dict:
-    if members is None:
-        return {"is_malformed": True, "rescued_data": None if line is None else as_json((("_malformed_line", line),))}
-    record, rescued = {}, []
-    for key, value in members:
-        name = key.lower()
-        if value is not None and name not in record:
-            if name in readers:
-                record[name] = readers[name](value)
-            if record.get(name) is None:
-                rescued.append((key, value))
-    if rescued:
-        record["rescued_keys"] = utf8(",".join(sorted({key.lower() for key, _ in rescued})))
-        try:
-            record["rescued_data"] = utf8(as_json(tuple(rescued)))
-        except RecursionError:
-            record["rescued_data"] = line
-    return record | {"is_malformed": False}
-
-
-def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines per file, key and kind of value, counted within each batch."""
-    parse = line_parser()
-    for batch in batches:
-        counts = Counter(
-            (source_file, key, type(value))
-            for source_file, line in zip(*(column.to_pylist() for column in batch.columns))
-            for key, value in dict(reversed(parse(line) or ())).items()
-        )
-        if counts:
-            files, keys, types = zip(*counts)
-            spellings, kinds = pa.array(map(utf8, keys), pa.string()), [KINDS.get(held, "nested") for held in types]
-            columns = [pa.array(files, pa.string()), spellings, kinds, list(counts.values())]
-            yield pa.record_batch(columns, ["source_file", "spelling", "kind", "lines"])
+def _with_values(members: DataFrame, target: StructType) -> DataFrame:
+    """Add the columns of `target`, the `_names` of the members that have a value, and how many are `_filled`."""
+    names = "zip_with(_keys, _texts, (key, text) -> IF(text IS NULL, NULL, lower(key)))"
+    winners = {f"_winner_{number}": field for number, field in enumerate(target)}
+    places = {winner: F.array_position("_names", field.name).cast("int") - 1 for winner, field in winners.items()}
+    values = {field.name: F.expr(_fitted(winner, field.dataType)) for winner, field in winners.items()}
+    # Beside a lambda, the casts are compiled one by one; fused, they make a method too long for the JIT compiler.
+    filled = F.size(F.filter("_names", lambda name: name.isNotNull()))
+    return members.withColumn("_names", F.expr(names)).withColumns(places).withColumns(values | {"_filled": filled})
+
+
+def _with_lost_places(typed: DataFrame, target: StructType) -> DataFrame:
+    """Add `_lost`, the places of the unknown members and of the unfit winners. Most lines are seen to have none."""
+    known = ", ".join(map(text_literal, target.names))
+    fitted = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in target.names)
+    unfit = ", ".join(f"IF({quoted(name)} IS NULL, {text_literal(name)}, NULL)" for name in target.names)
+    is_lost = f"name NOT IN ({known}) OR (array_contains(_unfit, name) AND array_position(_names, name) = place + 1)"
+    lost = f"array_remove(transform(_names, (name, place) -> IF({is_lost}, place, -1)), -1)"
+    with_unfit = typed.withColumn("_unfit", F.expr(f"IF(_filled > {fitted}, array({unfit}), NULL)"))
+    return with_unfit.withColumn("_lost", F.expr(f"IF(_unfit IS NULL, NULL, {lost})"))
+
+
+def _kind(literal: str) -> str:
+    """SQL for what a JSON literal is."""
+    return f"""CASE WHEN {literal} LIKE '"%' THEN 'string'
+                    WHEN {literal} = 'null' THEN 'null'
+                    WHEN {literal} IN ('true', 'false') THEN 'boolean'
+                    WHEN {literal} LIKE ANY ('[%', '{{%') THEN 'nested'
+                    WHEN {literal} LIKE ANY ('%.%', '%e%', '%E%') THEN 'fraction'
+                    ELSE 'integer' END"""
+
+
+def _fitted(place: str, target: DataType) -> str:
+    """SQL for the member at `place` as `target`; null if there is none or it does not fit."""
+    literal, text = f"get(_literals, {place})", f"get(_texts, {place})"
+    if isinstance(target, BooleanType):
+        return f"CASE {literal} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"""CASE WHEN {literal} LIKE '"%' THEN {fit_text(text, target)}
+                    WHEN left({literal}, 1) BETWEEN '-' AND '9' THEN {fit_number(literal, target)} END"""

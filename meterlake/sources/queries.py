@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.dataset import Dataset
-from meterlake.sources.json_lines import conform_lines, field_census
+from meterlake.sources.json_lines import conform_lines, field_census, promote_rescued
 from meterlake.storage.lakehouse import Lakehouse
-from meterlake.trips import TRIP_SCHEMA
+from meterlake.storage.table import Table
+from meterlake.trips import TRIP_COLUMNS, TRIP_SCHEMA
 
 
-def ingest_rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every JSON line in the bronze types, with its unfit values and unknown keys rescued beside it."""
+def _stored_lines(spark: SparkSession, data_dir: str) -> Table:
     table = Lakehouse.scratch(spark).table("bronze_lines")
     table.overwrite(conform_lines(Dataset(spark, data_dir).table("trip_lines"), TRIP_SCHEMA))
-    return table.read()
+    return table
+
+
+def ingest_rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every JSON line in the bronze types, with its unfit values and unknown keys rescued beside it."""
+    return _stored_lines(spark, data_dir).read()
+
+
+def bronze_promote_rescued(
+    spark: SparkSession, data_dir: str, ddl: str = "booking_channel string, driver_note string, shared_ride boolean"
+) -> DataFrame:
+    """Store the JSON lines, make columns of some rescued keys, and list these with the keys that are still unknown."""
+    table, columns = _stored_lines(spark, data_dir), StructType.fromDDL(ddl)
+    promote_rescued(table, columns)
+    keys = F.transform(F.json_object_keys(F.when(~F.col("is_malformed"), F.col("rescued_data"))), F.lower)
+    unknown = F.array_sort(F.array_except(keys, F.lit(list(TRIP_COLUMNS))))
+    unknown_keys = F.when(F.size(unknown) > 0, F.array_join(unknown, ","))
+    return table.read().select("line_id", "source_file", *columns.names, unknown_keys.alias("unknown_keys"))
 
 
 def field_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,20 @@
 """Column expressions: money, wall-clock time, casts, labels and the Z-order key."""
 
+import json
 import random
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 from meterlake.functions import times
 from meterlake.functions.casts import fit, fit_text
 from meterlake.functions.columns import label_codes, quoted, text_literal
 from meterlake.functions.money import exact_mean, exact_sum
 from meterlake.functions.zorder import z_value
-from meterlake.sources.json_values import READERS
+from meterlake.sources.json_lines import conform_lines
 from meterlake.trips import PAYMENT_LABELS
 
 
@@ -38,6 +39,11 @@ def test_a_mean_on_half_a_cent_rounds_away_from_zero(spark, amounts, mean):
     assert spark.createDataFrame([(x,) for x in amounts], "x double").agg(exact_mean("x")).first()[0] == mean
 
 
+def test_an_absurd_amount_and_its_reversal_leave_the_cents_of_the_others(spark):
+    rows = spark.createDataFrame([(x,) for x in (0.01, 1e17, 12.34, -1e17, 25_000_000.01)], "x double")
+    assert rows.coalesce(1).agg(exact_sum("x")).first()[0] == 25_000_012.36
+
+
 def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
     before, skipped = times.wall_clock(datetime(2023, 3, 12, 1, 30)), times.wall_clock(datetime(2023, 3, 12, 2, 45))
     row = spark.range(1).select(
@@ -77,7 +83,8 @@ def test_text_fits_the_same_way_in_files_and_in_json_lines(spark, target):
     cases = TEXT_CASES[target]
     rows = spark.createDataFrame([(text,) for text in cases], "x string")
     assert column_of(rows.selectExpr(fit_text("x", target))) == list(cases.values())
-    assert list(map(READERS[target.simpleString()], cases)) == list(cases.values())
+    lines = spark.createDataFrame([(json.dumps({"x": text}),) for text in cases], "json_text string")
+    assert column_of(conform_lines(lines, StructType().add("x", target))) == list(cases.values())
 
 
 def test_a_number_that_would_change_does_not_fit(spark):

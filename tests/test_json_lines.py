@@ -1,16 +1,18 @@
 """JSON feeds. All lines here are made up, and many are broken on purpose."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql.types import StructType
 
-from meterlake.sources.json_lines import conform_lines, field_census
-from meterlake.sources.queries import field_drift_by_file, ingest_rescued_data
+from meterlake.sources.json_lines import conform_lines, field_census, promote_rescued
+from meterlake.sources.queries import bronze_promote_rescued, field_drift_by_file, ingest_rescued_data
 from meterlake.trips import TRIP_COLUMNS
 from tests.builders import bag
 from tests.comparison import run_sql
+from tests.plans import physical_plan
 
 TARGET_DDL = "id int, code bigint, fare double, at timestamp_ntz, flag string"
 LONG_NOTE = 'é \\ "🚕"\n' * 20_000
@@ -27,6 +29,8 @@ WELL_FORMED = [
     ('{"id": 2147483648, "code": 2.5, "fare": "1e3"}', {}, {"id": 2**31, "code": 2.5, "fare": "1e3"}),
     ('{"at": "2023-02-30 10:00:00", "flag": 5, "id": true}', {}, {"at": "2023-02-30 10:00:00", "flag": 5, "id": True}),
     ('{"id": [1], "Extra": {"a": [null, "x"]}, "extra": 0}', {}, {"id": [1], "Extra": {"a": [None, "x"]}, "extra": 0}),
+    ('{"x": ["a", ":1", {"id": [2]}], "flag": "{", "id": 3}', {"flag": "{", "id": 3}, {"x": ["a", ":1", {"id": [2]}]}),
+    ('{"\\u0069d": 120e-1, "code": 0e-5, "a\\"b": 1}', {"id": 12, "code": 0}, {'a"b': 1}),
     ('{"is_malformed": 1, "rescued_keys": ""}', {}, {"is_malformed": 1, "rescued_keys": ""}),
     ('{"half": "\\ud83d"}', {}, {"half": "\ud83d"}),
     (json.dumps({"id": 1, "note": LONG_NOTE}), {"id": 1}, {"note": LONG_NOTE}),
@@ -72,6 +76,52 @@ def test_deep_nesting_does_not_stop_the_load(spark, depth):
     assert "[" * depth in row.rescued_data
 
 
+def test_damaged_lines_are_judged_as_pythons_reader_judges_them(spark):
+    chance, lines = random.Random(0), []
+    for _ in range(3000):
+        line = list('{"a": -1.5e3, "b": [true, {"c": "x\\n\\"y"}], "d": null, "e": "0"}')
+        for _ in range(chance.randint(1, 2)):
+            line[chance.randrange(len(line))] = chance.choice([*'{}[]:,"\\ \t01.e-', "", "", "},{", "}]"])
+        lines.append("".join(line))
+    for line, row in zip(lines, conformed(spark, lines)):
+        try:
+            expected = {key: value for key, value in json.loads(line).items() if value is not None}
+        except ValueError:
+            expected = {"_malformed_line": line}
+        assert json.loads(row.rescued_data) == expected
+
+
+def test_no_line_reaches_python_or_is_parsed_twice(spark, sample_dir):
+    lines = spark.read.parquet(f"{sample_dir}/trip_lines.parquet")
+    for plan in map(physical_plan, (conform_lines(lines, StructType.fromDDL(TARGET_DDL)), field_census(lines))):
+        assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+        assert plan.count("from_json") == 1
+
+
+def test_rescued_keys_become_columns_and_a_second_promotion_changes_nothing(spark, lake):
+    table, added = lake.table("lines"), StructType.fromDDL("note string, shared boolean")
+    texts = ['{"id": 1, "NOTE": "a\\tb", "note": 2, "shared": "true"}', '{"id": "x", "shared": false}', '{"note', "{}"]
+    table.overwrite(conform_lines(lines_frame(spark, texts), StructType.fromDDL(TARGET_DDL)))
+    for _ in range(2):
+        promote_rescued(table, added)
+        assert bag(table.read(), "id", "note", "shared", "rescued_keys", "rescued_data") == {
+            (1, "a\tb", None, "shared", '{"shared":"true"}'): 1,
+            (None, None, False, "id", '{"id":"x"}'): 1,
+            (None, None, None, None, '{"_malformed_line":"{\\"note"}'): 1,
+            (None, None, None, None, None): 1,
+        }
+
+
+def test_promoted_columns_of_the_sample_hold_what_its_lines_do(spark, sample_dir):
+    promoted = {row.line_id: row for row in bronze_promote_rescued(spark, sample_dir).collect()}
+    for line in run_sql("FROM trip_lines WHERE json_valid(json_text)", sample_dir).to_pylist():
+        members = json.loads(line["json_text"], object_pairs_hook=list)
+        values = {key.lower(): value for key, value in reversed(members) if value is not None}
+        for name, kind in {"booking_channel": str, "driver_note": str, "shared_ride": bool}.items():
+            assert promoted[line["line_id"]][name] == (values.pop(name) if type(values.get(name)) is kind else None)
+        assert (promoted[line["line_id"]].unknown_keys or "") == ",".join(sorted(values.keys() - TRIP_COLUMNS))
+
+
 def test_the_census_infers_a_type_from_all_values(spark):
     lines = [
         '{"n": 1, "x": 1, "X": true, "s": 1, "e": null, "o": {"n": 2}, "twice": null, "twice": 1}',

@@ -68,11 +68,20 @@ def bronze_rows(spark: SparkSession, layouts: Sequence[Layout], columns: StructT
     )
 
 
+def load_layouts(bronze: Table, layouts: Sequence[Layout], load_id: str) -> list[str]:
+    """Add files to bronze, which gains the columns that they bring, and name those with rows."""
+    if not layouts:
+        return []
+    edition = bronze.edition()
+    columns = with_new_columns(edition.schema, schema_tracker(bronze.spark, edition).observe(layouts))
+    return list(map(delivery_name, bronze.add_partitions(bronze_rows(bronze.spark, layouts, columns, load_id))))
+
+
 def rebuild_bronze(bronze: Table, landing: str, load_id: str | None = None) -> Edition:
     """Replace bronze, schema included, by all trip files in the folder `landing`.
 
     The earlier rows, their catalog entry and the progress of the stream that loaded them are retired in one
-    switch. The next incremental load starts afresh and skips the files that were loaded here.
+    switch, but stay on storage. The next incremental load starts afresh and skips the files that were loaded here.
     """
     spark = bronze.spark
     layouts = find_layouts(trip_files(spark, landing))
@@ -92,8 +101,14 @@ def rows_by_month(bronze: DataFrame) -> DataFrame:
 
 
 def reingest(bronze: Table, landing: str) -> dict[int | None, int]:
-    """Rebuild bronze, and report the rows per pickup month that the written table holds."""
+    """Reset bronze: rebuild it, let all earlier editions expire, and report the rows per pickup month it now holds.
+
+    Earlier rows and stream progress go only after the switch, so a reset that fails loses nothing. What an earlier
+    process wrote is not removed but named in a warning (see `Table.expire`).
+    """
     rebuild_bronze(bronze, landing)
+    if left := bronze.expire().left:
+        log.warning("%s no longer needs these, which an earlier process made: %s", bronze.name, " ".join(left))
     counts = dict(sorted(rows_by_month(bronze.read()).collect(), key=lambda row: row.pickup_month or 0))
     log.info("%s: rows by pickup month: %s", bronze.name, counts)
     return counts

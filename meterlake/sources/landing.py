@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-import hashlib
-import sys
+import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyarrow.parquet import read_metadata
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.operators.conform import conformed_columns, union_all
-from meterlake.session import run_concurrently, session_with, ship_with_tasks
-from meterlake.storage.files import LISTING_DDL, literal_path
+from meterlake.session import run_concurrently, session_with, small_frame
+from meterlake.sources.footers import schema_digests
+from meterlake.storage.files import LISTING_DDL, base_name, literal_path
 
-ship_with_tasks(sys.modules[__name__])
+log = logging.getLogger(__name__)
 
 TRIP_FILE_SUFFIX = ".parquet"
-# Reading this many footers in turn takes less time than starting Python on the executors.
-MAX_FOOTERS_WITHOUT_A_JOB = 64
 
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
@@ -42,20 +38,27 @@ class Layout:
         return len({name.lower() for name in self.schema.names}) < len(self.schema)
 
 
+class DamagedFiles(OSError):
+    """Files that are named like Parquet files have no footer that Spark can read."""
+
+
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Name and size of every file in a folder, none of which is opened.
+    """Name and size of every file in a folder, empty ones included, none of which is opened.
 
-    As with all of Spark's readers, empty files and names that start with '_' or '.' are not seen.
+    As with all of Spark's readers, names that start with '_' or '.' are not seen.
     """
-    name = F.substring_index("path", "/", -1)
+    listing = spark.read.format("binaryFile").load(literal_path(folder))
+    # Spark lists an empty file, but gives no row for it.
+    listed = small_frame(spark, [(base_name(unquote(uri)), 0) for uri in listing.inputFiles()], "name string, n bigint")
+    size = F.max("length")
     return (
-        spark.read.format("binaryFile")
-        .load(literal_path(folder))
-        .select(
-            name.alias("file_name"),
-            name.endswith(TRIP_FILE_SUFFIX).alias("is_parquet"),
-            F.col("length").alias("size_bytes"),
-            F.round(F.col("length") / (1 << 20), 2).alias("size_mb"),
+        listing.select(_file_name().alias("file_name"), "length")
+        .union(listed)
+        .groupBy("file_name")
+        .agg(
+            F.col("file_name").endswith(TRIP_FILE_SUFFIX).alias("is_parquet"),
+            size.alias("size_bytes"),
+            F.round(size / (1 << 20), 2).alias("size_mb"),
         )
     )
 
@@ -80,22 +83,38 @@ def arriving_trip_files(spark: SparkSession, folder: str, files_per_batch: int)
     )
 
 
+def without_names(files: DataFrame, names: Collection[str]) -> DataFrame:
+    """Leave out the files, given by `path`, that have one of `names`."""
+    unwanted = small_frame(files.sparkSession, [(name,) for name in names], "name string")
+    return files.join(unwanted, _file_name() == F.col("name"), "left_anti")
+
+
 def find_layouts(files: DataFrame) -> list[Layout]:
-    """Group files, given by `path`, by their own schemas.
+    """Group files, given by `path`, by their own schemas. Raises DamagedFiles unless all can be read."""
+    layouts, damaged = sort_files(files)
+    if damaged:
+        raise DamagedFiles(f"these are no readable Parquet files: {', '.join(damaged)}")
+    return layouts
+
 
-    The footers tell which files are alike; unless they are few, executors read them. Spark then opens one
-    file per layout, so planning grows with the number of layouts rather than with the number of files.
+def sort_files(files: DataFrame) -> tuple[list[Layout], list[str]]:
+    """The layouts of the sound files, and the paths of the damaged ones.
+
+    Executors read the footers to tell which files are alike. Spark then opens one file of each kind, and any
+    that the executors' PyArrow could not. Either way, files of one schema form one layout and are read in one scan.
     """
-    spark, paths = files.sparkSession, files.select("path").collect()
-    if len(paths) <= MAX_FOOTERS_WITHOUT_A_JOB:
-        footers = [(path, _schema_digest(path)) for (path,) in paths]
-    else:
-        footers = files.select("path").mapInArrow(_digest_footers, "path string, footer string").collect()
-    paths_by_footer = defaultdict(list)
+    spark, alike = files.sparkSession, defaultdict(list)
     # A file stream lists a file twice when another name in its batch looks like a glob pattern.
-    for path, footer in sorted(set(footers)):
-        paths_by_footer[footer].append(path)
-    return run_concurrently(spark, lambda alike: Layout(_schema_of(spark, alike[0]), alike), paths_by_footer.values())
+    for path, digest in sorted(dict(schema_digests(files.select("path")).collect()).items()):
+        alike[digest].append(path)
+    if unopened := alike.pop(None, []):
+        log.warning("PyArrow cannot open %d files, such as %s; Spark opens each instead", len(unopened), unopened[0])
+
+    groups, by_schema = sorted([*alike.values(), *([path] for path in unopened)]), defaultdict(list)
+    for paths, schema in zip(groups, run_concurrently(spark, lambda paths: _schema_of(spark, paths[0]), groups)):
+        by_schema[schema] += paths
+    damaged = by_schema.pop(None, [])
+    return [Layout(schema, sorted(paths)) for schema, paths in by_schema.items()], damaged
 
 
 def read_layouts(spark: SparkSession, layouts: Sequence[Layout], target: StructType) -> DataFrame:
@@ -120,9 +139,18 @@ def read_layouts(spark: SparkSession, layouts: Sequence[Layout], target: StructT
     return union_all(map(read, layouts))
 
 
-def _schema_of(spark: SparkSession, path: str) -> StructType:
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
+def _schema_of(spark: SparkSession, path: str) -> StructType | None:
+    """None if the file is damaged."""
     try:
         return spark.read.parquet(literal_path(path)).schema
+    except Py4JJavaError as error:
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        return None
     except AnalysisException as error:
         if error.getCondition() != "COLUMN_ALREADY_EXISTS":
             raise
@@ -133,21 +161,3 @@ def _unescaped(uri: Column) -> Column:
     """Spark reports a row's file as a URI, in which a space is '%20' but a '+' is itself."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), decoded).otherwise(uri)
-
-
-def _digest_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        digests = pa.array(map(_schema_digest, batch["path"].to_pylist()), pa.string())
-        yield pa.record_batch({"path": batch["path"], "footer": digests})
-
-
-def _schema_digest(path: str) -> str:
-    try:
-        file_system, name = FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
-        footer = read_metadata(name, filesystem=file_system)
-    except (OSError, pa.ArrowException):
-        # The file forms a group of its own: Spark can read it, or will say what is wrong with it.
-        return path
-    leaves = [(leaf.path, leaf.physical_type, str(leaf.logical_type)) for leaf in footer.schema]
-    spark_types = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
-    return hashlib.sha256(repr((leaves, spark_types)).encode()).hexdigest()

@@ -1,8 +1,10 @@
-"""The zone lookup as a CSV file: a header, then id, borough, zone name and service zone."""
+"""The zone lookup as a CSV file. Columns are found by the header, in any order and case; others are ignored."""
 
 from __future__ import annotations
 
+import csv
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,20 @@ from meterlake.zones import ZONE_ATTRIBUTES
 
 log = logging.getLogger(__name__)
 
-_ATTRIBUTES_DDL = ", ".join(f"{name} string" for name in ZONE_ATTRIBUTES)
+# The headers of a lookup file, and the columns that they become. The service zone may be left out.
+_COLUMN_OF_HEADER = {"locationid": "id", "borough": "borough", "zone": "zone_name", "service_zone": "service_zone"}
+_REQUIRED_HEADERS = ("LocationID", "Borough", "Zone")
 _STANDARD_QUOTING = {"quote": '"', "escape": '"'}
 
 
+class MissingColumns(ValueError):
+    """A lookup file was refused because its header lacks `columns`."""
+
+    def __init__(self, path: str, columns: Sequence[str]) -> None:
+        super().__init__(f"the header of {path} lacks {', '.join(columns)}")
+        self.columns = list(columns)
+
+
 @dataclass(frozen=True)
 class SiftedCsv:
     """The data lines of a hand-edited file. Both sides carry `position`, which rises with the line number."""
@@ -42,28 +54,31 @@ class ZoneLoad:
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a well-formed lookup exactly, so that a quoted empty name stays empty. A bad line is an error."""
-    reader = spark.read.schema(f"locationid bigint, {_ATTRIBUTES_DDL}").options(**_STANDARD_QUOTING)
-    return reader.csv(literal_path(path), header=True, multiLine=True, nullValue="\0", mode="FAILFAST")
+    columns = _columns_by_header(spark, path)
+    schema = ", ".join(f"{name} {'bigint' if name == 'id' else 'string'}" for name in columns)
+    reader = spark.read.schema(schema).options(**_STANDARD_QUOTING)
+    rows = reader.csv(literal_path(path), header=True, multiLine=True, nullValue="\0", mode="FAILFAST")
+    return _with_all_attributes(rows).select(F.col("id").alias("locationid"), *ZONE_ATTRIBUTES)
 
 
 def sift_zone_csv(spark: SparkSession, path: str, id_type: str = "int") -> SiftedCsv:
     """Read one hand-edited file line by line, so that a bad line costs only itself.
 
-    A record has exactly four fields, the first an integer of `id_type`. Empty fields are null, quoted or
-    not; all other text is kept as it is.
+    A record has as many fields as the header, and an id that is an integer of `id_type`. Empty fields are null,
+    quoted or not; all other text is kept as it is.
     """
     lines = spark.read.text(literal_path(path), lineSep="\n")
     if len(lines.inputFiles()) != 1:
         raise ValueError(f"{path} must be a single file, since the order of its lines matters")
     fields = F.from_csv(
         "line",
-        f"id string, {_ATTRIBUTES_DDL}, broken string",
+        ", ".join(f"{name} string" for name in [*_columns_by_header(spark, path), "broken"]),
         {**_STANDARD_QUOTING, "columnNameOfCorruptRecord": "broken"},
     )
     locationid = F.when(F.col("id").rlike(r"\A[+-]?[0-9]+\z"), F.col("id").try_cast(id_type))
     reason = (
         F.when(F.trim("line") == "", "blank")
-        .when(F.col("broken").isNotNull(), "not four fields")
+        .when(F.col("broken").isNotNull(), "wrong number of fields")
         .when(F.col("locationid").isNull(), "no integer id")
     )
     judged = (
@@ -73,6 +88,7 @@ def sift_zone_csv(spark: SparkSession, path: str, id_type: str = "int") -> Sifte
         )
         .where("position > 0")
         .select("position", "line", F.inline(F.array(fields)))
+        .transform(_with_all_attributes)
         .withColumn("locationid", locationid)
         .withColumn("reason", reason)
     )
@@ -92,3 +108,17 @@ def load_zone_csv(lake: Lakehouse, path: str) -> ZoneLoad:
     for row in repeated_ids.toLocalIterator():
         log.warning("%s lists zone %d on %d lines", path, row.locationid, row.copies)
     return ZoneLoad(records, rejected, repeated_ids)
+
+
+def _columns_by_header(spark: SparkSession, path: str) -> list[str]:
+    """A column name for each field of the file. Of two equal headers, the first counts."""
+    first_line = spark.read.text(literal_path(path)).first()
+    headers = [name.strip().lower() for name in next(csv.reader([first_line.value]))] if first_line else []
+    if missing := [name for name in _REQUIRED_HEADERS if name.lower() not in headers]:
+        raise MissingColumns(path, missing)
+    unclaimed = dict(_COLUMN_OF_HEADER)
+    return [unclaimed.pop(name, f"ignored_{place}") for place, name in enumerate(headers)]
+
+
+def _with_all_attributes(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast("string") for name in ZONE_ATTRIBUTES if name not in rows.columns})

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from meterlake.plans.bronze import BRONZE_SCHEMA, DELIVERY, bronze_rows, delivery_name, new_load_id, schema_tracker
-from meterlake.sources.landing import Layout, arriving_trip_files, find_layouts
-from meterlake.storage.files import base_name
-from meterlake.storage.schemas import with_new_columns
+from meterlake.plans.bronze import BRONZE_SCHEMA, DELIVERY, delivery_name, load_layouts, new_load_id
+from meterlake.sources.landing import arriving_trip_files, find_layouts, without_names
 from meterlake.storage.table import Table
 from meterlake.streaming.running import drain
 
@@ -29,21 +26,13 @@ def ingest_new_files(
     spark, load_id, loaded = bronze.spark, load_id or new_load_id(), []
     edition = bronze.create_if_missing(BRONZE_SCHEMA, [DELIVERY])
     bronze.recover_partitions()
-    tracker = schema_tracker(spark, edition)
+    held = set(map(delivery_name, bronze.partitions()))
 
     def load(files: DataFrame, _: int) -> None:
-        layouts = _without_loaded(find_layouts(files), bronze)
-        if layouts:
-            columns = with_new_columns(bronze.edition().schema, tracker.observe(layouts))
-            added = bronze.add_partitions(bronze_rows(spark, layouts, columns, load_id))
-            loaded.extend(map(delivery_name, added))
+        added = load_layouts(bronze, find_layouts(without_names(files, held)), load_id)
+        loaded.extend(added)
+        held.update(added)
 
     drain(arriving_trip_files(spark, landing, files_per_batch).writeStream.foreachBatch(load), edition.progress_folder)
     log.info("%s: load %s added %d files", bronze.name, load_id, len(loaded))
     return loaded
-
-
-def _without_loaded(layouts: list[Layout], bronze: Table) -> list[Layout]:
-    held = set(map(delivery_name, bronze.partitions()))
-    remaining = (replace(layout, paths=[p for p in layout.paths if base_name(p) not in held]) for layout in layouts)
-    return [layout for layout in remaining if layout.paths]

@@ -62,7 +62,7 @@ def zones(spark):
 @pytest.fixture(scope="session")
 def zones_csv(tmp_path_factory):
     path = tmp_path_factory.mktemp("lookup") / "zones.csv"
-    pyarrow.csv.write_csv(builders.ZONES, path)
+    pyarrow.csv.write_csv(builders.ZONES.rename_columns(builders.ZONE_CSV_LINES[0].split(",")), path)
     return str(path)
 
 

@@ -1,6 +1,7 @@
 """Bronze, silver and gold as batch jobs, one by one and in a run."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -10,10 +11,11 @@ from meterlake.plans.bronze import AUDIT_COLUMNS, rebuild_bronze, reingest
 from meterlake.plans.gold import DAILY_REVENUE, GOLD_TABLES, publish_gold_table
 from meterlake.plans.raw_to_gold import run_raw_to_gold, run_summary
 from meterlake.plans.silver import build_silver
+from meterlake.plans.uploads import load_sound_files
 from meterlake.storage.schemas import SchemaMismatch
 from meterlake.storage.table import Table
 from meterlake.streaming.ingest import ingest_new_files
-from tests.builders import LATE, LEGACY, NO_FEE, bag, odd_trips, silver_frame, trip, write_file
+from tests.builders import LATE, LEGACY, NO_FEE, bag, data_files, odd_trips, silver_frame, trip, write_file
 from tests.faults import killed_after
 
 
@@ -50,6 +52,28 @@ class TestBronze:
         assert ingest_new_files(lake.bronze, drifting) == []
         assert lake.bronze.read().count() == 5
 
+    def test_a_reset_leaves_no_earlier_row_or_progress_and_no_foreign_file_is_touched(self, lake, drifting):
+        ingest_new_files(lake.bronze, drifting)
+        root, earlier = Path(lake.bronze.root.removeprefix("file:")), data_files(lake.bronze.root)
+        (root / "notes.txt").write_text("not bronze's")
+        reingest(lake.bronze, drifting)
+        assert lake.bronze.edition_numbers() == [2] and not earlier & data_files(lake.bronze.root)
+        assert not {"offsets", "commits", "sources"} & {path.name for path in root.rglob("*")}
+        assert (root / "notes.txt").exists()
+
+    def test_failed_uploads_are_held_back_and_loaded_once_they_are_sound(self, lake, landing):
+        write_file(landing / "good.parquet", [trip()])
+        # Made-up failures: an upload that never began, and one that broke off.
+        (landing / "none.parquet").touch()
+        (landing / "torn.parquet").write_bytes((landing / "good.parquet").read_bytes()[:900])
+        first = load_sound_files(lake.bronze, str(landing))
+        write_file(landing / "none.parquet", [trip(), trip()])
+        (landing / "good.parquet").write_bytes(b"a loaded file is not opened again")
+        second = load_sound_files(lake.bronze, str(landing))
+        assert [row.status for row in first.orderBy("file_name").collect()] == ["loaded", "empty", "unreadable"]
+        assert [row.status for row in second.orderBy("file_name").collect()] == ["loaded", "loaded", "unreadable"]
+        assert bag(lake.bronze.read(), "source_file") == {("good.parquet",): 1, ("none.parquet",): 2}
+
     def test_a_folder_without_trip_files_is_refused(self, lake, landing):
         (landing / "notes.csv").write_text("not,trips\n")
         with pytest.raises(FileNotFoundError, match="no trip files"):
@@ -78,6 +102,23 @@ class TestGold:
         silver = silver_frame(spark, zones, [trip(minutes=1 / 60), trip(minutes=2 / 60)])
         assert bag(DAILY_REVENUE.of(silver), "trip_date", "avg_duration_min") == {(datetime(2023, 3, 15), 0.03): 1}
 
+    @pytest.mark.parametrize("reading", [1e17, 1e300])
+    def test_an_absurd_reading_stops_no_table(self, spark, zones, reading):
+        absurd = dict.fromkeys(("trip_distance", "fare_amount", "tip_amount", "total_amount"), reading)
+        silver = silver_frame(spark, zones, [trip(), trip(**absurd)])
+        gold = {name: rollup.of(silver) for name, rollup in GOLD_TABLES.items()}
+        assert all(table.first().total_trips == 2 for table in gold.values())
+        assert gold["daily_revenue"].first().avg_distance_miles == pytest.approx(reading / 2)
+        assert reports.payment_split(gold["payment_analysis"]).first().total_revenue == pytest.approx(reading)
+
+    def test_the_payment_split_worked_out_by_hand(self, spark):
+        gold = spark.createDataFrame(
+            [("Cash", 1, 10.1, 4.0), ("Cash", 3, 20.2, 1.01), ("Cash", 6, 0.7, None), (None, 2, 5.0, None)],
+            "payment_label string, total_trips bigint, total_revenue double, avg_tip double",
+        )
+        # The plain mean is 5.01 / 2, the weighted one 7.03 / 4.
+        assert bag(reports.payment_split(gold)) == {("Cash", 10, 31.0, 2.51, 1.76): 1, (None, 2, 5.0, None, None): 1}
+
     def test_zones_are_stored_in_one_file_by_falling_revenue(self, spark, lake, zones):
         trips = [trip(pulocationid=zone, total_amount=amount) for zone, amount in [(1, 5.0), (4, 9.0), (77, 9.0)]]
         stored = publish_gold_table(lake, "zone_performance", silver_frame(spark, zones, trips)).read()

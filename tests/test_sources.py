@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from meterlake.sources.landing import file_inventory, find_layouts, read_layouts, trip_files
+from meterlake.session import session_with
+from meterlake.sources.landing import DamagedFiles, file_inventory, find_layouts, read_layouts, trip_files
 from meterlake.sources.schema_drift import SchemaTracker, drift_report
-from meterlake.sources.zone_csv import load_zone_csv, read_zone_csv, sift_zone_csv
+from meterlake.sources.zone_csv import MissingColumns, load_zone_csv, read_zone_csv, sift_zone_csv
 from tests.builders import ZONE_CSV_LINES, bag
+from tests.plans import operators
 
 
 def layouts_of(spark, folder):
@@ -23,12 +25,8 @@ def write(path, **columns):
 
 
 class TestLanding:
-    @pytest.fixture(autouse=True, params=[64, 0], ids=["few files", "many files"])
-    def footers(self, request, monkeypatch):
-        monkeypatch.setattr("meterlake.sources.landing.MAX_FOOTERS_WITHOUT_A_JOB", request.param)
-
     def test_the_inventory_lists_every_file_under_its_own_name(self, spark, landing):
-        sizes = {"a b+%20.parquet": 3 << 19, "x.parquet.tmp": 5, "X.PARQUET": 7, "é [1].csv": 1}
+        sizes = {"a b+%20.parquet": 3 << 19, "x.parquet.tmp": 5, "X.PARQUET": 7, "é [1].csv": 1, "0 +%.parquet": 0}
         for name, size in (sizes | {"_SUCCESS": 1, ".x.crc": 1}).items():
             (landing / name).write_bytes(b"x" * size)
         assert bag(file_inventory(spark, str(landing))) == {
@@ -56,10 +54,20 @@ class TestLanding:
         assert bag(rows, "fee", "_rescued_data") == {(1, None): 1, (2, None): 1, (3, None): 1, (4, '{"Fee":9.0}'): 1}
         assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
+    def test_files_that_only_spark_can_reach_are_still_read_in_one_scan_per_layout(self, spark, landing, caplog):
+        for name in ("a.parquet", "b.parquet", "c.parquet"):
+            write(landing / name, id=[1])
+        mounted = session_with(spark, {"fs.viewfs.mounttable.feeds.link./landing": landing.as_uri()})
+        with caplog.at_level(logging.WARNING):
+            layouts = layouts_of(mounted, "viewfs://feeds/landing")
+        rows = read_layouts(mounted, layouts, StructType.fromDDL("id int"))
+        assert (rows.count(), operators(rows)["Scan"]) == (3, 1)
+        assert "cannot open 3 files" in caplog.text
+
     def test_a_damaged_file_stops_the_load_and_is_named(self, spark, landing):
         # Made-up garbage in place of a Parquet file.
         (landing / "torn.parquet").write_bytes(b"PAR1 but nothing after it")
-        with pytest.raises(Exception, match="torn.parquet"):
+        with pytest.raises(DamagedFiles, match="torn.parquet"):
             layouts_of(spark, landing)
 
 
@@ -127,7 +135,7 @@ class TestZoneCsv:
         assert dict(load.rejected.read().select("line", "reason").collect()) == {
             "": "blank",
             **{ZONE_CSV_LINES[i]: "no integer id" for i in (6, 7, 12)},
-            **{ZONE_CSV_LINES[i]: "not four fields" for i in (8, 9)},
+            **{ZONE_CSV_LINES[i]: "wrong number of fields" for i in (8, 9)},
         }
         assert bag(load.repeated_ids) == {(77, 2): 1}
         assert "zone 77 on 2 lines" in caplog.text
@@ -136,10 +144,18 @@ class TestZoneCsv:
         assert sift_zone_csv(spark, edited).last_per_id().where("locationid = 77").first().zone_name == "Second try "
 
     def test_the_strict_reader_keeps_text_exactly(self, spark, tmp_path):
-        (tmp_path / "z.csv").write_text('Id,B,Z,S\r\n1,"N/A"," a,""b""",""\r\n2,,x,y\r\n', newline="")
+        (tmp_path / "z.csv").write_text(ZONE_CSV_LINES[0] + '\r\n1,"N/A"," a,""b""",""\r\n2,,x,y\r\n', newline="")
         rows = read_zone_csv(spark, str(tmp_path / "z.csv"))
         assert bag(rows) == {(1, "N/A", ' a,"b"', ""): 1, (2, None, "x", "y"): 1}
 
+    @pytest.mark.parametrize("read", [read_zone_csv, lambda *source: sift_zone_csv(*source).last_per_id()])
+    def test_columns_are_found_by_their_headers(self, spark, tmp_path, read):
+        (tmp_path / "z.csv").write_text('\ufeff"ZONE",remark,locationid,Borough\nQuay,new,7,Esk\n', encoding="utf-8")
+        assert bag(read(spark, str(tmp_path / "z.csv"))) == {(7, "Esk", "Quay", None): 1}
+        (tmp_path / "z.csv").write_text("LocationID,Name,service_zone\n7,Quay,Core\n")
+        with pytest.raises(MissingColumns, match="lacks Borough, Zone"):
+            read(spark, str(tmp_path / "z.csv"))
+
     def test_the_strict_reader_refuses_a_bad_line(self, spark, edited):
         with pytest.raises(Exception, match="MALFORMED_RECORD"):
             read_zone_csv(spark, edited).collect()

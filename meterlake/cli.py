@@ -20,7 +20,9 @@ from meterlake.plans import reports
 from meterlake.plans.bronze import reingest
 from meterlake.plans.gold import build_gold
 from meterlake.plans.raw_to_gold import run_raw_to_gold, run_summary
+from meterlake.plans.reissues import record_reissues
 from meterlake.plans.silver import build_silver
+from meterlake.plans.uploads import load_sound_files
 from meterlake.quality.bronze import lineage, load_audit, nulls_by_month
 from meterlake.quality.layers import reconcile_layers
 from meterlake.quality.validation import closing_audit
@@ -41,7 +43,8 @@ _ARGUMENTS = {
     "start": "first pickup time to fetch, such as 2023-03-31T08:00",
     "end": "pickup time to stop before",
     "--borough": "fetch only this pickup borough",
-    "--deliveries": "the receiving log as a Parquet table, by which reissued files replace their originals",
+    "--deliveries": "the receiving log as a Parquet table, by which reissues replace their originals from now on",
+    "--keep": "how many of the newest editions count as in use (default 1)",
     "--run-id": "give the id of a stopped run to resume it",
 }
 
@@ -71,6 +74,10 @@ class Commands:
         rows = self._lake.bronze.read()
         self._show("Loaded", load_audit(rows.where(rows.delivery.isin(loaded))).orderBy("source_file"))
 
+    def salvage(self, landing: str) -> None:
+        """Load what is sound in a folder with failed uploads, and show which files are held back."""
+        self._show("Files", load_sound_files(self._lake.bronze, landing).orderBy("file_name"))
+
     def reingest(self, landing: str) -> None:
         """Rebuild bronze from all files."""
         print("Rows by pickup month:", reingest(self._lake.bronze, landing))
@@ -96,8 +103,10 @@ class Commands:
         """Rebuild the four gold tables from silver."""
         print("Rows:", build_gold(self._lake))
 
-    def run(self, landing: str, zones_csv: str, run_id: str | None) -> None:
+    def run(self, landing: str, zones_csv: str, run_id: str | None, deliveries: str | None) -> None:
         """Rebuild bronze, silver and gold in one go."""
+        if deliveries:
+            record_reissues(self._lake.bronze, self._lake.spark.read.parquet(deliveries))
         record = run_raw_to_gold(self._lake, landing, zones_csv, run_id, self._rules)
         self._show(f"Run {record.run_id}", run_summary(self._lake, record))
 
@@ -133,17 +142,18 @@ class Commands:
         print("Rewritten partitions:", compact(self._lake.table(table)))
 
     def describe(self, table: str) -> None:
-        """Show a table's rows, files, bytes and schema."""
+        """Show a table's rows, files, bytes and schema, and the path by which plain SQL reads it."""
         stored = self._lake.table(table)
         rows, size = stored.read(), table_size(stored)
         print(f"{stored.name}: {rows.count()} rows, {len(rows.columns)} columns, {size}")
+        print("Path:", stored.path())
         rows.printSchema()
 
-    def files(self, table: str) -> None:
+    def files(self, table: str, keep: str | None) -> None:
         """Show a table's files per partition, and the folders that it no longer reads."""
         stored = self._lake.table(table)
         self._show("In use", file_stats(stored).orderBy("partition"))
-        print("No longer in use:", *stored.unused_folders(), sep="\n")
+        print("No longer in use:", *stored.unused_folders(int(keep or 1)), sep="\n")
 
     def window(self, start: str, end: str, borough: str | None) -> None:
         """Show silver's trips of a window of time, opening only the files that may hold any."""
@@ -162,12 +172,13 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     Commands.inventory: ["landing"],
     Commands.drift: ["landing"],
     Commands.ingest: ["landing"],
+    Commands.salvage: ["landing"],
     Commands.reingest: ["landing"],
     Commands.audit: [],
     Commands.funnel: [],
     Commands.silver: ["zones_csv"],
     Commands.gold: [],
-    Commands.run: ["landing", "zones_csv", "--run-id"],
+    Commands.run: ["landing", "zones_csv", "--run-id", "--deliveries"],
     Commands.refresh: ["landing", "zones_csv", "--deliveries"],
     Commands.rezone: ["zones_csv"],
     Commands.report: [],
@@ -175,7 +186,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     Commands.optimize: [],
     Commands.compact: ["table"],
     Commands.describe: ["table"],
-    Commands.files: ["table"],
+    Commands.files: ["table", "--keep"],
     Commands.window: ["start", "end", "--borough"],
     Commands.sql: ["statement"],
 }

@@ -8,19 +8,20 @@ one, and a run that finds nothing new writes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.corrections.late_files import superseded_files
 from meterlake.operators.rules import RuleSet
 from meterlake.plans.bronze import DELIVERY, delivery_name
 from meterlake.plans.gold import GOLD_TABLES
+from meterlake.plans.reissues import Standing, record_reissues
 from meterlake.plans.silver import in_months, months_of, refine
 from meterlake.session import run_concurrently
 from meterlake.storage.lakehouse import Lakehouse
+from meterlake.storage.summaries import refresh_summary
 from meterlake.storage.table import changed_partitions
 from meterlake.streaming.ingest import ingest_new_files
 from meterlake.trips import MONTH, VALIDITY_RULES
@@ -39,26 +40,27 @@ class RefreshReport:
 def refresh(
     lake: Lakehouse, landing: str, zones: Zones, deliveries: DataFrame | None = None, rules: RuleSet = VALIDITY_RULES
 ) -> RefreshReport:
-    """Load the new files of `landing` and carry them through to gold. The lakehouse may still be empty."""
+    """Load the new files of `landing` and carry them through to gold. The lakehouse may still be empty.
+
+    The reissues in the receiving log `deliveries` are remembered, so later runs need it only for new ones.
+    """
+    if deliveries is not None:
+        record_reissues(lake.bronze, deliveries)
     loaded = ingest_new_files(lake.bronze, landing)
-    refined = refresh_silver(lake, zones, deliveries, rules)
+    refined = refresh_silver(lake, zones, rules)
     report = RefreshReport(loaded, refined, refresh_gold(lake))
     log.info("%s: %s", lake.database, report)
     return report
 
 
-def refresh_silver(
-    lake: Lakehouse, zones: Zones, deliveries: DataFrame | None = None, rules: RuleSet = VALIDITY_RULES
-) -> list[str]:
+def refresh_silver(lake: Lakehouse, zones: Zones, rules: RuleSet = VALIDITY_RULES) -> list[str]:
     """Apply the files that are new or changed in bronze, and name them.
 
     New files are appended. Months are rewritten only when rows must go: those of a file that has changed in
-    bronze, or of which the receiving log `deliveries` knows a later edition there. Other stored rows are not
-    judged again, so changed rules call for `build_silver`, and changed zones for `rename_zones`.
+    bronze, or that a later edition there supersedes. Other stored rows are not judged again, so changed rules
+    call for `build_silver`, and changed zones for `rename_zones`.
     """
-    silver, stamps = lake.silver, lake.bronze.stamps()
-    if deliveries is not None:
-        stamps = _without_superseded(stamps, deliveries)
+    silver, stamps = lake.silver, Standing(lake.bronze).stamps
     refined = refine(lake.bronze.read_files(), zones, rules)
     absorbed = silver.create_if_missing(refined.schema, MONTH).absorbed
     if not absorbed and silver.partitions():
@@ -84,17 +86,13 @@ def refresh_gold(lake: Lakehouse) -> list[str]:
 
     Beside each gold table lies `<name>_by_month`, with the sums of every month. The first call sums them all.
     """
-    stamps, silver = lake.silver.stamps(), lake.silver.read_files()
+    stamps = lake.silver.stamps()
 
     def update(name: str) -> list[str]:
         rollup, table, by_month = GOLD_TABLES[name], lake.table(name), lake.table(f"{name}_by_month")
         if table.exists() and table.absorbed() == stamps:
             return []
-        stale = changed_partitions(stamps, since=by_month.absorbed())
-        sums = rollup.sums(silver.where(in_months(stale)), per=MONTH)
-        if fresh := stamps.keys() - stale:
-            sums = sums.unionByName(by_month.read_files().where(in_months(fresh)))
-        by_month.overwrite(sums.hint("rebalance"), absorbed=stamps)
+        stale = refresh_summary(lake.silver, by_month, lambda silver: rollup.sums(silver, per=MONTH))
         table.overwrite(rollup.arranged(rollup.merged(by_month.read_files())), absorbed=stamps)
         return stale
 
@@ -103,10 +101,3 @@ def refresh_gold(lake: Lakehouse) -> list[str]:
 
 def _delivered_as(partitions: Iterable[str]) -> Column:
     return F.col(DELIVERY).isin([delivery_name(name) for name in partitions])
-
-
-def _without_superseded(stamps: Mapping[str, str], deliveries: DataFrame) -> dict[str, str]:
-    """An edition that is logged but has not been loaded yet supersedes nothing."""
-    at_hand = deliveries.where(F.col("source_file").isin([delivery_name(name) for name in stamps]))
-    superseded = {row.source_file for row in superseded_files(at_hand).collect()}
-    return {partition: stamp for partition, stamp in stamps.items() if delivery_name(partition) not in superseded}

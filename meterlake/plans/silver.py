@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import wall_clock
 from meterlake.operators.conform import RESCUED
 from meterlake.operators.rules import RuleSet
+from meterlake.plans.reissues import Standing
 from meterlake.storage.table import Table
 from meterlake.trips import MONTH, PICKUP, VALIDITY_RULES, duration_seconds, pickup_month_columns
 from meterlake.zones import BOTH_ENDS, Zones
@@ -48,14 +49,14 @@ def refine(
 
 
 def build_silver(bronze: Table, silver: Table, zones: Zones, rules: RuleSet = VALIDITY_RULES) -> SilverReport:
-    """Replace silver, schema included, from bronze. The rows are counted on their way, in the one scan."""
+    """Replace silver and its schema from bronze's standing files. Rows are counted on their way, in the one scan."""
     survivors = [
         F.count_if(rules.passes(*rules.names[: step + 1])).alias(name) for step, name in enumerate(rules.names)
     ]
     bronze.recover_partitions()
-    counts, stamps = Observation(), bronze.stamps()
-    observed = bronze.read().observe(counts, F.count("*").alias("_all"), *survivors)
-    edition = silver.overwrite(refine(observed, zones, rules), MONTH, replace_schema=True, absorbed=stamps)
+    counts, standing = Observation(), Standing(bronze)
+    observed = standing.rows(bronze.read()).observe(counts, F.count("*").alias("_all"), *survivors)
+    edition = silver.overwrite(refine(observed, zones, rules), MONTH, replace_schema=True, absorbed=standing.stamps)
 
     rows_after = counts.get
     report = SilverReport(

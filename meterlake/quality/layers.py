@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.columns import all_of
 from meterlake.functions.money import exact_sum
 from meterlake.operators.conform import union_all
+from meterlake.plans.reissues import Standing
 from meterlake.storage.lakehouse import Lakehouse
 from meterlake.trips import MONTH, REPORTING_PERIOD, Period, pickup_month_columns, validity_rules
 
@@ -19,7 +20,8 @@ log = logging.getLogger(__name__)
 def layer_totals(lake: Lakehouse, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Per pickup month, the trips and revenue that each stored layer shows, and whether they are `balanced`.
 
-    The payment table keeps no year, so its months are placed in `period`, which must not repeat a month.
+    Files that a reissue has superseded do not count. The payment table keeps no year, so its months are placed
+    in `period`, which must not repeat a month.
     """
     if period.end > period.start.replace(year=period.start.year + 1, day=1):
         raise ValueError("the payment table cannot be reconciled over more than twelve calendar months")
@@ -27,7 +29,7 @@ def layer_totals(lake: Lakehouse, period: Period = REPORTING_PERIOD) -> DataFram
     def by_month(rows: DataFrame, **figures: Column) -> DataFrame:
         return rows.groupBy(*MONTH).agg(*[figure.alias(name) for name, figure in figures.items()])
 
-    bronze = lake.bronze.read().withColumns(pickup_month_columns())
+    bronze = Standing(lake.bronze).rows(lake.bronze.read()).withColumns(pickup_month_columns())
     daily = lake.table("daily_revenue").read().withColumns(pickup_month_columns("trip_date"))
     year = period.start.year + (F.col("pickup_month") < period.start.month).cast("int")
     payment = lake.table("payment_analysis").read().withColumn("pickup_year", year)

@@ -3,7 +3,7 @@
 import pytest
 
 from meterlake.cli import main
-from tests.builders import LEGACY, trip, write_file
+from tests.builders import DELIVERIES, LEGACY, delivery, frame, trip, write_file
 
 
 @pytest.fixture
@@ -31,7 +31,9 @@ def test_the_layers_can_be_built_and_inspected_step_by_step(command, landing, zo
     assert "silver_rows=2" in command("--period", "2023-03-01", "2023-04-01", "silver", zones_csv)
     assert "'daily_revenue':1" in command("gold")
     assert "|Corvane|24.0|2|1|" in command("report")
-    assert "pickup_zone:string" in command("describe", "silver")
+    described = command("describe", "silver")
+    assert "pickup_zone:string" in described and "/silver/_data/write=" in described
+    assert command("salvage", landing).count("|loaded|") == 2
 
 
 def test_a_built_lakehouse_is_kept_up(command, landing, zones_csv, tmp_path):
@@ -50,3 +52,16 @@ def test_a_built_lakehouse_is_kept_up(command, landing, zones_csv, tmp_path):
     assert "|Corvane|Harbour|4|48.0|4|" in command("rezone", tmp_path / "revised.csv")
     command("refresh", landing, tmp_path / "revised.csv")
     assert "|Harbour|4|" in command("sql", "SELECT pickup_borough, total_trips FROM zone_performance")
+
+
+def test_a_reissue_holds_in_every_later_job_whether_or_not_it_is_given_the_log(
+    spark, command, landing, zones_csv, tmp_path
+):
+    log = frame(spark, [delivery("mended.parquet", "2023-08-01", replaces="march.parquet")], DELIVERIES)
+    log.write.parquet(str(tmp_path / "log"))
+    command("refresh", landing, zones_csv, "--deliveries", tmp_path / "log")
+    write_file(landing / "mended.parquet", [trip(total_amount=13.0)] * 2)
+    for job in ("refresh", "refresh", "run"):
+        command(job, landing, zones_csv)
+        assert "|3|38.0|" in command("sql", "SELECT sum(total_trips), sum(total_revenue) FROM daily_revenue")
+        command("reconcile")

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from meterlake.corrections.late_files import reissued_rows
 from meterlake.functions.money import exact_sum
+from meterlake.functions.times import day_of
 from meterlake.operators.duplicates import unseen_rows
+from meterlake.operators.joins import join_null_safe
 from meterlake.plans.bronze import DELIVERY, LOAD_ID, new_load_id
+from meterlake.storage.summaries import refresh_summary
 from meterlake.storage.table import Table
-from meterlake.trips import TRIP_IDENTITY
+from meterlake.trips import PICKUP, TRIP_IDENTITY
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +31,13 @@ class MergeReport:
 def merge_supplements(bronze: Table, supplements: DataFrame) -> MergeReport:
     """Append each trip that bronze lacks once, under the first file name that sent it.
 
-    Trips have no id, so two rows are the same trip if all trip columns are equal. Stored files are not
-    touched, and the inserted rows carry the report's `load_id`.
+    Trips have no id, so two rows are the same trip if all trip columns are equal. Only deliveries with
+    pickups on the supplements' days are read. Stored files are not touched, and the inserted rows carry the
+    report's `load_id`.
     """
     load_id, offered, written = new_load_id(), supplements.count(), Observation()
     first_file_first = supplements.select("source_file", *supplements.drop("source_file").columns)
-    unseen = unseen_rows(first_file_first, bronze.read_files(), TRIP_IDENTITY, offered)
+    unseen = unseen_rows(first_file_first, _deliveries_on_days_of(supplements, bronze), TRIP_IDENTITY)
     stamped = unseen.withColumns({LOAD_ID: F.lit(load_id), DELIVERY: F.col("source_file")})
     bronze.append(stamped.observe(written, F.count("*").alias("rows")))
     report = MergeReport(load_id, inserted=written.get["rows"], skipped=offered - written.get["rows"])
@@ -55,3 +59,12 @@ def apply_reissues(bronze: Table, late: DataFrame, deliveries: DataFrame) -> Non
     if list(bronze.edition().partition_by) != [DELIVERY]:
         raise ValueError(f"{bronze.name} must be partitioned by {DELIVERY} to have files replaced")
     bronze.replace_partitions(reissued_rows(late, deliveries).withColumn(DELIVERY, F.col("replaces_file")))
+
+
+def _deliveries_on_days_of(trips: DataFrame, bronze: Table) -> DataFrame:
+    """The rows of the deliveries that share a pickup day with `trips`, by a list of days kept beside bronze."""
+    day, days = day_of(PICKUP).alias("pickup_day"), bronze.beside("pickup_days")
+    refresh_summary(bronze, days, lambda rows: rows.select(DELIVERY, day).distinct())
+    sharing = join_null_safe(days.read_files(), trips.select(day).distinct(), ["pickup_day"], "left_semi")
+    names = [name for (name,) in sharing.select(DELIVERY).distinct().collect()]
+    return bronze.read_files().where(F.col(DELIVERY).isin(names))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import quoted
+from meterlake.operators.joins import sieve
 
-MAX_BROADCAST_HASHES = 4_000_000
+ROW_HASH = "_row_hash"
 
 
 def collapse_copies(rows: DataFrame, identity: Sequence[str], origin: str = "source_file") -> DataFrame:
@@ -30,17 +31,25 @@ def collapse_copies(rows: DataFrame, identity: Sequence[str], origin: str = "sou
     )
 
 
-def unseen_rows(incoming: DataFrame, known: DataFrame, identity: Sequence[str], incoming_rows: int) -> DataFrame:
-    """One row for each `identity` that `incoming` holds and `known` does not.
+def possible_copies(known: DataFrame, incoming: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The `known` rows whose hash of `identity` is that of an incoming row, and a few more, without shuffling any.
 
-    Among incoming copies, the one whose other columns sort first is taken. If `incoming_rows` is small
-    enough to broadcast a hash of each, known rows that cannot match are shed before the shuffle.
+    Only hashes are shuffled to find the matches. Where `known` stores them as `ROW_HASH`, that reads one column.
     """
-    known = known.select(*identity)
-    if incoming_rows <= MAX_BROADCAST_HASHES:
-        hashes = incoming.select(F.xxhash64(*identity).alias("_hash"))
-        known = known.join(F.broadcast(hashes), F.xxhash64(*identity) == F.col("_hash"), "left_semi")
+    row_hash = F.xxhash64(*identity).alias(ROW_HASH)
+    if ROW_HASH not in known.columns:
+        known = known.withColumn(ROW_HASH, row_hash)
+    matches = known.select(ROW_HASH).distinct().join(incoming.select(row_hash).distinct(), ROW_HASH)
+    return sieve(known, F.col(ROW_HASH), matches)
+
 
+def unseen_rows(incoming: DataFrame, known: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One row for each `identity` that `incoming` holds and `known` does not.
+
+    Among incoming copies, the one whose other columns sort first is taken. Of the known rows, only the
+    `possible_copies` are shuffled and compared.
+    """
+    known = possible_copies(known, incoming, identity).select(*identity)
     others = [quoted(name) for name in incoming.columns if name not in identity]
     marked, measures = incoming.withColumn("_known", F.lit(False)), [F.max("_known").alias("_known")]
     if others:

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import all_of
@@ -16,6 +17,7 @@ from meterlake.storage.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
+SIEVE_WORDS = 1 << 21
 
 _ROW_BYTES = "octet_length(to_csv(struct(*)))"
 
@@ -66,6 +68,33 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_broadcast(size.get["rows"], size.get["bytes"] or 0) else stored
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark for broadcast rows of a few numbers each, if their known `count` is small."""
+    return F.broadcast(rows) if _fits_broadcast(count, count * 8 * len(rows.columns)) else rows
+
+
+def sieve(rows: DataFrame, row_hash: Column, wanted: DataFrame) -> DataFrame:
+    """Keep the rows whose 64-bit `row_hash` is in the one column of `wanted`, and few others, without a shuffle.
+
+    The wanted hashes set four bits each in a Bloom filter, which is broadcast as at most `SIEVE_WORDS` pairs of
+    numbers however many they are. Of the other rows it lets about 1 in 10,000 pass for a million wanted, and 1 in
+    100 for ten million, so an exact step must follow.
+    """
+
+    def word(value: Column) -> Column:
+        return value.bitwiseAND(SIEVE_WORDS - 1)
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, start).bitwiseAND(63).cast("int") for start in (40, 46, 52, 58))
+        singles = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return reduce(lambda some, one: some.bitwiseOR(one), singles)
+
+    value = F.col(wanted.columns[0])
+    words = materialize(wanted.groupBy(word(value).alias("_word")).agg(F.bit_or(bits(value)).alias("_bits")))
+    is_set = (word(row_hash) == F.col("_word")) & (bits(row_hash).bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of any kind on `keys`, where null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.money import cents
+from meterlake.operators.joins import sieve
 from meterlake.operators.rules import RuleSet
 from meterlake.trips import CHARGES, RIDE, VALIDITY_RULES, pickup_month_columns
 from meterlake.zones import Zones
@@ -32,10 +33,13 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     """Set negative rows against the charges of the same ride and amount, each cancelling at most one.
 
     Both kinds are counted per ride rather than paired, so many copies of one ride cost nothing extra.
+    Reversals are rare, so the charges that none can match are shed before the shuffle.
     """
+    key = F.xxhash64(*RIDE, F.abs(cents("total_amount")))
+    suspects = sieve(trips, key, trips.where("total_amount < 0").select(key.alias("key")))
     matched = F.least("reversals", "charges")
     return (
-        _charges_per_ride(trips)
+        _charges_per_ride(suspects)
         .where("reversals > 0")
         .withColumns({"matched": matched, "unmatched_reversals": F.col("reversals") - matched})
     )

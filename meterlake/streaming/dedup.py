@@ -6,34 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import day_of
-from meterlake.operators.duplicates import unseen_rows
+from meterlake.operators.duplicates import ROW_HASH, unseen_rows
 from meterlake.storage.table import Table
 from meterlake.streaming.running import drain
 from meterlake.trips import PICKUP, REPORTING_PERIOD, TRIP_COLUMNS, TRIP_IDENTITY, Period
 
-SHELF = "pickup_shelf"
+SHELF = "pickup_day"
 
 
 def append_first_seen(trips: DataFrame, table: Table, feed: str, period: Period = REPORTING_PERIOD) -> None:
     """Append each distinct trip of the stream that the table does not hold yet, valid or not.
 
     A copy may come months later, so no watermark could ever release state. The table itself is the memory:
-    a batch is compared with the stored months that it has pickups in. That also makes a repeated batch add
-    nothing, and lets several feeds take turns on one table, each with its own progress. The `period` must
-    stay the same for the life of the table.
+    a batch is compared with the stored days that it has pickups on, by a stored hash first and by value where
+    that matches. That also makes a repeated batch add nothing, and lets several feeds take turns on one table,
+    each with its own progress. The `period` must stay the same for the life of the table.
     """
     rows = trips.select(*TRIP_COLUMNS)
-    edition = table.create_if_missing(rows.withColumn(SHELF, _shelf(period)).schema, [SHELF])
+    filing = {ROW_HASH: F.xxhash64(*TRIP_IDENTITY), SHELF: _shelf(period)}
+    edition = table.create_if_missing(rows.withColumns(filing).schema, [SHELF])
 
     def add(batch: DataFrame, _: int) -> None:
-        sizes = dict(batch.groupBy(_shelf(period)).count().collect())
-        known = table.read_files().where(F.col(SHELF).isin(list(sizes)))
-        unseen = unseen_rows(batch, known, TRIP_IDENTITY, sum(sizes.values()))
-        table.append(unseen.withColumn(SHELF, _shelf(period)))
+        days = [day for (day,) in batch.select(_shelf(period)).distinct().collect()]
+        unseen = unseen_rows(batch, table.read_files().where(F.col(SHELF).isin(days)), TRIP_IDENTITY)
+        table.append(unseen.withColumns(filing).hint("rebalance", SHELF))
 
     drain(rows.writeStream.foreachBatch(add), f"{edition.progress_folder}/{feed}")
 
 
 def _shelf(period: Period) -> Column:
-    """The pickup month as yyyymm. Null and stray pickups share shelf 0 rather than making tiny partitions."""
-    return F.when(F.expr(period.holds()), F.year(day_of(PICKUP)) * 100 + F.month(day_of(PICKUP))).otherwise(0)
+    """The pickup day as yyyymmdd. Null and stray pickups share shelf 0 rather than making tiny partitions."""
+    day = day_of(PICKUP)
+    return F.when(F.expr(period.holds()), F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).otherwise(0)

@@ -11,43 +11,46 @@ from meterlake.functions.money import exact_sum
 from meterlake.functions.times import day_of, plus_minutes, span_number, span_start
 from meterlake.operators.rules import RuleSet
 from meterlake.storage.table import Table
-from meterlake.streaming.running import drain
+from meterlake.streaming.running import EDITIONS_KEPT, drain
 from meterlake.trips import PICKUP, VALIDITY_RULES
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
 
-_KEY = ("pulocationid", "window_start", "window_end", "window_month")
+_KEY = ("pulocationid", "window_start", "window_end", "window_day")
 
 
-def maintain_rolling_demand(trips: DataFrame, table: Table, rules: RuleSet = VALIDITY_RULES) -> None:
+def maintain_rolling_demand(
+    trips: DataFrame, table: Table, rules: RuleSet = VALIDITY_RULES, editions_kept: int = EDITIONS_KEPT
+) -> None:
     """Keep the trips and revenue per pickup zone and one-hour window, with a window every quarter hour.
 
     No window ever closes, so Spark's state would only be a second copy of the table. Instead each batch is
-    added to the stored months that it touches. They are published together with the batch's number, by which
-    a batch that is run again is recognised.
+    added to the stored days that it touches. They are published together with the batch's number, by which
+    a batch that is run again is recognised, and their older copies expire.
     """
     valid = rules.keep(trips).select("pulocationid", PICKUP, "total_amount")
-    edition = table.create_if_missing(_window_shares(valid).schema, ["window_month"])
+    edition = table.create_if_missing(_window_shares(valid).schema, ["window_day"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.absorbed().get("batch", -1):
             return
-        stored = table.read_files().where(F.col("window_month").isin(_months_touched(batch)))
+        stored = table.read_files().where(F.col("window_day").isin(_days_touched(batch)))
         merged = (
             stored.unionByName(_window_shares(batch))
             .groupBy(*_KEY)
             .agg(F.sum("total_trips").alias("total_trips"), exact_sum("total_revenue").alias("total_revenue"))
         )
-        table.replace_partitions(merged, absorbed={"batch": batch_id})
+        table.replace_partitions(merged.hint("rebalance", "window_day"), absorbed={"batch": batch_id})
+        table.expire(editions_kept)
 
     drain(valid.writeStream.foreachBatch(add), edition.progress_folder)
 
 
-def _months_touched(trips: DataFrame) -> list[date]:
-    """The months in which the windows of any trip start."""
+def _days_touched(trips: DataFrame) -> list[date]:
+    """The days on which the windows of any trip start."""
     windows = _with_windows(trips.select(_quarter()).distinct())
-    return [month for (month,) in windows.select("window_month").distinct().collect()]
+    return [day for (day,) in windows.select("window_day").distinct().collect()]
 
 
 def _window_shares(trips: DataFrame) -> DataFrame:
@@ -69,5 +72,5 @@ def _with_windows(quarters: DataFrame) -> DataFrame:
         quarters.withColumn("back", F.explode(F.lit(list(range(WINDOW_MINUTES // SLIDE_MINUTES)))))
         .withColumn("window_start", start)
         .withColumn("window_end", plus_minutes("window_start", WINDOW_MINUTES))
-        .withColumn("window_month", F.trunc(day_of("window_start"), "month"))
+        .withColumn("window_day", day_of("window_start"))
     )

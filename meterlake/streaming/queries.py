@@ -48,7 +48,7 @@ def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's trips and revenue over a rolling hour, in steps of a quarter hour."""
     table = Lakehouse.scratch(spark).table("rolling_demand")
     maintain_rolling_demand(replay_table(spark, Dataset(spark, data_dir).path("trips"), JUDGED_COLUMNS), table)
-    return table.read().drop("window_month")
+    return table.read().drop("window_day")
 
 
 STREAM_HOURLY_ZONE_DEMAND_SQL = f"""

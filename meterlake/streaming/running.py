@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.storage.table import Table
 
+# A reader has the time of one batch to finish before the files that it reads expire.
+EDITIONS_KEPT = 2
+
 
 def drain(writer: DataStreamWriter, progress_folder: str) -> None:
     """Process all that has arrived since the stored progress, then stop. A failed batch raises here."""
@@ -17,12 +20,16 @@ def drain(writer: DataStreamWriter, progress_folder: str) -> None:
         query.stop()
 
 
-def mirror_aggregate(totals: DataFrame, table: Table) -> None:
+def mirror_aggregate(totals: DataFrame, table: Table, editions_kept: int = EDITIONS_KEPT) -> None:
     """Keep `table` equal to a streaming aggregate with few keys, which Spark holds as state.
 
     Every batch publishes totals rather than increments, so a batch that is run again counts once. There is
     no watermark: a key stays open however late its rows come.
     """
+
+    def publish(batch: DataFrame, _: int) -> None:
+        table.overwrite(batch)
+        table.expire(editions_kept)
+
     table.create_if_missing(totals.schema)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.overwrite(batch))
-    drain(writer, f"{table.root}/_progress")
+    drain(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{table.root}/_progress")

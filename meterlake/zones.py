@@ -11,8 +11,8 @@ from meterlake.operators.joins import Lookup
 ZONE_ATTRIBUTES = ("borough", "zone_name", "service_zone")
 ZONE_NAME_COLUMNS = ("pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
 BOTH_ENDS = ("pickup", "dropoff")
+ID_AT = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 
-_ID_AT = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 _ATTRIBUTE_OF = {"borough": "borough", "zone": "zone_name", "service_zone": "service_zone"}
 
 
@@ -27,5 +27,5 @@ class Zones(Lookup):
     ) -> DataFrame:
         """Add a column `<end>_<part>` for each end and part, null where the lookup lacks the id."""
         for end in ends:
-            trips = self.attach(trips, _ID_AT[end], {f"{end}_{part}": _ATTRIBUTE_OF[part] for part in parts})
+            trips = self.attach(trips, ID_AT[end], {f"{end}_{part}": _ATTRIBUTE_OF[part] for part in parts})
         return trips

@@ -1,15 +1,17 @@
 """The analyses that SQL cannot state, against brute force in pandas and NumPy."""
 
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from meterlake.analytics import queries
+from meterlake.analytics.demand import peak_concurrency
 from meterlake.sql_views import VALID_TRIPS_SQL
 from meterlake.trips import PICKUP, ROUTE
-from tests.builders import bag
+from tests.builders import bag, silver_frame, trip
 from tests.comparison import run_sql, sql_frame
 
 
@@ -108,3 +110,13 @@ def test_distinct_routes_are_estimated_closely_at_every_grain(spark, data_dir):
 )
 def test_no_valid_trips_give_no_rows(spark, rejected_dir, query):
     assert query(spark, rejected_dir).collect() == []
+
+
+def test_peak_concurrency_worked_out_by_hand(spark, zones):
+    rides = [("03-15 10:00", 30), ("03-15 10:10", 10), ("03-15 10:20", 5), ("03-15 23:50", 40), ("03-16 00:10", 5)]
+    silver = silver_frame(spark, zones, [trip(f"2023-{pickup}", minutes) for pickup, minutes in rides])
+    # A trip that ends at 10:20 is no longer under way then, and the one from 23:50 still is after midnight.
+    assert set(bag(peak_concurrency(silver), "total_trips", "peak_trips", "peak_at")) == {
+        (4, 2, datetime(2023, 3, 15, 10, 10)),
+        (1, 2, datetime(2023, 3, 16, 0, 10)),
+    }

@@ -1,11 +1,14 @@
 """Corrections touch only what they must, and can be repeated without harm."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.corrections.bronze import apply_reissues, merge_supplements
 from meterlake.corrections.gold import IncrementalDailyRevenue
 from meterlake.corrections.silver import backfill_months, rename_zones, swap_reissued_files
+from meterlake.corrections.zone_history import name_as_of_pickup, record_lookups
 from meterlake.corrections.zones import upsert_zones
 from meterlake.plans.bronze import DELIVERY
 from meterlake.plans.gold import DAILY_REVENUE
@@ -13,7 +16,7 @@ from meterlake.storage.table import Table
 from meterlake.trips import MONTH
 from meterlake.zones import Zones
 from tests.builders import DELIVERIES, ZONE_CSV_LINES, bag, delivery, frame, silver_frame, trip
-from tests.faults import killed_after
+from tests.faults import killed_after, unreadable
 
 STORED = [trip(), trip(), trip("2023-02-05", source_file="february.parquet", pulocationid=5)]
 MARCH, APRIL = "pickup_year=2023/pickup_month=3", "pickup_year=2023/pickup_month=4"
@@ -46,6 +49,13 @@ def test_a_merge_inserts_each_new_trip_once_and_leaves_stored_files(spark, bronz
     assert files < set(bronze.read().inputFiles())
 
 
+def test_a_merge_opens_no_delivery_without_a_pickup_on_its_days(spark, bronze):
+    merge_supplements(bronze, frame(spark, [trip(vendorid=2, source_file="first")]))
+    with unreadable(bronze.partitions()["delivery=february.parquet"]):
+        report = merge_supplements(bronze, frame(spark, [trip(vendorid=n, source_file="second") for n in (1, 2, 3)]))
+    assert (report.inserted, report.skipped) == (1, 2)
+
+
 def test_each_reissue_replaces_the_edition_before_it_in_bronze(spark, bronze, two_editions):
     for names in ("z", "zy", "zy"):
         apply_reissues(bronze, frame(spark, [trip(source_file=name) for name in names]), two_editions)
@@ -95,3 +105,17 @@ def test_merging_a_zone_revision_again_changes_no_value(lake, zones, tmp_path):
     upsert_zones(table, str(revision))
     assert bag(table.read().drop("change_kind")) == merged
     assert set(bag(table.read(), "change_kind")) == {("unchanged",), ("not_in_revision",)}
+
+
+def test_trips_keep_the_zone_names_of_their_time_in_whatever_order_lookups_come(spark, lake, tmp_path):
+    texts = {1: "LocationID,Borough,Zone\n1,Old,a\n4,Kept,b", 3: "zone,borough,locationid\na,New,1", 5: "Zone\nx"}
+    files = {datetime(2023, month, 15): tmp_path / f"{month}.csv" for month in texts}
+    history, refused = lake.table("zone_history"), {}
+    for moment in [*reversed(files), datetime(2023, 3, 15)]:
+        files[moment].write_text(texts[moment.month])
+        refused |= record_lookups(history, {moment: str(files[moment])})
+    assert refused == {str(tmp_path / "5.csv"): ["LocationID", "Borough"]}
+
+    trips = frame(spark, map(trip, ["2023-01-14", "2023-03-14 23:59:59", "2023-03-15", "2023-06-01"]))
+    named = name_as_of_pickup(trips, history.read())
+    assert bag(named, "pickup_borough", "dropoff_borough") == {(None, None): 1, ("Old", "Kept"): 1, ("New", "Kept"): 2}

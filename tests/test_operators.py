@@ -14,7 +14,7 @@ from meterlake.operators.conform import conform
 from meterlake.operators.rules import RuleSet
 from meterlake.operators.sampling import stratified_sample
 from tests.builders import bag
-from tests.plans import physical_plan
+from tests.plans import operators, physical_plan
 
 
 class TestConform:
@@ -94,15 +94,21 @@ class TestDuplicates:
         collapsed = duplicates.collapse_copies(spark.createDataFrame(rows, self.DDL), ["x", "y"])
         assert bag(collapsed) == Counter([(None, "q", 3, 2, "B"), (None, "q ", 1, 1, "a"), (1, None, 1, 1, "a")])
 
-    @pytest.mark.parametrize("incoming_rows", [5, duplicates.MAX_BROADCAST_HASHES + 1])
-    def test_unseen_rows_compare_values_not_hashes(self, spark, incoming_rows):
+    def test_unseen_rows_compare_values_not_hashes(self, spark):
         # Spark's hash skips nulls, so (1, null) and (null, 1) collide.
         ddl = "source_file string, x int, y int"
         known = spark.createDataFrame([("old", 1, None), ("old", 2, 2)], ddl)
         incoming = [("b", None, 1), ("a", None, 1), ("a", 1, None), ("a", 2, 2), ("c", 3, 3)]
-        unseen = duplicates.unseen_rows(spark.createDataFrame(incoming, ddl), known, ["x", "y"], incoming_rows)
+        unseen = duplicates.unseen_rows(spark.createDataFrame(incoming, ddl), known, ["x", "y"])
         assert bag(unseen) == {(None, 1, "a"): 1, (3, 3, "c"): 1}
 
+    @pytest.mark.parametrize("incoming_rows", [10, 5_000_000])
+    def test_only_stored_rows_that_match_are_shuffled_at_any_batch_size(self, spark, incoming_rows):
+        known, incoming = spark.range(-100_000, 5), spark.range(incoming_rows)
+        suspects = duplicates.possible_copies(known, incoming, ["id"])
+        assert not operators(suspects)["Exchange"]
+        assert bag(suspects, "id") == {(number,): 1 for number in range(5)}
+
 
 class TestRanks:
     @pytest.fixture

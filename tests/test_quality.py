@@ -6,7 +6,8 @@ import pytest
 
 from meterlake.plans.gold import build_gold
 from meterlake.plans.silver import build_silver
-from meterlake.quality.drift import daily_volumes
+from meterlake.quality.billing import match_reversals
+from meterlake.quality.drift import daily_volumes, monthly_drift
 from meterlake.quality.layers import reconcile_layers
 from meterlake.quality.queries import approx_distinct_profile, approx_quantile_profile
 from meterlake.quality.validation import gate_deliveries, quarantine
@@ -69,3 +70,25 @@ class TestEstimates:
             values, rank, slack = files.get_group(file)[name].dropna(), count * percent / 100, count / 1000 + 1
             assert count == len(values) and (values == quantile).any()
             assert (values < quantile).sum() - slack <= rank <= (values <= quantile).sum() + slack
+
+
+def test_reversals_worked_out_by_hand(spark):
+    amounts = {1: [12.0, 12.0, -12.0], 2: [12.0, -12.0, -12.0], 3: [12.0, -6.0], 4: [12.0, 0.0], None: [0.1, -0.1]}
+    trips = [trip(vendorid=vendor, total_amount=amount) for vendor in amounts for amount in amounts[vendor]]
+    matched = match_reversals(frame(spark, trips))
+    assert set(bag(matched, "vendorid", "amount_cents", "charges", "matched", "unmatched_reversals")) == {
+        (1, 1200, 2, 1, 0),
+        (2, 1200, 1, 1, 1),
+        (3, 600, 0, 0, 1),
+        (None, 10, 1, 1, 0),
+    }
+
+
+def test_drift_worked_out_by_hand(spark):
+    fares = {1: [1, 2, 3, 4], 2: [3, 3, 9, None], 3: [3, 9, 3], 5: [7]}
+    trips = [trip(f"2023-0{month}-10", fare_amount=fare) for month in fares for fare in fares[month]]
+    # Half of January's fares are 2 or less, and none of February's. May has no month before it.
+    assert set(bag(monthly_drift(frame(spark, trips), ["fare_amount"]))) == {
+        ("fare_amount", 2, 3, 4, 0.5),
+        ("fare_amount", 3, 3, 3, 0.0),
+    }

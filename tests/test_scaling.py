@@ -39,7 +39,6 @@ def test_a_gold_table_shuffles_partial_sums_once_and_reads_no_spare_column(spark
         (quality.silver_closing_audit, 3),
         (quality.dedup_across_files, 2),
         (quality.code_value_audit, 1),
-        (quality.reversal_matching, 1),
         (quality.approx_distinct_profile, 1),
         (analytics.zone_hourly_net_flow, 1),
     ],
@@ -48,6 +47,15 @@ def test_each_table_is_scanned_once(spark, odd_dir, query, tables):
     assert operators(query(spark, odd_dir))["Scan"] == tables
 
 
+def test_charges_that_no_reversal_matches_are_shed_before_the_shuffle(spark, odd_dir):
+    steps = re.findall(r"^\(\d+\) (\w+)", physical_plan(quality.reversal_matching(spark, odd_dir)), re.MULTILINE)
+    assert steps.count("Exchange") == 1 and steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_heavy_routes_take_their_total_from_the_counts_and_not_from_the_trips_again(spark, odd_dir):
+    assert "trips.parquet" not in physical_plan(analytics.approx_heavy_routes(spark, odd_dir))
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -16,8 +16,20 @@ from meterlake.streaming.layers import append_to_silver, appended_rows, maintain
 from meterlake.streaming.monitors import lateness_by_file, monitor_quality, record_lateness
 from meterlake.streaming.replay import replay_table
 from meterlake.trips import MONTH, PICKUP
-from tests.builders import CURRENT, DELIVERIES, LATE, LEGACY, bag, delivery, frame, silver_frame, trip, write_file
-from tests.faults import killed_after
+from tests.builders import (
+    CURRENT,
+    DELIVERIES,
+    LATE,
+    LEGACY,
+    bag,
+    data_files,
+    delivery,
+    frame,
+    silver_frame,
+    trip,
+    write_file,
+)
+from tests.faults import killed_after, unreadable
 
 
 @pytest.fixture
@@ -111,6 +123,24 @@ def test_rolling_demand_counts_a_repeated_batch_once_and_reaches_into_the_month_
     assert counts == [("23:00", 1), ("23:15", 1), ("23:30", 1), ("23:45", 2), ("00:00", 1), ("00:15", 1), ("00:30", 1)]
 
 
+def test_a_late_row_replaces_only_its_own_day_of_windows_and_old_copies_expire(lake, send):
+    table = lake.table("demand")
+    maintain_rolling_demand(send(trip("2023-03-14 10:00"), trip()), table)
+    with unreadable(table.partitions()["window_day=2023-03-14"]):
+        send(trip())
+        maintain_rolling_demand(send(trip()), table, editions_kept=1)
+    assert bag(table.read(), "total_trips") == {(1,): 4, (3,): 4}
+    assert len(data_files(table.root)) == 2
+
+
+def test_a_batch_is_compared_with_its_own_days_only(lake, send):
+    table = lake.table("distinct_trips")
+    append_first_seen(send(trip("2023-03-14"), trip(None), trip()), table, "feed")
+    with unreadable(*(table.partitions()[f"pickup_day={day}"] for day in (0, 20230314))):
+        append_first_seen(send(trip(), trip(vendorid=2)), table, "feed")
+    assert bag(table.read(), "pickup_day") == {(0,): 1, (20230314,): 1, (20230315,): 2}
+
+
 def test_copies_are_dropped_across_restarts_whatever_their_time(lake, send):
     table, trips = lake.table("distinct_trips"), [trip(), trip(None), trip("2009-01-01")]
     with killed_after(Table, "append"):

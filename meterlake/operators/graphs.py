@@ -1,22 +1,26 @@
 """Algorithms on a graph given as rows of `src`, `dst` and `weight`, one row per pair of int ids.
 
 Each runs as repeated joins and aggregations until it converges. Progress is written to shared storage, which
-keeps plans short and lets the job survive the loss of an executor.
+keeps plans short and lets the job survive the loss of an executor. The state of the nodes is broadcast to
+the edges if the nodes, which have been counted, are few enough.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.session import session_with
+from meterlake.operators.joins import broadcast_if_few
 from meterlake.storage.scratch import materialize
 
-_EDGES_PER_TASK = 200_000
-_STEPS_PER_CHECK = 12
-_MAX_SWEEPS_PER_LEVEL = 40
+_STEPS_PER_CHECK = 8
+_MOVING_SHARE = 2 / 3
+# A gain below this share of the total weight could be an error of rounding.
+_LEAST_GAIN = 1e-12
 _HUB = 1 << 40
 _LEG_BITS = 20
 
@@ -27,7 +31,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     With probability 1 - `damping`, and always at a dead end, the walk jumps to any node. Jumps are routed
     through one extra node, so that a step is a single join and needs no global sum.
     """
-    links = _stored_for_iteration(edges)
+    links = materialize(edges.select("src", "dst", "weight"))
     ends = links.select("src", "weight").union(links.select("dst", F.lit(0)))
     nodes, count = _store_and_measure(ends.groupBy("src").agg(F.sum("weight").alias("out")), F.count("*"))
     even_share = F.lit(1 / max(count, 1))
@@ -43,13 +47,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     while change and change > tolerance:
         walked = ranks = ranks.select("src", "rank")
         for _ in range(_STEPS_PER_CHECK):
-            walked = moves.join(walked, "src").groupBy(F.col("dst").alias("src")).agg(inflow)
+            flowing = moves.join(broadcast_if_few(walked, count + 1), "src")
+            walked = flowing.groupBy(F.col("dst").alias("src")).agg(inflow)
         compared = walked.join(ranks.toDF("src", "earlier"), "src", "left")
         ranks, change = _store_and_measure(compared, F.sum(F.abs(F.col("rank") - F.col("earlier"))))
 
     ranks = ranks.where(F.col("src") != _HUB)
     share = F.col("rank") / ranks.select(F.sum("rank")).scalar()
-    return materialize(ranks.select(F.col("src").cast("int").alias("node"), share.alias("rank")), edges.sparkSession)
+    return ranks.select(F.col("src").cast("int").alias("node"), share.alias("rank"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -85,56 +90,89 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def communities(edges: DataFrame, resolution: float = 1.0, seed: int = 0) -> DataFrame:
-    """The `community` of each `node`, named after one of its members, by the Louvain method.
+    """The `community` of each `node`, as an arbitrary number, by the Louvain method.
 
-    Direction is ignored. Nodes move to the neighbouring community that raises modularity most; communities
-    then become the nodes of the next level, until none would gain by joining another. A `resolution` above 1
-    gives smaller communities.
+    Direction is ignored. Nodes move to the neighbouring community that raises modularity most, and then whole
+    communities do, in turns, until no move of either kind raises it. A `resolution` above 1 gives smaller
+    communities.
     """
-    links = _stored_for_iteration(edges)
-    links = _summed(links.union(links.select("dst", "src", "weight")))
-    members, count = _store_and_measure(links.selectExpr("src AS node", "src AS community").distinct(), F.count("*"))
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    links, total = _store_and_measure(_summed(both_ways), F.sum("weight"))
+    members, count = _store_and_measure(_each_alone(links), F.count("*"))
+    mover = _Mover(resolution / (total or 1), _LEAST_GAIN * (total or 0), count, seed)
     while True:
-        links, total = _store_and_measure(links, F.sum("weight"))
-        labels = _move_nodes(links, resolution / (total or 1), seed).select("src", "community")
-        earlier_count, count = count, labels.select("community").distinct().count()
-        if count == earlier_count:
-            return materialize(members, edges.sparkSession)
-        members = _relabelled(members, labels, "community")
-        links = _summed(_relabelled(_relabelled(links, labels, "src"), labels, "dst"))
-
-
-def _move_nodes(links: DataFrame, penalty: float, seed: int) -> DataFrame:
-    """Start with every node alone, and let nodes change community until none wants to.
-
-    In each sweep a random part of them may move; if all did, neighbours would trade places for ever.
-    """
-    state = links.groupBy("src").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("src"))
-    state = state.withColumn("coin", F.xxhash64("src", F.lit(seed)))
-    at_home = F.col("target") == F.col("community")
-    others_volume = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0)
-    appeal = F.col("weight") - penalty * F.col("degree") * others_volume
-    favourite = F.max_by("target", F.struct(appeal, at_home, -F.col("target"))).alias("favourite")
-    next_state = {
-        "unsettled": F.col("favourite") != F.col("community"),
-        "community": F.when(F.pmod("coin", F.lit(3)) > 0, F.col("favourite")).otherwise(F.col("community")),
-        "coin": F.xxhash64("coin"),
-    }
-    for _ in range(_MAX_SWEEPS_PER_LEVEL):
+        members, _ = mover.settle(links, members)
+        labels = broadcast_if_few(members, count)
+        between = materialize(_summed(_relabelled(_relabelled(links, labels, "src"), labels, "dst")))
+        merged, any_moved = mover.settle(between, _each_alone(between))
+        if not any_moved:
+            return members.toDF("node", "community")
+        members = _relabelled(members, broadcast_if_few(merged, count), "community")
+
+
+@dataclass(frozen=True)
+class _Mover:
+    penalty: float
+    least_gain: float
+    nodes: int
+    seed: int
+
+    def settle(self, links: DataFrame, members: DataFrame) -> tuple[DataFrame, bool]:
+        """Let `members` (src, community) move until none would gain by it; also tell whether any did.
+
+        Nodes that move at once can spoil each other's gains. So a sweep moves the node with the most to gain and a
+        random share of the others, and is taken back, and the share halved, unless modularity has risen. The one
+        node alone always raises it, so the sweeps end.
+        """
+        degrees = links.groupBy("src").agg(F.sum("weight").alias("degree"))
+        state, modularity, leader = self._judge(links, materialize(degrees.join(members, "src")))
+        share = _MOVING_SHARE
+        for sweep in itertools.count():
+            if leader is None:
+                return state.select("src", "community"), sweep > 0
+            is_drawn = F.pmod(F.xxhash64("src", F.lit(self.seed), F.lit(sweep)), 1 << 40) < int(share * (1 << 40))
+            moves = F.col("gain").isNotNull() & (is_drawn | (F.col("src") == leader))
+            trial = state.withColumn("community", F.when(moves, F.col("favourite")).otherwise(F.col("community")))
+            trial, trial_modularity, trial_leader = self._judge(links, trial)
+            if trial_modularity > modularity:
+                state, modularity, leader = trial, trial_modularity, trial_leader
+                share = min(2 * share, _MOVING_SHARE)
+            else:
+                share /= 2
+
+    def _judge(self, links: DataFrame, state: DataFrame) -> tuple[DataFrame, float, int | None]:
+        """Give each node its `favourite` community and the `gain` of moving there, null if there is none.
+
+        Also returns the modularity as it stands, up to a constant and a factor, and the node with the most to gain.
+        """
+        homes = state.select("src", "degree", "community")
+        volumes = homes.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
         pull = (
             links.where("src != dst")
-            .join(state.selectExpr("src AS dst", "community AS target"), "dst")
+            .join(broadcast_if_few(homes.selectExpr("src AS dst", "community AS target"), self.nodes), "dst")
             .select("src", "target", "weight")
-            .union(state.select("src", "community", F.lit(0)))
+            .union(homes.select("src", "community", F.lit(0)))
             .groupBy("src", "target")
             .agg(F.sum("weight").alias("weight"))
+            .join(broadcast_if_few(volumes, self.nodes), "target")
+            .join(broadcast_if_few(homes, self.nodes), "src")
+        )
+        at_home = F.col("target") == F.col("community")
+        others_volume = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0)
+        appeal = F.col("weight") - self.penalty * F.col("degree") * others_volume
+        home_appeal = F.max(F.when(at_home, appeal))
+        gain = F.max(appeal) - home_appeal
+        judged = pull.groupBy("src", "degree", "community").agg(
+            F.max_by("target", F.struct(appeal, -F.col("target"))).alias("favourite"),
+            F.when(gain > self.least_gain, gain).alias("gain"),
+            home_appeal.alias("home_appeal"),
         )
-        volumes = state.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
-        choices = pull.join(volumes, "target").join(state, "src").groupBy("src", "degree", "community", "coin")
-        state, unsettled = _store_and_measure(choices.agg(favourite).withColumns(next_state), F.count_if("unsettled"))
-        if not unsettled:
-            break
-    return state
+        leader = F.max(F.when(F.col("gain").isNotNull(), F.struct("gain", "src")))["src"]
+        return _store_and_measure(judged, F.sum("home_appeal"), leader)
+
+
+def _each_alone(links: DataFrame) -> DataFrame:
+    return links.selectExpr("src", "src AS community").distinct()
 
 
 def _summed(links: DataFrame) -> DataFrame:
@@ -145,24 +183,8 @@ def _relabelled(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return rows.join(labels.toDF(column, "_label"), column).withColumn(column, F.col("_label")).select(rows.columns)
 
 
-def _stored_for_iteration(edges: DataFrame) -> DataFrame:
-    """Store the edges, and read them in a session whose shuffles are sized for them.
-
-    The caller's session is sized for the rows that the edges sum up, which may be a million times as many.
-    """
-    session: SparkSession = session_with(edges.sparkSession, {})
-    stored = materialize(edges.select("src", "dst", "weight"), session)
-    tasks = math.ceil((stored.count() + 1) / _EDGES_PER_TASK)
-    if tasks < int(session.conf.get("spark.sql.shuffle.partitions")):
-        session.conf.set("spark.sql.shuffle.partitions", tasks)
-    if tasks == 1:
-        # There is no skew to split, and re-planning, compiling or broadcasting would take longer than the work.
-        session.conf.set("spark.sql.adaptive.enabled", False)
-        session.conf.set("spark.sql.codegen.wholeStage", False)
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    return stored
-
-
-def _store_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    observation = Observation()
-    return materialize(rows.observe(observation, measure.alias("value"))), observation.get["value"]
+def _store_and_measure(rows: DataFrame, *measures: Column) -> tuple:
+    """The stored rows, followed by the value of each aggregate over them, all from one job."""
+    observation, names = Observation(), [f"measure_{number}" for number in range(len(measures))]
+    stored = materialize(rows.observe(observation, *[measure.alias(name) for measure, name in zip(measures, names)]))
+    return stored, *map(observation.get.get, names)

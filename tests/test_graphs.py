@@ -63,6 +63,21 @@ def test_planted_communities_are_found(spark):
     assert sorted(map(sorted, found.values())) == [list(group) for group in planted]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["nodes broadcast", "nodes shuffled"])
+def test_no_single_move_raises_the_final_modularity(spark, monkeypatch, no_automatic_broadcast, broadcast_rows):
+    monkeypatch.setattr("meterlake.operators.joins.MAX_BROADCAST_ROWS", broadcast_rows)
+    edges = random_edges(range(16), 40, seed=3)
+    found = dict(communities(as_frame(spark, edges)).collect())
+    weights = np.array([[edges.get((a, b), 0) + edges.get((b, a), 0) for b in found] for a in found])
+    surplus = weights - np.outer(weights.sum(axis=0), weights.sum(axis=0)) / weights.sum()
+
+    def modularity(members):
+        return surplus[np.equal.outer(*[list(members.values())] * 2)].sum()
+
+    moved = (modularity(found | {node: community}) for node in found for community in set(found.values()))
+    assert 0 < max(moved) <= modularity(found) + 1e-9
+
+
 @pytest.mark.parametrize("algorithm", [page_rank, shortest_paths, communities])
 def test_an_empty_graph_gives_no_rows(spark, algorithm):
     assert algorithm(as_frame(spark, {})).isEmpty()

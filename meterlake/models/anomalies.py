@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.models.features import is_plausible
+from meterlake.models.features import Plausible
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.storage.scratch import materialize
 from meterlake.trips import CHARGES, ROUTE
@@ -29,14 +29,14 @@ _BORROWED_TRIPS = 2
 _MIN_SPREAD = 0.1
 
 
-def score_anomalies(trips: DataFrame, zones: Zones) -> DataFrame:
+def score_anomalies(trips: DataFrame, zones: Zones, plausible: Plausible = Plausible()) -> DataFrame:
     """Add to each valid trip a `<signal>_z` per signal, their combined `anomaly_score`, and the `main_reason`.
 
     A trip is compared with the plausible trips of its route other than itself, so that a fault neither hides
     behind its own weight nor distorts the yardstick. It `is_suspect` above a score of `SUSPECT_SCORE`.
     """
     signals = trips.withColumns(
-        {"_counts": is_plausible().cast("int"), **{f"_{name}": F.expr(sql) for name, sql in SIGNALS.items()}}
+        {"_counts": plausible.holds().cast("int"), **{f"_{name}": F.expr(sql) for name, sql in SIGNALS.items()}}
     )
     compared = signals.join(broadcast_if_small(_route_norms(signals, zones)), list(ROUTE))
     deviations = compared.select(*trips.columns, *[_z_score(name).alias(f"{name}_z") for name in SIGNALS])

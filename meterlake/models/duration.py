@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import hour_of_day, is_weekend
-from meterlake.models.features import MAX_MILES, LinearTerms, is_plausible
+from meterlake.models.features import LinearTerms, Plausible
 from meterlake.trips import PICKUP
 
 _TIME_SLOT = ("is_weekend", "hour")
@@ -33,15 +33,16 @@ class DurationModel:
     log_minutes: LinearTerms
     median_minutes: float
     median_miles: float
+    max_miles: float
 
     @classmethod
-    def fit(cls, silver: DataFrame) -> DurationModel:
+    def fit(cls, silver: DataFrame, plausible: Plausible = Plausible()) -> DurationModel:
         medians = silver.select([F.percentile_approx(name, 0.5) for name in ("trip_duration_min", "trip_distance")])
         median_minutes, median_miles = medians.first()
         if median_minutes is None:
             raise ValueError("there are no trips to learn from")
         cells = (
-            _with_features(silver.where(is_plausible()), median_miles)
+            _with_features(silver.where(plausible.holds()), median_miles, plausible.max_miles)
             .groupBy(*_TIME_SLOT, *_CORRIDOR, F.floor(F.col("log_miles") * 4).alias("distance_band"))
             .agg(
                 F.count("*").alias("trips"),
@@ -50,12 +51,13 @@ class DurationModel:
             )
         )
         learner = LinearRegression(labelCol="log_minutes", weightCol="trips", regParam=1e-3, solver="normal")
-        return cls(LinearTerms.fit(cells, [_TIME_SLOT, _CORRIDOR], _NUMBERS, learner), median_minutes, median_miles)
+        terms = LinearTerms.fit(cells, [_TIME_SLOT, _CORRIDOR], _NUMBERS, learner)
+        return cls(terms, median_minutes, median_miles, plausible.max_miles)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_minutes`. Only the pickup time, the two boroughs and the distance are read."""
         predicted = F.exp(self.log_minutes.total()).alias("predicted_minutes")
-        return _with_features(trips, self.median_miles).select(*trips.columns, predicted)
+        return _with_features(trips, self.median_miles, self.max_miles).select(*trips.columns, predicted)
 
     def errors(self, predicted: DataFrame, actual: str = "trip_duration_min") -> DurationErrors:
         guesses = F.col("predicted_minutes"), F.lit(self.median_minutes)
@@ -63,9 +65,9 @@ class DurationModel:
         return DurationErrors(*predicted.select(medians).first())
 
 
-def _with_features(trips: DataFrame, typical_miles: float) -> DataFrame:
+def _with_features(trips: DataFrame, typical_miles: float, max_miles: float) -> DataFrame:
     """An absurd distance says nothing about the ride, so a typical one stands in for it."""
-    miles = F.when(F.col("trip_distance") <= MAX_MILES, F.col("trip_distance")).otherwise(min(typical_miles, MAX_MILES))
+    miles = F.when(F.col("trip_distance") <= max_miles, F.col("trip_distance")).otherwise(min(typical_miles, max_miles))
     log_miles = F.log(F.greatest(miles, F.lit(_SHORTEST_MILES)))
     return trips.withColumns(
         {

@@ -14,22 +14,27 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.columns import text_literal
+from meterlake.functions.columns import all_of, text_literal
 from meterlake.storage.scratch import materialize
 
-# Beyond these, a reading is a fault of the meter rather than a long ride.
-MAX_MILES = 100
-MAX_MINUTES = 180
-MAX_FARE = 500
-
 Category = tuple[str, ...]
 """Columns of which each combination of values, null included, has an effect of its own."""
 
 
-def is_plausible() -> Column:
-    return F.expr(
-        f"trip_distance <= {MAX_MILES} AND trip_duration_min <= {MAX_MINUTES} AND fare_amount <= {MAX_FARE}"
-    )
+@dataclass(frozen=True)
+class Plausible:
+    """The readings beyond which a trip counts as a fault of the meter rather than as a long ride.
+
+    Models do not learn from such trips, but still score them.
+    """
+
+    max_miles: float = 100
+    max_minutes: float = 180
+    max_fare: float = 500
+
+    def holds(self) -> Column:
+        limits = {"trip_distance": self.max_miles, "trip_duration_min": self.max_minutes, "fare_amount": self.max_fare}
+        return all_of(F.col(name) <= limit for name, limit in limits.items())
 
 
 @dataclass(frozen=True)

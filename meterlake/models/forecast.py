@@ -18,8 +18,8 @@ HOURS_PER_WEEK = 168
 _RECENT = timedelta(weeks=8)
 # A zone's own weekly shape counts for half once it has this many trips; until then its borough's prevails.
 _PRIOR_TRIPS = 20 * HOURS_PER_WEEK
-# An hour far above its zone's median, be it a festival or a flood of re-sent rows, will not recur every week.
-_MAX_TIMES_USUAL = 10
+# A level that the same hour of the week has reached in this many weeks is real demand.
+_RECURRING_WEEKS = 3
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,17 @@ class ForecastErrors:
     baseline_by_hour_of_day: float | None
 
 
-def forecast_demand(trips: DataFrame, zones: Zones, history: Period, horizon: Period) -> DataFrame:
+def forecast_demand(
+    trips: DataFrame, zones: Zones, history: Period, horizon: Period, one_off_factor: float = 10
+) -> DataFrame:
     """`forecast_trips` and `baseline_trips` for each zone with a pickup in `history` and each hour of `horizon`.
 
-    Trips outside `history` are not read.
+    Trips outside `history` are not read. Peaks that recur count in full, however high. An hour with over
+    `one_off_factor` times the pickups that its zone recurrently has at that hour of the week, be it a festival or
+    a flood of re-sent rows, counts as that recurring level.
     """
-    weekly = _weekly_forecast(trips.where(history.holds()), zones, history, horizon)
+    hourly = _hourly_pickups(trips.where(history.holds()), history, horizon, one_off_factor)
+    weekly = _weekly_forecast(hourly, zones, history, horizon)
     last_hour = 24 * horizon.day_count - 1
     hours = F.sequence("slot", F.lit(last_hour), F.lit(HOURS_PER_WEEK))
     return (
@@ -73,15 +78,30 @@ def _hours_into(period: Period) -> Column:
     return span_number(PICKUP, SECONDS_PER_HOUR) - span_number(wall_clock(period.start), SECONDS_PER_HOUR)
 
 
-def _weekly_forecast(past: DataFrame, zones: Zones, history: Period, horizon: Period) -> DataFrame:
+def _recent(history: Period) -> Period:
+    return Period(max(history.start, history.end - _RECENT), history.end)
+
+
+def _hourly_pickups(past: DataFrame, history: Period, horizon: Period, one_off_factor: float) -> DataFrame:
+    """Per zone and hour with a pickup: its `slot` in the week, its `count`, and the `trips` to learn from."""
+    same_hour = Window.partitionBy("pulocationid", "slot").orderBy(F.desc("count"))
+    all_weeks = same_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weeks = min(_RECURRING_WEEKS, max(1, history.day_count // 7))
+    recurring = F.zeroifnull(F.nth_value("count", weeks).over(all_weeks))
+    is_one_off = F.col("count") > one_off_factor * F.greatest(recurring, F.lit(1))
+    is_recent = F.expr(_recent(history).holds()).alias("is_recent")
+    return (
+        past.groupBy("pulocationid", _hours_into(horizon).alias("hour"), is_recent)
+        .count()
+        .withColumn("slot", F.pmod("hour", F.lit(HOURS_PER_WEEK)))
+        .withColumn("trips", F.when(is_one_off, F.greatest(recurring, F.lit(1))).otherwise(F.col("count")))
+    )
+
+
+def _weekly_forecast(hourly: DataFrame, zones: Zones, history: Period, horizon: Period) -> DataFrame:
     """One row per zone and `slot`, the hour of a week that starts with the horizon."""
-    recent = Period(max(history.start, history.end - _RECENT), history.end)
-    ceiling = _MAX_TIMES_USUAL * F.median("count").over(Window.partitionBy("pulocationid"))
     per_zone = (
-        past.groupBy("pulocationid", _hours_into(horizon).alias("hour"), F.expr(recent.holds()).alias("is_recent"))
-        .count()
-        .withColumn("trips", F.least("count", ceiling))
-        .groupBy("pulocationid", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot"))
+        hourly.groupBy("pulocationid", "slot")
         .agg(
             F.sum("count").alias("rows"),
             F.sum("trips").alias("trips"),
@@ -112,7 +132,7 @@ def _weekly_forecast(past: DataFrame, zones: Zones, history: Period, horizon: Pe
     city, borough = Window.partitionBy("slot"), Window.partitionBy("slot", "pickup_borough")
     city_share = F.sum("trips").over(city) / F.sum("zone_trips").over(city)
     borough_share = blend(F.sum("trips").over(borough), F.sum("zone_trips").over(borough), city_share)
-    city_week = F.sum("zone_recent").over(city) * (7 / recent.day_count)
+    city_week = F.sum("zone_recent").over(city) * (7 / _recent(history).day_count)
     zone_week = city_week * F.col("zone_trips") / F.sum("zone_trips").over(city)
     return grid.select(
         "pulocationid",

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.models.features import is_plausible
+from meterlake.models.features import Plausible
 from meterlake.trips import STANDARD_RATE
 
 # Miles and minutes that agree to this many digits move in step; the rest is rounding.
 _COLLINEAR = 1e-12
 
 
-def monthly_tariffs(trips: DataFrame) -> DataFrame:
+def monthly_tariffs(trips: DataFrame, plausible: Plausible = Plausible()) -> DataFrame:
     """Least squares of the fare on miles and minutes, per month, over plausible standard-rate trips.
 
     The means and covariances from one scan determine the fit and its `rmse`. A month is left out if miles
@@ -20,7 +20,7 @@ def monthly_tariffs(trips: DataFrame) -> DataFrame:
     """
     miles, minutes, fare = "trip_distance", "trip_duration_min", "fare_amount"
     moments = (
-        trips.where((F.col("ratecodeid") == STANDARD_RATE) & is_plausible())
+        trips.where((F.col("ratecodeid") == STANDARD_RATE) & plausible.holds())
         .groupBy("pickup_month")
         .agg(
             F.count("*").alias("total_trips"),

@@ -8,9 +8,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.money import cents
+from meterlake.functions.money import steps_of
 from meterlake.functions.times import hour_of_day
-from meterlake.models.features import MAX_FARE, LinearTerms
+from meterlake.models.features import LinearTerms, Plausible
 from meterlake.operators.ranks import running_totals
 from meterlake.trips import PICKUP, has_recorded_tip
 
@@ -21,26 +21,29 @@ _FARE_STEPS_PER_DOUBLING = 4
 
 def with_generosity(silver: DataFrame) -> DataFrame:
     """The trips whose tip is known, labelled `generous`."""
-    return silver.where(has_recorded_tip()).withColumn("generous", 5 * cents("tip_amount") >= cents("fare_amount"))
+    generous = 5 * steps_of("tip_amount") >= steps_of("fare_amount")
+    return silver.where(has_recorded_tip()).withColumn("generous", generous)
 
 
 @dataclass(frozen=True)
 class TipModel:
-    """A logistic regression on what is known before the rider pays."""
+    """A logistic regression on what is known before the rider pays. Fares above `max_fare` count as that."""
 
     log_odds: LinearTerms
+    max_fare: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> TipModel:
+    def fit(cls, labelled: DataFrame, max_fare: float = Plausible.max_fare) -> TipModel:
         label = F.col("generous").cast("double").alias("label")
-        cells = _with_steps(labelled).groupBy(*_CATEGORIES, "fare_step", label).agg(F.count("*").alias("trips"))
+        like_trips = _with_steps(labelled, max_fare).groupBy(*_CATEGORIES, "fare_step", label)
+        cells = _with_numbers(like_trips.agg(F.count("*").alias("trips")))
         learner = LogisticRegression(weightCol="trips", family="binomial", regParam=0.01)
-        return cls(LinearTerms.fit(_with_numbers(cells), [(name,) for name in _CATEGORIES], _NUMBERS, learner))
+        return cls(LinearTerms.fit(cells, [(name,) for name in _CATEGORIES], _NUMBERS, learner), max_fare)
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add `score`, the chance of a generous tip. Neither the tip nor the total is read."""
         score = (1 / (1 + F.exp(-self.log_odds.total()))).alias("score")
-        return _with_numbers(_with_steps(trips)).select(*trips.columns, score)
+        return _with_numbers(_with_steps(trips, self.max_fare)).select(*trips.columns, score)
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -53,9 +56,9 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return running_totals(per_score, [], "score", ["hits", "misses"]).select(area).first()[0]
 
 
-def _with_steps(trips: DataFrame) -> DataFrame:
+def _with_steps(trips: DataFrame, max_fare: float) -> DataFrame:
     """Add the whole numbers that tell like trips from others: the `hour` and the `fare_step`."""
-    fare = F.least(F.greatest("fare_amount", F.lit(1)), F.lit(MAX_FARE))
+    fare = F.least(F.greatest("fare_amount", F.lit(1)), F.lit(max_fare))
     fare_step = F.rint(F.log2(fare) * _FARE_STEPS_PER_DOUBLING).cast("int")
     return trips.withColumns({"hour": hour_of_day(PICKUP), "fare_step": fare_step})
 

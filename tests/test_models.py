@@ -10,7 +10,9 @@ from meterlake.dataset import Dataset
 from meterlake.models import queries
 from meterlake.models.anomalies import score_anomalies
 from meterlake.models.demand_shapes import cluster_zones
-from meterlake.models.forecast import forecast_demand
+from meterlake.models.duration import DurationErrors, DurationModel
+from meterlake.models.features import LinearTerms, Plausible
+from meterlake.models.forecast import ForecastErrors, forecast_demand, forecast_errors
 from meterlake.models.tariff import monthly_tariffs
 from meterlake.models.tips import area_under_roc
 from meterlake.plans.silver import typed
@@ -45,6 +47,12 @@ class TestTariff:
             assert fitted.pop(month) == pytest.approx((len(trips), *prices, (squares / len(trips)) ** 0.5), rel=1e-8)
         assert not fitted
 
+    def test_what_is_plausible_is_the_callers_choice(self, spark, zones):
+        rides = [(1, 5), (2, 20), (4, 9), (150, 170)]
+        silver = silver_frame(spark, zones, [trip(trip_distance=miles, minutes=minutes) for miles, minutes in rides])
+        assert monthly_tariffs(silver).first().total_trips == 3
+        assert monthly_tariffs(silver, Plausible(max_miles=200)).first().total_trips == 4
+
     def test_a_month_whose_miles_and_minutes_move_in_step_has_no_fit(self, spark, zones):
         trips = [trip(minutes=3 * miles, trip_distance=miles / 10) for miles in (1, 2, 7)] + [trip("2023-04-01")]
         assert monthly_tariffs(silver_frame(spark, zones, trips)).collect() == []
@@ -100,6 +108,29 @@ def test_a_flood_of_copies_in_one_hour_does_not_become_a_weekly_peak(spark, zone
     assert june.baseline_trips.sum() == pytest.approx(5151 * 30 / 151)
 
 
+def test_a_daily_peak_of_fifty_times_the_other_hours_is_forecast_in_full(spark, zones):
+    hours = (datetime(2023, 1, 1) + timedelta(hours=hour) for hour in range(151 * 24))
+    trips = [row for hour in hours for row in [trip(hour)] * (50 if hour.hour == 8 else 1)]
+    june = forecast_demand(frame(spark, trips), zones, *REPORTING_PERIOD.split_last_month()).toPandas()
+    np.testing.assert_allclose(june.forecast_trips, np.where(june.hour_start.dt.hour == 8, 50, 1), rtol=0.01)
+
+
+class TestErrorReports:
+    def test_duration_errors_worked_out_by_hand(self, spark):
+        model = DurationModel(LinearTerms(0, {}, {}), median_minutes=10, median_miles=2, max_miles=100)
+        trips = spark.createDataFrame([(4, 5), (13, 11), (40, 31)], "trip_duration_min int, predicted_minutes int")
+        assert model.errors(trips) == DurationErrors(model=2, baseline=6)
+        assert model.errors(trips.limit(0)) == DurationErrors(None, None)
+
+    def test_forecast_errors_worked_out_by_hand(self, spark):
+        hours = [datetime(2023, 6, 1, 8), datetime(2023, 6, 2, 8), datetime(2023, 6, 2, 9)]
+        judged = spark.createDataFrame(
+            zip(hours, [5, 1, 0], [3, 3, 1], [1, 1, 1]),
+            "hour_start timestamp_ntz, actual_trips int, forecast_trips int, baseline_trips int",
+        )
+        assert forecast_errors(judged) == ForecastErrors(4 + 4 + 1, 16 + 0 + 1, 0 + 1, 4 + 1)
+
+
 class TestDemandShapes:
     def test_every_zone_lies_nearest_to_the_centre_of_its_own_cluster(self, spark, sample_dir, valid):
         found = queries.zone_demand_clusters(spark, sample_dir).toPandas().set_index("pulocationid").sort_index()

@@ -5,25 +5,29 @@ from __future__ import annotations
 import logging
 import statistics
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.layout.clustering import cluster
 from meterlake.layout.compaction import TARGET_FILE_BYTES, compact
-from meterlake.layout.skipping import file_ranges, files_in_window, record_file_ranges, scan_window
-from meterlake.layout.stats import Size, table_size
+from meterlake.layout.skipping import files_in_window, record_file_ranges, scan_window
+from meterlake.layout.stats import Size, list_files, table_size
 from meterlake.session import small_frame
+from meterlake.sources.footers import bytes_to_read
+from meterlake.storage.files import Journal
 from meterlake.storage.table import Table, changed_partitions
 from meterlake.trips import PICKUP
 
 log = logging.getLogger(__name__)
 
 CLUSTER_COLUMNS = (PICKUP, "pickup_borough")
+_CHECK_COLUMNS = ("pickup_borough", "fare_amount", "trip_distance")
 
 # A lone file spans the whole month and every borough; four are the fewest that can be narrower in both.
 MIN_FILES_PER_MONTH = 4
@@ -41,8 +45,15 @@ class OptimizeReport:
         return percent_gained(self.millis_before, self.millis_after)
 
 
-def percent_gained(before: float, after: float) -> float | None:
-    return round(100 * (before - after) / before, 1) if before else None
+class _Cost(NamedTuple):
+    millis: float
+    files: int
+    bytes_read: int | None
+    file_bytes: int
+
+
+def percent_gained(before: float | None, after: float | None) -> float | None:
+    return round(100 * (before - after) / before, 1) if before and after is not None else None
 
 
 def check_query(silver: DataFrame) -> DataFrame:
@@ -55,25 +66,29 @@ def check_query(silver: DataFrame) -> DataFrame:
 
 
 def median_millis(query: Callable[[], DataFrame], repeats: int) -> float:
-    """Plan and run a query `repeats` times, discarding its rows. From three on, a cold run does not count."""
+    """Plan and run a query `repeats` times, discarding its rows, after one run that warms caches and code."""
 
     def run() -> float:
         start = time.perf_counter()
         query().write.format("noop").mode("append").save()
         return 1000 * (time.perf_counter() - start)
 
+    run()
     return round(statistics.median(run() for _ in range(repeats)), 1)
 
 
-def optimize_silver(silver: Table, target_bytes: int = TARGET_FILE_BYTES, repeats: int = 1) -> OptimizeReport:
+def optimize_silver(silver: Table, target_bytes: int = TARGET_FILE_BYTES, repeats: int = 3) -> OptimizeReport:
     """Merge silver's small files and cluster them by pickup time and borough, both in one rewrite.
 
     Months whose files have not changed since the last call are left as they are.
     """
     millis_before, size_before = _measure_check_query(silver, repeats)
-    if changed := changed_partitions(silver.stamps(), since=file_ranges(silver).absorbed()):
+    clusterings = Journal(silver.files, f"{silver.root}/_clustered")
+    last = clusterings.last_number()
+    if changed := changed_partitions(silver.stamps(), since=clusterings.read(last) if last else {}):
         cluster(silver, CLUSTER_COLUMNS, target_bytes, MIN_FILES_PER_MONTH, only=changed)
-        record_file_ranges(silver, clustered=silver.stamps())
+        record_file_ranges(silver)
+        clusterings.write(last + 1, silver.stamps())
     millis_after, size_after = _measure_check_query(silver, repeats)
     report = OptimizeReport(millis_before, millis_after, size_before, size_after)
     log.info("%s: %s, %s%% gained", silver.name, report, report.percent_gained)
@@ -91,15 +106,22 @@ def benchmark_layouts(
     """Compact and then cluster silver, measuring two queries on each of the three layouts.
 
     One query aggregates everything, the other fetches one borough's trips from `start` to `end`. The bytes
-    read are the full sizes of the files that a query opens. Gains are against the layout as it was found.
+    read are those of the footers and of the column chunks that a query needs, in the row groups that it cannot
+    skip; they are null on storage that PyArrow cannot reach. `file_bytes` are the full sizes of the opened
+    files. Times are medians of warm runs, and gains are against the layout as it was found.
     """
 
-    def measure_window() -> tuple[float, Size]:
+    def measure_aggregate() -> _Cost:
+        millis = median_millis(partial(check_query, silver.read()), repeats)
+        return _cost(millis, list_files(silver), _CHECK_COLUMNS, {})
+
+    def measure_window() -> _Cost:
         record_file_ranges(silver)
-        sizes = files_in_window(silver, start, end, borough).values()
-        return median_millis(partial(scan_window, silver, start, end, borough), repeats), Size(len(sizes), sum(sizes))
+        millis = median_millis(partial(scan_window, silver, start, end, borough), repeats)
+        files = files_in_window(silver, start, end, borough)
+        return _cost(millis, files, silver.edition().schema.names, {"pickup_borough": borough})
 
-    measures = {"full_aggregate": partial(_measure_check_query, silver, repeats), "selective_window": measure_window}
+    measures = {"full_aggregate": measure_aggregate, "selective_window": measure_window}
     rewrites = {
         "as_found": lambda: None,
         "compacted": lambda: compact(silver, target_bytes),
@@ -109,17 +131,23 @@ def benchmark_layouts(
     for layout, rewrite in rewrites.items():
         rewrite()
         for name, measure in measures.items():
-            millis, size = measure()
-            first_millis, first_size = as_found.setdefault(name, (millis, size))
-            gains = percent_gained(first_millis, millis), percent_gained(first_size.bytes, size.bytes)
-            results.append((layout, name, millis, size.files, size.bytes, *gains))
+            cost = measure()
+            first = as_found.setdefault(name, cost)
+            gains = percent_gained(first.millis, cost.millis), percent_gained(first.bytes_read, cost.bytes_read)
+            results.append((layout, name, *cost, *gains))
     return small_frame(
         silver.spark,
         results,
-        "layout string, query string, median_millis double, files_read bigint, bytes_read bigint, "
+        "layout string, query string, median_millis double, files_read bigint, bytes_read bigint, file_bytes bigint, "
         "time_gained_pct double, bytes_gained_pct double",
     )
 
 
 def _measure_check_query(silver: Table, repeats: int) -> tuple[float, Size]:
     return median_millis(partial(check_query, silver.read()), repeats), table_size(silver)
+
+
+def _cost(millis: float, files: DataFrame, columns: Sequence[str], equal_to: Mapping[str, str]) -> _Cost:
+    all_known = F.count("bytes") == F.count("*")
+    totals = F.count("*"), F.when(all_known, F.zeroifnull(F.sum("bytes"))), F.zeroifnull(F.sum("length"))
+    return _Cost(millis, *bytes_to_read(files.select("path", "length"), columns, equal_to).agg(*totals).first())

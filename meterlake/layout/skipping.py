@@ -7,7 +7,6 @@ file's range is kept in a small table beside silver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,31 +15,35 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import wall_clock
 from meterlake.layout.stats import list_files
 from meterlake.plans.silver import in_months_between, trips_in_window
+from meterlake.storage.summaries import refresh_summary
 from meterlake.storage.table import Table
-from meterlake.trips import PICKUP
+from meterlake.trips import MONTH, PICKUP
 
 
 def file_ranges(silver: Table) -> Table:
-    return Table(silver.spark, f"{silver.name}_file_ranges", f"{silver.root}_file_ranges")
+    return silver.beside("file_ranges")
 
 
-def record_file_ranges(silver: Table, clustered: Mapping[str, str] | None = None) -> None:
-    """Store the first and the last pickup of each borough in each file, and the stamps of `clustered` months."""
-    groups = silver.read_files().groupBy("_metadata.file_path", "pickup_borough")
-    ranges = groups.agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"))
-    file_ranges(silver).overwrite(ranges, absorbed=clustered)
+def record_file_ranges(silver: Table) -> list[str]:
+    """Store the first and the last pickup of each borough in each file. Reads only changed months, and names them."""
+
+    def ranges(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*MONTH, "_metadata.file_path", "pickup_borough")
+        return groups.agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"))
+
+    return refresh_summary(silver, file_ranges(silver), ranges)
 
 
 def scan_window(silver: Table, start: datetime, end: datetime, borough: str | None = None) -> DataFrame:
     """Trips picked up from `start` until before `end`, in one borough if it is given."""
     if not file_ranges(silver).exists():
         return trips_in_window(silver.read(), start, end, borough)
-    files = files_in_window(silver, start, end, borough)
+    files = [file.path for file in files_in_window(silver, start, end, borough).collect()]
     return trips_in_window(silver.read_folders(silver.edition(), files), start, end, borough)
 
 
-def files_in_window(silver: Table, start: datetime, end: datetime, borough: str | None = None) -> dict[str, int]:
-    """The path and size of each file that `scan_window` reads once ranges have been recorded.
+def files_in_window(silver: Table, start: datetime, end: datetime, borough: str | None = None) -> DataFrame:
+    """The `path` and `length` of each file that `scan_window` reads once ranges have been recorded.
 
     Files never change, so a range cannot go out of date. A file that came later has none, and is read.
     """
@@ -49,4 +52,4 @@ def files_in_window(silver: Table, start: datetime, end: datetime, borough: str
         overlaps &= F.col("pickup_borough").eqNullSafe(borough)
     verdicts = file_ranges(silver).read_files().groupBy("file_path").agg(F.bool_or(overlaps).alias("needed"))
     files = list_files(silver).where(in_months_between(start, end)).select("path", "length", "_metadata.file_path")
-    return dict(files.join(verdicts.where("NOT needed"), "file_path", "left_anti").drop("file_path").collect())
+    return files.join(verdicts.where("NOT needed"), "file_path", "left_anti").drop("file_path")

@@ -1,6 +1,7 @@
 """Rewrites change a table's files and never its rows."""
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 from meterlake.dataset import Dataset
 from meterlake.layout.clustering import cluster
 from meterlake.layout.compaction import RowsChanged, compact
-from meterlake.layout.optimize import benchmark_layouts, optimize_silver
+from meterlake.layout.optimize import benchmark_layouts, median_millis, optimize_silver
+from meterlake.layout.queries import table_layout_stats
 from meterlake.layout.skipping import record_file_ranges, scan_window
 from meterlake.layout.stats import describe_partitions, partition_sizes, table_size
+from meterlake.sql_views import VALID_TRIPS_SQL
 from meterlake.storage.table import Table, changed_partitions
 from meterlake.trips import MONTH, PICKUP
 from tests.builders import bag, data_files, odd_trips, silver_frame, trip
+from tests.comparison import assert_matches_sql
+from tests.faults import unreadable
 
 
 @pytest.fixture
@@ -33,6 +38,19 @@ def test_partition_figures_match_storage(spark, lake, zones):
     assert bag(describe_partitions(lake.silver)) == {(2023, 1, 3, *times, *size): 1}
 
 
+def test_the_layout_of_a_dataset_lists_every_month(spark, odd_dir):
+    months = table_layout_stats(spark, odd_dir).where("num_files > 0 AND size_bytes > 100 * num_files")
+    contents = f"""SELECT pickup_year, pickup_month, count(*) AS row_count, min({PICKUP}) AS min_pickup,
+                   max({PICKUP}) AS max_pickup FROM {VALID_TRIPS_SQL} GROUP BY ALL"""
+    assert_matches_sql(months.drop("num_files", "size_bytes"), contents, odd_dir)
+
+
+def test_a_timing_leaves_out_the_first_run(spark):
+    with mock.patch("meterlake.layout.optimize.time") as clock:
+        clock.perf_counter.side_effect = [0, 90, 0, 1, 0, 7, 0, 2]
+        assert median_millis(lambda: spark.range(1), repeats=3) == 2000
+
+
 class TestCompaction:
     def test_a_table_without_files_has_nothing_to_merge(self, spark, table):
         table.overwrite(spark.range(0).selectExpr("id", "'a' AS part"), ["part"])
@@ -93,6 +111,15 @@ def test_a_window_opens_only_the_files_that_may_hold_its_trips(spark, lake, zone
     assert scan_window(lake.silver, datetime(2023, 4, 1), datetime(2023, 4, 2)).collect() == []
 
 
+def test_file_ranges_are_recorded_again_for_changed_months_only(spark, lake, zones):
+    lake.silver.overwrite(silver_frame(spark, zones, [trip("2023-02-05"), trip()]), MONTH)
+    record_file_ranges(lake.silver)
+    lake.silver.append(silver_frame(spark, zones, [trip("2023-03-20")]))
+    with unreadable(lake.silver.partitions()["pickup_year=2023/pickup_month=2"]):
+        assert record_file_ranges(lake.silver) == ["pickup_year=2023/pickup_month=3"]
+        assert len(scan_window(lake.silver, datetime(2023, 2, 10), datetime(2023, 3, 16)).inputFiles()) == 1
+
+
 def test_optimized_silver_has_the_same_rows_and_columns_in_fewer_files(spark, lake, zones):
     silver = silver_frame(spark, zones, odd_trips(600, ["a"], seed=7))
     lake.silver.overwrite(silver.repartition(8), MONTH)
@@ -117,3 +144,5 @@ def test_the_benchmark_shows_that_clustering_narrows_a_selective_query(spark, la
     assert [measured["full_aggregate", layout].files_read for layout in ("as_found", "compacted")] == [24, 6]
     assert [measured["selective_window", layout].files_read for layout in ("as_found", "compacted")] == [8, 2]
     assert measured["selective_window", "clustered"].bytes_read < measured["selective_window", "compacted"].bytes_read
+    aggregate = measured["full_aggregate", "compacted"]
+    assert 0 < aggregate.bytes_read < aggregate.file_bytes / 4

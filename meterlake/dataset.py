@@ -60,9 +60,9 @@ class Dataset:
     def zones(self) -> Zones:
         return Zones(self.table("zones"))
 
-    def first_load(self) -> DataFrame:
-        """All rows of the first load in the bronze types, repeats and invalid rows included."""
-        tables = map(self.table, FIRST_LOAD)
+    def first_load(self, names: Sequence[str] = FIRST_LOAD) -> DataFrame:
+        """All rows of the first load's tables `names` in the bronze types, repeats and invalid rows included."""
+        tables = map(self.table, names)
         return union_all(
             rows.selectExpr("source_file", *conformed_columns(rows.drop("source_file").schema, TRIP_SCHEMA))
             for rows in tables

@@ -14,7 +14,7 @@ import tokenizers
 # The word pattern that a byte-level pre-tokenizer implies.
 _BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BEYOND_LATIN = re.compile("[^\x00-˿]")
+_BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 
 
 def byte_spellings() -> list[str]:

@@ -80,7 +80,7 @@ def parse_blocks(html: str) -> list[Block]:
     Scripts, styles, controls and hidden elements give no text. Unclosed and stray tags are tolerated.
     """
     parser = BlockParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     parser.close()
     return parser.blocks
 

@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "",
     "It's 12,345 — isn't it?! 'S ''ll",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
-    "ΟΔΟΣ İstanbul ǅ ẞ é Å",
-    "a\x00b\x1cc\x85d\xa0e​f g﻿  \r\n\t",
-    "日本語のテキスト 한국어 🚕👩‍👩‍👧 ½ ٣",
+    "ΟΔΟΣ İstanbul ǅ ẞ e\u0301 \u212b",
+    "a\x00b\x1cc\x85d\xa0e\u200bf\u2028g\ufeff  \r\n\t",
+    "日本語のテキスト 한국어 🚕👩\u200d👩\u200d👧 ½ ٣",
     *("a" * length for length in range(SHORT_WORD_BYTES - 2, SHORT_WORD_BYTES + 3)),
     prose(3000, 1).replace(" ", ""),
     "!" * 1001,
@@ -62,8 +62,8 @@ def test_any_texts(pair, texts):
 
 def test_marks_and_characters_that_unicode_versions_disagree_on(pair):
     characters = [chr(code) for code in range(0x1F000) if unicodedata.combining(chr(code)) or code % 41 == 0]
-    characters += ["Ᲊ", "Ɤ", "\U00010d50", "\U00011935\U00011930", "\U00010940"]
-    assert_same(pair, [f"a{c}̣ !{c}1" for c in characters if unicodedata.category(c[0]) != "Cs"])
+    characters += ["\u1c89", "\ua7cb", "\U00010d50", "\U00011935\U00011930", "\U00010940"]
+    assert_same(pair, [f"a{c}\u0323 !{c}1" for c in characters if unicodedata.category(c[0]) != "Cs"])
 
 
 def test_byte_level_tokens_decode_to_the_very_text(odd_documents, no_documents):

@@ -21,7 +21,7 @@ def test_a_kernel_sees_whole_texts_in_small_slices(spark):
 def test_bytes_that_are_not_utf8_do_not_stop_a_kernel(spark):
     # Corrupted on purpose.
     rows = spark.sql("SELECT string(X'61FF62') AS text")
-    assert annotate(rows, "text", "copy string", lambda texts: [texts.to_pylist()]).first()["copy"] == "a�b"
+    assert annotate(rows, "text", "copy string", lambda texts: [texts.to_pylist()]).first()["copy"] == "a\ufffdb"
 
 
 def test_a_sample_keeps_to_its_bound_however_rows_repeat_or_are_partitioned(spark):
@@ -33,7 +33,7 @@ def test_a_sample_keeps_to_its_bound_however_rows_repeat_or_are_partitioned(spar
 
 
 def test_words_are_split_at_ascii_white_space_only():
-    texts = [text or "" for _, text, *_ in ODD_ROWS] + [" a  b\x1cc d "]
+    texts = [text or "" for _, text, *_ in ODD_ROWS] + [" a  b\x1cc\u2003d "]
     words = Words.of(pa.array(["left out", *texts]).slice(1))
     spelled = np.split(np.array(words.vocabulary.to_pylist(), object)[words.codes], offsets_of(words.lengths)[1:-1])
     assert list(map(list, spelled)) == list(map(words_of, texts))

@@ -55,7 +55,7 @@ class TestBlocks:
             ('<title>t</title><script>x = "</p>"</script><style>p {}</style><!-- <p>c --><p>a', ["a"]),
             ('<p><b>a<p>b</i></div><P hidden>c</P><div style="DISPLAY: none"><p>d</div>e', ["a", "b", "e"]),
             ("<p>a<button>b</button><svg><text>c</text></svg>d<![if x]>", ["ad"]),
-            ('<p title="1 > 0">a&#' + "9" * 5000 + ";", ["a�"]),
+            ('<p title="1 > 0">a&#' + "9" * 5000 + ";", ["a\ufffd"]),
             ("<div>" * 50_000 + "deep", ["deep"]),
         ],
         ids=["white space", "references", "unseen", "unclosed and hidden", "controls", "overlong", "deep"],

@@ -223,9 +223,10 @@ def test_scratch_space_lies_in_the_shared_folder_of_the_session(spark):
     assert all(Path(name.removeprefix("file:")).is_relative_to(shared) for name in stored.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(cluster, "step")

@@ -35,21 +35,21 @@ def annotate(
     of a partition. A null text reaches it as an empty one, and bytes that are not UTF-8 as U+FFFD.
     """
     added = StructType.fromDDL(ddl)
-    types, kept = to_arrow_schema(added).types, rows.drop(*added.names).columns
-    # The caller's columns travel under plain names, because `mapInArrow` trips over those that need quoting.
-    passing = [f"_passing_{number}" for number in range(len(kept))]
-    names = passing + added.names
+    types = to_arrow_schema(added).types
     valid = rows.withColumn(text_column, F.make_valid_utf8(F.col(text_column).cast("string")))
-    inputs = valid.select(*map(quoted, kept)).toDF(*passing)
-    text = passing[[name.lower() for name in kept].index(text_column.lower())]
+    # The caller's columns travel under plain names, because `mapInArrow` trips over those that need quoting.
+    plain = {name: f"_passing_{number}" for number, name in enumerate(valid.columns)}
+    inputs, kept = valid.toDF(*plain.values()), valid.drop(*added.names).columns
+    text, passing = plain[text_column], [plain[name] for name in kept]
+    schema = StructType([*inputs.select(passing).schema, *added])
 
     def annotate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text, slice_bytes):
-                results = kernel(part[text].cast(pa.string()).fill_null(""))
-                yield pa.RecordBatch.from_arrays([*part.columns, *map(_as_array, results, types)], names)
+                results = map(_as_array, kernel(part[text].cast(pa.string()).fill_null("")), types)
+                yield pa.RecordBatch.from_arrays([*part.select(passing).columns, *results], schema.names)
 
-    return inputs.mapInArrow(annotate_batches, StructType([*inputs.schema, *added])).toDF(*kept, *added.names)
+    return inputs.mapInArrow(annotate_batches, schema).toDF(*kept, *added.names)
 
 
 def slices(batch: pa.RecordBatch, text_column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterlake.llm.ngram_rows import COUNTS_DDL, KEY_BITS, KEYS_DDL, pack_counts, pack_keys, unpack_counts, unpack_keys
@@ -28,8 +28,9 @@ from meterlake.llm.sequences import Words, owners_of, positions_of
 BLOCK_BYTES = 8 << 20
 
 _BYTES_PER_ROW = 32
+_MOST_TASKS = 100_000
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_ADDRESS_DDL = "block bigint, n bigint, partition bigint"
+_ADDRESS_DDL = "block int, n int, partition int"
 
 
 def score_documents(
@@ -53,36 +54,42 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
-    scored, parts = _in_blocks(documents.select(F.col(id_column).alias("id"), _text(text_column)), block_bytes)
-    if training is None:
-        ngrams = _explode(scored, order, parts).withColumns({"is_counted": F.lit(True), "is_asked": F.lit(True)})
-    else:
-        counted, counted_parts = _in_blocks(training.select(id_column, _text(text_column)), block_bytes)
-        parts += counted_parts
-        asking = _explode(scored, order, parts).withColumn("is_counted", F.lit(False))
-        ngrams = asking.union(_explode(counted, order, parts).withColumn("is_counted", F.lit(True)))
-        ngrams = ngrams.withColumn("is_asked", ~F.col("is_counted"))
-    joined = ngrams.groupBy("n", "partition").applyInArrow(_count_and_join, f"{_ADDRESS_DDL}, {COUNTS_DDL}")
     leave_own_out = training is None
+    size = _text_bytes(documents, text_column) + (0 if leave_own_out else _text_bytes(training, text_column))
+    parts = max(math.ceil(size / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
+    if parts > 1 << (64 - KEY_BITS):
+        raise ValueError("the corpus has more blocks than keys can tell apart; raise block_bytes")
+    scored = _in_blocks(documents, id_column, text_column, parts)
+    ngrams = _explode(scored, order, parts, is_counted=leave_own_out, is_asked=True)
+    if not leave_own_out:
+        counted = _in_blocks(training, id_column, text_column, parts)
+        ngrams = ngrams.union(_explode(counted, order, parts, is_counted=True, is_asked=False))
+    count_tables = _dealt_evenly(ngrams, parts, "partition", "n")
+    joined = count_tables.applyInArrow(_count_and_join, f"{_ADDRESS_DDL}, {COUNTS_DDL}")
 
     def sum_block(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_per_document(block, counts, order, parts, backoff, leave_own_out)
 
     ddl = f"id {scored.schema['id'].dataType.simpleString()}, n_words bigint, log10_score double, n_backoffs bigint"
-    sums = scored.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(sum_block, ddl)
+    blocks = _dealt_evenly(scored, parts, "block").cogroup(_dealt_evenly(joined, parts, "block"))
+    sums = blocks.applyInArrow(sum_block, ddl)
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words")).alias("perplexity")
     return sums.select(F.col("id").alias(id_column), "n_words", "log10_score", perplexity, "n_backoffs")
 
 
-def _text(text_column: str) -> Column:
-    return F.make_valid_utf8(F.coalesce(F.col(text_column), F.lit(""))).alias("text")
+def _text_bytes(documents: DataFrame, text_column: str) -> int:
+    return documents.agg(F.sum(F.zeroifnull(F.octet_length(text_column)) + _BYTES_PER_ROW)).first()[0] or 0
 
 
-def _in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Deal the rows into blocks of about `block_bytes`, and say how many there are."""
-    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    blocks = max(math.ceil(size / block_bytes), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), F.lit(blocks))), blocks
+def _in_blocks(documents: DataFrame, id_column: str, text_column: str, blocks: int) -> DataFrame:
+    text = F.make_valid_utf8(F.coalesce(F.col(text_column), F.lit("")))
+    block = F.pmod(F.xxhash64(id_column, text_column), blocks).cast("int")
+    return documents.select(F.col(id_column).alias("id"), text.alias("text"), block.alias("block"))
+
+
+def _dealt_evenly(rows: DataFrame, count: int, number: str, *further_keys: str) -> GroupedData:
+    """Group by a column of numbers below `count`, dealt to tasks in turn. Hashing would load them unevenly."""
+    return rows.repartitionById(min(count, _MOST_TASKS), number).groupBy(number, *further_keys)
 
 
 def _ngram_keys(words: Words, order: int, partitions: int) -> Iterator[np.ndarray]:
@@ -102,21 +109,23 @@ def _ngram_keys(words: Words, order: int, partitions: int) -> Iterator[np.ndarra
         yield (ngrams % np.uint64(partitions)) << np.uint64(KEY_BITS) | ngrams >> np.uint64(64 - KEY_BITS)
 
 
-def _explode(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
+def _explode(blocks: DataFrame, order: int, parts: int, is_counted: bool, is_asked: bool) -> DataFrame:
     """The distinct n-grams of each block with their counts, by rising key, in one row per order and partition."""
 
     def explode_block(block: pa.Table) -> pa.Table:
         tables = []
-        for n, keys in enumerate(_ngram_keys(Words.of(block["text"].combine_chunks()), order, partitions)):
+        for n, keys in enumerate(_ngram_keys(Words.of(block["text"].combine_chunks()), order, parts)):
             keys, counts = np.unique(keys, return_counts=True)
-            filled, starts = np.unique((keys >> np.uint64(KEY_BITS)).astype(np.int64), return_index=True)
+            filled, starts = np.unique((keys >> np.uint64(KEY_BITS)).astype(np.int32), return_index=True)
             offsets = np.append(starts, len(keys))
             address = {"block": np.full_like(filled, block["block"][0].as_py()), "n": np.full_like(filled, n)}
             packed = {"partition": filled, **pack_keys(keys, offsets), **pack_counts(counts, offsets)}
             tables.append(pa.table(address | packed))
         return pa.concat_tables(tables)
 
-    return blocks.groupBy("block").applyInArrow(explode_block, f"{_ADDRESS_DDL}, {KEYS_DDL}, {COUNTS_DDL}")
+    ddl = f"{_ADDRESS_DDL}, {KEYS_DDL}, {COUNTS_DDL}"
+    ngrams = _dealt_evenly(blocks, parts, "block").applyInArrow(explode_block, ddl)
+    return ngrams.withColumns({"is_counted": F.lit(is_counted), "is_asked": F.lit(is_asked)})
 
 
 def _count_and_join(ngrams: pa.Table) -> pa.Table:

@@ -84,8 +84,9 @@ def drop_near_duplicates(
     members = _members(documents, shingle_words, max_distance, id_column, text_column)
     identity, copy = private_name("identity"), private_name("copy")
     first = F.min(F.struct(F.col("identity.id").isNull(), "identity"))["identity"]
-    keepers = members.groupBy("root").agg(first.alias(identity)).select(identity)
-    identified = documents.withColumn(identity, _identity(id_column, text_column))
+    # As text, the key needs no cast for the join, which can then use the shuffle that has removed repeated rows.
+    keepers = members.groupBy("root").agg(F.to_json(first).alias(identity)).select(identity)
+    identified = documents.withColumn(identity, F.to_json(_identity(id_column, text_column)))
     once_each = top_per_group(identified, [identity], [F.col(id_column)], 1, copy)
     return once_each.join(keepers, identity, "left_semi").drop(identity, copy)
 

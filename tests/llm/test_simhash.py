@@ -14,6 +14,7 @@ from meterlake.llm.queries import simhash_groups
 from meterlake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.builders import bag
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tests.plans import physical_plan
 
 
 def fingerprint(text):
@@ -75,6 +76,11 @@ def test_a_mass_of_copies_and_a_near_copy_go_but_another_text_with_their_id_stay
     assert bag(drop_near_duplicates(documents(spark, *rows)), "doc_id", "text") == {rows[0]: 1, rows[-1]: 1}
 
 
+def test_texts_are_shuffled_once(spark, no_automatic_broadcast):
+    plan = physical_plan(drop_near_duplicates(documents(spark, (1, "a"), (2, "b"))))
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     marks = {row["doc_id"]: fingerprint(row["text"]) for row in rows}

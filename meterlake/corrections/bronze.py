@@ -35,6 +35,7 @@ def merge_supplements(bronze: Table, supplements: DataFrame) -> MergeReport:
     pickups on the supplements' days are read. Stored files are not touched, and the inserted rows carry the
     report's `load_id`.
     """
+    _require_deliveries(bronze)
     load_id, offered, written = new_load_id(), supplements.count(), Observation()
     first_file_first = supplements.select("source_file", *supplements.drop("source_file").columns)
     unseen = unseen_rows(first_file_first, _deliveries_on_days_of(supplements, bronze), TRIP_IDENTITY)
@@ -56,11 +57,15 @@ def merge_summary(bronze: DataFrame, report: MergeReport) -> DataFrame:
 
 def apply_reissues(bronze: Table, late: DataFrame, deliveries: DataFrame) -> None:
     """Swap each reissued file's partition for its latest edition, so that two editions never show together."""
-    if list(bronze.edition().partition_by) != [DELIVERY]:
-        raise ValueError(f"{bronze.name} must be partitioned by {DELIVERY} to have files replaced")
+    _require_deliveries(bronze)
     bronze.replace_partitions(reissued_rows(late, deliveries).withColumn(DELIVERY, F.col("replaces_file")))
 
 
+def _require_deliveries(bronze: Table) -> None:
+    if list(bronze.edition().partition_by) != [DELIVERY]:
+        raise ValueError(f"{bronze.name} must be partitioned by {DELIVERY} to take late files")
+
+
 def _deliveries_on_days_of(trips: DataFrame, bronze: Table) -> DataFrame:
     """The rows of the deliveries that share a pickup day with `trips`, by a list of days kept beside bronze."""
     day, days = day_of(PICKUP).alias("pickup_day"), bronze.beside("pickup_days")

@@ -14,8 +14,6 @@ from pyspark.sql import SparkSession
 # The fixed columns of Spark's `binaryFile` source. Files stay unopened as long as `content` is not selected.
 LISTING_DDL = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
-_NOTES_PER_HINT = 8
-
 # The only paths that may ever be removed.
 _made_by_this_process: set[str] = set()
 
@@ -163,8 +161,8 @@ class Journal:
     def write(self, number: int, content: Any) -> None:
         """Raises FileExistsError if another writer has taken the number."""
         self._files.write_note(self.path(number), content)
-        if number % _NOTES_PER_HINT == 0:
-            self._files.write_hint(self._hint, number)
+        # Notes before this one may expire, so counting on from an older hint could stop at a gap.
+        self._files.write_hint(self._hint, number)
 
     def path(self, number: int) -> str:
         return f"{self.folder}/{number:09d}.json"

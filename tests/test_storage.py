@@ -171,6 +171,13 @@ class TestExpiry:
         assert (expiry.freed_files, expiry.left[2:]) == (0, table.unused_folders())
         assert data_files(table.root) == files
 
+    def test_the_newest_edition_is_found_beyond_the_gap_that_a_later_process_leaves(self, table, monkeypatch):
+        monkeypatch.setattr("meterlake.storage.files._made_by_this_process", set())
+        for batch in range(3):
+            table.record_absorbed({"batch": batch})
+            table.expire()
+        assert (table.edition_numbers(), table.absorbed()) == ([1, 2, 3, 6], {"batch": 2})
+
 
 def test_a_path_of_the_callers_is_never_removed(table, rows):
     location = table.overwrite(rows(("a", 1))).location

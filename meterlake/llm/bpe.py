@@ -20,8 +20,6 @@ from meterlake.llm.bpe_words import WordSplitter, added_word, byte_spellings
 from meterlake.llm.frames import annotate
 from meterlake.llm.sequences import lists_of, offsets_of
 
-_SLICE_BYTES = 2 << 20
-
 
 class Tokenizer:
     """A vocabulary with its merges. It adds no special tokens, and neither truncates nor pads."""
@@ -80,9 +78,7 @@ class Tokenizer:
 
 def encode(documents: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
     """Add `token_ids` for each whole text; a null text has none."""
-    return annotate(
-        documents, text_column, "token_ids array<int>", lambda texts: [tokenizer.encode(texts)], _SLICE_BYTES
-    )
+    return annotate(documents, text_column, "token_ids array<int>", lambda texts: [tokenizer.encode(texts)])
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
@@ -105,7 +101,7 @@ def round_trip(documents: DataFrame, tokenizer: Tokenizer, text_column: str = "t
         token_ids = tokenizer.encode(texts)
         return [token_ids, tokenizer.decode(token_ids)]
 
-    both = annotate(documents, text_column, "token_ids array<int>, decoded string", there_and_back, _SLICE_BYTES)
+    both = annotate(documents, text_column, "token_ids array<int>, decoded string", there_and_back)
     return both.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),

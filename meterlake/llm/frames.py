@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlake.functions.columns import quoted
-
 WORD = r"[^\x20\x09-\x0D]+"
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 TextKernel = Callable[[pa.StringArray], Sequence]
 """Gives, for some texts, one array or list per result column."""
@@ -58,6 +56,8 @@ def slices(batch: pa.RecordBatch, text_column: str, slice_bytes: int = SLICE_BYT
     starts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)[1].tolist()
     for start, stop in zip(starts, [*starts[1:], len(batch)]):
         yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and Arrow would keep what it has freed from the next task's NumPy arrays.
+    pa.default_memory_pool().release_unused()
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Mapping[str, Column]) -> DataFrame:

@@ -130,6 +130,12 @@ class Table:
         folders = self.partitions(edition).values() if edition.relocated else [edition.location]
         return self.read_folders(edition, folders)
 
+    def read_partitions(self, names: Iterable[str]) -> DataFrame:
+        """The current rows of those named partitions that exist. No other is listed, however long the history."""
+        edition = self.edition()
+        folders = {edition.relocated.get(name, f"{edition.location}/{name}") for name in names}
+        return self.read_folders(edition, sorted(filter(self.files.exists, folders)))
+
     def read_folders(self, edition: Edition, folders: Iterable[str]) -> DataFrame:
         """The rows in some of an edition's partition folders or files, without listing the others."""
         reader = self.spark.read.schema(edition.schema).option("basePath", self.data_folder)

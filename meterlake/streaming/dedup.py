@@ -27,8 +27,8 @@ def append_first_seen(trips: DataFrame, table: Table, feed: str, period: Period
     edition = table.create_if_missing(rows.withColumns(filing).schema, [SHELF])
 
     def add(batch: DataFrame, _: int) -> None:
-        days = [day for (day,) in batch.select(_shelf(period)).distinct().collect()]
-        unseen = unseen_rows(batch, table.read_files().where(F.col(SHELF).isin(days)), TRIP_IDENTITY)
+        shelves = [f"{SHELF}={day}" for (day,) in batch.select(_shelf(period)).distinct().collect()]
+        unseen = unseen_rows(batch, table.read_partitions(shelves), TRIP_IDENTITY)
         table.append(unseen.withColumns(filing).hint("rebalance", SHELF))
 
     drain(rows.writeStream.foreachBatch(add), f"{edition.progress_folder}/{feed}")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ def maintain_rolling_demand(
     def add(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.absorbed().get("batch", -1):
             return
-        stored = table.read_files().where(F.col("window_day").isin(_days_touched(batch)))
+        stored = table.read_partitions(f"window_day={day}" for day in _days_touched(batch))
         merged = (
             stored.unionByName(_window_shares(batch))
             .groupBy(*_KEY)
@@ -47,10 +45,10 @@ def maintain_rolling_demand(
     drain(valid.writeStream.foreachBatch(add), edition.progress_folder)
 
 
-def _days_touched(trips: DataFrame) -> list[date]:
-    """The days on which the windows of any trip start."""
+def _days_touched(trips: DataFrame) -> list[str]:
+    """The days on which the windows of any trip start, spelled as in the names of partitions."""
     windows = _with_windows(trips.select(_quarter()).distinct())
-    return [day for (day,) in windows.select("window_day").distinct().collect()]
+    return [day for (day,) in windows.select(F.col("window_day").cast("string")).distinct().collect()]
 
 
 def _window_shares(trips: DataFrame) -> DataFrame:

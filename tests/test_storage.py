@@ -237,3 +237,14 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
     cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(cluster, "step")
+
+
+def test_named_partitions_are_read_wherever_they_lie_and_no_other_is_listed(table, rows):
+    table.overwrite(rows(("a", 1), ("b", 2), ("c", 3)), ["part"])
+    table.replace_partitions(rows(("b", 20)))
+    with mock.patch.object(Files, "names", side_effect=AssertionError("a folder was listed")):
+        named = table.read_partitions(["part=a", "part=b", "part=a", "part=missing"])
+    assert bag(named) == {("a", 1): 1, ("b", 20): 1}
+    assert not any("part=c" in file for file in named.inputFiles())
+    nothing = table.read_partitions(["part=missing"])
+    assert nothing.columns == ["part", "x"] and nothing.isEmpty()

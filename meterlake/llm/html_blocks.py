@@ -47,6 +47,8 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ABOUT_SOMETHING_ELSE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?\s*>)", re.DOTALL)
+_UNFINISHED_MARKUP = re.compile(r"<!--|<[a-zA-Z!/?][^>]*\Z")
 
 
 def marks(*names: str) -> int:
@@ -70,6 +72,7 @@ class _Element(NamedTuple):
     path: int
     leaf: int
     depth: int
+    is_block: bool
     is_unseen: bool
     is_link: bool
 
@@ -77,7 +80,8 @@ class _Element(NamedTuple):
 def parse_blocks(html: str) -> list[Block]:
     """Character references are decoded, and white space and line breaks in a block become one space.
 
-    Scripts, styles, controls and hidden elements give no text. Unclosed and stray tags are tolerated.
+    Scripts, styles, controls and hidden elements give no text. Unclosed, stray and crossed tags are tolerated. A page
+    that is cut off inside a tag or a comment ends before it, as in a browser.
     """
     parser = BlockParser()
     parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
@@ -89,38 +93,41 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, 0, 0, False, False)]
+        self._open = [_Element("", 0, 0, 0, False, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._last_depth = self._shallowest = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BITS
-        if is_block and not self._open_tags["p"]:
+        attributes = dict(attrs)
+        own_marks = _block_marks(tag, attributes)
+        if tag in _BITS and not self._open_tags["p"]:
             self._end_implied(tag)
-        elif is_block and not any(self._open_tags[unseen] for unseen in _UNSEEN_TAGS):
+        elif tag in _BITS and not any(self._open_tags[unseen] for unseen in _UNSEEN_TAGS):
             self.handle_endtag("p")
             self._end_implied(tag)
-        if is_block and not self._open[-1].is_unseen:
+        parent = self._open[-1]
+        if own_marks and not parent.is_unseen:
             self._end_block()
         if tag == "br":
             self.handle_data(" ")
-        if tag in _VOID_TAGS:
+        hides, links = tag in _UNSEEN_TAGS or _is_hidden(attributes), "href" in attributes
+        # Mere formatting is not tracked, so its end tag cannot end the blocks that it crosses.
+        if tag in _VOID_TAGS or not (own_marks or hides or links or self._open_tags[tag]):
             return
-        _, path, leaf, depth, is_unseen, is_link = self._open[-1]
-        attributes = dict(attrs)
-        if is_block:
-            leaf = _BITS[tag] | (0 if tag == "body" else _roles(attributes))
-            path, depth = path | leaf, depth + 1
-        is_unseen = is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes)
-        self._open.append(_Element(tag, path, leaf, depth, is_unseen, is_link or "href" in attributes))
+        place = parent.path | own_marks, own_marks or parent.leaf, parent.depth + bool(own_marks)
+        self._open.append(_Element(tag, *place, bool(own_marks), parent.is_unseen or hides, parent.is_link or links))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "br":
+            self.handle_data(" ")
+        if tag == "p" and not self._open_tags["p"] and not self._open[-1].is_unseen:
+            self._end_block()
         ended = None
         while self._open_tags[tag] and ended != tag:
-            if self._open[-1].tag in _BITS and not self._open[-1].is_unseen:
+            if self._open[-1].is_block and not self._open[-1].is_unseen:
                 self._end_block()
             ended = self._open.pop().tag
             self._open_tags[ended] -= 1
@@ -131,8 +138,17 @@ class BlockParser(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data) * self._open[-1].is_link
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        comment = _COMMENT.match(self.rawdata, start)
+        return comment.end() if comment else -1
+
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """In HTML, `<![` opens a comment up to the next `>`. The base class raises on all but a few keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
-        super().close()
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _end_implied(self, tag: str) -> None:
@@ -142,13 +158,22 @@ class BlockParser(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            _, path, leaf, depth, _, _ = self._open[-1]
+            _, path, leaf, depth, *_ = self._open[-1]
             climbed, link_share = self._last_depth - self._shallowest, min(1.0, self._link_chars / len(text))
             self.blocks.append(Block(text, path, leaf, depth, climbed, link_share))
             self._last_depth = self._shallowest = depth
         self._pieces, self._link_chars = [], 0
 
 
+def _block_marks(tag: str, attributes: dict[str, str | None]) -> int:
+    """The marks of an element; none if it is inline. Adverts, and custom elements with a role, count as a `div`."""
+    roles = 0 if tag in ("html", "body") else _roles(attributes)
+    if tag in _BITS:
+        return _BITS[tag] | roles
+    stands_apart = roles and tag not in _VOID_TAGS and ("-" in tag or roles & _BITS[".advert"])
+    return _BITS["div"] | roles if stands_apart else 0
+
+
 def _roles(attributes: dict[str, str | None]) -> int:
     if not attributes:
         return 0

@@ -1,6 +1,7 @@
 """Blocks, the recurrent labeller, and whole pages in layouts that it was not shown. All pages are made up."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -35,6 +36,8 @@ LAYOUTS = {
     "not named": f"<div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div><div>All rights reserved</div>",
     "in a table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{LINKS}</table>",
     "advert inside": f"<nav>{LINKS}</nav><article>{STORY.replace('<h2>', ADVERT + '<h2>')}</article>",
+    "inline advert": f'<article>{STORY}<ins class="adsbygoogle">{OTHER}</ins></article>',
+    "custom elements": f'<main>{STORY}<talk-box class="comments"><p>{OTHER}</p></talk-box></main>',
     "inside a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article><footer>{OTHER}</footer></form>",
     "inside a wrapper": f'<div class="content-sidebar-wrap"><main>{STORY}</main><aside>{OTHER}</aside></div>',
     "nothing else": STORY,
@@ -63,6 +66,29 @@ class TestBlocks:
     def test_only_visible_text_is_found(self, markup, texts):
         assert [block.text for block in parse_blocks(markup)] == texts
 
+    @pytest.mark.parametrize(
+        ("markup", "texts"),
+        [
+            ("<p>a<![>b<![odd]>c<![ endif ]>d", ["abcd"]),
+            ("<p>a<!-->b<!--->c<!-- x --!>d", ["abcd"]),
+            ("<p>a<!-- never <b>closed", ["a"]),
+            ('<p>a &amp<a href="/cut', ["a &"]),
+            ("<p>a" + "<b " * 200_000, ["a"]),
+            ("<b><p>a</b>b</p><span hidden><span>c</span>d</span>e", ["ab", "e"]),
+            ("<div>a</br>b</p>c</div>", ["a b", "c"]),
+        ],
+        ids=["sections", "odd comments", "cut in a comment", "cut in a tag", "endless tag", "crossed", "stray ends"],
+    )
+    def test_broken_markup_is_read_as_a_browser_shows_it(self, markup, texts):
+        assert [block.text for block in parse_blocks(markup)] == texts
+
+    def test_no_jumble_of_markup_raises_or_loses_the_text_before_it(self):
+        chance = random.Random(0)
+        scraps = [" ", "\0", *'< > ![ ! -- if ] CDATA[ &# x ; p / ? " = script <p> </p> <td> <svg> </b>'.split()]
+        for _ in range(20_000):
+            jumble = "".join(chance.choices(scraps, k=chance.randint(1, 12)))
+            assert parse_blocks(f"<p>kept</p>{jumble}")[0].text == "kept"
+
     def test_a_block_knows_its_path_and_its_links(self):
         first, second, third = parse_blocks('<div id="mainNav"><ul><li>a<li><a href="/">bb</a>cc</ul></div><p>d')
         assert first.path == second.path == marks("div", ".content", ".menu", "ul", "li")

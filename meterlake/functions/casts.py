@@ -52,7 +52,10 @@ def fit_number(digits: str, target: DataType) -> str:
     whole, fraction, exponent = (f"regexp_extract({digits}, r'{_SCIENTIFIC_TEXT}', {group})" for group in (1, 2, 3))
     is_whole = f"length(rtrim('0', {whole} || {fraction})) <= greatest(length({whole}) + double({exponent}), 0)"
     scientific = f"IF({is_whole}, {_cast(f'try_cast({digits} AS decimal(38, 0))', target)}, NULL)"
-    return f"IF({digits} LIKE '%e%' OR {digits} LIKE '%E%', {scientific}, {fit_text(digits, target)})"
+    # JSON has vouched for the syntax, so a plain number needs neither a pattern nor a decimal.
+    before_point = _cast(f"substring_index({digits}, '.', 1)", target)
+    return f"""CASE WHEN {digits} LIKE '%e%' OR {digits} LIKE '%E%' THEN {scientific}
+                    WHEN {digits} NOT LIKE '%.%' OR rtrim('0', {digits}) LIKE '%.' THEN {before_point} END"""
 
 
 def fit(value: str, source: DataType, target: DataType) -> str:

@@ -23,6 +23,9 @@ WELL_FORMED = [
     (' {"ID": 7, "Fare": " -2.50 ", "flag": " y"}\r', {"id": 7, "fare": -2.5, "flag": " y"}, None),
     ('{"id": 7.0, "code": 1e3, "fare": 1E-2}', {"id": 7, "code": 1000, "fare": 0.01}, None),
     ('{"code": 9007199254740993.0}', {"code": 2**53 + 1}, None),
+    ('{"id": -2147483648.000, "code": -0.0}', {"id": -(2**31), "code": 0}, None),
+    ('{"id": 100, "code": 10.010}', {"id": 100}, {"code": 10.01}),
+    ('{"id": -0.50, "code": 9223372036854775808}', {}, {"id": -0.5, "code": 2**63}),
     ('{"at": "2023-03-12 02:30:00"}', {"at": datetime(2023, 3, 12, 2, 30)}, None),
     ('{"fare": null, "FARE": 2, "Fare": 3, "other": null}', {"fare": 2.0}, None),
     ('{"FARE": "free", "fare": 3}', {}, {"FARE": "free"}),

@@ -53,7 +53,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segment_bits: int =
     points = fingerprints.select("fingerprint", _embedding(F.col("fingerprint"), segment_bits).alias("cell"))
     lows = _surroundings(points, (max_distance + 1) // 2, segment_bits).withColumnRenamed("fingerprint", "low")
     highs = _surroundings(points, max_distance // 2, segment_bits).withColumnRenamed("fingerprint", "high")
-    return lows.join(highs, "cell").where(f"low < high AND bit_count(low ^ high) <= {max_distance}").drop("cell")
+    # Spark sizes a side by its points, not by their many cells, and would broadcast it as if it were small.
+    sharing = lows.join(highs.hint("merge"), "cell")
+    return sharing.where(f"low < high AND bit_count(low ^ high) <= {max_distance}").drop("cell")
 
 
 def near_duplicate_groups(

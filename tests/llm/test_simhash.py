@@ -47,6 +47,14 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, distance, segment_bits):
     assert set(bag(close_pairs(points, distance, segment_bits))) == {tuple(sorted(map(signed, pair))) for pair in pairs}
 
 
+@pytest.mark.parametrize("distance", [1, 2])
+def test_cells_are_not_broadcast_even_once_their_points_prove_few(spark, distance):
+    pairs = close_pairs(spark.range(4).selectExpr("id % 2 AS fingerprint").distinct(), distance)
+    assert set(pairs.collect()) == {(0, 1)}
+    plan = physical_plan(pairs)
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan
+
+
 def test_chains_stars_and_cliques_each_find_their_smallest_node(spark):
     chain = random.Random(0).sample(range(-50, 50), 100)
     links = [*itertools.pairwise(chain), *((node, 999) for node in range(100, 400)), (2000, 2001), (2000, 2001)]

@@ -23,8 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task meets few months or deliveries; one open file for each spares it a sort of all its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Noting the Python line of every column expression takes several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,6 +24,7 @@ from meterlake.functions.columns import quoted
 from meterlake.storage import catalog
 from meterlake.storage.files import Files, Journal, literal_path, pattern_of
 from meterlake.storage.schemas import SchemaMismatch, aligned, differing_columns, extended, nullable
+from meterlake.storage.writing import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -227,7 +228,7 @@ class Table:
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Edition:
         """Write rows aside, as they are distributed: a hot partition is written by many tasks."""
         staged = self.draft(rows.schema, partition_by)
-        rows.write.mode("append").partitionBy(*partition_by).parquet(staged.location)
+        write_parquet(rows, staged.location, partition_by)
         return staged
 
     def switch_partitions(self, staged: Edition, absorbed: Mapping[str, Any] | None = None) -> Edition:

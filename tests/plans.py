@@ -5,9 +5,11 @@ from __future__ import annotations
 import io
 import re
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -19,3 +21,18 @@ def physical_plan(rows: DataFrame) -> str:
 def operators(rows: DataFrame) -> Counter:
     """How often each physical operator occurs, by the first word of its name."""
     return Counter(re.findall(r"^\(\d+\) (\w+)", physical_plan(rows), re.MULTILINE))
+
+
+@contextmanager
+def partitioned_writes() -> Iterator[list[tuple[DataFrame, int]]]:
+    """Note the rows of each partitioned write, and how many files its tasks may keep open before they sort."""
+    writes, partition_by = [], DataFrameWriter.partitionBy
+
+    def note(writer, *columns):
+        if columns:
+            rows = writer._df
+            writes.append((rows, int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        return partition_by(writer, *columns)
+
+    with mock.patch.object(DataFrameWriter, "partitionBy", note):
+        yield writes

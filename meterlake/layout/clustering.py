@@ -14,6 +14,9 @@ from meterlake.layout.compaction import TARGET_FILE_BYTES, require_same_counts
 from meterlake.layout.stats import partition_sizes
 from meterlake.storage.table import Table
 
+# One task sorts one file, and holds its rows uncompressed: about 300 MB for this many trips.
+TARGET_FILE_ROWS = 1_000_000
+
 _SAMPLE_ROWS = 200 * BUCKETS
 
 
@@ -23,10 +26,13 @@ def cluster(
     target_bytes: int = TARGET_FILE_BYTES,
     min_files_per_partition: int = 1,
     only: Sequence[str] | None = None,
+    target_rows: int = TARGET_FILE_ROWS,
 ) -> None:
     """Rewrite all partitions, or `only` some, into files that each cover a narrow range of all `columns`.
 
     Rows and columns stay as they are. The table switches to the new files once their rows have been counted.
+    A file gets about `target_bytes` or `target_rows`, whichever is less: bytes on storage say little about the
+    memory that it takes to sort them.
     """
     edition = table.edition()
     sizes = {name: size for name, size in partition_sizes(table, edition).items() if only is None or name in only}
@@ -35,10 +41,12 @@ def cluster(
     folders = table.partitions(edition)
     rows = table.read_folders(edition, [folders[partition] for partition in sizes])
     files = sum(max(min_files_per_partition, math.ceil(size.bytes / target_bytes)) for size in sizes.values())
+    row_count = rows.count()
+    files = max(files, math.ceil(row_count / target_rows))
 
     order = [*edition.partition_by, "_z", *columns]
     # A row's place in its old file is stable under retries, and lets a mass of equal rows span many files.
-    keyed = rows.select("*", _z_key(rows, columns).alias("_z"), F.col("_metadata.row_index").alias("_tie"))
+    keyed = rows.select("*", _z_key(rows, row_count, columns).alias("_z"), F.col("_metadata.row_index").alias("_tie"))
     arranged = keyed.repartitionByRange(files, *order, "_tie").sortWithinPartitions(*order).drop("_z", "_tie")
 
     staged = table.stage(arranged, edition.partition_by)
@@ -46,9 +54,9 @@ def cluster(
     table.switch_partitions(staged)
 
 
-def _z_key(rows: DataFrame, columns: Sequence[str]) -> Column:
+def _z_key(rows: DataFrame, row_count: int, columns: Sequence[str]) -> Column:
     """Cut each column at the quantiles of a sample of fixed size, so that skew does not empty the buckets."""
-    fraction = min(1.0, _SAMPLE_ROWS / max(1, rows.count()))
+    fraction = min(1.0, _SAMPLE_ROWS / max(1, row_count))
     sample = rows.select(*columns).sample(fraction, seed=0).toArrow()
 
     def cut_points(name: str) -> list[Column]:

@@ -89,6 +89,12 @@ class TestClustering:
         counts = rows_per_file(table)
         assert sum(counts) == 9000 and max(counts) < 1500
 
+    def test_rows_that_compress_well_are_not_all_sorted_by_one_task(self, spark, table):
+        before = table.overwrite(spark.range(9000).selectExpr("id % 3 AS x", "'same' AS y"))
+        cluster(table, ["x", "y"], target_rows=1000)
+        assert max(rows_per_file(table)) < 1500
+        assert bag(table.read()) == bag(table.read_files(before))
+
     def test_a_rewrite_that_loses_rows_is_not_published(self, spark, table, monkeypatch):
         before, stage = table.overwrite(spark.range(10)), Table.stage
         monkeypatch.setattr(Table, "stage", lambda self, rows, by: stage(self, rows.where("id > 0"), by))

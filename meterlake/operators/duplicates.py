@@ -35,11 +35,14 @@ def possible_copies(known: DataFrame, incoming: DataFrame, identity: Sequence[st
     """The `known` rows whose hash of `identity` is that of an incoming row, and a few more, without shuffling any.
 
     Only hashes are shuffled to find the matches. Where `known` stores them as `ROW_HASH`, that reads one column.
+    They first pass a sieve of the incoming hashes, so that a task gathers its likely matches, not all that it reads.
     """
     row_hash = F.xxhash64(*identity).alias(ROW_HASH)
     if ROW_HASH not in known.columns:
         known = known.withColumn(ROW_HASH, row_hash)
-    matches = known.select(ROW_HASH).distinct().join(incoming.select(row_hash).distinct(), ROW_HASH)
+    offered = incoming.select(row_hash)
+    likely = sieve(known.select(ROW_HASH), F.col(ROW_HASH), offered)
+    matches = likely.distinct().join(offered.distinct(), ROW_HASH)
     return sieve(known, F.col(ROW_HASH), matches)
 
 

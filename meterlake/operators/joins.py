@@ -19,6 +19,7 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
 SIEVE_WORDS = 1 << 21
 
+_BLOCK_WORDS = 16
 _ROW_BYTES = "octet_length(to_csv(struct(*)))"
 
 
@@ -76,13 +77,16 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 def sieve(rows: DataFrame, row_hash: Column, wanted: DataFrame) -> DataFrame:
     """Keep the rows whose 64-bit `row_hash` is in the one column of `wanted`, and few others, without a shuffle.
 
-    The wanted hashes set four bits each in a Bloom filter, which is broadcast as at most `SIEVE_WORDS` pairs of
-    numbers however many they are. Of the other rows it lets about 1 in 10,000 pass for a million wanted, and 1 in
+    The wanted hashes set four bits each in a Bloom filter, which is broadcast as at most `SIEVE_WORDS` numbers
+    however many they are. Of the other rows it lets about 1 in 10,000 pass for a million wanted, and 1 in
     100 for ten million, so an exact step must follow.
     """
 
+    def block(value: Column) -> Column:
+        return F.shiftright(value, 8).bitwiseAND(SIEVE_WORDS // _BLOCK_WORDS - 1)
+
     def word(value: Column) -> Column:
-        return value.bitwiseAND(SIEVE_WORDS - 1)
+        return value.bitwiseAND(_BLOCK_WORDS - 1).cast("int")
 
     def bits(value: Column) -> Column:
         places = (F.shiftright(value, start).bitwiseAND(63).cast("int") for start in (40, 46, 52, 58))
@@ -90,9 +94,12 @@ def sieve(rows: DataFrame, row_hash: Column, wanted: DataFrame) -> DataFrame:
         return reduce(lambda some, one: some.bitwiseOR(one), singles)
 
     value = F.col(wanted.columns[0])
-    words = materialize(wanted.groupBy(word(value).alias("_word")).agg(F.bit_or(bits(value)).alias("_bits")))
-    is_set = (word(row_hash) == F.col("_word")) & (bits(row_hash).bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    marks = wanted.select(block(value).alias("_block"), word(value).alias("word"), bits(value).alias("bits"))
+    # Words share rows, because a row of its own would take several times the memory of the word.
+    words = (F.bit_or(F.when(F.col("word") == at, F.col("bits")).otherwise(0)) for at in range(_BLOCK_WORDS))
+    blocks = materialize(marks.groupBy("_block").agg(F.array(*words).alias("_words")))
+    unset = bits(row_hash).bitwiseAND(F.bitwise_not(F.get("_words", word(row_hash))))
+    return rows.join(F.broadcast(blocks), (block(row_hash) == F.col("_block")) & (unset == 0), "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +110,21 @@ class TestDuplicates:
         assert not operators(suspects)["Exchange"]
         assert bag(suspects, "id") == {(number,): 1 for number in range(5)}
 
+    def test_stored_hashes_without_a_match_are_shed_before_a_task_gathers_them(self, spark):
+        with mock.patch.object(duplicates, "sieve", wraps=joins.sieve) as sieve:
+            duplicates.possible_copies(spark.range(100_000), spark.range(-5, 5), ["id"])
+        matches = sieve.call_args.args[2]
+        steps = list(operators(matches))
+        assert "BroadcastHashJoin" in steps[: steps.index("HashAggregate")]
+        assert matches.count() == 5
+
+    def test_a_sieve_of_many_hashes_takes_few_rows_and_loses_none(self, spark):
+        wanted = spark.range(500_000).select(F.xxhash64("id").alias("hash"))
+        passed = joins.sieve(spark.range(1_000_000), F.xxhash64("id"), wanted)
+        found, others = passed.selectExpr("count_if(id < 500000)", "count_if(id >= 500000)").first()
+        assert found == 500_000 and others < 50
+        assert spark.read.parquet(*passed.inputFiles()).count() < 150_000
+
 
 class TestRanks:
     @pytest.fixture

@@ -71,8 +71,11 @@ def near_duplicate_groups(
     has another. Other columns are ignored.
     """
     members = _members(documents, shingle_words, max_distance, id_column, text_column)
-    names = materialize(members.groupBy("root").agg(F.min("identity.id").alias("component_id")))
-    return members.join(names, "root").select(F.col("identity.id").alias(id_column), "fingerprint", "component_id")
+    groups = members.groupBy("root").agg(F.min("identity.id").alias("component_id"), F.count("*").alias("rows"))
+    # Most rows are alone and name themselves. With them, the names that Spark may broadcast would list the corpus.
+    names = materialize(groups.where("rows > 1").drop("rows"))
+    name = F.coalesce("component_id", "identity.id").alias("component_id")
+    return members.join(names, "root", "left").select(F.col("identity.id").alias(id_column), "fingerprint", name)
 
 
 def drop_near_duplicates(

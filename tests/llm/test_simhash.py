@@ -71,6 +71,14 @@ def test_odd_rows_are_grouped(odd_documents, no_documents):
     assert near_duplicate_groups(no_documents).isEmpty()
 
 
+def test_rows_that_are_alone_stay_out_of_the_table_of_group_names(spark):
+    alone = [(number, f"text number {number}") for number in range(10, 60)]
+    groups = near_duplicate_groups(documents(spark, (2, "one text twice"), (1, "one text twice"), *alone))
+    assert bag(groups, "doc_id", "component_id") == Counter([(1, 1), (2, 1), *((i, i) for i, _ in alone)])
+    joined = spark.read.schema("component_id bigint").parquet(*groups.inputFiles())
+    assert bag(joined.dropna()) == {(1,): 1}
+
+
 def test_exactly_one_row_of_each_group_stays_unchanged(odd_documents, no_documents):
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
